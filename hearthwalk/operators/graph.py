@@ -47,20 +47,13 @@ def node_totals(edges: DataFrame) -> DataFrame:
 
 
 def last_resort_arcs(edges: DataFrame) -> DataFrame:
-    """The arc to the last neighbour of each node whose scores are all 0.
+    """Each node's last arc of score 0, if it has one.
 
-    It is given weight 1, so that a walk always has somewhere to go.
+    Where all of a node's scores have decayed to 0 this arc weighs 1, so that a walk always has
+    somewhere to go.
     """
-    arcs = both_directions(edges, "country", "score")
-    faded = arcs.where("score = 0").groupBy(*NODE).agg(F.max("dst").alias("dst"))
-    return faded.join(node_totals(edges).where("total_score = 0"), NODE, "left_semi")
-
-
-def walkable_arcs(edges: DataFrame) -> DataFrame:
-    """The arcs that a walk can take: (country, src_side, src, dst, weight), weight above 0."""
-    scored = both_directions(edges.where("score > 0"), "country", "score")
-    last_resort = last_resort_arcs(edges).withColumn("score", F.lit(1))
-    return scored.unionByName(last_resort).select(*NODE, "dst", F.col("score").alias("weight"))
+    faded = both_directions(edges.where("score = 0"), "country")
+    return faded.groupBy(*NODE).agg(F.max("dst").alias("dst"))
 
 
 def cumulative_weights(arcs: DataFrame) -> DataFrame:
@@ -83,7 +76,7 @@ def build_graph(edges: DataFrame) -> DataFrame:
         *NODE,
         "dst",
         "lo",
-        F.when(F.col("dst") == F.col("last_resort"), 1).otherwise(F.col("hi")).alias("hi"),
+        F.expr("if(total_score = 0 AND dst = last_resort, 1, hi) AS hi"),
         F.greatest("total_score", F.lit(1)).alias("total"),
     )
 
@@ -149,13 +142,15 @@ def country_summary(edges: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class WeightAxis:
-    """The walkable arcs laid end to end on one integer axis, each as long as its weight.
+    """The arcs laid end to end on one integer axis, each as long as its weight.
 
     A node owns the stretch from ``node`` to ``node + total``, so the start of that stretch also
-    serves as its numeric id, and choosing a neighbour is looking up a point on the axis.
+    serves as its numeric id, and choosing a neighbour is looking up a point on the axis. A
+    last-resort arc comes after its node's other arcs, so it is inside the stretch only if there
+    are none.
 
     Attributes:
-        arcs: (country, src_side, src, dst, arc_start, arc_end).
+        arcs: (country, src_side, src, dst, score, arc_start, arc_end).
         nodes: (country, src_side, src, node, total).
         arc_count: The number of arcs.
         client_count: The number of client nodes.
@@ -171,18 +166,18 @@ class WeightAxis:
     @classmethod
     def of(cls, edges: DataFrame) -> WeightAxis:
         """Lay out scored ``edges``. They are read several times, so pass a staged table."""
-        laid = running_sum(walkable_arcs(edges), [], [*NODE, "dst"], F.col("weight"), "arc_end")
-        arc_start = (F.col("arc_end") - F.col("weight")).alias("arc_start")
+        scored = both_directions(edges.where("score > 0"), "country", "score")
+        last_resort = last_resort_arcs(edges).withColumn("score", F.lit(0))
+        order, weight = [*NODE, F.col("score") == 0, "dst"], F.greatest("score", F.lit(1))
+        laid = running_sum(scored.unionByName(last_resort), [], order, weight, "arc_end")
         arcs, size = stage_and_measure(
-            laid.select(*NODE, "dst", arc_start, "arc_end"),
+            laid.withColumn("arc_start", F.col("arc_end") - weight),
             arcs=F.count("*"),
             length=F.max("arc_end"),
         )
+        total = F.greatest(F.sum("score"), F.lit(1))
         nodes, counted = stage_and_measure(
-            arcs.groupBy(*NODE).agg(
-                F.min("arc_start").alias("node"),
-                (F.max("arc_end") - F.min("arc_start")).alias("total"),
-            ),
+            arcs.groupBy(*NODE).agg(F.min("arc_start").alias("node"), total.alias("total")),
             clients=F.count_if(F.col("src_side") == CLIENT_SIDE),
         )
         return cls(arcs, nodes, size["arcs"], counted["clients"], size["length"] or 0)
@@ -195,6 +190,10 @@ class WeightAxis:
         """The item nodes: (country, item_id, node, total)."""
         return self._side(ITEM_SIDE, "item_id")
 
+    def origins(self, starts: DataFrame) -> DataFrame:
+        """The client nodes of the (client_id, country) rows of ``starts``."""
+        return self.clients().join(starts, ["client_id", "country"], "left_semi")
+
     def arcs_with_targets(self) -> DataFrame:
         """The arcs, with the ``dst_node`` and ``dst_total`` of the node that each leads to."""
         targets = self.nodes.select(
@@ -209,7 +208,7 @@ class WeightAxis:
     def transitions(self) -> DataFrame:
         """(src_side, node, total, dst_node, chance): how likely a walker takes each arc."""
         chance = (F.col("arc_end") - F.col("arc_start")) / F.col("total")
-        arcs = lookup(self.arcs_with_targets(), self.nodes, NODE)
+        arcs = lookup(self.arcs_with_targets(), self.nodes, NODE).where("arc_start < node + total")
         return arcs.select("src_side", "node", "total", "dst_node", chance.alias("chance"))
 
     def _side(self, side: str, name: str) -> DataFrame:

@@ -10,16 +10,38 @@ from pyspark.sql import functions as F
 
 from hearthwalk.sources.scratch import stage, stage_and_measure
 
-ROWS_PER_SALT = 10_000
+# The session setting for the most bytes that a table of known size may take when broadcast.
+BROADCAST_LIMIT = "spark.hearthwalk.maxBroadcastBytes"
+_BROADCAST_HEAP_SHARE = 1 / 16
+_BROADCAST_CEILING_BYTES = 2**30
 
 # Narrow rows that one task can comfortably hold in a hash table.
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 1_000_000
+
+ROWS_PER_SALT = 10_000
+
+
+def fits_broadcast(frame: DataFrame, size_bytes: int) -> bool:
+    """Whether ``frame``, whose size in memory has been measured or bounded, may be broadcast.
+
+    Unless ``BROADCAST_LIMIT`` is set, it may take a sixteenth of the smallest heap that has to
+    hold it, and 1 GiB at most.
+    """
+    spark = frame.sparkSession
+    configured = spark.conf.get(BROADCAST_LIMIT, None)
+    if configured is not None:
+        return size_bytes <= int(configured)
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    context = spark._jsc.sc()
+    if not context.isLocal():
+        heap = min(heap, context.executorMemory() * 2**20)
+    return size_bytes <= min(heap * _BROADCAST_HEAP_SHARE, _BROADCAST_CEILING_BYTES)
 
 
 def task_count(frame: DataFrame, rows: int) -> int:
-    """Partitions for work that grows from a small ``frame`` to ``rows``, which Spark cannot foresee."""
+    """Partitions for work that grows from a small ``frame`` to ``rows``, unforeseen by Spark."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(rows / ROWS_PER_TASK))
+    return cores * max(1, math.ceil(rows / ROWS_PER_TASK / cores))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

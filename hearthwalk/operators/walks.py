@@ -20,45 +20,71 @@ from pyspark.sql import functions as F
 from hearthwalk.config import RunConfig
 from hearthwalk.functions.draws import AUDIT_DRAWS, FAST_DRAWS, Draws
 from hearthwalk.operators.graph import CLIENT_SIDE, ITEM_SIDE, NODE, WeightAxis
-from hearthwalk.operators.joins import lookup, task_count
+from hearthwalk.operators.joins import fits_broadcast, lookup, task_count
 from hearthwalk.operators.ordering import top_k
 from hearthwalk.sources.scratch import stage
 
-# Up to this many arcs the slot table is broadcast: at most two rows of five integers per arc,
-# about 250 MB. Larger graphs are walked with shuffle joins.
-MAX_BROADCAST_ARCS = 2_000_000
+# Shuffled walkers are staged after this many hops, which bounds what a lost executor costs.
+HOPS_PER_STAGE = 7
 
-# Shuffled walkers are staged after this many steps, which bounds what a lost executor costs.
-STEPS_PER_STAGE = 3
+# Broadcast joins are compiled this many at a time; see ``_in_new_method``.
+_HOPS_PER_METHOD = 2
 
+# A slot row in a hash table: five integers, a row header and the table's own pointers.
+_SLOT_BYTES = 64
 
-def slot_width(axis: WeightAxis) -> int:
-    """The mean arc weight, rounded up."""
-    return max(1, -(-axis.length // max(1, axis.arc_count)))
 
+class SlotTable:
+    """The arcs of a weight axis by slot, and the way in which walkers are best joined with them.
 
-def into_slots(arcs: DataFrame, width: int) -> DataFrame:
-    """Copy each arc into every ``slot`` that its interval touches."""
-    touched = F.expr(f"sequence(arc_start div {width}, (arc_end - 1) div {width})")
-    return arcs.withColumn("slot", F.explode(touched))
-
+    A table that is known to fit is broadcast, and then walkers are never shuffled at all.
+    Otherwise each hop shuffles the walkers to their slots, with no sorting. Both give the same
+    walks.
+    """
 
-def sample_neighbor(walkers: DataFrame, slots: DataFrame) -> DataFrame:
-    """Join each walker's (slot, position) with the one arc that covers the position."""
-    joined = walkers.join(slots, "slot")
-    return joined.where("arc_start <= position AND position < arc_end")
+    def __init__(self, axis: WeightAxis, arcs: DataFrame, walker_count: int) -> None:
+        self._width = max(1, -(-axis.length // max(1, axis.arc_count)))
+        touched = f"sequence(arc_start div {self._width}, (arc_end - 1) div {self._width})"
+        self._slots = stage(arcs.withColumn("slot", F.explode(F.expr(touched))))
+        self.shuffled = not fits_broadcast(arcs, 2 * axis.arc_count * _SLOT_BYTES)
+        self._tasks = task_count(arcs, max(walker_count, 2 * axis.arc_count))
+        if self.shuffled:
+            self._slots = self._slots.repartition(self._tasks, "slot")
+
+    def sample_neighbor(self, walkers: str, draw: str, columns: Sequence[str]) -> str:
+        """SQL for ``columns`` of ``walkers``, each joined with the arc that its ``draw`` picks."""
+        strategy = "SHUFFLE_HASH" if self.shuffled else "BROADCAST"
+        spread = f"/*+ REPARTITION({self._tasks}, slot) */" if self.shuffled else ""
+        # Keys that cannot be null spare the join a null filter, which would draw a second time.
+        return f"""
+            SELECT /*+ {strategy}(slots) */ {", ".join(columns)}
+            FROM (
+                SELECT {spread} *, coalesce(position div {self._width}, -1) AS slot
+                FROM (SELECT *, coalesce(node + {draw}, -1) AS position FROM ({walkers}))
+            ) walkers
+            JOIN {{slots}} slots
+              ON walkers.slot = slots.slot AND arc_start <= position AND position < arc_end
+        """
+
+    def move(self, walkers: DataFrame, hops: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
+        """Make a hop for each (draw, columns).
+
+        The hops are nested into one statement. Chained as DataFrames, every join would have
+        Spark analyse all those before it again, which takes seconds.
+        """
+        statement = "SELECT * FROM {walkers}"
+        for draw, columns in hops:
+            statement = self.sample_neighbor(statement, draw, columns)
+        return walkers.sparkSession.sql(statement, walkers=walkers, slots=self._slots)
 
 
 def draw_neighbors(axis: WeightAxis, draws_per_node: int, seed: int) -> DataFrame:
     """Replayable draws with replacement from every node: its key, ``draw_no``, ``draw``, ``dst``."""
-    width = slot_width(axis)
-    numbered = axis.nodes.withColumn(
-        "draw_no", F.explode(F.sequence(F.lit(0), F.lit(draws_per_node - 1)))
-    )
-    identity = [F.lit(seed), *map(F.col, NODE), F.col("draw_no")]
-    drawn = numbered.withColumn("draw", AUDIT_DRAWS.uniform(F.col("total"), *identity))
-    slots = into_slots(axis.arcs.select("dst", "arc_start", "arc_end"), width)
-    return sample_neighbor(_aim(drawn, width), slots).select(*NODE, "draw_no", "draw", "dst")
+    arcs = axis.arcs.select("dst", "arc_start", "arc_end")
+    slots = SlotTable(axis, arcs, axis.arc_count * draws_per_node)
+    drawers = axis.nodes.selectExpr("*", f"explode(sequence(0, {draws_per_node - 1})) AS draw_no")
+    draw = AUDIT_DRAWS.uniform_draw("total", AUDIT_DRAWS.identity(str(seed), *NODE), "draw_no")
+    return slots.move(drawers, [(draw, [*NODE, "draw_no", "position - node AS draw", "dst"])])
 
 
 def seed_walkers(origins: DataFrame, walks_per_client: int) -> DataFrame:
@@ -67,60 +93,42 @@ def seed_walkers(origins: DataFrame, walks_per_client: int) -> DataFrame:
 
 
 def random_walks(
-    axis: WeightAxis,
-    starts: DataFrame,
-    config: RunConfig,
-    draws: Draws = FAST_DRAWS,
-    max_broadcast_arcs: int = MAX_BROADCAST_ARCS,
+    axis: WeightAxis, starts: DataFrame, config: RunConfig, draws: Draws = FAST_DRAWS
 ) -> DataFrame:
     """Walk from each (client_id, country) of ``starts``: one row (origin, walk, path) per walk.
 
     ``origin`` is the starting client's node and ``path`` lists the item nodes visited. Each step
-    goes to an item and on to a client; going straight back is allowed. Both join strategies give
-    the same walks. With a broadcast graph, the walkers are never shuffled at all. The result is
-    partitioned by ``origin``, so counting and ranking a client's visits needs no shuffle either.
+    goes to an item and on to a client; going straight back is allowed. The result is partitioned
+    by ``origin``, so counting and ranking a client's visits needs no further shuffle.
     """
-    width = slot_width(axis)
-    arcs = axis.arcs_with_targets().select("arc_start", "arc_end", "dst_node", "dst_total")
-    slots = stage(into_slots(arcs, width))
-    shuffled = axis.arc_count > max_broadcast_arcs
-
     walker_count = axis.client_count * config.walks_per_client
-    hop_tasks = task_count(starts, max(walker_count, 2 * axis.arc_count))
-    count_tasks = task_count(starts, walker_count * config.walk_steps)
-    if shuffled:
-        slots = slots.repartition(hop_tasks, "slot").hint("shuffle_hash")
-    else:
-        slots = F.broadcast(slots)
-
-    def hop(walkers: DataFrame, step: int, side: str) -> DataFrame:
-        kept = [name for name in walkers.columns if name not in ("node", "total")]
-        draw = draws.uniform(F.col("total"), F.col("identity"), F.lit(step), F.lit(side))
-        aimed = _aim(walkers.withColumn("draw", draw), width).select(*kept, "slot", "position")
-        if shuffled:
-            aimed = aimed.repartition(hop_tasks, "slot")
-        moved = sample_neighbor(aimed, slots)
-        return moved.selectExpr(*kept, "dst_node AS node", "dst_total AS total")
-
-    origins = axis.clients().join(starts, ["client_id", "country"], "left_semi")
-    origins = origins.withColumn("origin", F.col("node")).repartition(count_tasks, "origin")
-    identity = draws.key(F.lit(config.seed), F.col("client_id"), F.col("walk"))
-    walkers = seed_walkers(origins, config.walks_per_client).select(
-        "origin", "walk", identity.alias("identity"), "node", "total"
-    )
-
-    visited = [f"visit_{step}" for step in range(config.walk_steps)]
-    for step, visit in enumerate(visited):
-        if step > 0:
-            walkers = hop(walkers, step - 1, ITEM_SIDE)
-            if not shuffled:
-                walkers = _in_new_method(walkers)
-            elif step % STEPS_PER_STAGE == 0:
-                walkers = stage(walkers)
-        walkers = hop(walkers, step, CLIENT_SIDE).withColumn(visit, F.col("node"))
-
-    walks = walkers.select("origin", "walk", F.array(*visited).alias("path"))
-    return walks.repartition(count_tasks, "origin") if shuffled else walks
+    arcs = axis.arcs_with_targets().select("arc_start", "arc_end", "dst_node", "dst_total")
+    slots = SlotTable(axis, arcs, walker_count)
+
+    carried, visits, hops = ["origin", "walk", "identity"], [], []
+    arrival = ["dst_node AS node", "dst_total AS total"]
+    for step in range(config.walk_steps):
+        to_item, to_client = (
+            draws.uniform_draw("total", "identity", str(step), f"'{side}'")
+            for side in (CLIENT_SIDE, ITEM_SIDE)
+        )
+        hops.append((to_item, [*carried, *visits, f"dst_node AS visit_{step}", *arrival]))
+        visits.append(f"visit_{step}")
+        hops.append((to_client, [*carried, *visits, *arrival]))
+    hops.pop()
+
+    tasks = task_count(starts, walker_count * config.walk_steps)
+    origins = axis.origins(starts).withColumn("origin", F.col("node")).repartition(tasks, "origin")
+    identity = draws.identity(str(config.seed), "client_id", "walk")
+    walkers = seed_walkers(origins, config.walks_per_client).withColumn("identity", F.expr(identity))
+    leg = HOPS_PER_STAGE if slots.shuffled else _HOPS_PER_METHOD
+    for first in range(0, len(hops), leg):
+        if first > 0:
+            walkers = stage(walkers) if slots.shuffled else _in_new_method(walkers)
+        walkers = slots.move(walkers, hops[first : first + leg])
+
+    walks = walkers.select("origin", "walk", F.array(*visits).alias("path"))
+    return walks.repartition(tasks, "origin") if slots.shuffled else walks
 
 
 def visit_counts(walks: DataFrame, owner: Sequence[str] = ("origin",)) -> DataFrame:
@@ -148,13 +156,6 @@ def with_names(rows: DataFrame, axis: WeightAxis) -> DataFrame:
     return lookup(rows.join(clients, "origin"), items, ["node"]).drop("origin", "node")
 
 
-def _aim(drawn: DataFrame, width: int) -> DataFrame:
-    """Turn each row's ``draw`` into a ``position`` on the axis and the ``slot`` that holds it."""
-    # A position that cannot be null spares the join a null filter that would hash a second time.
-    placed = drawn.selectExpr("*", "coalesce(node + draw, -1L) AS position")
-    return placed.selectExpr("*", f"coalesce(position div {width}, -1L) AS slot")
-
-
 def _in_new_method(walkers: DataFrame) -> DataFrame:
     """Pass the walkers through a one-row generator, which changes nothing but the generated code.
 

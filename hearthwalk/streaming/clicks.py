@@ -13,30 +13,24 @@ from hearthwalk.functions.timing import SECONDS_PER_DAY
 from hearthwalk.operators import affinity
 from hearthwalk.operators.catalog import attach_country
 from hearthwalk.operators.clickstream import CLICK_KEY, distinct_clicks
+from hearthwalk.operators.joins import fits_broadcast
 from hearthwalk.operators.ordering import top_k
 from hearthwalk.sources.merge_table import MergeTable
 from hearthwalk.sources.scratch import stage_and_measure
 from hearthwalk.streaming.base import StreamJob, UpdatingJob
 
-MAX_BROADCAST_BYTES = 64 * 2**20
-_ROW_OVERHEAD_BYTES = 48
+_ROW_OVERHEAD_BYTES = 128
 _CATALOG_COPIES = 32
 
 
 class ClickLog(StreamJob):
     """Appends every distinct click, once per country of its home, to a Parquet table."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        catalog: DataFrame,
-        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame) -> None:
         super().__init__(spark, folder)
         row_bytes = F.octet_length("item_id") + F.octet_length("country") + _ROW_OVERHEAD_BYTES
         self._catalog, measured = stage_and_measure(catalog, size=F.sum(row_bytes))
-        self._catalog_is_small = (measured["size"] or 0) <= max_broadcast_bytes
+        self._catalog_is_small = fits_broadcast(catalog, measured["size"] or 0)
 
     def read(self) -> DataFrame:
         """(client_id, hit_sec, item_id, country)."""
