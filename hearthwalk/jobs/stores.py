@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwalk.config import DateRange, RunConfig
+from hearthwalk.jobs.inputs import country_click_entries
 from hearthwalk.operators import affinity, features, sketches
 from hearthwalk.operators.clickstream import CLICK_KEY, ITEM_PAGE, PAIR, distinct_clicks
 from hearthwalk.sources.daily import replace_days
 from hearthwalk.sources.merge_table import MergeTable
 from hearthwalk.sources.scratch import stage
+from hearthwalk.sources.tables import Tables
 
 
 class ServingLists:
@@ -130,3 +132,13 @@ class ReachStore:
         reader = self._spark.read.schema("country string, sketch binary, session_date date")
         stored = reader.parquet(self._sketches).where(days.covers("session_date"))
         return sketches.rolling_reach(stored)
+
+
+def add_days(tables: Tables, days: DateRange, config: RunConfig, output: str) -> None:
+    """Merge ``days`` of sessions into the view, affinity and reach stores in ``output``."""
+    spark, sessions = tables.spark, tables.sessions(days)
+    views = ViewStore(spark, f"{output}/views")
+    views.merge(sessions)
+    views.expire(before=config.feature_window.first)
+    AffinityStore(spark, f"{output}/affinity", config).add(sessions)
+    ReachStore(spark, f"{output}/reach").summarise(country_click_entries(tables, days), days)

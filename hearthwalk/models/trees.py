@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from hearthwalk.functions.codegen import unfused
 from hearthwalk.operators.features import FEATURES
 from hearthwalk.operators.joins import lookup
 from hearthwalk.sources.scratch import stage, stage_and_measure
@@ -36,7 +37,7 @@ def score_propensity(
     name: str = "prediction",
     max_compiled_nodes: int = MAX_COMPILED_NODES,
 ) -> DataFrame:
-    """Add the model's booking probability for each row's ``FEATURES``; null if one is missing."""
+    """Add the model's booking probability for each row's ``FEATURES``, none of them null."""
     fetched = nodes.limit(max_compiled_nodes + 1).collect()
     shallow = all(node.node_depth <= MAX_COMPILED_DEPTH for node in fetched)
     if len(fetched) <= max_compiled_nodes and shallow:
@@ -56,11 +57,7 @@ def _compile(nodes: Mapping[int, Row]) -> Column:
         return f"if({below}, {subtree(nodes[node.yes_id])}, {subtree(nodes[node.no_id])})"
 
     trees = [subtree(node) for _, node in sorted(nodes.items()) if node.node_depth == 0]
-    # The null check is a higher-order function on purpose. It keeps the projection out of
-    # whole-stage code generation, which would put all trees into one method too long for the
-    # JIT compiler; outside it they are split into small methods and run seven times faster.
-    complete = F.forall(assemble_features(), lambda value: value.isNotNull())
-    return F.when(complete, F.expr(_balanced_sum(trees)))
+    return unfused(_balanced_sum(trees))
 
 
 def _balanced_sum(terms: list[str]) -> str:
@@ -75,7 +72,7 @@ def _descend(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """Walk each distinct feature vector down every tree, with one join per level."""
     rows = stage(rows)
     roots = nodes.where("node_depth = 0").agg(F.collect_list("node_id")).scalar()
-    places = rows.select(*FEATURES).dropna().distinct().withColumn("roots", roots)
+    places = rows.select(*FEATURES).distinct().withColumn("roots", roots)
     places = places.select(*FEATURES, F.explode("roots").alias("node_id"))
 
     below = F.get(assemble_features(), F.col("feature_index")) < F.col("node_value")

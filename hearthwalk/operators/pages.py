@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthwalk.functions.codegen import unfused
 from hearthwalk.operators.clickstream import (
     ITEM_PAGE,
     SEARCH_PAGE,
@@ -68,7 +69,7 @@ def page_hits(sessions: DataFrame, categories: Sequence[str], names: Sequence[st
 
 
 def _first_value(name: str) -> Column:
-    return F.expr(f"get(dim_value, array_position(dim_index, {DIMENSIONS[name]}) - 1) AS {name}")
+    return unfused(f"get(dim_value, array_position(dim_index, {DIMENSIONS[name]}) - 1)").alias(name)
 
 
 def merge_copies(hits: DataFrame) -> DataFrame:

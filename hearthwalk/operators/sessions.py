@@ -66,6 +66,13 @@ def daily_sessions(events: DataFrame) -> DataFrame:
 
 
 def _integer_member(json_text: Column, name: str) -> Column:
-    """A JSON object's member in decimal, if it is written as a 64-bit integer; else null."""
-    member = F.from_json(json_text, f"{name} bigint", {"allowSingleQuotes": "false"})[name]
-    return member.cast("string")
+    """A JSON object's member in decimal, if it is written as a 64-bit integer; else null.
+
+    ``from_json`` ignores whatever follows the first value. So the text is parsed inside an array,
+    ahead of an end mark that is reached only if the text is one complete value.
+    """
+    end_mark = F.xxhash64(json_text)
+    wrapped = F.format_string(f'[%s, {{"{name}": %d}}]', json_text, end_mark)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    members = F.from_json(wrapped, f"array<struct<{name}: bigint>>", strict)[name]
+    return F.when(F.get(members, 1) == end_mark, F.get(members, 0).cast("string"))

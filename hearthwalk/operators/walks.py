@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwalk.config import RunConfig
+from hearthwalk.functions.codegen import in_new_method
 from hearthwalk.functions.draws import AUDIT_DRAWS, FAST_DRAWS, Draws
 from hearthwalk.operators.graph import CLIENT_SIDE, ITEM_SIDE, NODE, WeightAxis
 from hearthwalk.operators.joins import fits_broadcast, lookup, task_count
@@ -27,7 +28,7 @@ from hearthwalk.sources.scratch import stage
 # Shuffled walkers are staged after this many hops, which bounds what a lost executor costs.
 HOPS_PER_STAGE = 7
 
-# Broadcast joins are compiled this many at a time; see ``_in_new_method``.
+# Broadcast joins are compiled into Java methods of this many hops, which keeps the methods short.
 _HOPS_PER_METHOD = 2
 
 # A slot row in a hash table: five integers, a row header and the table's own pointers.
@@ -124,7 +125,7 @@ def random_walks(
     leg = HOPS_PER_STAGE if slots.shuffled else _HOPS_PER_METHOD
     for first in range(0, len(hops), leg):
         if first > 0:
-            walkers = stage(walkers) if slots.shuffled else _in_new_method(walkers)
+            walkers = stage(walkers) if slots.shuffled else in_new_method(walkers, "origin")
         walkers = slots.move(walkers, hops[first : first + leg])
 
     walks = walkers.select("origin", "walk", F.array(*visits).alias("path"))
@@ -154,13 +155,3 @@ def with_names(rows: DataFrame, axis: WeightAxis) -> DataFrame:
     clients = axis.clients().select(F.col("node").alias("origin"), "client_id", "country")
     items = axis.items().select("node", "item_id")
     return lookup(rows.join(clients, "origin"), items, ["node"]).drop("origin", "node")
-
-
-def _in_new_method(walkers: DataFrame) -> DataFrame:
-    """Pass the walkers through a one-row generator, which changes nothing but the generated code.
-
-    Spark fuses a chain of broadcast joins into one Java method, and the JVM does not compile
-    methods above 8 kB: ten fused steps run seven times slower. A generator starts a new method.
-    """
-    columns = ["origin AS _origin", *(name for name in walkers.columns if name != "origin")]
-    return walkers.selectExpr("origin", f"inline(array(struct({', '.join(columns)})))").drop("_origin")

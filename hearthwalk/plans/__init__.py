@@ -1,6 +1,40 @@
-"""Named queries: functions of (spark, folder, config) that return one result table.
+"""Named queries: functions of (spark, folder) that return one result table.
 
-``folder`` holds the input tables (see ``Tables``). A query that runs a job gives it a fresh scratch
-folder and returns what the job wrote. Beside each module, ``*_sql.py`` states the same results in
-plain DuckDB SQL, without regard for scale; the tests compare the two.
+``folder`` holds the input tables (see ``Tables``). Queries that depend on the run date or on other
+settings also take a ``config``. A query that runs a job gives it a fresh scratch folder and returns
+what the job wrote. Beside each module, ``*_sql.py`` states the same results in plain DuckDB SQL,
+without regard for scale, under the query's name in capitals; the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+TOPICS = (
+    "clicks",
+    "features",
+    "graph",
+    "walks",
+    "recommendations",
+    "delivery",
+    "storage",
+    "lists",
+    "network",
+    "traffic",
+    "models",
+)
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of all topic modules, by name."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -8,23 +8,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-TABLES = (
-    "web_sessions",
-    "catalog_main",
-    "catalog_partner",
-    "push_audience",
-    "propensity_feed",
-    "pushed_lists",
-    "inbox_lines",
-    "model_nodes",
-    "events",
-)
+from tests.builders import SCHEMAS
 
 
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of ``sql`` over the tables in ``folder``."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in SCHEMAS:
         path = Path(folder, f"{name}.parquet")
         source = path / "**" / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{source}'")
@@ -75,3 +65,9 @@ def _close(got: object, want: object) -> bool:
         both_nan = math.isnan(got) and math.isnan(want)
         return both_nan or math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-13)
     return type(got) is type(want) and got == want
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run ``result`` and return the physical plan that adaptive execution settled on."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
