@@ -123,6 +123,11 @@ def import_files(run: Invocation) -> None:
     ingest.import_predictions(run.tables.inbox_lines(), run.args.output)
 
 
+def import_events(run: Invocation) -> None:
+    """Build the session table from a flat event log, for a site without a session export."""
+    ingest.import_events(run.tables.events(), run.args.output)
+
+
 def migrate_archive(run: Invocation) -> None:
     """Convert the old list archive to dated CSV with JSON arrays."""
     ingest.migrate_archive(run.tables.pushed_lists(), run.args.output)
@@ -130,7 +135,7 @@ def migrate_archive(run: Invocation) -> None:
 
 def update_stores(run: Invocation) -> None:
     """Merge some days of sessions into the stores of views, affinity and reach."""
-    stores.add_days(run.tables, run.days, run.config, run.args.output)
+    stores.add_days(run.tables, run.days, run.config, run.args.output, run.args.expire_views)
 
 
 def stream(run: Invocation) -> None:
@@ -212,8 +217,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(land, days)
     add(backfill, days)
     add(import_files)
+    add(import_events)
     add(migrate_archive)
-    add(update_stores, settings, days)
+    add(update_stores, settings, days).add_argument("--expire-views", action="store_true")
     add(stream, settings, inbox).add_argument("job", choices=STREAM_JOBS)
     add(refresh_lists, settings, inbox, audience, predictions, site)
     add(query, settings).add_argument("name", choices=sorted(named_queries()), metavar="NAME")

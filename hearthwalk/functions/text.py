@@ -58,8 +58,8 @@ def quoted_list_items(text: Column) -> Column:
 
 def is_quoted_list(text: Column) -> Column:
     """Whether ``text`` is a complete list of one or more distinct quoted ids. Never null."""
-    items = quoted_list_items(text)
-    distinct = F.size(F.array_distinct(items)) == F.size(items)
+    parsed_once = F.array(quoted_list_items(text))
+    distinct = F.forall(parsed_once, lambda items: F.size(F.array_distinct(items)) == F.size(items))
     return text.isNotNull() & text.rlike(_QUOTED_LIST) & distinct
 
 

@@ -13,7 +13,7 @@ from hearthwalk.operators.audience import audience_members, order_audience
 from hearthwalk.operators.catalog import attach_daily_country
 from hearthwalk.operators.clickstream import CLICK_KEY, distinct_clicks
 from hearthwalk.operators.lists import archived_lists, malformed_lists
-from hearthwalk.operators.sessions import rejection_reason
+from hearthwalk.operators.sessions import as_export, daily_sessions, rejection_reason
 from hearthwalk.sources import inbox, schemas
 from hearthwalk.sources.csv_files import read_recommendations, write_recommendation_days
 from hearthwalk.sources.daily import days_of, replace_days
@@ -58,6 +58,13 @@ def land_export(tables: Tables, output: str, days: DateRange | None = None) -> D
     return counts.select(*received.columns, repeats, "rows_kept", "hits_kept")
 
 
+def import_events(events: DataFrame, output: str) -> None:
+    """Turn whole days of a flat event log into those days of ``output/web_sessions.parquet``."""
+    days = days_of(events.select(F.to_date("ts").alias("day")).dropna(), "day")
+    table = Tables(events.sparkSession, output).path("web_sessions")
+    replace_days(as_export(daily_sessions(events)), table, "session_date", days)
+
+
 def backfill(tables: Tables, days: DateRange, output: str) -> DataFrame:
     """Extract each day's clicks against its own catalog, and return the whole click table.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwalk.config import DateRange, RunConfig
+from hearthwalk.functions.timing import SECONDS_PER_DAY, floor_div
 from hearthwalk.jobs.inputs import country_click_entries
 from hearthwalk.operators import affinity, features, sketches
 from hearthwalk.operators.clickstream import CLICK_KEY, ITEM_PAGE, PAIR, distinct_clicks
@@ -81,7 +82,7 @@ class AffinityStore:
         self._ledger = MergeTable(
             spark,
             f"{path}/clicks",
-            "client_id string, hit_sec bigint, item_id string, update_no bigint",
+            "client_id string, hit_sec bigint, item_id string, click_day bigint, update_no bigint",
             max_deltas=365,
         )
         self._sums = MergeTable(
@@ -94,13 +95,13 @@ class AffinityStore:
 
     def add(self, sessions: DataFrame) -> None:
         """Count the clicks of ``sessions`` that have not been counted yet."""
-        clicks = distinct_clicks(sessions)
+        click_day = floor_div(F.col("hit_sec"), SECONDS_PER_DAY)
+        clicks = distinct_clicks(sessions).withColumn("click_day", click_day)
         update_no = self._ledger.version()
         if update_no > 0:
+            # A repeat has the time of its original, so most of the ledger need not be shuffled.
             clicks = stage(clicks)
-            # Probing the long ledger with the day's clicks first lets Spark broadcast the day,
-            # if it measures small, where a direct anti join would have to shuffle the ledger.
-            counted = self._ledger.read().join(clicks, list(CLICK_KEY), "left_semi")
+            counted = self._ledger.read(stage(clicks.select("click_day").distinct()))
             clicks = clicks.join(counted, list(CLICK_KEY), "left_anti")
         self._ledger.merge(clicks.withColumn("update_no", F.lit(update_no)))
         self._catch_up()
@@ -134,11 +135,17 @@ class ReachStore:
         return sketches.rolling_reach(stored)
 
 
-def add_days(tables: Tables, days: DateRange, config: RunConfig, output: str) -> None:
-    """Merge ``days`` of sessions into the view, affinity and reach stores in ``output``."""
+def add_days(
+    tables: Tables, days: DateRange, config: RunConfig, output: str, expire_views: bool = False
+) -> None:
+    """Merge ``days`` of sessions into the view, affinity and reach stores in ``output``.
+
+    ``expire_views`` also drops the views from before the feature window, which rewrites that store.
+    """
     spark, sessions = tables.spark, tables.sessions(days)
     views = ViewStore(spark, f"{output}/views")
     views.merge(sessions)
-    views.expire(before=config.feature_window.first)
+    if expire_views:
+        views.expire(before=config.feature_window.first)
     AffinityStore(spark, f"{output}/affinity", config).add(sessions)
     ReachStore(spark, f"{output}/reach").summarise(country_click_entries(tables, days), days)

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthwalk.functions.codegen import unfused
 from hearthwalk.operators.clickstream import CLICK_KEY
 from hearthwalk.operators.joins import Salted, lookup
 from hearthwalk.operators.ordering import number_rows
@@ -75,4 +76,4 @@ def _whiten(vectors: DataFrame, axes: list[str]) -> DataFrame:
     variances, directions = np.linalg.eigh(moments)
     transform = (directions / np.sqrt(variances + _RIDGE)) @ directions.T
     mixes = [" + ".join(f"{w!r}D * {x}" for w, x in zip(row, axes)) for row in transform.tolist()]
-    return staged.selectExpr("item_id", *[f"{mix} AS {x}" for mix, x in zip(mixes, axes)])
+    return staged.select("item_id", *[unfused(mix).alias(x) for mix, x in zip(mixes, axes)])

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from hearthwalk.models.trees import LEAF, assemble_features
 from hearthwalk.operators.features import FEATURES
+from hearthwalk.operators.joins import lookup
+from hearthwalk.sources.scratch import stage
 
-# The leaves go to every task, and every row is compared with all of them.
+# The leaves go to every task, and every distinct feature vector is compared with all of them.
 MAX_EXPLAINED_NODES = 200_000
 
-_CELLS_PER_STEP = 200_000
+_CELLS_PER_STEP = 50_000
 
 
 def feature_contributions(rows: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -38,35 +40,39 @@ def feature_contributions(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     rows_per_step = max(1, _CELLS_PER_STEP // max(1, len(values)))
 
     def contributions(points: np.ndarray) -> np.ndarray:
-        fits = (lower <= points[:, None]) & (points[:, None] < upper)
+        """Rows by features. The arrays on the way are features by rows by leaves."""
+        coordinates = np.ascontiguousarray(points.T, dtype=float)[:, :, None]
+        fits = (lower <= coordinates) & (coordinates < upper)
         needed, barred = fits & ~zero_fits, zero_fits & ~fits
-        reachable = values * (fits | zero_fits).all(axis=2)
-        needed_count, barred_count = needed.sum(axis=2), barred.sum(axis=2)
-        gains = np.einsum("rl,rlf->rf", reachable * shares[needed_count, barred_count], needed)
-        losses = np.einsum("rl,rlf->rf", reachable * shares[barred_count, needed_count], barred)
+        reachable = values * (fits | zero_fits).all(axis=0)
+        needed_count, barred_count = needed.sum(0, dtype="uint8"), barred.sum(0, dtype="uint8")
+        gains = np.einsum("rl,frl->rf", reachable * shares[needed_count, barred_count], needed)
+        losses = np.einsum("rl,frl->rf", reachable * shares[barred_count, needed_count], barred)
         return gains - losses
 
     @F.arrow_udf("array<double>")
     def shapley(vectors: pa.Array) -> pa.Array:
-        matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-        points, inverse = np.unique(matrix, axis=0, return_inverse=True)
+        points = vectors.flatten().to_numpy().reshape(len(vectors), -1)
         steps = np.split(points, range(rows_per_step, len(points), rows_per_step))
-        result = np.concatenate([contributions(step) for step in steps])[inverse.ravel()]
-        return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], result.ravel())
-
-    explained = rows.withColumns(
-        {
-            "feature": F.lit(list(FEATURES)),
-            "feature_value": assemble_features(),
-            "contribution": shapley(assemble_features()),
-        }
+        result = np.concatenate([contributions(step) for step in steps])
+        return pa.ListArray.from_arrays(range(0, result.size + 1, result.shape[1]), result.ravel())
+
+    rows = stage(rows)
+    # Distinct vectors are few bytes but much work, so Spark must not merge their partitions.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    distinct = rows.select(*FEATURES).distinct().repartition(cores, *FEATURES)
+    explained = distinct.withColumn("contribution", shapley(assemble_features()))
+    per_feature = F.arrays_zip(
+        F.lit(list(FEATURES)).alias("feature"),
+        assemble_features().alias("feature_value"),
+        "contribution",
     )
     kept = [name for name in rows.columns if name not in FEATURES]
-    return explained.select(*kept, F.inline(F.arrays_zip("feature", "feature_value", "contribution")))
+    return lookup(rows, stage(explained), FEATURES).select(*kept, F.inline(per_feature))
 
 
 def _leaf_boxes(nodes: Mapping[int, Row]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each leaf's inclusive lower and exclusive upper bound per feature, and its value."""
+    """The leaves' lower and (exclusive) upper bounds, features by 1 by leaves, and their values."""
     width = len(FEATURES)
     unbounded = (np.full(width, -np.inf), np.full(width, np.inf))
     pending = [(node, *unbounded) for _, node in sorted(nodes.items()) if node.node_depth == 0]
@@ -82,7 +88,8 @@ def _leaf_boxes(nodes: Mapping[int, Row]) -> tuple[np.ndarray, np.ndarray, np.nd
         below = np.where(tested, np.minimum(upper, node.node_value), upper)
         at_least = np.where(tested, np.maximum(lower, node.node_value), lower)
         pending += [(nodes[node.yes_id], lower, below), (nodes[node.no_id], at_least, upper)]
-    return np.reshape(lowers, (-1, width)), np.reshape(uppers, (-1, width)), np.array(values)
+    lower, upper = (np.reshape(bounds, (-1, 1, width)).T.copy() for bounds in (lowers, uppers))
+    return lower, upper, np.array(values)
 
 
 def _pivot_chances() -> np.ndarray:

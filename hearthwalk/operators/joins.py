@@ -38,10 +38,10 @@ def fits_broadcast(frame: DataFrame, size_bytes: int) -> bool:
     return size_bytes <= min(heap * _BROADCAST_HEAP_SHARE, _BROADCAST_CEILING_BYTES)
 
 
-def task_count(frame: DataFrame, rows: int) -> int:
+def task_count(frame: DataFrame, rows: int, most_per_core: float = math.inf) -> int:
     """Partitions for work that grows from a small ``frame`` to ``rows``, unforeseen by Spark."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return cores * max(1, math.ceil(rows / ROWS_PER_TASK / cores))
+    return cores * min(max(1, math.ceil(rows / ROWS_PER_TASK / cores)), most_per_core)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -73,12 +73,17 @@ def churn(lists: DataFrame) -> DataFrame:
         }
     ).where("previous_date IS NOT NULL")
 
-    def add_shift(total: Column, item: Column) -> Column:
-        return total + F.abs(F.array_position("items", item) - F.array_position("previous_items", item))
-
-    kept = F.size("kept_items")
-    total_shift = F.aggregate("kept_items", F.lit(0).cast("long"), add_shift)
-    return paired.withColumn("kept_items", F.array_intersect("items", "previous_items")).select(
+    # Sorted by item, the two ranks of a kept item lie side by side.
+    entries = F.sort_array(F.concat(_with_ranks("items"), _with_ranks("previous_items")))
+    shifts = F.zip_with(
+        "entries",
+        F.slice("entries", 2, F.size("entries")),
+        lambda one, after: F.when(one["item"] == after["item"], after["rank"] - one["rank"]),
+    )
+    compared = paired.withColumn("entries", entries).withColumn("shifts", F.array_compact(shifts))
+    kept = F.size("shifts")
+    total_shift = F.aggregate("shifts", F.lit(0.0), lambda total, shift: total + shift)
+    return compared.select(
         *LIST_KEY,
         "previous_date",
         kept.alias("kept"),
@@ -86,3 +91,7 @@ def churn(lists: DataFrame) -> DataFrame:
         (F.size("previous_items") - kept).alias("dropped"),
         F.try_divide(total_shift, kept).alias("mean_shift"),
     )
+
+
+def _with_ranks(items: str) -> Column:
+    return F.transform(items, lambda item, rank: F.struct(item.alias("item"), rank.alias("rank")))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthwalk.sources.scratch import stage
+from hearthwalk.sources.scratch import stage, stage_and_measure
 
 Order = Sequence[Column | str]
 
@@ -91,25 +91,35 @@ def _running(
     staged because their bounds come from a sample and both passes must see the same ones.
     """
     ranged = rows.withColumn("_value", value).repartitionByRange(*keys, *order)
-    sliced = stage(ranged.withColumn("_slice", F.spark_partition_id()))
-    group = F.struct(*keys) if keys else F.lit(True)
-
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carries = (
-        sliced.groupBy("_slice", *keys)
-        .agg(aggregate("_value").alias("_value"))
-        .select("_slice", group.alias("_group"), aggregate("_value").over(earlier).alias("_carry"))
-        .where(F.col("_carry").isNotNull())
+    sliced, measured = stage_and_measure(
+        ranged.withColumn("_slice", F.spark_partition_id()), last_slice=F.max("_slice")
     )
-
+    slice_count = 1 + (measured["last_slice"] or 0)
     so_far = (
         Window.partitionBy("_slice", *keys)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    carry = F.when(F.col("_group") == group, F.col("_carry"))
+    within_slice = aggregate("_value").over(so_far)
+    result = sliced.repartitionById(slice_count, "_slice").withColumn(name, within_slice)
+    if slice_count > 1:
+        group = F.struct(*keys) if keys else F.lit(True)
+        carries = _carries(sliced.select("_slice", group.alias("_group"), "_value"), aggregate)
+        carried = combine(F.col(name), F.when(F.col("_group") == group, F.col("_carry")))
+        result = result.join(F.broadcast(carries), "_slice", "left").withColumn(name, carried)
+    return result.select(*rows.columns, name)
+
+
+def _carries(sliced: DataFrame, aggregate: Callable[[str], Column]) -> DataFrame:
+    """(_slice, _group, _carry): what a slice's first group has gathered in the slices before."""
+    openers = sliced.groupBy("_slice").agg(F.min("_group").alias("_group")).select("_group")
+    earlier = (
+        Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    )
     return (
-        sliced.withColumn("_own", aggregate("_value").over(so_far))
-        .join(F.broadcast(carries), "_slice", "left")
-        .select(*rows.columns, combine(F.col("_own"), carry).alias(name))
+        sliced.join(F.broadcast(openers), "_group", "left_semi")
+        .groupBy("_slice", "_group")
+        .agg(aggregate("_value").alias("_value"))
+        .select("_slice", "_group", aggregate("_value").over(earlier).alias("_carry"))
+        .where("_carry IS NOT NULL")
     )

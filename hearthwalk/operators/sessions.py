@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthwalk.functions.timing import epoch_millis, floor_div
 from hearthwalk.operators.clickstream import BOOKING, CLICK
+from hearthwalk.sources import schemas
 
 NO_ACTION = "0"
 
@@ -20,8 +21,8 @@ def rejection_reason() -> Column:
 def daily_sessions(events: DataFrame) -> DataFrame:
     """One session per user and UTC day, with a hit for each distinct event in order of time.
 
-    A session is one row, so the busiest user's day has to fit into one. Repeats are removed and
-    events reduced to a few fields before they are gathered.
+    A session is one row, so the busiest user's day has to fit into one. Repeated events are
+    removed before the others are gathered.
     """
     action_type = (
         F.when(F.col("event_type") == "click", CLICK)
@@ -65,6 +66,23 @@ def daily_sessions(events: DataFrame) -> DataFrame:
     )
 
 
+def as_export(sessions: DataFrame) -> DataFrame:
+    """``daily_sessions`` in the shape of the session export. They have clicks but no page views."""
+
+    def export_hit(hit: Column) -> Column:
+        action, product = F.struct(hit["action_type"]), F.struct(hit["product_sku"])
+        nothing = F.lit(None)
+        return F.struct(hit["time_ms"], hit["hit_number"], nothing, action, F.array(product), nothing)
+
+    return sessions.select(
+        "session_date",
+        "client_id",
+        F.col("visit_start").alias("visit_id"),
+        "visit_start",
+        F.transform("hits", export_hit).cast(schemas.SESSIONS["hits"].dataType).alias("hits"),
+    )
+
+
 def _integer_member(json_text: Column, name: str) -> Column:
     """A JSON object's member in decimal, if it is written as a 64-bit integer; else null.
 

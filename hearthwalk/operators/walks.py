@@ -31,6 +31,9 @@ HOPS_PER_STAGE = 7
 # Broadcast joins are compiled into Java methods of this many hops, which keeps the methods short.
 _HOPS_PER_METHOD = 2
 
+# The blocks of a shuffle grow with the square of its tasks, so more walkers make longer tasks.
+_SHUFFLE_TASKS_PER_CORE = 4
+
 # A slot row in a hash table: five integers, a row header and the table's own pointers.
 _SLOT_BYTES = 64
 
@@ -48,14 +51,18 @@ class SlotTable:
         touched = f"sequence(arc_start div {self._width}, (arc_end - 1) div {self._width})"
         self._slots = stage(arcs.withColumn("slot", F.explode(F.expr(touched))))
         self.shuffled = not fits_broadcast(arcs, 2 * axis.arc_count * _SLOT_BYTES)
-        self._tasks = task_count(arcs, max(walker_count, 2 * axis.arc_count))
+        # A task holds its slots in memory, whereas its walkers only stream past.
+        self.tasks = max(
+            task_count(arcs, 2 * axis.arc_count),
+            task_count(arcs, walker_count, _SHUFFLE_TASKS_PER_CORE),
+        )
         if self.shuffled:
-            self._slots = self._slots.repartition(self._tasks, "slot")
+            self._slots = self._slots.repartition(self.tasks, "slot")
 
     def sample_neighbor(self, walkers: str, draw: str, columns: Sequence[str]) -> str:
         """SQL for ``columns`` of ``walkers``, each joined with the arc that its ``draw`` picks."""
         strategy = "SHUFFLE_HASH" if self.shuffled else "BROADCAST"
-        spread = f"/*+ REPARTITION({self._tasks}, slot) */" if self.shuffled else ""
+        spread = f"/*+ REPARTITION({self.tasks}, slot) */" if self.shuffled else ""
         # Keys that cannot be null spare the join a null filter, which would draw a second time.
         return f"""
             SELECT /*+ {strategy}(slots) */ {", ".join(columns)}
@@ -118,7 +125,7 @@ def random_walks(
         hops.append((to_client, [*carried, *visits, *arrival]))
     hops.pop()
 
-    tasks = task_count(starts, walker_count * config.walk_steps)
+    tasks = slots.tasks if slots.shuffled else task_count(starts, walker_count * config.walk_steps)
     origins = axis.origins(starts).withColumn("origin", F.col("node")).repartition(tasks, "origin")
     identity = draws.identity(str(config.seed), "client_id", "walk")
     walkers = seed_walkers(origins, config.walks_per_client).withColumn("identity", F.expr(identity))

@@ -31,6 +31,11 @@ SELECT client_id, last_date, send_position, coalesce(user_idx, -1) AS user_idx
 FROM ({ORDER_AUDIENCE}) LEFT JOIN ({DENSE_USER_IDS}) USING (client_id)
 """
 
+KEEP_KNOWN_USERS = f"""
+SELECT client_id, last_date, mentions
+FROM ({ORDER_AUDIENCE}) SEMI JOIN ({EXTRACT_CLICKS}) USING (client_id)
+"""
+
 RESOLVE_BOOKINGS = f"""
 SELECT client_id, item_id, first_date, coalesce(user_idx, -1) AS user_idx,
        coalesce(clicked, false) AS clicked

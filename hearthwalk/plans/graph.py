@@ -61,6 +61,11 @@ def dense_user_ids(spark: SparkSession, folder: str, config: RunConfig = DEFAULT
     return audience.dense_user_ids(extract_clicks(spark, folder, config))
 
 
+def distinct_countries(spark: SparkSession, folder: str, config: RunConfig = DEFAULTS) -> DataFrame:
+    """The countries that get a graph."""
+    return extract_clicks(spark, folder, config).select("country").distinct()
+
+
 def node_totals(spark: SparkSession, folder: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Each node's degree and summed score."""
     return graph.node_totals(scored_edges(spark, folder, config))

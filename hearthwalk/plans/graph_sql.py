@@ -69,6 +69,8 @@ SELECT client_id, row_number() OVER (ORDER BY client_id) AS user_idx
 FROM ({EXTRACT_CLICKS}) GROUP BY client_id
 """
 
+DISTINCT_COUNTRIES = f"SELECT DISTINCT country FROM ({EXTRACT_CLICKS})"
+
 ARCS = f"""
 SELECT country, unnest(['u', 'i']) AS src_side, unnest([client_id, item_id]) AS src,
        unnest([item_id, client_id]) AS dst, score

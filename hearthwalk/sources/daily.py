@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
@@ -23,18 +23,19 @@ def replace_days(
     rows: DataFrame,
     table: str,
     column: str,
-    days: Iterable[date],
+    days: Collection[date],
     file_format: str = "parquet",
     **options,
 ) -> None:
     """Make ``rows`` the content of the given ``days``, in one pass over the data.
 
-    Rebalancing gives each day files of a sensible size and spreads a very large day over many
-    tasks. Spark leaves a day alone if it gets no rows, so such days are emptied afterwards.
+    Several days are rebalanced, which gives each files of a sensible size and spreads a very large
+    one over many tasks. Spark leaves a day alone if it gets no rows, so those are emptied after.
     """
     written = Observation()
-    balanced = rows.hint("rebalance", column).observe(written, F.collect_set(column).alias("days"))
-    writer = balanced.write.format(file_format).options(partitionOverwriteMode="dynamic", **options)
+    balanced = rows.hint("rebalance", column) if len(days) > 1 else rows
+    observed = balanced.observe(written, F.collect_set(column).alias("days"))
+    writer = observed.write.format(file_format).options(partitionOverwriteMode="dynamic", **options)
     writer.partitionBy(column).mode("overwrite").save(table)
     for day in set(days) - set(written.get["days"]):
         if files.exists(rows.sparkSession, day_folder(table, column, day)):

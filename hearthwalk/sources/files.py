@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,15 +21,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of the entries of ``folder``; none if it does not exist."""
-    file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+def names_descending(spark: SparkSession, folder: str, suffix: str = "") -> Iterator[str]:
+    """The names in ``folder`` that end in ``suffix``, greatest first, fetched as they are needed."""
+    file_system, pattern = locate(spark, f"{_literally(folder)}/*{_literally(suffix)}")
+    for entry in reversed(file_system.globStatus(pattern) or []):
+        yield entry.getPath().getName()
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. It has no content, so it cannot be half-written."""
     file_system, location = locate(spark, path)
     file_system.create(location, False).close()
+
+
+def _literally(text: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", text)

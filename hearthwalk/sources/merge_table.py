@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -61,7 +61,7 @@ class MergeTable:
 
         Other rows are dropped before the batches are combined, so they are scanned but not merged.
         """
-        live = self._live(self._commits())
+        live = self._live()
         rows = self._rows(live)
         if owners is not None:
             rows = lookup(rows, owners, owners.columns, "left_semi")
@@ -69,45 +69,48 @@ class MergeTable:
 
     def version(self) -> int:
         """The number of writes that have taken effect."""
-        return len(self._commits())
+        return next((int(commit.number) + 1 for commit in self._newest_first()), 0)
 
     def merge(self, batch: DataFrame, label: str = "") -> None:
         """Add ``batch``, which must itself be combined. A ``label`` is applied at most once."""
-        commits = self._commits()
-        if label and any(commit.label == label for commit in commits):
+        if label and any(commit.label == label for commit in self._newest_first(f".{label}")):
             return
-        live = self._live(commits)
+        live = self._live()
         if len(live) > self.max_deltas:
-            merged = self.combine(self._rows(live).unionByName(batch))
-            self._write(merged, len(commits), "snapshot", label)
+            self._write(self.combine(self._rows(live).unionByName(batch)), "snapshot", label)
         else:
-            self._write(batch, len(commits), "delta" if live else "snapshot", label)
+            self._write(batch, "delta" if live else "snapshot", label)
 
     def replace(self, content: DataFrame) -> None:
         """Make ``content``, which may be derived from ``read()``, the whole table."""
-        self._write(content, self.version(), "snapshot", "")
+        self._write(content, "snapshot", "")
 
     def obsolete_folders(self) -> list[str]:
         """The folders from before the current snapshot, which no new reader will open."""
-        live = self._live(self._commits())
-        names = files.list_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in names if live and name < live[0].number]
-
-    def _commits(self) -> list[_Commit]:
-        names = files.list_names(self.spark, f"{self.path}/commits")
-        return [_Commit(*name.split(".", 3)) for name in names]
-
-    @staticmethod
-    def _live(commits: list[_Commit]) -> list[_Commit]:
-        snapshots = [index for index, commit in enumerate(commits) if commit.kind == "snapshot"]
-        return commits[snapshots[-1] :] if snapshots else []
+        snapshot = min((commit.number for commit in self._live()), default="")
+        names = files.names_descending(self.spark, f"{self.path}/data")
+        return [f"{self.path}/data/{name}" for name in names if name < snapshot]
+
+    def _newest_first(self, suffix: str = "") -> Iterator[_Commit]:
+        for name in files.names_descending(self.spark, f"{self.path}/commits", suffix):
+            yield _Commit(*name.split(".", 3))
+
+    def _live(self) -> list[_Commit]:
+        """The newest snapshot and the batches merged after it."""
+        live = []
+        for commit in self._newest_first():
+            live.append(commit)
+            if commit.kind == "snapshot":
+                break
+        return live
 
     def _rows(self, commits: list[_Commit]) -> DataFrame:
         paths = [f"{self.path}/data/{commit.name}" for commit in commits]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, number: int, kind: str, label: str) -> None:
-        commit = _Commit(f"{number:010d}", kind, uuid.uuid4().hex[:12], label or "unlabelled")
+    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+        number = f"{self.version():010d}"
+        commit = _Commit(number, kind, uuid.uuid4().hex[:12], label or "unlabelled")
         columns = [F.col(field.name).cast(field.dataType) for field in self._rows([]).schema]
         rows.select(*columns).write.parquet(f"{self.path}/data/{commit.name}")
         files.touch(self.spark, f"{self.path}/commits/{commit.name}")
