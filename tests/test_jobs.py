@@ -3,6 +3,7 @@
 import json
 import math
 from dataclasses import replace
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -13,10 +14,11 @@ from hearthwalk.jobs import backtest, ingest, stores
 from hearthwalk.jobs.nightly import NightlyRun, SettingsChanged
 from hearthwalk.jobs.propensity import UnreadableFeatures, run_propensity
 from hearthwalk.jobs.recommend import lists_of_day
-from hearthwalk.plans import clicks_sql, delivery, graph_sql, models_sql, storage_sql, walks_sql
+from hearthwalk.plans import clicks, clicks_sql, delivery, graph_sql, models_sql, storage_sql, walks_sql
+from hearthwalk.sources import schemas
 from hearthwalk.sources.merge_table import MergeTable
 from hearthwalk.sources.tables import Tables
-from tests.builders import CONFIG, YESTERDAY, click, model, session, sessions, view, write_tables
+from tests.builders import CONFIG, YESTERDAY, click, frame, model, session, sessions, view, write_tables
 from tests.comparison import assert_matches_sql, assert_rows, sql_rows
 from tests.expectations import as_lists, assert_lists_follow, expected_at_home
 
@@ -71,6 +73,14 @@ def test_landing_a_day_again_replaces_only_that_day(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{output}/rejected_sessions").select("reason"), [("no_hits",)])
 
 
+def test_imported_events_can_be_read_as_a_session_export(spark, tmp_path):
+    noon = datetime(2024, 1, 30, 12)
+    kinds = [("click", '{"k": 5}'), ("view", '{"k": 6}'), ("click", "broken")]
+    events = [(n, noon + timedelta(seconds=n), 7, *kind) for n, kind in enumerate(kinds)]
+    ingest.import_events(frame(spark, events, schemas.EVENTS), str(tmp_path))
+    assert_rows(clicks.distinct_clicks(spark, str(tmp_path)), [("7", 1_706_616_000, "5")])
+
+
 def test_a_backfill_reports_missing_snapshots(spark, odd_folder, tmp_path, caplog):
     ingest.backfill(Tables(spark, odd_folder), DateRange(CONFIG.days_ago(5), YESTERDAY), str(tmp_path))
     assert caplog.messages == ["the partner catalog has no snapshot for 2024-01-27"]

@@ -42,7 +42,7 @@ def test_next_homes_are_exact_although_clients_are_read_only_in_part(spark, weig
     assert_rows(next_homes(WeightAxis.of(edges(spark, scores)), 3, first_depth=5), expected)
 
 
-@pytest.mark.parametrize("max_stragglers", [3, 1000])
+@pytest.mark.parametrize("max_stragglers", [4, 1000])
 def test_nearest_homes_with_ties_outliers_and_tiny_countries(spark, max_stragglers):
     random = Random(2)
     points = [tuple(random.randrange(size) for size in (14, 5, 6, 2, 2, 2)) for _ in range(120)]
