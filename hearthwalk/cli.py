@@ -28,7 +28,7 @@ from hearthwalk.session import STREAMING_SETTINGS, open_session
 from hearthwalk.sources import csv_files
 from hearthwalk.sources.scratch import stage
 from hearthwalk.sources.tables import Tables
-from hearthwalk.streaming.base import session_stream
+from hearthwalk.streaming.base import StreamJob, session_stream
 from hearthwalk.streaming.clicks import ClickLog, CountryInterest, TrendingItems
 from hearthwalk.streaming.features import CurrentPredictions, CurrentSearches
 from hearthwalk.streaming.journeys import ClicksBeforeBooking, PlanningSpells
@@ -74,6 +74,10 @@ class Invocation:
             return FolderSender(target)
         return HttpSender(target, json.loads(headers_file.read_text()) if headers_file else None)
 
+    def follow_inbox(self, job: StreamJob) -> None:
+        sessions = session_stream(self.tables.spark, self.args.inbox, self.args.files_per_batch)
+        job.start(sessions, self.args.interval, self.args.state_partitions).awaitTermination()
+
 
 def nightly(run: Invocation) -> None:
     """Score, recommend, archive and deliver; carries on where an earlier attempt stopped."""
@@ -141,17 +145,13 @@ def update_stores(run: Invocation) -> None:
 def stream(run: Invocation) -> None:
     """Keep a table current as session files arrive."""
     job_type, job_inputs = STREAM_JOBS[run.args.job]
-    job = job_type(run.tables.spark, run.args.output, *job_inputs(run))
-    sessions = session_stream(run.tables.spark, run.args.inbox)
-    job.start(sessions, run.args.interval).awaitTermination()
+    run.follow_inbox(job_type(run.tables.spark, run.args.output, *job_inputs(run)))
 
 
 def refresh_lists(run: Invocation) -> None:
     """Send fresh lists to audience members as their clicks arrive."""
     inputs = (run.catalog, run.predictions, run.audience, run.config, run.sender)
-    job = ListRefresh(run.tables.spark, run.args.output, *inputs)
-    sessions = session_stream(run.tables.spark, run.args.inbox)
-    job.start(sessions, run.args.interval).awaitTermination()
+    run.follow_inbox(ListRefresh(run.tables.spark, run.args.output, *inputs))
 
 
 def query(run: Invocation) -> None:
@@ -187,17 +187,23 @@ def build_parser() -> argparse.ArgumentParser:
     settings.add_argument("--run-date", required=True, type=date.fromisoformat)
     for field in dataclasses.fields(RunConfig)[1:]:
         is_switch = isinstance(field.default, bool)
-        kind = {"action": argparse.BooleanOptionalAction} if is_switch else {"type": type(field.default)}
+        kind = {"action": argparse.BooleanOptionalAction} if is_switch else {
+            "type": type(field.default)
+        }
         flag = f"--{field.name.replace('_', '-')}"
         settings.add_argument(flag, default=field.default, help="default: %(default)s", **kind)
     days.add_argument("--first-day", required=True, type=date.fromisoformat)
     days.add_argument("--last-day", required=True, type=date.fromisoformat)
     audience.add_argument("--audience-csv", help="read the audience from CSV, not from its table")
-    predictions.add_argument("--predictions-csv", help="read predictions from CSV, not from the feed")
+    predictions.add_argument(
+        "--predictions-csv", help="read predictions from CSV, not from the feed"
+    )
     site.add_argument("--send-to", required=True, help="URL to post to, or folder to store in")
     site.add_argument("--headers-file", type=Path, help="JSON file of HTTP headers to send")
     inbox.add_argument("--inbox", required=True, help="folder in which session files arrive")
-    inbox.add_argument("--interval", help="such as '5 minutes'; without it, drain the inbox and stop")
+    inbox.add_argument("--interval", help="such as '5 minutes'; by default, drain and stop")
+    inbox.add_argument("--files-per-batch", type=int, help="by default, all that have arrived")
+    inbox.add_argument("--state-partitions", type=int, help="by default, one per core")
 
     parser = argparse.ArgumentParser(prog="hearthwalk", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

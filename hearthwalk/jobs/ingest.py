@@ -14,7 +14,7 @@ from hearthwalk.operators.catalog import attach_daily_country
 from hearthwalk.operators.clickstream import CLICK_KEY, distinct_clicks
 from hearthwalk.operators.lists import archived_lists, malformed_lists
 from hearthwalk.operators.sessions import as_export, daily_sessions, rejection_reason
-from hearthwalk.sources import inbox, schemas
+from hearthwalk.sources import files, inbox, schemas
 from hearthwalk.sources.csv_files import read_recommendations, write_recommendation_days
 from hearthwalk.sources.daily import days_of, replace_days
 from hearthwalk.sources.scratch import stage
@@ -30,7 +30,9 @@ def land_export(tables: Tables, output: str, days: DateRange | None = None) -> D
     ``Tables(spark, output)`` finds them. The others go to ``output/rejected_sessions`` with their
     ``reason``. Landing a day again replaces that day only.
     """
-    spark = tables.spark
+    spark, landed = tables.spark, Tables(tables.spark, output)
+    if files.same_place(spark, tables.path("web_sessions"), landed.path("web_sessions")):
+        raise ValueError("the export cannot be landed on top of itself")
     schemas.check_schema(spark.read.parquet(tables.path("web_sessions")).schema, schemas.SESSIONS)
     export = tables.sessions(days).withColumn("reason", rejection_reason())
     received = stage(
@@ -42,7 +44,6 @@ def land_export(tables: Tables, output: str, days: DateRange | None = None) -> D
     )
     export_days = days_of(received, "session_date")
 
-    landed = Tables(spark, output)
     usable = export.where("reason IS NULL").drop("reason").distinct()
     replace_days(usable, landed.path("web_sessions"), "session_date", export_days)
     rejected = export.where("reason IS NOT NULL")
@@ -92,12 +93,12 @@ def import_predictions(lines: DataFrame, output: str) -> DataFrame:
     """Parse prediction files and return every line's status and values.
 
     Good lines go to ``output/propensity_feed.parquet`` and the others to
-    ``output/rejected_prediction_lines``.
+    ``output/rejected_prediction_lines``. Neither may exist yet.
     """
     parsed = stage(inbox.parse_predictions(lines))
     good = parsed.where(F.col("status") == inbox.OK)
     feed = good.select("client_id", F.col("item_id").alias("product_id"), "prediction")
-    feed.write.mode("overwrite").parquet(f"{output}/propensity_feed.parquet")
+    feed.write.parquet(f"{output}/propensity_feed.parquet")
     _quarantine_lines(parsed, f"{output}/rejected_prediction_lines")
     return parsed.drop("line_text")
 
@@ -106,11 +107,11 @@ def import_audience(lines: DataFrame, output: str) -> DataFrame:
     """Merge audience files into one row per client, in delivery order, and return that table.
 
     It goes to ``output/push_audience.parquet``, and bad lines to
-    ``output/rejected_audience_lines``.
+    ``output/rejected_audience_lines``. Neither may exist yet.
     """
     parsed = stage(inbox.parse_audience(lines))
     members = order_audience(audience_members(parsed.where(F.col("status") == inbox.OK)))
-    members.write.mode("overwrite").parquet(f"{output}/push_audience.parquet")
+    members.write.parquet(f"{output}/push_audience.parquet")
     _quarantine_lines(parsed, f"{output}/rejected_audience_lines")
     return _read_back(members, f"{output}/push_audience.parquet")
 
@@ -130,7 +131,7 @@ def migrate_archive(pushed: DataFrame, output: str) -> DataFrame:
 def _quarantine_lines(parsed: DataFrame, path: str) -> None:
     bad = parsed.where(F.col("status") != inbox.OK)
     reasons = bad.select(*inbox.LINE_COLUMNS, F.col("status").alias("reason"))
-    reasons.write.mode("overwrite").parquet(path)
+    reasons.write.parquet(path)
 
 
 def _read_back(written: DataFrame, path: str) -> DataFrame:

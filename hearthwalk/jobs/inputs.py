@@ -33,7 +33,9 @@ def country_click_entries(tables: Tables, days: DateRange) -> DataFrame:
 
 def feed_edges(tables: Tables, config: RunConfig) -> DataFrame:
     """The scored edges of the click window, blended with the outside model's predictions."""
-    return score_edges(country_clicks(tables, config.click_window), tables.propensity_feed(), config)
+    return score_edges(
+        country_clicks(tables, config.click_window), tables.propensity_feed(), config
+    )
 
 
 def staged_pages(tables: Tables, config: RunConfig) -> DataFrame:

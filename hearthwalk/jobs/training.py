@@ -34,11 +34,13 @@ def run_training(
     """Save a new model in ``output``, and return the held-out pairs with both models' predictions.
 
     How the new and the supplied model do on those pairs is logged and stored in
-    ``output/held_out_quality``.
+    ``output/held_out_quality``. A saved model is never replaced, so take a new ``output``.
     """
     spark = tables.spark
     labelled = stage(training_table(tables, config).drop("booker"))
-    save_model(fit_trees(tally(labelled.where(~is_held_out())), max_depth, trees, config.seed), output)
+    save_model(
+        fit_trees(tally(labelled.where(~is_held_out())), max_depth, trees, config.seed), output
+    )
 
     tested = score_propensity(labelled.where(is_held_out()), load_model(spark, output))
     tested = score_propensity(tested, tables.model_nodes(), "supplied_prediction")
@@ -50,7 +52,7 @@ def run_training(
         "stack(2, 'trained', prediction, 'supplied', supplied_prediction) AS (model, prediction)",
     )
     report = f"{output}/held_out_quality"
-    model_quality(by_model, ["model"]).write.mode("overwrite").parquet(report)
+    model_quality(by_model, ["model"]).write.parquet(report)
     for quality in spark.read.parquet(report).take(2):
         log.info("held-out quality: %s", quality.asDict())
     return tested
@@ -58,9 +60,9 @@ def run_training(
 
 def save_model(nodes: DataFrame, folder: str) -> None:
     """Store a node table together with the order of the features that its indexes stand for."""
-    nodes.write.mode("overwrite").parquet(f"{folder}/model_nodes.parquet")
+    nodes.write.parquet(f"{folder}/model_nodes.parquet")
     order = small_table(nodes.sparkSession, [(list(FEATURES),)], "features array<string>")
-    order.write.mode("overwrite").json(f"{folder}/feature_order")
+    order.write.json(f"{folder}/feature_order")
 
 
 def load_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,7 +102,7 @@ def cross_validate(
     tree_counts: Sequence[int] = (10, 30),
     folds: int = 3,
 ) -> DataFrame:
-    """Each (max_depth, trees, fold)'s ``auc`` beside the ``supplied`` model's, and the ``chosen`` one.
+    """Each (max_depth, trees, fold)'s ``auc`` and ``supplied_auc``, and the ``chosen`` setting.
 
     All of a client's pairs share a fold, because they share the search features. A shorter
     ensemble is the beginning of a longer one, so each depth and fold is fitted only once.
@@ -113,7 +113,9 @@ def cross_validate(
         nodes = fit_trees(tallies.where(F.col("fold") != fold), depth, max(tree_counts), seed)
         tested = tallies.where(F.col("fold") == fold).withColumn("max_depth", F.lit(depth))
         return [
-            score_propensity(tested.withColumn("trees", F.lit(n)), nodes.where(F.col("tree_id") < n))
+            score_propensity(
+                tested.withColumn("trees", F.lit(n)), nodes.where(F.col("tree_id") < n)
+            )
             for n in tree_counts
         ]
 
@@ -137,5 +139,10 @@ def cross_validate(
     mean_auc = F.avg("auc").over(Window.partitionBy(*setting))
     place = F.rank().over(Window.orderBy(F.desc_nulls_last("mean_auc"), *setting))
     return results.withColumn("mean_auc", mean_auc).select(
-        *grid.columns, "test_rows", "test_bookings", "auc", "supplied_auc", (place == 1).alias("chosen")
+        *grid.columns,
+        "test_rows",
+        "test_bookings",
+        "auc",
+        "supplied_auc",
+        (place == 1).alias("chosen"),
     )

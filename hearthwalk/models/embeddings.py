@@ -25,7 +25,7 @@ _RIDGE = 1e-3
 def sequence_embeddings(
     clicks: DataFrame, seed: int, dimensions: int = 16, min_clicks: int = 5, passes: int = 4
 ) -> DataFrame:
-    """(item_id, click_count, embedding) of unit length, for the homes with ``min_clicks`` clicks."""
+    """(item_id, click_count, embedding) of unit length, for homes with ``min_clicks`` or more."""
     sequences = stage(number_rows(clicks, CLICK_KEY, "position"))
     counts = sequences.groupBy("item_id").agg(F.count("*").alias("click_count"))
     vocabulary = stage(counts.where(F.col("click_count") >= min_clicks))
@@ -64,7 +64,9 @@ def _neighbors(sequences: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
-    measured = vectors.withColumn("length", F.expr(f"sqrt({' + '.join(f'{x} * {x}' for x in axes)})"))
+    measured = vectors.withColumn(
+        "length", F.expr(f"sqrt({' + '.join(f'{x} * {x}' for x in axes)})")
+    )
     return measured.selectExpr("item_id", *[f"{x} / length AS {x}" for x in axes])
 
 

@@ -32,7 +32,7 @@ def feature_contributions(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     fetched = nodes.limit(MAX_EXPLAINED_NODES + 1).collect()
     if len(fetched) > MAX_EXPLAINED_NODES:
         raise ValueError(
-            f"the model has over {MAX_EXPLAINED_NODES} nodes; explain its trees in groups and add up"
+            f"the model has over {MAX_EXPLAINED_NODES} nodes; explain its trees in groups"
         )
     lower, upper, values = _leaf_boxes({node.node_id: node for node in fetched})
     zero_fits = (lower <= 0) & (0 < upper)
@@ -93,7 +93,7 @@ def _leaf_boxes(nodes: Mapping[int, Row]) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def _pivot_chances() -> np.ndarray:
-    """``[a, b]``: the chance that one of ``a`` features comes after the rest, but before ``b`` others."""
+    """``[a, b]``: the chance that a feature comes last of ``a``, but before ``b`` others."""
     size = len(FEATURES) + 1
     chances = np.zeros((size, size))
     for a in range(1, size):

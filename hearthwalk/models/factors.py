@@ -29,7 +29,9 @@ BAND_SIZE = 100_000
 _BLOCK_SIZE = 256
 
 _LISTS = "client_id string, list_rank int, item_id string, score double"
-_SEARCH = "id bigint, features array<float>, items array<bigint>, scores array<double>, done boolean"
+_SEARCH = (
+    "id bigint, features array<float>, items array<bigint>, scores array<double>, done boolean"
+)
 
 
 def factor_lists(clicks: DataFrame, audience: DataFrame, config: RunConfig) -> DataFrame:
@@ -67,7 +69,9 @@ def factor_lists(clicks: DataFrame, audience: DataFrame, config: RunConfig) -> D
     return named.select("client_id", "list_rank", "item_id", "score")
 
 
-def best_items(clients: DataFrame, items: DataFrame, k: int, band_size: int = BAND_SIZE) -> DataFrame:
+def best_items(
+    clients: DataFrame, items: DataFrame, k: int, band_size: int = BAND_SIZE
+) -> DataFrame:
     """(id, list_rank, item_idx, score): each client's ``k`` greatest inner products, exactly.
 
     Both tables are (id, features). Items are tried from the longest vector down. No score can
@@ -97,12 +101,16 @@ def best_items(clients: DataFrame, items: DataFrame, k: int, band_size: int = BA
             break
 
     lists = reduce(DataFrame.unionByName, finished, searching)
-    entries = lists.select("id", F.posexplode(F.arrays_zip("items", "scores"))).where("col.items >= 0")
-    return entries.selectExpr("id", "pos + 1 AS list_rank", "col.items AS item_idx", "col.scores AS score")
+    entries = lists.select("id", F.posexplode(F.arrays_zip("items", "scores"))).where(
+        "col.items >= 0"
+    )
+    return entries.selectExpr(
+        "id", "pos + 1 AS list_rank", "col.items AS item_idx", "col.scores AS score"
+    )
 
 
 def _search_band(searching: DataFrame, band: pa.Table, k: int) -> DataFrame:
-    """Improve each client's ``items`` and ``scores`` with one band, and mark those that are done."""
+    """Improve each client's ``items`` and ``scores`` with one band, and mark who is ``done``."""
 
     def to_matrix(lists: pa.Array) -> np.ndarray:
         return np.array(lists.flatten()).reshape(len(lists), -1)
@@ -127,7 +135,9 @@ def _search_band(searching: DataFrame, band: pa.Table, k: int) -> DataFrame:
                 block = slice(start, start + _BLOCK_SIZE)
                 products = tastes[active] @ vectors[block].T
                 all_scores = np.hstack([scores[active], products])
-                all_items = np.hstack([items[active], np.broadcast_to(band_ids[block], products.shape)])
+                all_items = np.hstack(
+                    [items[active], np.broadcast_to(band_ids[block], products.shape)]
+                )
                 best = np.argsort(-all_scores, axis=1, kind="stable")[:, :k]
                 scores[active] = np.take_along_axis(all_scores, best, axis=1)
                 items[active] = np.take_along_axis(all_items, best, axis=1)

@@ -13,8 +13,8 @@ from hearthwalk.operators.graph import CLIENT_SIDE, ITEM_SIDE, both_directions
 from hearthwalk.operators.joins import lookup
 from hearthwalk.sources.scratch import stage, stage_and_measure
 
-# Once contraction has left at most this many links (8 MB), one task finishes them.
-MAX_FINISHING_LINKS = 500_000
+# Once contraction has left at most this many links (under 2 MB), one task finishes them.
+MAX_FINISHING_LINKS = 100_000
 
 
 def bipartite_components(
@@ -26,7 +26,9 @@ def bipartite_components(
     ``component``, and its numbers of ``clients`` and ``items``.
     """
     edges = stage(edges.select(*scope, "client_id", "item_id").distinct())
-    ends = both_directions(edges, *scope).selectExpr(*scope, "src_side AS node_side", "src AS node_id")
+    ends = both_directions(edges, *scope).selectExpr(
+        *scope, "src_side AS node_side", "src AS node_id"
+    )
     nodes = stage(ends.distinct().withColumn("node", F.monotonically_increasing_id()))
 
     links = edges
@@ -65,7 +67,9 @@ def connected_components(links: DataFrame, max_finishing_links: int) -> DataFram
         levels.append(leaders)
         for end in ("a", "b"):
             links = lookup(links, leaders.toDF(end, f"leader_{end}"), [end])
-        merged = links.selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
+        merged = links.selectExpr(
+            "least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b"
+        )
         links, measured = stage_and_measure(merged.where("a < b").distinct(), links=F.count("*"))
         remaining = measured["links"]
 

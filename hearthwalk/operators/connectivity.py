@@ -28,7 +28,9 @@ def dense_core(pairs: DataFrame, min_degree: int = 3) -> DataFrame:
     node = ["src_side", "src"]
     arcs = both_directions(stage(pairs))
     is_weak = F.col("core_degree") < min_degree
-    degrees = arcs.groupBy(*node).agg(F.count("*").alias("core_degree"), F.count("*").alias("degree"))
+    degrees = arcs.groupBy(*node).agg(
+        F.count("*").alias("core_degree"), F.count("*").alias("degree")
+    )
     while True:
         degrees, measured = stage_and_measure(degrees, weak=F.count_if(is_weak))
         if not measured["weak"]:

@@ -53,7 +53,7 @@ def feature_hits(sessions: DataFrame, *categories: str) -> DataFrame:
 
 
 def feature_pages(sessions: DataFrame, *categories: str) -> DataFrame:
-    """One row per view and search, or only those of ``categories``, from one scan of the sessions."""
+    """One row per view and search, or only those of ``categories``, from a single scan."""
     return merge_copies(feature_hits(sessions, *categories))
 
 

@@ -43,7 +43,9 @@ def both_directions(edges: DataFrame, *kept: str) -> DataFrame:
 def node_totals(edges: DataFrame) -> DataFrame:
     """One row per node, with its ``degree`` and its summed ``total_score``."""
     arcs = both_directions(edges, "country", "score")
-    return arcs.groupBy(*NODE).agg(F.count("*").alias("degree"), F.sum("score").alias("total_score"))
+    return arcs.groupBy(*NODE).agg(
+        F.count("*").alias("degree"), F.sum("score").alias("total_score")
+    )
 
 
 def last_resort_arcs(edges: DataFrame) -> DataFrame:

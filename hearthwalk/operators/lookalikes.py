@@ -36,7 +36,7 @@ def item_descriptions(pages: DataFrame) -> DataFrame:
 
 
 def nearest_homes(homes: DataFrame, k: int, max_stragglers: int = MAX_STRAGGLERS) -> DataFrame:
-    """(country, item_id, list_rank, other_item, distance) for ``homes`` with a country and features.
+    """(country, item_id, list_rank, other_item, distance) for ``homes`` with country and features.
 
     Ties go to the least id.
     """
@@ -65,7 +65,7 @@ def nearest_homes(homes: DataFrame, k: int, max_stragglers: int = MAX_STRAGGLERS
 
 
 def _profiles(homes: DataFrame, wanted: int) -> DataFrame:
-    """Each profile with its ``wanted`` least ids, as no others can win a tie, and country bounds."""
+    """Each profile with its country's bounds and its ``wanted`` least ids; no others win a tie."""
     least_ids = top_k(homes, _PROFILE, ["item_id"], wanted, "place")
     profiles = least_ids.groupBy(*_PROFILE).agg(F.collect_list("item_id").alias("item_ids"))
     bounds = homes.groupBy("country").agg(
@@ -77,7 +77,7 @@ def _profiles(homes: DataFrame, wanted: int) -> DataFrame:
 
 
 def _nearest_within(pending: DataFrame, profiles: DataFrame, radius: int, wanted: int) -> DataFrame:
-    """Each pending profile's ``nearest``: up to ``wanted`` (distance, other_item) within ``radius``."""
+    """Each pending profile's ``nearest``: up to ``wanted`` (distance, other_item) in ``radius``."""
     side = radius - 1
     placed = profiles.selectExpr(
         "country",

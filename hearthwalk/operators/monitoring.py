@@ -15,7 +15,7 @@ from hearthwalk.sources.tables import small_table
 
 
 def null_profile(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """(column_name, total_rows, null_rows) for each entry of ``columns``, reported name to column."""
+    """(column_name, total_rows, null_rows); ``columns`` maps each reported name to its column."""
     counts = rows.agg(
         F.count("*").alias("total_rows"),
         *[F.count_if(F.col(column).isNull()).alias(name) for name, column in columns.items()],

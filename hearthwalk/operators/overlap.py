@@ -119,7 +119,9 @@ def meetings(entries: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
         return _match(entries).drop("needed")
 
     in_large = lookup(entries, large_groups, ["group"])
-    in_large = stage(running_sum(in_large, ["member"], [F.desc("size"), "group"], F.lit(1), "place"))
+    in_large = stage(
+        running_sum(in_large, ["member"], [F.desc("size"), "group"], F.lit(1), "place")
+    )
     aside = in_large.where("place < needed").select("member", "group")
     kept = in_large.where("place >= needed").select(*entries.columns)
     direct = stage(_match(lookup(entries, large_groups, ["group"], "left_anti").unionByName(kept)))
@@ -128,8 +130,10 @@ def meetings(entries: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
     aside_counts = aside.groupBy("member").count()
     for end in ("a", "b"):
         candidates = lookup(candidates, aside_counts.toDF(end, f"aside_{end}"), [end], "left")
-    # Both members set groups aside in the same order, so the shared ones of one contain the other's.
-    candidates = stage(candidates.where("met + greatest(aside_a, aside_b) >= needed").select("a", "b"))
+    # Both members set groups aside in one order, so the shared ones of one contain the other's.
+    candidates = stage(
+        candidates.where("met + greatest(aside_a, aside_b) >= needed").select("a", "b")
+    )
 
     def probe(end: str, other_end: str, other_entries: DataFrame) -> DataFrame:
         asked = lookup(candidates, aside.toDF(end, "group"), [end])

@@ -73,9 +73,11 @@ def _first_value(name: str) -> Column:
 
 
 def merge_copies(hits: DataFrame) -> DataFrame:
-    """Merge the ``page_hits`` that are copies of one page, keeping each dimension's greatest text."""
-    key = ("event_category", *PAGE_KEY)
-    return hits.groupBy(*key).agg(*[F.max(c).alias(c) for c in hits.columns if c not in key])
+    """Merge ``page_hits`` that are copies of one page, keeping each dimension's greatest text."""
+    # A maximum of text is found by sorting, which is quick if the first key tells most rows apart.
+    key = sorted(("event_category", *PAGE_KEY), key=lambda name: name != "visit_start")
+    greatest = [F.max(name).alias(name) for name in hits.columns if name not in key]
+    return hits.groupBy(*key).agg(*greatest).select(*hits.columns)
 
 
 def pivot_item_dimensions(sessions: DataFrame) -> DataFrame:

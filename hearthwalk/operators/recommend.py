@@ -30,7 +30,7 @@ def walk_starts(edges: DataFrame, audience: DataFrame | None) -> DataFrame:
 
 
 def keep_long_lists(ranked: DataFrame, owner: Sequence[str], min_items: int) -> DataFrame:
-    """Drop the lists with fewer than ``min_items`` rows. The lists must be cut to length already."""
+    """Drop the lists with fewer than ``min_items`` rows, from lists already cut to length."""
     length = F.count("*").over(Window.partitionBy(*owner))
     return ranked.withColumn("_length", length).where(F.col("_length") >= min_items).drop("_length")
 

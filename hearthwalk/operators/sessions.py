@@ -72,7 +72,9 @@ def as_export(sessions: DataFrame) -> DataFrame:
     def export_hit(hit: Column) -> Column:
         action, product = F.struct(hit["action_type"]), F.struct(hit["product_sku"])
         nothing = F.lit(None)
-        return F.struct(hit["time_ms"], hit["hit_number"], nothing, action, F.array(product), nothing)
+        return F.struct(
+            hit["time_ms"], hit["hit_number"], nothing, action, F.array(product), nothing
+        )
 
     return sessions.select(
         "session_date",

@@ -39,7 +39,9 @@ def next_homes(axis: WeightAxis, k: int, first_depth: int = FIRST_DEPTH) -> Data
     choices = hops.where(F.col("src_side") == CLIENT_SIDE).selectExpr(
         "node AS client", "dst_node AS other", "chance", "total"
     )
-    choices = stage(running_sum(choices, ["client"], [F.desc("chance"), "other"], F.lit(1), "place"))
+    choices = stage(
+        running_sum(choices, ["client"], [F.desc("chance"), "other"], F.lit(1), "place")
+    )
 
     finished = []
     depth, pending_rows = first_depth, 1
@@ -57,7 +59,10 @@ def next_homes(axis: WeightAxis, k: int, first_depth: int = FIRST_DEPTH) -> Data
     return named.select("country", "item_id", "list_rank", "other_item", "similarity")
 
 
-def _search(pending: DataFrame, choices: DataFrame, k: int, depth: int) -> tuple[DataFrame, DataFrame]:
+def _search(pending: DataFrame, choices: DataFrame, k: int, depth: int) -> tuple[
+    DataFrame,
+    DataFrame,
+]:
     """Lists from each client's first ``depth`` choices, and the homes whose list is not proven."""
     path_chance = F.col("reach") * F.col("chance")
     cut_clients = lookup(pending, choices.where(F.col("place") == depth + 1), ["client"])

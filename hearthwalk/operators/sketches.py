@@ -62,7 +62,7 @@ def country_overlap(clicks: DataFrame) -> DataFrame:
 def score_quantiles(
     edges: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 90, 99), accuracy: int = 10_000
 ) -> DataFrame:
-    """(country, percent, score, edges): score percentiles, with a rank error of 1 / ``accuracy``."""
+    """(country, percent, score, edges): percentiles with a rank error of 1 / ``accuracy``."""
     shares = [percent / 100 for percent in percents]
     summary = edges.groupBy("country").agg(
         F.percentile_approx("score", shares, accuracy).alias("score"), F.count("*").alias("edges")
@@ -84,7 +84,10 @@ def heavy_nodes(entries: DataFrame, min_share: float = 0.002) -> DataFrame:
     sketches = (
         entries.select(merge_group, F.explode(sides).alias("node_side", "node_id"))
         .groupBy("node_side", "merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(node_id, {tracked}) AS sketch"), F.count("*").alias("n"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(node_id, {tracked}) AS sketch"),
+            F.count("*").alias("n"),
+        )
         .groupBy("node_side")
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),

@@ -87,7 +87,7 @@ class SlotTable:
 
 
 def draw_neighbors(axis: WeightAxis, draws_per_node: int, seed: int) -> DataFrame:
-    """Replayable draws with replacement from every node: its key, ``draw_no``, ``draw``, ``dst``."""
+    """Replayable draws with replacement from every node: (node key..., draw_no, draw, dst)."""
     arcs = axis.arcs.select("dst", "arc_start", "arc_end")
     slots = SlotTable(axis, arcs, axis.arc_count * draws_per_node)
     drawers = axis.nodes.selectExpr("*", f"explode(sequence(0, {draws_per_node - 1})) AS draw_no")
@@ -128,7 +128,9 @@ def random_walks(
     tasks = slots.tasks if slots.shuffled else task_count(starts, walker_count * config.walk_steps)
     origins = axis.origins(starts).withColumn("origin", F.col("node")).repartition(tasks, "origin")
     identity = draws.identity(str(config.seed), "client_id", "walk")
-    walkers = seed_walkers(origins, config.walks_per_client).withColumn("identity", F.expr(identity))
+    walkers = seed_walkers(origins, config.walks_per_client).withColumn(
+        "identity", F.expr(identity)
+    )
     leg = HOPS_PER_STAGE if slots.shuffled else _HOPS_PER_METHOD
     for first in range(0, len(hops), leg):
         if first > 0:

@@ -59,7 +59,9 @@ def filter_event(spark: SparkSession, folder: str, config: RunConfig = DEFAULTS)
 def flatten_products(spark: SparkSession, folder: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """One row per product entry of the feature window, with the action of its hit."""
     sessions = Tables(spark, folder).sessions(config.feature_window)
-    return clickstream.flatten_products(clickstream.flatten_hits(sessions, "action_type", "product"))
+    return clickstream.flatten_products(
+        clickstream.flatten_hits(sessions, "action_type", "product")
+    )
 
 
 def flatten_hit_products(

@@ -102,7 +102,9 @@ def keep_bookers(spark: SparkSession, folder: str, config: RunConfig = DEFAULTS)
     """The features of the pairs that the scoring job scores: those viewed by bookers."""
     tables = Tables(spark, folder)
     everyone = inputs.staged_pages(tables, config)
-    return features.pair_features(features.keep_bookers(everyone, inputs.booked_pairs(tables, config)))
+    return features.pair_features(
+        features.keep_bookers(everyone, inputs.booked_pairs(tables, config))
+    )
 
 
 def search_before_view(spark: SparkSession, folder: str, config: RunConfig = DEFAULTS) -> DataFrame:

@@ -21,7 +21,9 @@ additional_cost
 
 def _pages(category: str, dimensions: dict[int, str]) -> str:
     named = {1: "user_id_session", 2: "user_id_user", 6: "variant"} | dimensions
-    columns = [f"max(d.dim_value) FILTER (d.dim_index = {i}) AS {name}" for i, name in named.items()]
+    columns = [
+        f"max(d.dim_value) FILTER (d.dim_index = {i}) AS {name}" for i, name in named.items()
+    ]
     return f"""
     SELECT session_date, client_id, visit_id, visit_start, time_ms, hit_number, hit_sec,
            {", ".join(columns)}
@@ -39,7 +41,9 @@ def _is_number(column: str) -> str:
 
 def _numbers(columns: str) -> str:
     names = columns.split(", ")
-    return ", ".join(f"if({_is_number(name)}, try_cast({name} AS INT), 0) AS {name}" for name in names)
+    return ", ".join(
+        f"if({_is_number(name)}, try_cast({name} AS INT), 0) AS {name}" for name in names
+    )
 
 
 ITEM_NUMBERS = _numbers(ITEM_COLUMNS)
@@ -67,7 +71,7 @@ def latest_views_where(days: str) -> str:
 
 
 def latest_searches_where(days: str) -> str:
-    """Each client's latest search, with its dimensions as text, on the days that meet a condition."""
+    """Each client's latest search, with its dimensions as text, on days that meet a condition."""
     return f"""
     SELECT * FROM ({ALL_SEARCHES}) WHERE client_id IS NOT NULL AND {days}
     QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY {NEWEST_FIRST}) = 1
@@ -125,7 +129,9 @@ SELECT * FROM ({LATEST_ITEM_VIEWS}) LEFT JOIN ({_LABELS}) USING (client_id, item
 
 FILL_NULLS = pair_features_where(IN_FEATURE_WINDOW)
 
-ASSEMBLE_FEATURES = f"SELECT client_id, item_id, [{FEATURE_COLUMNS}] AS features FROM ({FILL_NULLS})"
+ASSEMBLE_FEATURES = f"""
+SELECT client_id, item_id, [{FEATURE_COLUMNS}] AS features FROM ({FILL_NULLS})
+"""
 
 LABELLED_FEATURES = f"""
 SELECT client_id, item_id, {FEATURE_COLUMNS}, coalesce(l.booking_flag, 0) AS booking_flag,
@@ -149,7 +155,8 @@ searches AS (
     QUALIFY row_number() OVER (PARTITION BY client_id, hit_sec ORDER BY {NEWEST_FIRST}) = 1
 )
 SELECT views.*, search_sec, pax, pets, wifi, pool
-FROM views ASOF LEFT JOIN searches ON views.client_id = searches.client_id AND view_sec >= search_sec
+FROM views
+ASOF LEFT JOIN searches ON views.client_id = searches.client_id AND view_sec >= search_sec
 """
 
 FEATURE_NULL_PROFILE = f"""

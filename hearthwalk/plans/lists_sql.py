@@ -78,7 +78,8 @@ BOOKING_ATTRIBUTION = f"""
 SELECT b.*, max(list_date) AS list_date, arg_max(list_rank, list_date) AS list_rank,
        count(list_date) AS exposures
 FROM (
-    SELECT client_id, item_id, min(session_date) AS booking_date FROM ({DAILY_BOOKINGS}) GROUP BY ALL
+    SELECT client_id, item_id, min(session_date) AS booking_date
+    FROM ({DAILY_BOOKINGS}) GROUP BY ALL
 ) b
 LEFT JOIN ({LIST_ENTRIES}) e
     ON e.client_id = b.client_id AND e.item_id = b.item_id

@@ -45,7 +45,9 @@ def evaluate_propensity(
     spark: SparkSession, folder: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
     """How well the supplied model foresees bookings, among all viewers and among bookers."""
-    return evaluation.quality_by_population(_scored_tallies(Tables(spark, folder), config, "booker"))
+    return evaluation.quality_by_population(
+        _scored_tallies(Tables(spark, folder), config, "booker")
+    )
 
 
 def calibrate_propensity(

@@ -69,7 +69,8 @@ runs AS (
 )
 SELECT score_bin, pairs, bookings, max(least_rate) AS calibrated
 FROM (
-    SELECT *, min(rate) OVER (PARTITION BY first_bin ORDER BY score_bin DESC) AS least_rate FROM runs
+    SELECT *, min(rate) OVER (PARTITION BY first_bin ORDER BY score_bin DESC) AS least_rate
+    FROM runs
 )
 GROUP BY ALL
 """

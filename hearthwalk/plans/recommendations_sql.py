@@ -41,7 +41,8 @@ _DISTANCE = " + ".join(f"abs(a.{name}::BIGINT - b.{name})" for name in ITEM_COLU
 LOOKALIKE_ITEMS = f"""
 WITH described AS (
     SELECT item_id, {ITEM_NUMBERS} FROM ({ALL_ITEM_VIEWS}) WHERE {IN_FEATURE_WINDOW}
-    QUALIFY rank() OVER (PARTITION BY item_id ORDER BY {NEWEST_FIRST}, client_id DESC NULLS LAST) = 1
+    QUALIFY rank() OVER (PARTITION BY item_id ORDER BY {NEWEST_FIRST}, client_id DESC NULLS LAST)
+        = 1
 ),
 homes AS (SELECT * FROM described JOIN ({CATALOG}) USING (item_id)),
 pairs AS (

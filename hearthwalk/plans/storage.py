@@ -45,7 +45,9 @@ def read_prediction_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_audience_files(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the dropped-off audience files, and return the audience in delivery order."""
-    return ingest.import_audience(Tables(spark, folder).inbox_lines(), new_folder(spark, "imported"))
+    return ingest.import_audience(
+        Tables(spark, folder).inbox_lines(), new_folder(spark, "imported")
+    )
 
 
 def write_predictions(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,8 @@ WITH numbered AS (
            floor(min(epoch_us(ts)) OVER one_day / 1000000)::BIGINT AS visit_start,
            row_number() OVER (one_day ORDER BY ts, event_id, event_type, props) AS hit_number,
            floor(epoch_us(ts) / 1000)::BIGINT AS epoch_ms,
-           CASE event_type WHEN 'click' THEN '2' WHEN 'purchase' THEN '6' ELSE '0' END AS action_type,
+           CASE event_type WHEN 'click' THEN '2' WHEN 'purchase' THEN '6' ELSE '0' END
+               AS action_type,
            if(json_type(try_cast(props AS JSON), '$.k') IN ('BIGINT', 'UBIGINT'),
               try_cast(try_cast(props AS JSON) ->> '$.k' AS BIGINT)::VARCHAR, NULL) AS product_sku
     FROM (SELECT DISTINCT event_id, ts, user_id, event_type, props FROM events)
@@ -36,7 +37,8 @@ WITH numbered AS (
     WINDOW one_day AS (PARTITION BY user_id, ts::DATE)
 )
 SELECT client_id, session_date, visit_start,
-       list(struct_pack(hit_number, time_ms := epoch_ms - 1000 * visit_start, action_type, product_sku)
+       list(struct_pack(hit_number, time_ms := epoch_ms - 1000 * visit_start,
+                        action_type, product_sku)
             ORDER BY hit_number) AS hits
 FROM numbered GROUP BY ALL
 """

@@ -6,8 +6,10 @@ from hearthwalk.plans.network_sql import DIMENSION_ENTRIES
 BOOKING_FUNNEL = f"""
 WITH steps AS (
     SELECT session_date, client_id, visit_id,
-           min(hit_number) FILTER (event_category = 'lister' AND event_action = 'page open') AS search,
-           list(hit_number) FILTER (event_category = 'product detail' AND event_action = 'page open')
+           min(hit_number)
+               FILTER (event_category = 'lister' AND event_action = 'page open') AS search,
+           list(hit_number)
+               FILTER (event_category = 'product detail' AND event_action = 'page open')
                AS views,
            max(hit_number) FILTER (action_type = '6') AS booking
     FROM ({FLATTEN_HITS}) GROUP BY ALL

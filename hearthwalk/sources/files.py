@@ -21,8 +21,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def same_place(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths are spellings of the same one."""
+    return qualified(spark, one) == qualified(spark, other)
+
+
 def names_descending(spark: SparkSession, folder: str, suffix: str = "") -> Iterator[str]:
-    """The names in ``folder`` that end in ``suffix``, greatest first, fetched as they are needed."""
+    """The names in ``folder`` that end in ``suffix``, greatest first, fetched one by one."""
     file_system, pattern = locate(spark, f"{_literally(folder)}/*{_literally(suffix)}")
     for entry in reversed(file_system.globStatus(pattern) or []):
         yield entry.getPath().getName()

@@ -13,8 +13,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hearthwalk.sources import schemas, scratch
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def session_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+
+def session_stream(
+    spark: SparkSession, inbox: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that appear in ``inbox``, as a stream of sessions."""
     reader = spark.readStream.schema(schemas.SESSIONS)
     if files_per_batch:
@@ -29,11 +33,23 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def start(self, sessions: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run a micro-batch every ``interval``; without one, stop when all input is processed."""
+    def start(
+        self, sessions: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a micro-batch every ``interval``; without one, stop when all input is processed.
+
+        Every micro-batch commits every state partition, and adaptive execution cannot merge them,
+        so by default there is one per core. The first start fixes their number for good.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(sessions).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        conf = sessions.sparkSession.conf
+        batch_partitions = conf.get(_PARTITIONS)
+        conf.set(_PARTITIONS, state_partitions or self.spark.sparkContext.defaultParallelism)
+        try:
+            return writer.trigger(**trigger).start()
+        finally:
+            conf.set(_PARTITIONS, batch_partitions)
 
     def drain(self, sessions: DataFrame) -> None:
         """Process the sessions that have arrived since the last run, and stop."""

@@ -55,7 +55,9 @@ class CountryInterest(UpdatingJob):
 
     _KEYS = ("client_id", "country")
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame, config: RunConfig) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, catalog: DataFrame, config: RunConfig
+    ) -> None:
         super().__init__(spark, folder)
         self._catalog = catalog
         self._config = config
@@ -100,7 +102,9 @@ class TrendingItems(UpdatingJob):
         self._leaders = leaders
         self._slide_sec = slide_sec
         self._slides_per_window = slides_per_window
-        schema = "window_start bigint, country string, item_rank int, item_id string, click_count bigint"
+        schema = (
+            "window_start bigint, country string, item_rank int, item_id string, click_count bigint"
+        )
         self._table = MergeTable(spark, f"{folder}/leaders", schema, self._merge_leaders)
 
     def read(self) -> DataFrame:

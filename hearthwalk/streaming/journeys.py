@@ -92,7 +92,9 @@ class PlanningSpells(UpdatingJob):
     The spells of clients who just clicked are worked out again, as a late click may join two.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap_sec: int = 3 * SECONDS_PER_DAY) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, gap_sec: int = 3 * SECONDS_PER_DAY
+    ) -> None:
         super().__init__(spark, folder)
         self._gap_sec = gap_sec
         extent = "start_sec bigint, end_sec bigint, click_count bigint"

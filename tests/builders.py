@@ -64,7 +64,11 @@ def search(dimensions: Dimensions = (), **fields) -> tuple:
 
 
 def session(
-    client: str | None, *hits: tuple | None, start: int = 1000, day: date = YESTERDAY, visit: int = 1
+    client: str | None,
+    *hits: tuple | None,
+    start: int = 1000,
+    day: date = YESTERDAY,
+    visit: int = 1,
 ) -> tuple:
     return (day, client, visit, start, list(hits))
 

@@ -11,7 +11,12 @@ from pyspark.sql import Row
 Expected = dict[str, dict[str, float]]
 
 
-def hop_matrices(scores: Mapping[tuple[str, str], int]) -> tuple[list, list, np.ndarray, np.ndarray]:
+def hop_matrices(scores: Mapping[tuple[str, str], int]) -> tuple[
+    list,
+    list,
+    np.ndarray,
+    np.ndarray,
+]:
     """One country's sorted clients and items, and the chances of hopping each way."""
     clients, items = (sorted({pair[end] for pair in scores}) for end in (0, 1))
     weights = np.full((len(clients), len(items)), np.nan)
@@ -28,7 +33,9 @@ def hop_matrices(scores: Mapping[tuple[str, str], int]) -> tuple[list, list, np.
     return clients, items, chances(weights), chances(weights.T)
 
 
-def expected_visits(scores: Mapping[tuple[str, str], int], walks: int = 300, steps: int = 10) -> Expected:
+def expected_visits(
+    scores: Mapping[tuple[str, str], int], walks: int = 300, steps: int = 10
+) -> Expected:
     """For each client of one country, the expected visits to each item."""
     clients, items, to_item, to_client = hop_matrices(scores)
     item_to_item = to_client @ to_item
@@ -59,11 +66,15 @@ def as_lists(rows: Iterable[Row], value: str) -> dict[str, list[Row]]:
     return dict(lists)
 
 
-def assert_lists_follow(rows: Collection[Row], expected: Expected, share_of_best: float = 0.95) -> None:
+def assert_lists_follow(
+    rows: Collection[Row], expected: Expected, share_of_best: float = 0.95
+) -> None:
     """Require walked lists to be as close to the exact expectation as chance allows."""
     lists = as_lists(rows, "visits")
     assert all(len(entries) >= 10 for entries in lists.values())
-    certain = {client for client, visits in expected.items() if sum(v > 30 for v in visits.values()) >= 10}
+    certain = {
+        client for client, visits in expected.items() if sum(v > 30 for v in visits.values()) >= 10
+    }
     assert certain and certain <= set(lists) <= set(expected)
 
     means = np.array([expected[row.client_id][row.item_id] for row in rows])

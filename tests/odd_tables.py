@@ -21,7 +21,8 @@ ITEMS = [*ODD_IDS, "0042", "42", *(f"VH{number:02d}" for number in range(22))]
 COUNTRIES = ["FR"] * 12 + ["NL"] * 3 + ["fr", "FR ", "", None]
 NUMBERS = ["0", "1", "2", "3", "4", "6"] * 5 + [
     *("9", "10", "+3", "-1", " 2 ", "007", "999999999", "-999999999", "1234567890"),
-    *("2.5", "4+", "3\n", "\t3", "٣", "NaN", "None", "Not Applicable", "", "5 normandie", "n", None),
+    *("2.5", "4+", "3\n", "\t3", "٣"),
+    *("NaN", "None", "Not Applicable", "", "5 normandie", "n", None),
 ]
 AMENITIES = ["wifi", "pool", "wifi,pool", "WiFi", "whirlpool", "None", "", None]
 
@@ -117,7 +118,9 @@ def _feed(random: Random) -> Iterator[tuple]:
 
 def _lists(random: Random) -> Iterator[tuple]:
     for _ in range(150):
-        items = random.sample([*ITEMS[1:], ", ", "]", "gone"], random.choice([1, 9, 10, 11, 12, 25]))
+        items = random.sample(
+            [*ITEMS[1:], ", ", "]", "gone"], random.choice([1, 9, 10, 11, 12, 25])
+        )
         text = "[" + ", ".join(f"'{item}'" for item in items) + "]"
         broken = [None, "[]", "['']", "['a', 'a']", "['a','b']", text[:-1], text + "\n", " " + text]
         day = CONFIG.days_ago(random.choice([1, 2, 2, 2, 3, 4, 5, 8, 9]))
@@ -125,7 +128,12 @@ def _lists(random: Random) -> Iterator[tuple]:
 
 
 def _inbox(random: Random) -> Iterator[tuple]:
-    ids = ["1.1", "1.10", "007", " 7", '"a,b"', '"a""b"', '""""', "😀"] * 3 + ["", '""', 'a"b', '"a"b']
+    ids = ["1.1", "1.10", "007", " 7", '"a,b"', '"a""b"', '""""', "😀"] * 3 + [
+        "",
+        '""',
+        'a"b',
+        '"a"b',
+    ]
     cells = {
         "prediction": ["0.5", ".5", "1.", "+1e-3", "-0", '"0.25"', "1E0", "1e-999"] * 2
         + ["nan", '"0,5"', "1.01", "-.1", " 0.5", "0.5d", "1e999", ".", ""],
@@ -161,7 +169,8 @@ def _tree(random: Random, depth: int) -> tuple | float:
 def _events(random: Random) -> Iterator[tuple]:
     props = ['{"k": 7}', '{"k": -3}', '{"j": {"k": 1}, "k": 2}', '{"k": 9223372036854775807}'] * 2
     props += ['{"k": "7"}', '{"k": 7.0}', '{"k": 1e2}', '{"k": 9223372036854775808}', '{"K": 7}']
-    props += ['{"k": null}', '{"k": true}', '[{"k": 7}]', "{'k': 7}", '{"k": 7', '{"k": 7} x', "", None]
+    props += ['{"k": null}', '{"k": true}', '[{"k": 7}]', "{'k': 7}", '{"k": 7', '{"k": 7} x']
+    props += ["", None]
     midnights = [datetime(2024, 1, 2), datetime(2023, 3, 12), datetime(1970, 1, 1)]
     for _ in range(150):
         offset = timedelta(microseconds=random.choice([-1001, -1, 0, 999, 1_500_000, 9 * 10**9]))

@@ -5,7 +5,18 @@ from datetime import date
 import pytest
 
 from hearthwalk.operators import affinity, catalog, clickstream, conversion, features, pages
-from tests.builders import CONFIG, DAY, YESTERDAY, booking, click, frame, search, session, sessions, view
+from tests.builders import (
+    CONFIG,
+    DAY,
+    YESTERDAY,
+    booking,
+    click,
+    frame,
+    search,
+    session,
+    sessions,
+    view,
+)
 from tests.comparison import assert_rows
 
 CLICKS = "client_id string, hit_sec bigint, item_id string, country string"
@@ -20,7 +31,12 @@ def test_clicks_in_one_second_are_one_click(spark):
 
 
 def test_a_home_counts_in_each_of_its_countries_and_an_unlisted_one_vanishes(spark):
-    listed = [("main", "a", "NL"), ("main", "b", "NL"), ("partner", "a", "NL"), ("partner", "b", "FR")]
+    listed = [
+        ("main", "a", "NL"),
+        ("main", "b", "NL"),
+        ("partner", "a", "NL"),
+        ("partner", "b", "FR"),
+    ]
     snapshots = frame(spark, [(name, YESTERDAY, *rest) for name, *rest in listed], SNAPSHOTS)
     clicks = frame(spark, [("a",), ("b",), ("c",)], "item_id string")
     placed = catalog.attach_country(clicks, catalog.union_catalogs(snapshots))
@@ -37,9 +53,13 @@ def test_a_missing_snapshot_ends_no_period_but_a_missing_row_does(spark):
 
 
 def test_copies_of_a_view_merge_to_the_greatest_text(spark):
-    copies = [session("u", view("a", {66: pax, 68: stars})) for pax, stars in [("9", None), ("10", "3")]]
+    copies = [
+        session("u", view("a", {66: pax, 68: stars})) for pax, stars in [("9", None), ("10", "3")]
+    ]
     merged = pages.pivot_item_dimensions(sessions(spark, *copies))
-    assert_rows(merged.select("product_pax", "product_bedrooms", "product_stars"), [("9", None, "3")])
+    assert_rows(
+        merged.select("product_pax", "product_bedrooms", "product_stars"), [("9", None, "3")]
+    )
 
 
 def test_the_latest_search_goes_by_visit_then_hit_number_and_keeps_its_gaps(spark):
@@ -60,7 +80,9 @@ def test_a_booker_has_booked_a_home_that_they_also_viewed(spark):
         session("u2", view("a"), view("Not Applicable", number=2), booking("c", "Not Applicable")),
         session("u3", view("a")),
     )
-    labelled = features.label_features(features.feature_pages(visits), clickstream.distinct_bookings(visits))
+    labelled = features.label_features(
+        features.feature_pages(visits), clickstream.distinct_bookings(visits)
+    )
     assert_rows(
         labelled.select("client_id", "item_id", "booking_flag", "booker"),
         [("u1", "a", 1, True), ("u1", "b", 0, True), ("u2", "a", 0, False), ("u3", "a", 0, False)],
@@ -70,14 +92,19 @@ def test_a_booker_has_booked_a_home_that_they_also_viewed(spark):
 def test_a_view_gets_the_search_of_its_own_second_but_no_later_one(spark, as_if_large):
     views = [view("a", time_ms=1000 * second, number=second) for second in range(40)]
     searches = [search({13: str(second)}, time_ms=1000 * second + 999) for second in (3, 38)]
-    found = features.searches_in_force(features.feature_pages(sessions(spark, session("u", *views, *searches))))
-    assert [row.pax for row in found.orderBy("view_sec").collect()] == [None] * 3 + [3] * 35 + [38] * 2
+    found = features.searches_in_force(
+        features.feature_pages(sessions(spark, session("u", *views, *searches)))
+    )
+    in_force = [row.pax for row in found.orderBy("view_sec").collect()]
+    assert in_force == [None] * 3 + [3] * 35 + [38] * 2
 
 
 @pytest.mark.parametrize("feed, score", [([], 1935), ([0.5, 0.1, 1.5, float("nan"), None], 2385)])
 def test_scores_are_rounded_down_once_after_blending(spark, feed, score):
     clicks = frame(spark, [("u", 0, "a", "NL"), ("u", DAY, "a", "NL")], CLICKS)
-    predictions = frame(spark, [("u", "a", value) for value in feed] + [("u", "b", 1.0)], PREDICTIONS)
+    predictions = frame(
+        spark, [("u", "a", value) for value in feed] + [("u", "b", 1.0)], PREDICTIONS
+    )
     (edge,) = affinity.score_edges(clicks, predictions, CONFIG).collect()
     assert (edge.affinity, edge.score) == (pytest.approx(0.997425 + 0.937580, abs=1e-6), score)
 
@@ -93,7 +120,9 @@ def test_stored_decay_sums_survive_clocks_that_are_decades_off(spark):
     clicks = frame(spark, [("u", second, "a", "NL") for second in seconds], CLICKS)
     sums = affinity.decay_sums(clicks, ["client_id"], CONFIG)
     direct = sum(0.94 ** ((seconds[-1] + 3600 - second) / DAY) for second in seconds)
-    assert_rows(affinity.affinity_from_sums(sums, ["client_id"], CONFIG), [("u", 5, seconds[-1], direct)])
+    assert_rows(
+        affinity.affinity_from_sums(sums, ["client_id"], CONFIG), [("u", 5, seconds[-1], direct)]
+    )
 
 
 def test_the_funnel_counts_steps_only_in_their_order(spark):
@@ -101,5 +130,7 @@ def test_the_funnel_counts_steps_only_in_their_order(spark):
         steps = {"s": search, "v": lambda **at: view("a", **at), "b": booking}
         return session(client, *[steps[step](number=n) for n, step in enumerate(order)])
 
-    visits = sessions(spark, *[visit(order, order) for order in ("svb", "vsbv", "sbv", "vs", "vb", "")])
+    visits = sessions(
+        spark, *[visit(order, order) for order in ("svb", "vsbv", "sbv", "vs", "vb", "")]
+    )
     assert_rows(conversion.funnel(visits), [(YESTERDAY, 6, 4, 3, 1)])

@@ -23,7 +23,12 @@ def test_windows_end_the_day_before_the_run():
 
 
 @pytest.mark.parametrize(
-    "setting", [{"walk_steps": 0}, {"decay_base": 1.1}, {"prediction_weight": -1}, {"min_items": 26}]
+    "setting", [
+        {"walk_steps": 0},
+        {"decay_base": 1.1},
+        {"prediction_weight": -1},
+        {"min_items": 26},
+    ]
 )
 def test_senseless_settings_are_refused(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):
@@ -32,7 +37,8 @@ def test_senseless_settings_are_refused(setting):
 
 def test_hit_seconds_are_rounded_down_also_before_the_visit(spark):
     expected = {0: 50, 999: 50, 1000: 51, -1: 49, -1000: 49, -1001: 48, None: None}
-    assert apply(spark, lambda ms: timing.hit_seconds(F.lit(50), ms), expected, "bigint") == expected
+    seconds = apply(spark, lambda ms: timing.hit_seconds(F.lit(50), ms), expected, "bigint")
+    assert seconds == expected
 
 
 def test_epoch_millis_ignores_the_session_zone(spark):

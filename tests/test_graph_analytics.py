@@ -38,13 +38,18 @@ def test_pagerank_is_within_its_tolerance(spark, either_strategy):
     hops = np.zeros((size, size))
     hops[: len(clients), len(clients) :], hops[len(clients) :, : len(clients)] = to_item, to_client
     exact = np.linalg.solve(np.eye(size) - 0.85 * hops.T, np.full(size, 0.15 / size))
-    ranks = {row.item_id: row.pagerank for row in pagerank(WeightAxis.of(edges(spark, AWKWARD))).collect()}
+    ranks = {
+        row.item_id: row.pagerank
+        for row in pagerank(WeightAxis.of(edges(spark, AWKWARD))).collect()
+    }
     assert ranks == pytest.approx(dict(zip(items, exact[len(clients) :])), rel=0.005)
 
 
 def test_exposure_is_the_sum_of_the_audiences_expected_visits(spark, as_if_large):
     scored, members = edges(spark, AWKWARD), ["u1", "u45", "faded"]
-    starts = walk_starts(scored, frame(spark, [(client,) for client in members], "client_id string"))
+    starts = walk_starts(
+        scored, frame(spark, [(client,) for client in members], "client_id string")
+    )
     overall, first = expected_visits(AWKWARD), expected_visits(AWKWARD, steps=1)
     expected = [
         ("NL", item, sum(overall[c][item] for c in members), sum(first[c][item] for c in members))
@@ -58,11 +63,14 @@ def assert_close_to_expectation(rows, expected):
     assert set(lists) == set(expected)
     exact = np.array([expected[row.client_id][row.item_id] for row in rows])
     assert exact.min() > 0
-    assert np.mean(np.abs([row.expected_visits for row in rows] - exact) <= 3 + 0.05 * exact) >= 0.99
+    errors = np.abs([row.expected_visits for row in rows] - exact)
+    assert np.mean(errors <= 3 + 0.05 * exact) >= 0.99
     for client, entries in lists.items():
         listed = {entry.item_id for entry in entries}
         weakest = min(expected[client][item] for item in listed) if len(listed) == 25 else 0
-        assert all(e <= 7 + 1.11 * weakest for item, e in expected[client].items() if item not in listed)
+        assert all(
+            e <= 7 + 1.11 * weakest for item, e in expected[client].items() if item not in listed
+        )
 
 
 def test_expected_lists_on_an_awkward_graph(spark, either_strategy):
@@ -72,7 +80,9 @@ def test_expected_lists_on_an_awkward_graph(spark, either_strategy):
 
 
 def test_expected_lists_on_the_sample_data(spark, medium_folder):
-    inputs = (sql_rows(medium_folder, sql) for sql in (graph_sql.SCORED_EDGES, walks_sql.WALK_STARTS))
+    inputs = (
+        sql_rows(medium_folder, sql) for sql in (graph_sql.SCORED_EDGES, walks_sql.WALK_STARTS)
+    )
     rows = recommendations.expected_visit_lists(spark, medium_folder).collect()
     assert_close_to_expectation(rows, expected_at_home(*inputs))
 
@@ -94,7 +104,13 @@ def test_components_of_a_long_chain_a_star_and_islands(spark, finishing_links):
 
 
 def test_identities_are_linked_by_chains_of_real_accounts_only(spark):
-    accounts = {"a": ["x"], "b": ["x", "y"], "c": ["y", ""], "d": ["", "Not Applicable"], "x": ["a"]}
+    accounts = {
+        "a": ["x"],
+        "b": ["x", "y"],
+        "c": ["y", ""],
+        "d": ["", "Not Applicable"],
+        "x": ["a"],
+    }
     visits = [session(c, hit(dimensions=[(2, value) for value in v])) for c, v in accounts.items()]
     assert_rows(
         connectivity.identity_groups(sessions(spark, *visits, session("e"))),

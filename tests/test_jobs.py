@@ -14,11 +14,29 @@ from hearthwalk.jobs import backtest, ingest, stores
 from hearthwalk.jobs.nightly import NightlyRun, SettingsChanged
 from hearthwalk.jobs.propensity import UnreadableFeatures, run_propensity
 from hearthwalk.jobs.recommend import lists_of_day
-from hearthwalk.plans import clicks, clicks_sql, delivery, graph_sql, models_sql, storage_sql, walks_sql
+from hearthwalk.plans import (
+    clicks,
+    clicks_sql,
+    delivery,
+    graph_sql,
+    models_sql,
+    storage_sql,
+    walks_sql,
+)
 from hearthwalk.sources import schemas
 from hearthwalk.sources.merge_table import MergeTable
 from hearthwalk.sources.tables import Tables
-from tests.builders import CONFIG, YESTERDAY, click, frame, model, session, sessions, view, write_tables
+from tests.builders import (
+    CONFIG,
+    YESTERDAY,
+    click,
+    frame,
+    model,
+    session,
+    sessions,
+    view,
+    write_tables,
+)
 from tests.comparison import assert_matches_sql, assert_rows, sql_rows
 from tests.expectations import as_lists, assert_lists_follow, expected_at_home
 
@@ -29,10 +47,16 @@ def received(site):
 
 def test_a_stopped_night_ends_like_an_unstopped_one(spark, odd_folder, tmp_path):
     stopped = delivery.nightly_run(spark, odd_folder).collect()
-    scored = sql_rows(odd_folder, graph_sql.edges_of(clicks_sql.EXTRACT_CLICKS, models_sql.PROPENSITY_JOB))
-    assert_lists_follow(stopped, expected_at_home(scored, sql_rows(odd_folder, walks_sql.WALK_STARTS)))
+    scored = sql_rows(
+        odd_folder, graph_sql.edges_of(clicks_sql.EXTRACT_CLICKS, models_sql.PROPENSITY_JOB)
+    )
+    assert_lists_follow(
+        stopped, expected_at_home(scored, sql_rows(odd_folder, walks_sql.WALK_STARTS))
+    )
     scores = {(edge.client_id, edge.item_id, edge.country): edge.score for edge in scored}
-    assert all(row.own_score == scores.get((row.client_id, row.item_id, row.country)) for row in stopped)
+    assert all(
+        row.own_score == scores.get((row.client_id, row.item_id, row.country)) for row in stopped
+    )
 
     # Made-up leftovers of a scoring stage that died before it finished.
     leftovers = tmp_path / "runs" / "2024-01-31" / "predictions"
@@ -40,11 +64,19 @@ def test_a_stopped_night_ends_like_an_unstopped_one(spark, odd_folder, tmp_path)
     (leftovers / "part-0.csv").write_text("clientId,product_id,prediction\nrobot,VH00,1\nro")
     tables, site = Tables(spark, odd_folder), tmp_path / "site"
     night = NightlyRun(
-        tables, tables.model_nodes(), tables.audience(), CONFIG, str(tmp_path), FolderSender(str(site))
+        tables,
+        tables.model_nodes(),
+        tables.audience(),
+        CONFIG,
+        str(tmp_path),
+        FolderSender(str(site)),
     )
     assert [night.run(), night.run()] == [["score", "recommend", "deliver"], []]
 
-    lists = {client: [row.item_id for row in rows] for client, rows in as_lists(stopped, "visits").items()}
+    lists = {
+        client: [row.item_id for row in rows]
+        for client, rows in as_lists(stopped, "visits").items()
+    }
     archived = lists_of_day(spark, str(tmp_path), YESTERDAY).select("client_id", "items")
     assert received(site) == dict(archived.collect()) == lists
     with pytest.raises(SettingsChanged):
@@ -56,7 +88,9 @@ def test_unreadable_features_are_reported_or_in_strict_mode_refused(spark, tmp_p
     tables = Tables(spark, write_tables(tmp_path, web_sessions=[visit], model_nodes=model(0.0)))
     everyone, output = replace(CONFIG, bookers_only=False), str(tmp_path / "out")
     assert_rows(run_propensity(tables, tables.model_nodes(), everyone, output), [("u", "a", 0.5)])
-    assert_rows(spark.read.parquet(f"{output}/unreadable_features"), [(66, "many", 1, YESTERDAY, YESTERDAY)])
+    assert_rows(
+        spark.read.parquet(f"{output}/unreadable_features"), [(66, "many", 1, YESTERDAY, YESTERDAY)]
+    )
     assert "1 feature values are not numbers" in caplog.text
     with pytest.raises(UnreadableFeatures):
         run_propensity(tables, tables.model_nodes(), replace(CONFIG, strict_features=True), output)
@@ -67,10 +101,14 @@ def test_landing_a_day_again_replaces_only_that_day(spark, tmp_path):
     first = [earlier, session("replaced", click("a")), session(None, click("a"))]
     second = [session("new", click("a")), session("new", click("a")), session("idle")]
     for name, rows in (("first", first), ("second", second)):
-        counts = ingest.land_export(Tables(spark, write_tables(tmp_path / name, web_sessions=rows)), output)
+        counts = ingest.land_export(
+            Tables(spark, write_tables(tmp_path / name, web_sessions=rows)), output
+        )
     assert_rows(counts, [(YESTERDAY, 3, 0, 1, 1, 1, 1)])
     assert_rows(Tables(spark, output).sessions().select("client_id"), [("kept",), ("new",)])
     assert_rows(spark.read.parquet(f"{output}/rejected_sessions").select("reason"), [("no_hits",)])
+    with pytest.raises(ValueError, match="on top of itself"):
+        ingest.land_export(Tables(spark, output), f"{output}/")
 
 
 def test_imported_events_can_be_read_as_a_session_export(spark, tmp_path):
@@ -82,7 +120,9 @@ def test_imported_events_can_be_read_as_a_session_export(spark, tmp_path):
 
 
 def test_a_backfill_reports_missing_snapshots(spark, odd_folder, tmp_path, caplog):
-    ingest.backfill(Tables(spark, odd_folder), DateRange(CONFIG.days_ago(5), YESTERDAY), str(tmp_path))
+    ingest.backfill(
+        Tables(spark, odd_folder), DateRange(CONFIG.days_ago(5), YESTERDAY), str(tmp_path)
+    )
     assert caplog.messages == ["the partner catalog has no snapshot for 2024-01-27"]
 
 
@@ -105,40 +145,56 @@ def test_affinity_recovers_from_a_crash_between_ledger_and_sums(spark, tmp_path,
 
 def test_a_searched_setting_scores_like_a_backtest_of_its_own(spark, odd_folder):
     tables, config = Tables(spark, odd_folder), replace(CONFIG, run_date=YESTERDAY)
-    grid = backtest.search_walk_settings(tables, tables.model_nodes(), config, [0.5], [0.0, 5.0]).collect()
+    nodes = tables.model_nodes()
+    grid = backtest.search_walk_settings(tables, nodes, config, [0.5], [0.0, 5.0]).collect()
     assert len(grid) == 8
     assert [row.mean_ndcg for row in grid if row.chosen] == [max(row.mean_ndcg for row in grid)]
 
     cheapest = replace(config, decay_base=0.5, walk_steps=3, walks_per_client=100)
     lists = as_lists(backtest.run_backtest(tables, cheapest).collect(), "visits")
-    acted = f"FROM ({clicks_sql.DAILY_CLICKS} UNION {clicks_sql.DAILY_BOOKINGS}) WHERE {clicks_sql.IN_CLICK_WINDOW}"
-    wanted = dict(sql_rows(odd_folder, f"SELECT client_id, count(DISTINCT item_id) {acted} GROUP BY 1"))
+    actions = f"{clicks_sql.DAILY_CLICKS} UNION {clicks_sql.DAILY_BOOKINGS}"
+    acted = f"FROM ({actions}) WHERE {clicks_sql.IN_CLICK_WINDOW}"
+    wanted = dict(
+        sql_rows(odd_folder, f"SELECT client_id, count(DISTINCT item_id) {acted} GROUP BY 1")
+    )
     total = 0.0
     for client in lists.keys() & wanted.keys():
         gains = [1 / math.log2(row.list_rank + 1) for row in lists[client]]
         found = sum(gain for gain, row in zip(gains, lists[client]) if row.clicked or row.booked)
         total += found / sum(gains[: wanted[client]])
     (searched,) = [row for row in grid if row[:4] == (0.5, 0.0, 3, 100)]
-    assert (searched.lists, searched.mean_ndcg) == (len(lists.keys() & wanted.keys()), pytest.approx(total / searched.clients))
+    assert (searched.lists, searched.mean_ndcg) == (
+        len(lists.keys() & wanted.keys()),
+        pytest.approx(total / searched.clients),
+    )
 
 
 def test_the_commands_chain_through_their_files(spark, small_folder, tmp_path, monkeypatch):
     monkeypatch.setattr("hearthwalk.cli.open_session", lambda settings: spark)
     output, site = tmp_path / "out", tmp_path / "site"
     folders = ["--data", small_folder, "--output", str(output)]
-    night = [*folders, "--run-date", "2024-01-31", "--table", f"web_sessions={output}/web_sessions.parquet"]
+    night = [
+        *folders,
+        "--run-date",
+        "2024-01-31",
+        "--table",
+        f"web_sessions={output}/web_sessions.parquet",
+    ]
     days = ["--first-day", "2023-12-02", "--last-day", "2024-01-30"]
     main(["land", *folders, *days])
     main(["score", *night])
     main(["recommend", *night, "--predictions-csv", f"{output}/predictions", "--top-k", "12"])
-    main(["deliver", *night, *days, "--send-to", str(site), "--batch-size", "9", "--batch-pause-sec", "0"])
+    quickly = ["--batch-size", "9", "--batch-pause-sec", "0"]
+    main(["deliver", *night, *days, "--send-to", str(site), *quickly])
     assert len(list(site.glob("*.json"))) > 1 and max(map(len, received(site).values())) == 12
 
     main(["update-stores", *night, *days])
     stored = stores.AffinityStore(spark, f"{output}/affinity", CONFIG).read()
     assert_matches_sql(stored, small_folder, storage_sql.INCREMENTAL_AFFINITY)
     main(["query", "extract_clicks", *night[:-2], "--output", str(tmp_path / "clicks")])
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "clicks")), small_folder, clicks_sql.EXTRACT_CLICKS)
+    assert_matches_sql(
+        spark.read.parquet(str(tmp_path / "clicks")), small_folder, clicks_sql.EXTRACT_CLICKS
+    )
 
 
 def test_the_run_date_is_never_taken_from_the_clock(capsys):

@@ -79,7 +79,9 @@ def test_association_rules_count_long_baskets_whole(spark):
     entries, baskets = browsing(4, robots=6), defaultdict(list)
     for basket, item in entries:
         baskets[basket].append(item)
-    support = Counter(s for items in baskets.values() for n in (1, 2, 3) for s in combinations(items, n))
+    support = Counter(
+        s for items in baskets.values() for n in (1, 2, 3) for s in combinations(items, n)
+    )
     expected = []
     for homes, count in support.items():
         for consequent in homes:
@@ -87,7 +89,9 @@ def test_association_rules_count_long_baskets_whole(spark):
             if given and count >= 5 and (confidence := count / support[given]) >= 0.2:
                 lift = confidence * len(baskets) / support[consequent,]
                 expected.append((*(*given, None)[:2], consequent, count, confidence, lift))
-    rules = overlap.association_rules(frame(spark, entries, "basket string, item_id string"), small_group=3)
+    rules = overlap.association_rules(
+        frame(spark, entries, "basket string, item_id string"), small_group=3
+    )
     assert_rows(rules, expected)
 
 

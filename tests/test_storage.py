@@ -19,7 +19,8 @@ COUNTS = "key string, n bigint"
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
 
 # Made-up ids that CSV tends to damage.
-FRAGILE_IDS = [*ODD_IDS, " a ", "#a", '"', '""', "\\", "a\r\nb", "a\rb", "\t", "clientId", "NaN", "﻿a"]
+FRAGILE_IDS = [*ODD_IDS, " a ", "#a", '"', '""', "\\", "a\r\nb", "a\rb", "\t", "﻿a"]
+FRAGILE_IDS += ["clientId", "NaN"]
 
 
 def summed(rows):
@@ -38,12 +39,16 @@ def test_merges_add_up_however_often_the_table_is_compacted(spark, tmp_path, max
 
 def test_a_label_is_applied_once_even_after_compaction(spark, tmp_path):
     for label in ("first", "second", "first", "second"):
-        MergeTable(spark, str(tmp_path), COUNTS, summed, 0).merge(frame(spark, [("a", 1)], COUNTS), label)
+        MergeTable(spark, str(tmp_path), COUNTS, summed, 0).merge(
+            frame(spark, [("a", 1)], COUNTS), label
+        )
     assert_rows(MergeTable(spark, str(tmp_path), COUNTS, summed).read(), [("a", 2)])
 
 
 def test_a_merge_that_dies_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
-    table, one = MergeTable(spark, str(tmp_path), COUNTS, summed, 0), frame(spark, [("a", 1)], COUNTS)
+    table, one = MergeTable(spark, str(tmp_path), COUNTS, summed, 0), frame(
+        spark, [("a", 1)], COUNTS
+    )
     table.merge(one)
     with pytest.raises(PySparkException):
         table.merge(spark.range(4).selectExpr("'a' AS key", "1 div (id - 3) AS n"), "retried")
@@ -73,7 +78,9 @@ def test_replacing_days_empties_those_without_rows_and_spares_the_others(spark,
 
 
 def test_predictions_survive_a_round_trip_and_a_rerun_replaces_them(spark, tmp_path):
-    rows = [(text, text[::-1], 1 / (n + 3)) for n, text in enumerate(FRAGILE_IDS)] + [(None, None, None)]
+    rows = [(text, text[::-1], 1 / (n + 3)) for n, text in enumerate(FRAGILE_IDS)] + [
+        (None, None, None)
+    ]
     predictions = frame(spark, rows, "client_id string, item_id string, prediction double")
     for _ in range(2):
         path = csv_files.write_predictions(predictions, str(tmp_path))
@@ -89,7 +96,9 @@ def test_a_prediction_file_with_swapped_columns_is_refused(spark, tmp_path):
 
 def test_the_audience_is_read_by_column_name_and_as_text(spark, tmp_path):
     (tmp_path / "a.csv").write_text("segment,last_date,clientId\nx,2024-01-30,1.10\nx,,007\n")
-    assert_rows(csv_files.read_audience(spark, str(tmp_path)), [("1.10", "2024-01-30"), ("007", None)])
+    assert_rows(
+        csv_files.read_audience(spark, str(tmp_path)), [("1.10", "2024-01-30"), ("007", None)]
+    )
 
 
 def test_the_archive_keeps_ids_and_order_and_a_rerun_replaces_one_day(spark, tmp_path):

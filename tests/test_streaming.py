@@ -15,7 +15,18 @@ from hearthwalk.streaming.clicks import ClickLog, CountryInterest, TrendingItems
 from hearthwalk.streaming.features import CurrentPredictions, CurrentSearches
 from hearthwalk.streaming.journeys import ClicksBeforeBooking, PlanningSpells
 from hearthwalk.streaming.refresh import ListRefresh
-from tests.builders import CONFIG, DAY, arrow_table, booking, click, frame, model, search, session, view
+from tests.builders import (
+    CONFIG,
+    DAY,
+    arrow_table,
+    booking,
+    click,
+    frame,
+    model,
+    search,
+    session,
+    view,
+)
 from tests.comparison import assert_rows
 
 
@@ -74,21 +85,31 @@ def test_a_micro_batch_that_is_run_again_counts_once(arrive, catalog):
     with pytest.raises(Exception, match="InterruptedError"):
         arrive(DiesAfterWriting, inputs, clicked("u", "b", 2 * DAY), clicked("u", "a", DAY))
     interest = (1 + 0.94**2) * 0.94 ** (1 / 24)
-    assert_rows(arrive(CountryInterest, inputs, clicked("u", "b", 2 * DAY)), [("u", "FR", interest, 2)])
+    assert_rows(
+        arrive(CountryInterest, inputs, clicked("u", "b", 2 * DAY)), [("u", "FR", interest, 2)]
+    )
 
 
 def test_late_clicks_lift_a_home_that_had_dropped_out_of_the_leaders(arrive, catalog):
     inputs = [catalog, 1]
-    arrive(TrendingItems, inputs, clicked("u", "b", 0), clicked("v", "b", 0), clicked("u", "c", 21_599))
-    leaders = arrive(TrendingItems, inputs, clicked("u", "b", 0), clicked("v", "c", 1), clicked("w", "c", 2))
+    arrive(
+        TrendingItems, inputs, clicked("u", "b", 0), clicked("v", "b", 0), clicked("u", "c", 21_599)
+    )
+    leaders = arrive(
+        TrendingItems, inputs, clicked("u", "b", 0), clicked("v", "c", 1), clicked("w", "c", 2)
+    )
     starts = (0, -21_600, -43_200, -64_800)
-    assert_rows(leaders, [(start, country, 1, "c", 3) for start in starts for country in ("FR", "NL")])
+    assert_rows(
+        leaders, [(start, country, 1, "c", 3) for start in starts for country in ("FR", "NL")]
+    )
 
 
 def test_clicks_find_their_booking_whichever_arrives_first(arrive):
     booked = 10 * DAY
     week_before = booked - 7 * DAY
-    arrive(ClicksBeforeBooking, [], clicked("u", "a", week_before), clicked("u", "a", week_before - 1))
+    arrive(
+        ClicksBeforeBooking, [], clicked("u", "a", week_before), clicked("u", "a", week_before - 1)
+    )
     arrive(ClicksBeforeBooking, [], session("u", booking("a", "b"), start=booked))
     late = [clicked("u", "a", second) for second in (week_before, booked, booked + 1)]
     assert_rows(
@@ -98,7 +119,13 @@ def test_clicks_find_their_booking_whichever_arrives_first(arrive):
 
 
 def test_a_late_click_joins_two_spells(arrive):
-    apart = arrive(PlanningSpells, [], clicked("u", "a", 1), clicked("u", "b", 3 * DAY + 1), clicked("v", "a", 5))
+    apart = arrive(
+        PlanningSpells,
+        [],
+        clicked("u", "a", 1),
+        clicked("u", "b", 3 * DAY + 1),
+        clicked("v", "a", 5),
+    )
     assert apart.count() == 3
     joined = arrive(PlanningSpells, [], clicked("u", "a", 2), clicked("u", "a", 1))
     assert_rows(joined, [("u", 1, 3 * DAY + 1, 3, 2), ("v", 5, 5, 1, 1)])
@@ -108,9 +135,13 @@ def test_predictions_follow_new_searches_and_views_that_move_to_another_home(spa
     inputs = [frame(spark, model((0, 5, 0.0, 1.0), (6, 1, 0.0, 2.0)), schemas.MODEL_NODES)]
 
     def margins(table):
-        return table.selectExpr("client_id", "item_id", "int(round(ln(prediction / (1 - prediction))))")
+        return table.selectExpr(
+            "client_id", "item_id", "int(round(ln(prediction / (1 - prediction))))"
+        )
 
-    old, new = session("u", view("a", {66: "2"}), start=1), session("u", view("a", {66: "8"}), start=2)
+    old, new = session("u", view("a", {66: "2"}), start=1), session(
+        "u", view("a", {66: "8"}), start=2
+    )
     first = arrive(CurrentPredictions, inputs, old, new, session("v", view("A")))
     assert_rows(margins(first), [("u", "a", 1), ("v", "A", 0)])
     copies = [session("u", view("b"), start=2), session("v", view("Not Applicable"))]
@@ -129,6 +160,9 @@ def test_only_audience_members_who_just_clicked_get_a_fresh_list(spark, arrive,
     arrive(ListRefresh, inputs, clicked("u", "b", 1), clicked("v", "b", 1))
     outsider = [clicked("outsider", item, 2) for item in "bc"]
     lists = arrive(ListRefresh, inputs, clicked("u", "b", 2), clicked("v", "b", 1), *outsider)
-    assert_rows(lists.select("client_id", "list_rank", "item_id"), [("u", 1, "b"), ("u", 2, "c"), ("v", 1, "b")])
+    assert_rows(
+        lists.select("client_id", "list_rank", "item_id"),
+        [("u", 1, "b"), ("u", 2, "c"), ("v", 1, "b")],
+    )
     sent = [json.loads(path.read_text()) for path in sorted((tmp_path / "site").iterdir())]
     assert sent == [{"u": ["b"], "v": ["b"]}, {"u": ["b", "c"]}]

@@ -37,12 +37,15 @@ def test_intervals_tile_and_an_all_zero_node_keeps_its_last_neighbour(spark, as_
 
 
 def test_audit_walks_equal_a_step_by_step_replay(spark):
-    scores, config = random_scores(1), replace(ANY_LENGTH, walks_per_client=20, walk_steps=4, top_k=5)
+    scores, config = random_scores(1), replace(
+        ANY_LENGTH, walks_per_client=20, walk_steps=4, top_k=5
+    )
     links = scores | {(item, client): score for (client, item), score in scores.items()}
 
     def hop(node, key):
         neighbors = sorted(other for own, other in links if own == node)
-        tickets = [other for other in neighbors for _ in range(links[node, other])] or neighbors[-1:]
+        tickets = [other for other in neighbors for _ in range(links[node, other])]
+        tickets = tickets or neighbors[-1:]
         return tickets[int(hashlib.md5(key.encode()).hexdigest()[:15], 16) % len(tickets)]
 
     expected = []
@@ -71,7 +74,9 @@ def test_walks_depend_on_the_seed_but_not_on_layout_or_join_strategy(spark, requ
 def test_visits_approach_their_expectation(spark):
     scores = {("u1", "a"): 3, ("u1", "b"): 1, ("u2", "b"): 1, ("u2", "c"): 1}
     lists = recommend(edges(spark, scores), None, replace(ANY_LENGTH, walks_per_client=60_000))
-    per_300_walks = {row.item_id: row.visits / 200 for row in lists.where("client_id = 'u1'").collect()}
+    per_300_walks = {
+        row.item_id: row.visits / 200 for row in lists.where("client_id = 'u1'").collect()
+    }
     assert per_300_walks == pytest.approx({"a": 1698.18, "b": 933.94, "c": 367.88}, abs=10)
     assert sum(per_300_walks.values()) == pytest.approx(3000)
 
@@ -82,7 +87,9 @@ def test_lists_hold_10_to_25_homes(spark):
     assert_rows(lengths, [("u10", 10), ("u26", 25)])
 
 
-@pytest.mark.parametrize("limit, join", [(10**9, "BroadcastHashJoin [slot"), (0, "ShuffledHashJoin [slot")])
+@pytest.mark.parametrize(
+    "limit, join", [(10**9, "BroadcastHashJoin [slot"), (0, "ShuffledHashJoin [slot")]
+)
 def test_every_hop_is_one_hash_join_on_the_slot(spark, configure, limit, join):
     configure(BROADCAST_LIMIT, limit)
     scored = edges(spark, random_scores(3))
@@ -94,8 +101,8 @@ def test_every_hop_is_one_hash_join_on_the_slot(spark, configure, limit, join):
 
 
 def starts_sql(edges_sql):
-    by_country = f"SELECT client_id, country, sum(affinity) AS affinity FROM ({edges_sql}) GROUP BY ALL"
-    return graph_sql.leading_rows(by_country)
+    by_country = f"FROM ({edges_sql}) SELECT client_id, country, sum(affinity) AS affinity"
+    return graph_sql.leading_rows(f"{by_country} GROUP BY ALL")
 
 
 def pairs_of(folder, sql):
@@ -109,7 +116,9 @@ def test_the_recommendation_job_follows_the_exact_expectation(spark, request, da
     rows = recommendations.recommend_job(spark, folder).collect()
     assert_lists_follow(rows, expected_at_home(scored, sql_rows(folder, walks_sql.WALK_STARTS)))
     scores = {(edge.client_id, edge.item_id, edge.country): edge.score for edge in scored}
-    assert all(row.own_score == scores.get((row.client_id, row.item_id, row.country)) for row in rows)
+    assert all(
+        row.own_score == scores.get((row.client_id, row.item_id, row.country)) for row in rows
+    )
 
 
 def test_unseen_lists_leave_out_clicked_and_booked_homes(spark, medium_folder):
@@ -119,7 +128,9 @@ def test_unseen_lists_leave_out_clicked_and_booked_homes(spark, medium_folder):
     expected = expected_at_home(sql_rows(medium_folder, scored), sql_rows(medium_folder, starts))
     for client, item in seen:
         expected.get(client, {}).pop(item, None)
-    assert_lists_follow(recommendations.unseen_item_lists(spark, medium_folder).collect(), expected, 0.9)
+    assert_lists_follow(
+        recommendations.unseen_item_lists(spark, medium_folder).collect(), expected, 0.9
+    )
 
 
 def test_backtest_lists_come_from_the_day_before_their_outcomes(spark, medium_folder):
@@ -129,12 +140,16 @@ def test_backtest_lists_come_from_the_day_before_their_outcomes(spark, medium_fo
         WHERE session_date = DATE '2024-01-29' AND snapshot_date = session_date
     """
     scored = graph_sql.edges_of(clicks, f"{graph_sql.FEED} WHERE false")
-    expected = expected_at_home(*(sql_rows(medium_folder, sql) for sql in (scored, starts_sql(scored))))
+    expected = expected_at_home(
+        *(sql_rows(medium_folder, sql) for sql in (scored, starts_sql(scored)))
+    )
     rows = recommendations.backtest_lists(spark, medium_folder).collect()
     assert_lists_follow(rows, expected)
 
     clicked = pairs_of(medium_folder, clicks_sql.DISTINCT_CLICKS)
-    booked = pairs_of(medium_folder, f"{clicks_sql.DAILY_BOOKINGS} AND {clicks_sql.IN_CLICK_WINDOW}")
+    booked = pairs_of(
+        medium_folder, f"{clicks_sql.DAILY_BOOKINGS} AND {clicks_sql.IN_CLICK_WINDOW}"
+    )
     for row in rows:
         pair = (row.client_id, row.item_id)
         assert (row.clicked, row.booked) == (pair in clicked, pair in booked)
