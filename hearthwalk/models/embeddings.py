@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwalk.functions.codegen import unfused
+from hearthwalk.models.vectors import stage_with_moments
 from hearthwalk.operators.clickstream import CLICK_KEY
 from hearthwalk.operators.joins import Salted, lookup
 from hearthwalk.operators.ordering import number_rows
-from hearthwalk.sources.scratch import stage, stage_and_measure
+from hearthwalk.sources.scratch import stage
 
 # Added to every variance, so that whitening does not blow up the noise in unused directions.
 _RIDGE = 1e-3
@@ -72,9 +73,7 @@ def _unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
 
 def _whiten(vectors: DataFrame, axes: list[str]) -> DataFrame:
     """Stage the vectors and transform them so that all directions carry equal variance."""
-    products = ", ".join(f"avg({min(a, b)} * {max(a, b)})" for a in axes for b in axes)
-    staged, measured = stage_and_measure(vectors, moments=F.expr(f"array({products})"))
-    moments = np.nan_to_num(np.array(measured["moments"], dtype=float)).reshape(len(axes), -1)
+    staged, _, moments = stage_with_moments(vectors, axes)
     variances, directions = np.linalg.eigh(moments)
     transform = (directions / np.sqrt(variances + _RIDGE)) @ directions.T
     mixes = [" + ".join(f"{w!r}D * {x}" for w, x in zip(row, axes)) for row in transform.tolist()]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hearthwalk.models.trees import LEAF, assemble_features
+from hearthwalk.models.vectors import to_lists, to_matrix
 from hearthwalk.operators.features import FEATURES
 from hearthwalk.operators.joins import lookup
 from hearthwalk.sources.scratch import stage
@@ -52,10 +53,9 @@ def feature_contributions(rows: DataFrame, nodes: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def shapley(vectors: pa.Array) -> pa.Array:
-        points = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+        points = to_matrix(vectors)
         steps = np.split(points, range(rows_per_step, len(points), rows_per_step))
-        result = np.concatenate([contributions(step) for step in steps])
-        return pa.ListArray.from_arrays(range(0, result.size + 1, result.shape[1]), result.ravel())
+        return to_lists(np.concatenate([contributions(step) for step in steps]))
 
     rows = stage(rows)
     # Distinct vectors are few bytes but much work, so Spark must not merge their partitions.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwalk.config import RunConfig
+from hearthwalk.models.vectors import stage_with_moments, to_lists, to_matrix
 from hearthwalk.operators.audience import dense_user_ids, keep_known_users
 from hearthwalk.operators.clickstream import PAIR
 from hearthwalk.operators.joins import lookup, task_count
@@ -28,6 +29,9 @@ CONFIDENCE = 10.0
 BAND_SIZE = 100_000
 _BLOCK_SIZE = 256
 
+# Keeps the metric invertible. Any invertible metric gives a valid bound.
+_RIDGE = 1e-9
+
 _LISTS = "client_id string, list_rank int, item_id string, score double"
 _SEARCH = (
     "id bigint, features array<float>, items array<bigint>, scores array<double>, done boolean"
@@ -64,25 +68,35 @@ def factor_lists(clicks: DataFrame, audience: DataFrame, config: RunConfig) -> D
 
     members = keep_known_users(clients, audience).withColumnRenamed("user_idx", "id")
     wanted = model.userFactors.join(members, "id", "left_semi")
-    best = best_items(wanted, model.itemFactors, config.top_k).join(members, "id")
+    best = best_items(wanted, model.itemFactors, RANK, config.top_k).join(members, "id")
     named = lookup(best, items, ["item_idx"])
     return named.select("client_id", "list_rank", "item_id", "score")
 
 
 def best_items(
-    clients: DataFrame, items: DataFrame, k: int, band_size: int = BAND_SIZE
+    clients: DataFrame, items: DataFrame, rank: int, k: int, band_size: int = BAND_SIZE
 ) -> DataFrame:
     """(id, list_rank, item_idx, score): each client's ``k`` greatest inner products, exactly.
 
-    Both tables are (id, features). Items are tried from the longest vector down. No score can
-    exceed the product of the two lengths, so a client is done as soon as its list beats that
-    bound for the next item (Teflioudi, Gemulla and Mykytiuk, 2015). Rarely clicked homes have
-    short vectors, and most clients never meet them.
+    Both tables are (id, features). A score exceeds that of the mean item by at most the product
+    of two lengths: the client's, and that of the item's difference from the mean. Items are tried
+    from the longest down, and a client is done once its list beats the bound for the next one
+    (Teflioudi, Gemulla and Mykytiuk, 2015). Lengths are taken in the metric of the clients' second
+    moments, in which an item is long only if it stands out in a direction that clients care for.
     """
-    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
-    ordered = number_rows(items.withColumn("length", length), [F.desc("length"), "id"], "place")
-    ordered, found = stage_and_measure(ordered, items=F.count("*"))
-
+    coordinates = [f"features[{index}]" for index in range(rank)]
+    clients, _, moments = stage_with_moments(clients, coordinates)
+    items, mean_item, _ = stage_with_moments(items, coordinates)
+    metric = np.linalg.cholesky(moments + _RIDGE * (1 + np.trace(moments)) * np.eye(rank))
+
+    @F.arrow_udf("double")
+    def item_length(features: pa.Array) -> pa.Array:
+        return pa.array(np.linalg.norm((to_matrix(features) - mean_item) @ metric, axis=1))
+
+    measured_items = items.withColumn("length", item_length("features"))
+    ordered, found = stage_and_measure(
+        number_rows(measured_items, [F.desc("length"), "id"], "place"), items=F.count("*")
+    )
     searching = clients.select(
         F.col("id").cast("long"),
         "features",
@@ -92,8 +106,8 @@ def best_items(
     )
     finished = []
     for first in range(1, found["items"] + 1, band_size):
-        band = ordered.where(F.col("place").between(first, first + band_size - 1))
-        searched = _search_band(searching, band.toArrow().sort_by("place"), k)
+        band = ordered.where(F.col("place").between(first, first + band_size - 1)).toArrow()
+        searched = _search_band(searching, band.sort_by("place"), mean_item, metric, k)
         searched, measured = stage_and_measure(searched, open=F.count_if(~F.col("done")))
         finished.append(searched.where("done"))
         searching = searched.where("NOT done")
@@ -101,46 +115,41 @@ def best_items(
             break
 
     lists = reduce(DataFrame.unionByName, finished, searching)
-    entries = lists.select("id", F.posexplode(F.arrays_zip("items", "scores"))).where(
-        "col.items >= 0"
-    )
-    return entries.selectExpr(
+    entries = lists.select("id", F.posexplode(F.arrays_zip("items", "scores")))
+    return entries.where("col.items >= 0").selectExpr(
         "id", "pos + 1 AS list_rank", "col.items AS item_idx", "col.scores AS score"
     )
 
 
-def _search_band(searching: DataFrame, band: pa.Table, k: int) -> DataFrame:
+def _search_band(
+    searching: DataFrame, band: pa.Table, mean_item: np.ndarray, metric: np.ndarray, k: int
+) -> DataFrame:
     """Improve each client's ``items`` and ``scores`` with one band, and mark who is ``done``."""
-
-    def to_matrix(lists: pa.Array) -> np.ndarray:
-        return np.array(lists.flatten()).reshape(len(lists), -1)
-
-    def to_lists(matrix: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * k, matrix.ravel())
-
+    band_vectors = to_matrix(band["features"].combine_chunks()).astype(float)
     shared = searching.sparkSession.sparkContext.broadcast(
-        (band["id"].to_numpy(), to_matrix(band["features"].combine_chunks()).astype(float))
+        (band["id"].to_numpy(), band["length"].to_numpy(), band_vectors)
     )
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        band_ids, vectors = shared.value
+        item_ids, item_lengths, vectors = shared.value
         for batch in batches:
             tastes = to_matrix(batch["features"]).astype(float)
-            lengths = np.linalg.norm(tastes, axis=1)
+            mean_scores = tastes @ mean_item
+            lengths = np.linalg.norm(np.linalg.solve(metric, tastes.T), axis=0)
             items, scores = to_matrix(batch["items"]), to_matrix(batch["scores"])
             active = np.arange(len(tastes))
             for start in range(0, len(vectors), _BLOCK_SIZE):
-                bound = lengths[active] * np.linalg.norm(vectors[start])
+                bound = mean_scores[active] + lengths[active] * item_lengths[start]
                 active = active[scores[active, -1] < bound]
                 block = slice(start, start + _BLOCK_SIZE)
                 products = tastes[active] @ vectors[block].T
-                all_scores = np.hstack([scores[active], products])
-                all_items = np.hstack(
-                    [items[active], np.broadcast_to(band_ids[block], products.shape)]
-                )
-                best = np.argsort(-all_scores, axis=1, kind="stable")[:, :k]
-                scores[active] = np.take_along_axis(all_scores, best, axis=1)
-                items[active] = np.take_along_axis(all_items, best, axis=1)
+                gaining = products.max(axis=1) > scores[active, -1]
+                rows = active[gaining]
+                all_scores = np.hstack([scores[rows], products[gaining]])
+                all_items = np.hstack([items[rows], np.tile(item_ids[block], (len(rows), 1))])
+                best = np.argsort(-all_scores, axis=1)[:, :k]
+                scores[rows] = np.take_along_axis(all_scores, best, axis=1)
+                items[rows] = np.take_along_axis(all_items, best, axis=1)
             done = np.ones(len(tastes), dtype=bool)
             done[active] = False
             columns = [batch["id"], batch["features"], to_lists(items), to_lists(scores), done]

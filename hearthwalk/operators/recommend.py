@@ -14,8 +14,12 @@ from hearthwalk.operators.affinity import country_affinity, dominant_country
 from hearthwalk.operators.audience import keep_known_users
 from hearthwalk.operators.clickstream import PAIR
 from hearthwalk.operators.graph import WeightAxis
-from hearthwalk.operators.joins import lookup
+from hearthwalk.operators.joins import fits_broadcast, lookup
 from hearthwalk.operators.ordering import top_k
+from hearthwalk.sources.scratch import stage_and_measure
+
+# Two integers in a hash table, as its key and as its row, with headers and pointers.
+_PAIR_BYTES = 96
 
 
 def walk_starts(edges: DataFrame, audience: DataFrame | None) -> DataFrame:
@@ -92,7 +96,11 @@ def popular_lists(
 
 
 def _as_nodes(pairs: DataFrame, axis: WeightAxis) -> DataFrame:
-    """(origin, node) for each pair, in every country whose graph holds both its ends."""
+    """(origin, node) for each pair, in every country whose graph holds both its ends.
+
+    Visit counts outnumber these rows by far, so they are broadcast if they are measured to fit.
+    """
     origins = axis.clients().selectExpr("country", "client_id", "node AS origin")
     placed = lookup(lookup(pairs, axis.items(), ["item_id"]), origins, ["country", "client_id"])
-    return placed.select("origin", "node")
+    staged, found = stage_and_measure(placed.select("origin", "node"), pairs=F.count("*"))
+    return F.broadcast(staged) if fits_broadcast(staged, found["pairs"] * _PAIR_BYTES) else staged

@@ -2,12 +2,12 @@
 
 A walker is a row, and a hop is a join that finds the arc under a random point of the weight
 axis. The axis is cut into *slots* of one width, the mean arc weight, and each arc is copied into
-the slots that it touches (a guide table: Chen and Asau, 1974). That gives three guarantees:
+the slots that it touches (a guide table: Chen and Asau, 1974). As a result:
 
 * the slot table has at most twice as many rows as there are arcs;
 * a hop is an equi-join on one integer, which meets few arcs per walker whatever a node's degree;
-* no join key is hot. A node that draws a third of the walkers does so because it holds a like
-  share of the weight, and so it is spread over a like share of the slots.
+* a hub is not a hot key. It draws many walkers because it holds much of the weight, and for the
+  same reason it is spread over many slots.
 """
 
 from __future__ import annotations

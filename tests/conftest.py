@@ -11,6 +11,13 @@ from pyspark.sql import SparkSession
 from hearthwalk.operators.joins import BROADCAST_LIMIT
 from hearthwalk.session import open_session
 from tests.odd_tables import write_odd_tables
+from tests.side_by_side import (
+    pytest_collection_modifyitems,
+    pytest_pyfunc_call,
+    start_independent_tests,
+)
+
+__all__ = ["pytest_collection_modifyitems", "pytest_pyfunc_call", "start_independent_tests"]
 
 
 @pytest.fixture(scope="session")
@@ -18,9 +25,10 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "8g",
         # Tests run thousands of tiny jobs, for which the quick JIT compiler alone is faster.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.maxMetadataStringLength": "1000",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -29,6 +37,22 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def large(spark: SparkSession) -> SparkSession:
+    """A session that keeps small shuffles in several partitions, and finds no table small."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(BROADCAST_LIMIT, 0)
+    return session
+
+
+@pytest.fixture(scope="session")
+def engines(spark: SparkSession, large: SparkSession) -> dict[str, SparkSession]:
+    """Both sessions, by the way in which they join."""
+    return {"broadcast": spark, "shuffled": large}
+
+
 @pytest.fixture(scope="session")
 def small_folder() -> str:
     """The sample tables with 500 sessions."""
@@ -47,6 +71,12 @@ def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
 
 
+@pytest.fixture(scope="session")
+def folders(small_folder: str, medium_folder: str, odd_folder: str) -> dict[str, str]:
+    """All three folders, by name."""
+    return {"small": small_folder, "medium": medium_folder, "odd": odd_folder}
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Changes session settings until the end of the test."""
@@ -62,11 +92,3 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
-
-
-@pytest.fixture
-def as_if_large(configure: Callable[[str, object], None]) -> None:
-    """Keeps small shuffles in several partitions, and lets no table count as small."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure(BROADCAST_LIMIT, 0)

@@ -89,11 +89,11 @@ def test_a_booker_has_booked_a_home_that_they_also_viewed(spark):
     )
 
 
-def test_a_view_gets_the_search_of_its_own_second_but_no_later_one(spark, as_if_large):
+def test_a_view_gets_the_search_of_its_own_second_but_no_later_one(large):
     views = [view("a", time_ms=1000 * second, number=second) for second in range(40)]
     searches = [search({13: str(second)}, time_ms=1000 * second + 999) for second in (3, 38)]
     found = features.searches_in_force(
-        features.feature_pages(sessions(spark, session("u", *views, *searches)))
+        features.feature_pages(sessions(large, session("u", *views, *searches)))
     )
     in_force = [row.pax for row in found.orderBy("view_sec").collect()]
     assert in_force == [None] * 3 + [3] * 35 + [38] * 2

@@ -26,13 +26,9 @@ AWKWARD = (
 )
 
 
-@pytest.fixture(params=["broadcast", "shuffled"])
-def either_strategy(request):
-    if request.param == "shuffled":
-        request.getfixturevalue("as_if_large")
-
-
-def test_pagerank_is_within_its_tolerance(spark, either_strategy):
+@pytest.mark.parametrize("joins", ["broadcast", "shuffled"])
+def test_pagerank_is_within_its_tolerance(engines, joins):
+    spark = engines[joins]
     clients, items, to_item, to_client = hop_matrices(AWKWARD)
     size = len(clients) + len(items)
     hops = np.zeros((size, size))
@@ -45,10 +41,10 @@ def test_pagerank_is_within_its_tolerance(spark, either_strategy):
     assert ranks == pytest.approx(dict(zip(items, exact[len(clients) :])), rel=0.005)
 
 
-def test_exposure_is_the_sum_of_the_audiences_expected_visits(spark, as_if_large):
-    scored, members = edges(spark, AWKWARD), ["u1", "u45", "faded"]
+def test_exposure_is_the_sum_of_the_audiences_expected_visits(large):
+    scored, members = edges(large, AWKWARD), ["u1", "u45", "faded"]
     starts = walk_starts(
-        scored, frame(spark, [(client,) for client in members], "client_id string")
+        scored, frame(large, [(client,) for client in members], "client_id string")
     )
     overall, first = expected_visits(AWKWARD), expected_visits(AWKWARD, steps=1)
     expected = [
@@ -73,7 +69,9 @@ def assert_close_to_expectation(rows, expected):
         )
 
 
-def test_expected_lists_on_an_awkward_graph(spark, either_strategy):
+@pytest.mark.parametrize("joins", ["broadcast", "shuffled"])
+def test_expected_lists_on_an_awkward_graph(engines, joins):
+    spark = engines[joins]
     scored = edges(spark, AWKWARD)
     rows = expected_lists(WeightAxis.of(scored), walk_starts(scored, None), CONFIG).collect()
     assert_close_to_expectation(rows, expected_visits(AWKWARD))
@@ -118,7 +116,7 @@ def test_identities_are_linked_by_chains_of_real_accounts_only(spark):
     )
 
 
-def test_the_core_is_what_repeated_peeling_leaves(spark, as_if_large):
+def test_the_core_is_what_repeated_peeling_leaves(large):
     random = Random(4)
     pairs = {(f"u{random.randrange(40)}", f"i{random.randrange(40)}") for _ in range(160)}
     neighbors = defaultdict(set)
@@ -130,4 +128,4 @@ def test_the_core_is_what_repeated_peeling_leaves(spark, as_if_large):
         core -= weak
     assert 0 < len(core) < len(neighbors)
     expected = [(node[0], node, len(neighbors[node] & core), len(neighbors[node])) for node in core]
-    assert_rows(connectivity.dense_core(frame(spark, pairs, PAIRS)), expected)
+    assert_rows(connectivity.dense_core(frame(large, pairs, PAIRS)), expected)

@@ -10,11 +10,6 @@ from hearthwalk.sources.tables import Tables
 from tests.comparison import executed_plan
 
 
-@pytest.fixture(autouse=True)
-def unabridged_plans(configure):
-    configure("spark.sql.maxMetadataStringLength", 10_000)
-
-
 def session_scan(result):
     (scan,) = re.findall(r"FileScan parquet .*web_sessions.*", executed_plan(result))
     return scan

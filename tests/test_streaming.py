@@ -30,9 +30,8 @@ from tests.builders import (
 from tests.comparison import assert_rows
 
 
-@pytest.fixture
-def arrive(spark, tmp_path):
-    """Puts sessions into the inbox, starts a job on its old folder, drains it and reads it."""
+def arrivals(spark, tmp_path):
+    """A function that adds sessions to an inbox, restarts a job, drains it and reads it."""
     inbox, numbers = tmp_path / "inbox", count()
     inbox.mkdir()
 
@@ -46,8 +45,7 @@ def arrive(spark, tmp_path):
     return run
 
 
-@pytest.fixture
-def catalog(spark):
+def three_homes(spark):
     rows = [("a", "NL"), ("b", "FR"), ("c", "FR"), ("c", "NL")]
     return frame(spark, rows, "item_id string, country string")
 
@@ -56,16 +54,16 @@ def clicked(client, item, second):
     return session(client, click(item), start=second)
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_a_click_that_arrives_again_is_not_appended_again(arrive, catalog, request, large):
-    if large:
-        request.getfixturevalue("as_if_large")
+@pytest.mark.parametrize("joins", ["broadcast", "shuffled"])
+def test_a_click_that_arrives_again_is_not_appended_again(engines, joins, tmp_path):
+    arrive, catalog = arrivals(engines[joins], tmp_path), three_homes(engines[joins])
     arrive(ClickLog, [catalog], clicked("u", "a", 9), clicked("u", "unlisted", 9))
     table = arrive(ClickLog, [catalog], clicked("u", "a", 9), clicked("u", "c", 1))
     assert_rows(table, [("u", 9, "a", "NL"), ("u", 1, "c", "FR"), ("u", 1, "c", "NL")])
 
 
-def test_an_older_search_changes_nothing_but_a_late_copy_fills_gaps(arrive, configure):
+def test_an_older_search_changes_nothing_but_a_late_copy_fills_gaps(spark, tmp_path, configure):
+    arrive = arrivals(spark, tmp_path)
     for key, value in STREAMING_SETTINGS.items():
         configure(key, value)
     arrive(CurrentSearches, [], session("u", search({13: "10"}), start=200))
@@ -74,7 +72,8 @@ def test_an_older_search_changes_nothing_but_a_late_copy_fills_gaps(arrive, conf
     assert_rows(arrive(CurrentSearches, [], older, copy), [("u", 200, 9, 0, 1, 0)])
 
 
-def test_a_micro_batch_that_is_run_again_counts_once(arrive, catalog):
+def test_a_micro_batch_that_is_run_again_counts_once(spark, tmp_path):
+    arrive, catalog = arrivals(spark, tmp_path), three_homes(spark)
     class DiesAfterWriting(CountryInterest):
         def _apply(self, changes, label):
             super()._apply(changes, label)
@@ -90,7 +89,8 @@ def test_a_micro_batch_that_is_run_again_counts_once(arrive, catalog):
     )
 
 
-def test_late_clicks_lift_a_home_that_had_dropped_out_of_the_leaders(arrive, catalog):
+def test_late_clicks_lift_a_home_that_had_dropped_out_of_the_leaders(spark, tmp_path):
+    arrive, catalog = arrivals(spark, tmp_path), three_homes(spark)
     inputs = [catalog, 1]
     arrive(
         TrendingItems, inputs, clicked("u", "b", 0), clicked("v", "b", 0), clicked("u", "c", 21_599)
@@ -104,7 +104,8 @@ def test_late_clicks_lift_a_home_that_had_dropped_out_of_the_leaders(arrive, cat
     )
 
 
-def test_clicks_find_their_booking_whichever_arrives_first(arrive):
+def test_clicks_find_their_booking_whichever_arrives_first(spark, tmp_path):
+    arrive = arrivals(spark, tmp_path)
     booked = 10 * DAY
     week_before = booked - 7 * DAY
     arrive(
@@ -118,7 +119,8 @@ def test_clicks_find_their_booking_whichever_arrives_first(arrive):
     )
 
 
-def test_a_late_click_joins_two_spells(arrive):
+def test_a_late_click_joins_two_spells(spark, tmp_path):
+    arrive = arrivals(spark, tmp_path)
     apart = arrive(
         PlanningSpells,
         [],
@@ -131,7 +133,8 @@ def test_a_late_click_joins_two_spells(arrive):
     assert_rows(joined, [("u", 1, 3 * DAY + 1, 3, 2), ("v", 5, 5, 1, 1)])
 
 
-def test_predictions_follow_new_searches_and_views_that_move_to_another_home(spark, arrive):
+def test_predictions_follow_new_searches_and_views_that_move_to_another_home(spark, tmp_path):
+    arrive = arrivals(spark, tmp_path)
     inputs = [frame(spark, model((0, 5, 0.0, 1.0), (6, 1, 0.0, 2.0)), schemas.MODEL_NODES)]
 
     def margins(table):
@@ -149,7 +152,8 @@ def test_predictions_follow_new_searches_and_views_that_move_to_another_home(spa
     assert_rows(margins(second), [("u", "a", 2), ("u", "b", 3)])
 
 
-def test_only_audience_members_who_just_clicked_get_a_fresh_list(spark, arrive, catalog, tmp_path):
+def test_only_audience_members_who_just_clicked_get_a_fresh_list(spark, tmp_path):
+    arrive, catalog = arrivals(spark, tmp_path), three_homes(spark)
     inputs = [
         catalog,
         frame(spark, [], "client_id string, item_id string, prediction double"),

@@ -8,7 +8,6 @@ import pytest
 
 from hearthwalk.functions.draws import AUDIT_DRAWS
 from hearthwalk.operators import graph, walks
-from hearthwalk.operators.joins import BROADCAST_LIMIT
 from hearthwalk.operators.recommend import recommend, walk_starts
 from hearthwalk.plans import clicks_sql, graph_sql, recommendations, walks_sql
 from tests.builders import CONFIG, edges, frame
@@ -26,9 +25,9 @@ def random_scores(seed):
     return {pair: random.choice([0, 1, 900, 1000, 2000, 50_000]) for pair in pairs}
 
 
-def test_intervals_tile_and_an_all_zero_node_keeps_its_last_neighbour(spark, as_if_large):
+def test_intervals_tile_and_an_all_zero_node_keeps_its_last_neighbour(large):
     scores = {("u", "a"): 3, ("u", "b"): 0, ("u", "c"): 2, ("z", "a"): 0, ("z", "b"): 0}
-    arcs = graph.build_graph(edges(spark, scores)).select("src", "dst", "lo", "hi", "total")
+    arcs = graph.build_graph(edges(large, scores)).select("src", "dst", "lo", "hi", "total")
     from_clients = [("u", "a", 0, 3, 5), ("u", "b", 3, 3, 5), ("u", "c", 3, 5, 5)]
     from_clients += [("z", "a", 0, 0, 1), ("z", "b", 0, 1, 1)]
     from_items = [("a", "u", 0, 3, 3), ("a", "z", 3, 3, 3), ("c", "u", 0, 2, 2)]
@@ -63,12 +62,11 @@ def test_audit_walks_equal_a_step_by_step_replay(spark):
     assert_rows(recommend(edges(spark, scores), audience, config, draws=AUDIT_DRAWS), expected)
 
 
-def test_walks_depend_on_the_seed_but_not_on_layout_or_join_strategy(spark, request):
+def test_walks_depend_on_the_seed_but_not_on_layout_or_join_strategy(spark, large):
     scored = edges(spark, random_scores(2))
     broadcast = recommend(scored, None, CONFIG).collect()
     assert sorted(recommend(scored, None, replace(CONFIG, seed=7)).collect()) != sorted(broadcast)
-    request.getfixturevalue("as_if_large")
-    assert_rows(recommend(scored.repartition(5), None, CONFIG), broadcast)
+    assert_rows(recommend(edges(large, random_scores(2)).repartition(5), None, CONFIG), broadcast)
 
 
 def test_visits_approach_their_expectation(spark):
@@ -88,16 +86,18 @@ def test_lists_hold_10_to_25_homes(spark):
 
 
 @pytest.mark.parametrize(
-    "limit, join", [(10**9, "BroadcastHashJoin [slot"), (0, "ShuffledHashJoin [slot")]
+    "joins, hop, hops_since_staging, shuffles_to_rank",
+    [
+        ("broadcast", "BroadcastHashJoin [slot", 19, 0),
+        ("shuffled", "ShuffledHashJoin [slot", 19 % walks.HOPS_PER_STAGE, 1),
+    ],
 )
-def test_every_hop_is_one_hash_join_on_the_slot(spark, configure, limit, join):
-    configure(BROADCAST_LIMIT, limit)
-    scored = edges(spark, random_scores(3))
+def test_every_hop_is_one_hash_join(engines, joins, hop, hops_since_staging, shuffles_to_rank):
+    scored = edges(engines[joins], random_scores(3))
     paths = walks.random_walks(graph.WeightAxis.of(scored), walk_starts(scored, None), CONFIG)
     plan = executed_plan(walks.top_k_items(walks.visit_counts(paths), 25))
-    hops_since_staging = 19 if limit else 19 % walks.HOPS_PER_STAGE
-    assert plan.count(join) == hops_since_staging
-    assert plan[: plan.index(join)].count("Exchange") == (0 if limit else 1)
+    assert plan.count(hop) == hops_since_staging
+    assert plan[: plan.index(hop)].count("Exchange") == shuffles_to_rank
 
 
 def starts_sql(edges_sql):
@@ -109,9 +109,9 @@ def pairs_of(folder, sql):
     return {(row.client_id, row.item_id) for row in sql_rows(folder, sql)}
 
 
-@pytest.mark.parametrize("data", ["odd_folder", "medium_folder"])
-def test_the_recommendation_job_follows_the_exact_expectation(spark, request, data):
-    folder = request.getfixturevalue(data)
+@pytest.mark.parametrize("data", ["odd", "medium"])
+def test_the_recommendation_job_follows_the_exact_expectation(spark, folders, data):
+    folder = folders[data]
     scored = sql_rows(folder, graph_sql.SCORED_EDGES)
     rows = recommendations.recommend_job(spark, folder).collect()
     assert_lists_follow(rows, expected_at_home(scored, sql_rows(folder, walks_sql.WALK_STARTS)))
