@@ -29,7 +29,8 @@ def _fixtures(test: pytest.Function) -> set[str]:
 
 
 def _is_independent(test: pytest.Function) -> bool:
-    return _fixtures(test) <= SHARED | {"tmp_path"}
+    in_this_suite = "start_independent_tests" in test.fixturenames
+    return in_this_suite and _fixtures(test) <= SHARED | {"tmp_path"}
 
 
 def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
