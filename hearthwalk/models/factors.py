@@ -20,12 +20,12 @@ from hearthwalk.operators.joins import lookup, task_count
 from hearthwalk.operators.ordering import number_rows
 from hearthwalk.sources.scratch import stage, stage_and_measure
 
-RANK = 16
+RANK = 32
 ITERATIONS = 8
-REGULARISATION = 1.0
-CONFIDENCE = 10.0
+REGULARISATION = 0.1
+CONFIDENCE = 40.0
 
-# Item vectors are broadcast in bands of at most this many (13 MB), and compared in small blocks.
+# Item vectors are broadcast in bands of at most this many (27 MB), and compared in small blocks.
 BAND_SIZE = 100_000
 _BLOCK_SIZE = 256
 

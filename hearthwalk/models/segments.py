@@ -40,9 +40,10 @@ def segment_clients(views: DataFrame, seed: int, segments: int = 8) -> DataFrame
         .repartition(task_count(profiles, spread["clients"]), *ITEM_FEATURES)
         .sortWithinPartitions(*ITEM_FEATURES)
     )
-    learner = KMeans(
-        k=segments, weightCol="clients", predictionCol="segment", maxIter=40, tol=0.01, seed=seed
-    )
+    # A few wild values can squeeze all other profiles into a speck, so no movement of the centres
+    # is small enough to stop at, and seeding gets an extra pass to find that speck's structure.
+    learner = KMeans(k=segments, initSteps=3, maxIter=30, tol=0.0, seed=seed)
+    learner = learner.setWeightCol("clients").setPredictionCol("segment")
     model = learner.fit(distinct.withColumn("features", vector))
     assigned = model.transform(profiles.withColumn("features", vector))
     return assigned.select("client_id", "items", "segment")
