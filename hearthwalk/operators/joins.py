@@ -55,6 +55,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
+    for key in keys:
+        # Equal numbers of different types hash differently, and would silently fail to match.
+        if dict(rows.dtypes)[key] != dict(table.dtypes)[key]:
+            raise TypeError(f"the key {key} must have the same type on both sides")
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_hash = f"xxhash64({', '.join(renamed)}) = xxhash64({', '.join(renamed.values())})"
     same_keys = [f"{key} = {other}" for key, other in renamed.items()]

@@ -61,7 +61,7 @@ def small_folder() -> str:
 
 @pytest.fixture(scope="session")
 def medium_folder() -> str:
-    """The sample tables with 5,000 sessions, enough to judge estimates and learned models."""
+    """The sample tables with 5,000 sessions, enough to check estimates and learned models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -11,7 +11,7 @@ from hearthwalk.operators.components import bipartite_components
 from hearthwalk.operators.diffusion import expected_exposure, expected_lists, pagerank
 from hearthwalk.operators.graph import WeightAxis
 from hearthwalk.operators.recommend import walk_starts
-from hearthwalk.plans import graph_sql, recommendations, walks_sql
+from hearthwalk.plans import graph_sql, network, recommendations, walks_sql
 from tests.builders import CONFIG, edges, frame, hit, session, sessions
 from tests.comparison import assert_rows, sql_rows
 from tests.expectations import as_lists, expected_at_home, expected_visits, hop_matrices
@@ -26,19 +26,32 @@ AWKWARD = (
 )
 
 
-@pytest.mark.parametrize("joins", ["broadcast", "shuffled"])
-def test_pagerank_is_within_its_tolerance(engines, joins):
-    spark = engines[joins]
-    clients, items, to_item, to_client = hop_matrices(AWKWARD)
+def exact_pagerank(scores):
+    clients, items, to_item, to_client = hop_matrices(scores)
     size = len(clients) + len(items)
     hops = np.zeros((size, size))
     hops[: len(clients), len(clients) :], hops[len(clients) :, : len(clients)] = to_item, to_client
-    exact = np.linalg.solve(np.eye(size) - 0.85 * hops.T, np.full(size, 0.15 / size))
-    ranks = {
-        row.item_id: row.pagerank
-        for row in pagerank(WeightAxis.of(edges(spark, AWKWARD))).collect()
+    ranks = np.linalg.solve(np.eye(size) - 0.85 * hops.T, np.full(size, 0.15 / size))
+    return dict(zip(items, ranks[len(clients) :]))
+
+
+@pytest.mark.parametrize("joins", ["broadcast", "shuffled"])
+def test_pagerank_is_within_its_tolerance(engines, joins):
+    ranks = pagerank(WeightAxis.of(edges(engines[joins], AWKWARD))).drop("country")
+    assert dict(ranks.collect()) == pytest.approx(exact_pagerank(AWKWARD), rel=0.005)
+
+
+def test_each_country_has_a_pagerank_of_its_own(spark, medium_folder):
+    by_country = defaultdict(dict)
+    for edge in sql_rows(medium_folder, graph_sql.SCORED_EDGES):
+        by_country[edge.country][edge.client_id, edge.item_id] = edge.score
+    expected = {
+        (country, item): rank
+        for country, scores in by_country.items()
+        for item, rank in exact_pagerank(scores).items()
     }
-    assert ranks == pytest.approx(dict(zip(items, exact[len(clients) :])), rel=0.005)
+    rows = network.item_pagerank(spark, medium_folder).collect()
+    assert {row[:2]: row.pagerank for row in rows} == pytest.approx(expected, rel=0.005)
 
 
 def test_exposure_is_the_sum_of_the_audiences_expected_visits(large):

@@ -26,6 +26,7 @@ from hearthwalk.plans import (
 from hearthwalk.sources import schemas
 from hearthwalk.sources.merge_table import MergeTable
 from hearthwalk.sources.tables import Tables
+from hearthwalk.streaming.journeys import PlanningSpells
 from tests.builders import (
     CONFIG,
     YESTERDAY,
@@ -197,6 +198,18 @@ def test_the_commands_chain_through_their_files(spark, small_folder, tmp_path, m
     )
 
 
+def test_the_stream_command_drains_its_inbox(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hearthwalk.cli.open_session", lambda settings: spark)
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "out")
+    for item in "ab":
+        sessions(spark, session("u", click(item))).write.mode("append").parquet(inbox)
+    folders = ["--data", str(tmp_path), "--inbox", inbox, "--output", output]
+    options = ["--run-date", "2024-01-31", "--files-per-batch", "1", "--state-partitions", "2"]
+    main(["stream", "planning-spells", *folders, *options])
+    assert_rows(PlanningSpells(spark, output).read(), [("u", 1000, 1000, 2, 2)])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
 def test_the_run_date_is_never_taken_from_the_clock(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["score", "--data", "in", "--output", "out"])
