@@ -13,7 +13,7 @@ from hearthwalk.operators.graph import WeightAxis
 from hearthwalk.operators.recommend import walk_starts
 from hearthwalk.plans import graph_sql, network, recommendations, walks_sql
 from tests.builders import CONFIG, edges, frame, hit, session, sessions
-from tests.comparison import assert_rows, sql_rows
+from tests.comparison import assert_rows, executed_plan, sql_rows
 from tests.expectations import as_lists, expected_at_home, expected_visits, hop_matrices
 
 PAIRS = "client_id string, item_id string"
@@ -90,6 +90,12 @@ def test_expected_lists_on_an_awkward_graph(engines, joins):
     assert_close_to_expectation(rows, expected_visits(AWKWARD))
 
 
+def test_no_task_holds_the_sums_of_more_than_one_hop(spark):
+    scored = edges(spark, AWKWARD)
+    plan = executed_plan(expected_lists(WeightAxis.of(scored), walk_starts(scored, None), CONFIG))
+    assert max(part.count("HashAggregate(keys=[home") for part in plan.split("Exchange")) == 2
+
+
 def test_expected_lists_on_the_sample_data(spark, medium_folder):
     inputs = (
         sql_rows(medium_folder, sql) for sql in (graph_sql.SCORED_EDGES, walks_sql.WALK_STARTS)
