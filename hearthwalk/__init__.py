@@ -1,6 +1,13 @@
 """Hearthwalk: holiday-home recommendations from clickstream data, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from hearthwalk.config import DateRange, RunConfig
 from hearthwalk.sources.tables import Tables
 
 __all__ = ["DateRange", "RunConfig", "Tables"]
+
+# Code that runs inside tasks travels with them, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwalk.sources.scratch import stage_and_measure
 
-# The conversions travel with the tasks that use them, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def to_matrix(lists: pa.Array) -> np.ndarray:
     """A non-empty Arrow array of equally long lists as a new matrix."""

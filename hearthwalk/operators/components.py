@@ -49,7 +49,9 @@ def bipartite_components(
     return described.select(*scope, "node_side", "node_id", "component", "clients", "items")
 
 
-def connected_components(links: DataFrame, max_finishing_links: int) -> DataFrame:
+def connected_components(
+    links: DataFrame, max_finishing_links: int = MAX_FINISHING_LINKS
+) -> DataFrame:
     """(node, level, label) for integer links (a, b); connected nodes share (level, label).
 
     Each pass shuffles the node numbers with a hash, which is one-to-one on 64-bit integers, and
@@ -83,6 +85,16 @@ def connected_components(links: DataFrame, max_finishing_links: int) -> DataFram
     return labels
 
 
+def unite(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's least relative, given that so far (``root``) and further pairs of ``ends``."""
+    root = root.copy()
+    while (root[ends[:, 0]] != root[ends[:, 1]]).any():
+        np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _finish(links: DataFrame) -> DataFrame:
     """(node, label) for the few links that contraction has left, which saves its slow tail."""
 
@@ -91,12 +103,7 @@ def _finish(links: DataFrame) -> DataFrame:
         if not pairs:
             return
         nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        ends = ends.reshape(-1, 2)
-        root = np.arange(len(nodes))
-        while (root[ends[:, 0]] != root[ends[:, 1]]).any():
-            np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
+        root = unite(np.arange(len(nodes)), ends.reshape(-1, 2))
         yield pa.record_batch({"node": nodes, "label": nodes[root]})
 
     return links.coalesce(1).mapInArrow(label_nodes, "node bigint, label bigint")

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from pathlib import Path
+from urllib.parse import quote, urlparse
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +18,14 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def locate_in_task(path: str) -> tuple[FileSystem, str]:
+    """The same through Arrow, for Python code on an executor. Pass a ``qualified`` path."""
+    if not urlparse(path).scheme:
+        return FileSystem.from_uri(Path(path).absolute().as_uri())
+    # Arrow wants its URIs escaped, and knows Hadoop's s3a scheme as s3.
+    return FileSystem.from_uri(quote(path, safe="/:@").replace("s3a://", "s3://", 1))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = locate(spark, path)
