@@ -39,9 +39,7 @@ def comparable(prediction: str = "prediction") -> Column:
 
 def rank_items(scored: DataFrame) -> DataFrame:
     """Add ``item_rank``: each client's homes from 1 by falling prediction, ties by ``item_id``."""
-    best_first = [F.desc("_comparable"), "item_id"]
-    keyed = scored.withColumn("_comparable", comparable())
-    ranked = running_sum(keyed, ["client_id"], best_first, F.lit(1), "item_rank")
+    ranked = running_sum(scored, ["client_id"], [-comparable(), "item_id"], F.lit(1), "item_rank")
     return ranked.select(*scored.columns, F.col("item_rank").cast("int"))
 
 

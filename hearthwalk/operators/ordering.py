@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthwalk.sources.scratch import stage, stage_and_measure
 
 Order = Sequence[Column | str]
 
+_MIN_SLICE_ROWS = 30_000
+_SAMPLES_PER_SLICE = 60
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order`` columns, null being least.
@@ -60,7 +63,8 @@ def running_sum(
 ) -> DataFrame:
     """Add the sum of ``value`` over each key's rows up to and including the current one.
 
-    ``value`` must not be null. With no ``keys`` the sum runs over the whole table.
+    ``order`` is ascending with nulls first; negate a number to descend. ``value`` must not be null.
+    With no ``keys`` the sum runs over the whole table.
     """
     return _running(
         rows, keys, order, value, name, F.sum, lambda own, carry: own + F.coalesce(carry, F.lit(0))
@@ -83,43 +87,69 @@ def _running(
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """A running aggregate over slices of equal size instead of over whole groups.
+    """A running aggregate over slices of equal size, with a single shuffle of the rows.
 
-    Range partitioning on (keys, order) cuts a large group into several slices, and each slice
-    gets a window of its own. At most one group continues into any slice from those before it,
-    so the values to carry over are one row per partition and safe to broadcast. The slices are
-    staged because their bounds come from a sample and both passes must see the same ones.
+    Cutting the table at sampled values of (keys, order) divides a large group into several slices,
+    and each slice gets a window of its own. Only the groups at a cut go on in another slice, so
+    the values to carry over are at most two rows per slice and safe to broadcast.
     """
-    ranged = rows.withColumn("_value", value).repartitionByRange(*keys, *order)
-    sliced, measured = stage_and_measure(
-        ranged.withColumn("_slice", F.spark_partition_id()), last_slice=F.max("_slice")
-    )
-    slice_count = 1 + (measured["last_slice"] or 0)
-    so_far = (
-        Window.partitionBy("_slice", *keys)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    staged, measured = stage_and_measure(
+        rows.withColumns({"_value": value, "_serial": F.monotonically_increasing_id()}),
+        rows=F.count("*"),
     )
-    within_slice = aggregate("_value").over(so_far)
-    result = sliced.repartitionById(slice_count, "_slice").withColumn(name, within_slice)
-    if slice_count > 1:
-        group = F.struct(*keys) if keys else F.lit(True)
-        carries = _carries(sliced.select("_slice", group.alias("_group"), "_value"), aggregate)
-        carried = combine(F.col(name), F.when(F.col("_group") == group, F.col("_carry")))
-        result = result.join(F.broadcast(carries), "_slice", "left").withColumn(name, carried)
-    return result.select(*rows.columns, name)
-
-
-def _carries(sliced: DataFrame, aggregate: Callable[[str], Column]) -> DataFrame:
-    """(_slice, _group, _carry): what a slice's first group has gathered in the slices before."""
-    openers = sliced.groupBy("_slice").agg(F.min("_group").alias("_group")).select("_group")
-    earlier = (
-        Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = _slice_count(rows.sparkSession, measured["rows"])
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within_slice = aggregate("_value").over(so_far.partitionBy("_slice", *keys))
+    if slices == 1:
+        whole = staged.coalesce(1).withColumn("_slice", F.spark_partition_id())
+        return whole.select(*rows.columns, within_slice.alias(name))
+
+    # The serial number lets a cut fall even between rows that are otherwise equal.
+    group = F.struct(*keys) if keys else F.lit(True)
+    position = F.struct(group.alias("group"), F.struct(*order, "_serial").alias("place"))
+    cuts = _cuts(staged, position, measured["rows"], slices)
+    sliced = staged.withColumn("_slice", _cuts_passed(cuts, position, slices))
+    at_a_cut = group.isin(F.get(cuts["group"], F.col("_slice") - 1), F.get(cuts["group"], "_slice"))
+    before = Window.partitionBy("_group").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    carries = (
+        sliced.groupBy(F.col("_slice").alias("_at"), F.when(at_a_cut, group).alias("_group"))
+        .agg(aggregate("_value").alias("_total"))
+        .withColumn("_carry", aggregate("_total").over(before))
     )
+    own_carry = (F.col("_at") == F.col("_slice")) & (F.col("_group") == group)
     return (
-        sliced.join(F.broadcast(openers), "_group", "left_semi")
-        .groupBy("_slice", "_group")
-        .agg(aggregate("_value").alias("_value"))
-        .select("_slice", "_group", aggregate("_value").over(earlier).alias("_carry"))
-        .where("_carry IS NOT NULL")
+        sliced.repartitionById(slices, "_slice")
+        .withColumn(name, within_slice)
+        .join(F.broadcast(carries), own_carry, "left")
+        .select(*rows.columns, combine(F.col(name), F.col("_carry")).alias(name))
+    )
+
+
+def _slice_count(spark: SparkSession, rows: int) -> int:
+    """The session's shuffle partitions, or fewer if it would merge ones so small anyway."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    return max(1, min(partitions, rows // _MIN_SLICE_ROWS if merging else rows))
+
+
+def _cuts(rows: DataFrame, position: Column, row_count: int, slices: int) -> Column:
+    """A constant array of the ``position`` at which each slice but the first begins."""
+    spacing = max(1, row_count // (_SAMPLES_PER_SLICE * slices))
+    sample = rows.where(F.xxhash64("_serial") % spacing == 0).agg(
+        F.sort_array(F.collect_list(position)).alias("sample")
+    )
+    cuts = sample.selectExpr(
+        f"transform(sequence(1L, {slices - 1}), n -> sample[int(n * size(sample) div {slices})]) AS c"
     )
+    as_json = cuts.select(F.to_json("c")).first()[0]
+    return F.sort_array(F.from_json(F.lit(as_json), cuts.schema["c"].dataType))
+
+
+def _cuts_passed(cuts: Column, position: Column, slices: int) -> Column:
+    """How many of the sorted ``cuts`` are at or before ``position``, by binary search."""
+    steps = F.lit([2**power for power in reversed(range((slices - 1).bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)

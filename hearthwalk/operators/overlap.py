@@ -120,7 +120,7 @@ def meetings(entries: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
 
     in_large = lookup(entries, large_groups, ["group"])
     in_large = stage(
-        running_sum(in_large, ["member"], [F.desc("size"), "group"], F.lit(1), "place")
+        running_sum(in_large, ["member"], [-F.col("size"), "group"], F.lit(1), "place")
     )
     aside = in_large.where("place < needed").select("member", "group")
     kept = in_large.where("place >= needed").select(*entries.columns)

@@ -40,7 +40,7 @@ def next_homes(axis: WeightAxis, k: int, first_depth: int = FIRST_DEPTH) -> Data
         "node AS client", "dst_node AS other", "chance", "total"
     )
     choices = stage(
-        running_sum(choices, ["client"], [F.desc("chance"), "other"], F.lit(1), "place")
+        running_sum(choices, ["client"], [-F.col("chance"), "other"], F.lit(1), "place")
     )
 
     finished = []
