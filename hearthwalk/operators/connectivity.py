@@ -12,7 +12,7 @@ from hearthwalk.operators.components import bipartite_components
 from hearthwalk.operators.graph import CLIENT_SIDE, both_directions, other_side
 from hearthwalk.operators.joins import lookup
 from hearthwalk.operators.pages import DIMENSIONS
-from hearthwalk.sources.scratch import stage, stage_and_measure
+from hearthwalk.sources.scratch import release, stage, stage_and_measure
 
 # What the account dimension holds when nobody is signed in.
 NO_ACCOUNT = ("", "Not Applicable")
@@ -22,29 +22,36 @@ def dense_core(pairs: DataFrame, min_degree: int = 3) -> DataFrame:
     """The largest set of clients and items in which all have ``min_degree`` neighbours inside.
 
     ``pairs`` are distinct (client_id, item_id). Weak nodes are peeled off until none is left.
-    The edges are written once; a pass only looks up those of the nodes it removes, and updates
-    the degrees of the survivors.
+    A pass looks up the arcs of the nodes it removes, and updates the degrees of the survivors.
+    The arcs are rewritten whenever half of them are dead, so a pass never reads more than twice
+    those that are left, and only the newest tables are kept.
     """
     node = ["src_side", "src"]
-    arcs = both_directions(stage(pairs))
+    far_end = [other_side(F.col("src_side")).alias("src_side"), F.col("dst").alias("src")]
     is_weak = F.col("core_degree") < min_degree
-    degrees = arcs.groupBy(*node).agg(
-        F.count("*").alias("core_degree"), F.count("*").alias("degree")
-    )
-    while True:
-        degrees, measured = stage_and_measure(degrees, weak=F.count_if(is_weak))
-        if not measured["weak"]:
-            return degrees.toDF("node_side", "node_id", "core_degree", "degree")
-        losses = (
-            lookup(arcs, degrees.where(is_weak), node, "left_semi")
-            .groupBy(other_side(F.col("src_side")).alias("src_side"), F.col("dst").alias("src"))
-            .agg(F.count("*").alias("lost"))
-        )
-        degrees = (
+    measures = {"weak": F.count_if(is_weak), "arcs": F.sum("core_degree")}
+    arcs = stage(both_directions(pairs))
+    counts = (F.count("*").alias(name) for name in ("core_degree", "degree"))
+    degrees, live = stage_and_measure(arcs.groupBy(*node).agg(*counts), **measures)
+    stored_arcs = live["arcs"]
+    while live["weak"]:
+        superseded = [degrees]
+        if 2 * live["arcs"] <= stored_arcs:
+            superseded.append(arcs)
+            # Every arc has its reverse, so turning those with a live start checks the other end.
+            turned = lookup(arcs, degrees, node, "left_semi").select(*far_end, F.expr("src AS dst"))
+            arcs, stored_arcs = stage(lookup(turned, degrees, node, "left_semi")), live["arcs"]
+        losses = lookup(arcs, degrees.where(is_weak), node, "left_semi").groupBy(*far_end).count()
+        degrees, live = stage_and_measure(
             degrees.where(~is_weak)
             .join(losses, node, "left")
-            .selectExpr(*node, "core_degree - coalesce(lost, 0) AS core_degree", "degree")
+            .selectExpr(*node, "core_degree - coalesce(count, 0) AS core_degree", "degree"),
+            **measures,
         )
+        for table in superseded:
+            release(table)
+    release(arcs)
+    return degrees.toDF("node_side", "node_id", "core_degree", "degree")
 
 
 def identity_groups(sessions: DataFrame) -> DataFrame:

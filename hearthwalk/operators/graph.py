@@ -13,9 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthwalk.functions.timing import floor_div
 from hearthwalk.operators.joins import lookup
-from hearthwalk.operators.ordering import running_sum
+from hearthwalk.operators.ordering import collect_in_order, collect_pages, running_sum
 from hearthwalk.sources.scratch import stage, stage_and_measure
 
 CLIENT_SIDE = "u"
@@ -88,9 +87,8 @@ def adjacency_pages(graph: DataFrame, page_size: int) -> DataFrame:
 
     This is the form to store or serve: a hub becomes many rows instead of one huge one.
     """
-    numbered = running_sum(graph, NODE, ["dst"], F.lit(1), "position")
-    paged = numbered.withColumn("page", floor_div(F.col("position") - 1, page_size))
-    return _gather_neighbors(paged, [*NODE, "page"])
+    pages = collect_pages(graph, NODE, ["dst"], F.struct("dst", "hi", "total"), page_size)
+    return _as_arrays(pages, "page")
 
 
 def adjacency_lists(graph: DataFrame) -> DataFrame:
@@ -99,21 +97,18 @@ def adjacency_lists(graph: DataFrame) -> DataFrame:
     The largest node has to fit into a row. No job depends on this view; where hubs are too
     large for it, use ``adjacency_pages``.
     """
-    return _gather_neighbors(graph, NODE)
+    return _as_arrays(collect_in_order(graph, NODE, ["dst"], F.struct("dst", "hi", "total")))
 
 
-def _gather_neighbors(graph: DataFrame, keys: list[str]) -> DataFrame:
-    gathered = graph.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("dst", "hi"))).alias("arcs"),
-        F.count("*").alias("degree"),
-        F.max("total").alias("total"),
-    )
+def _as_arrays(gathered: DataFrame, *kept: str) -> DataFrame:
+    arcs = F.col("values")
     return gathered.select(
-        *keys,
-        F.col("arcs.dst").alias("neighbors"),
-        F.col("arcs.hi").alias("cumulative"),
-        "degree",
-        "total",
+        *NODE,
+        *kept,
+        arcs["dst"].alias("neighbors"),
+        arcs["hi"].alias("cumulative"),
+        F.size(arcs).cast("long").alias("degree"),
+        arcs[0]["total"].alias("total"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwalk.sources.scratch import stage, stage_and_measure
@@ -38,9 +38,17 @@ def fits_broadcast(frame: DataFrame, size_bytes: int) -> bool:
     return size_bytes <= min(heap * _BROADCAST_HEAP_SHARE, _BROADCAST_CEILING_BYTES)
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to plan for. A cluster may grow, so its cores at the start say too little."""
+    context = spark.sparkContext
+    if spark._jsc.sc().isLocal():
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def task_count(frame: DataFrame, rows: int, most_per_core: float = math.inf) -> int:
     """Partitions for work that grows from a small ``frame`` to ``rows``, unforeseen by Spark."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
+    cores = parallelism(frame.sparkSession)
     return cores * min(max(1, math.ceil(rows / ROWS_PER_TASK / cores)), most_per_core)
 
 

@@ -78,6 +78,28 @@ def running_max(
     return _running(rows, keys, order, value, name, F.max, F.greatest)
 
 
+def collect_pages(
+    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, page_size: int
+) -> DataFrame:
+    """(keys..., page, values): each key's ``value`` in ``order``, ``page_size`` to a row."""
+    numbered = running_sum(rows, keys, order, F.lit(1), "_place")
+    in_order = F.sort_array(F.collect_list(F.struct("_place", value.alias("value"))))
+    page = F.expr(f"(_place - 1) div {page_size} AS page")
+    return numbered.groupBy(*keys, page).agg(in_order["value"].alias("values"))
+
+
+def collect_in_order(
+    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, page_size: int = 10_000
+) -> DataFrame:
+    """(keys..., values): all of each key's ``value`` in ``order``, in one row.
+
+    A large group is sorted by many tasks, and the one that gets its row only joins finished pages.
+    """
+    pages = collect_pages(rows, keys, order, value, page_size)
+    in_order = F.sort_array(F.collect_list(F.struct("page", "values")))
+    return pages.groupBy(*keys).agg(F.flatten(in_order["values"]).alias("values"))
+
+
 def _running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -105,18 +127,22 @@ def _running(
         return whole.select(*rows.columns, within_slice.alias(name))
 
     # The serial number lets a cut fall even between rows that are otherwise equal.
-    group = F.struct(*keys) if keys else F.lit(True)
-    position = F.struct(group.alias("group"), F.struct(*order, "_serial").alias("place"))
+    position = F.struct(*keys, *order, "_serial")
     cuts = _cuts(staged, position, measured["rows"], slices)
     sliced = staged.withColumn("_slice", _cuts_passed(cuts, position, slices))
-    at_a_cut = group.isin(F.get(cuts["group"], F.col("_slice") - 1), F.get(cuts["group"], "_slice"))
+    group = at_a_cut = F.lit(True)
+    if keys:
+        group = F.struct(*keys)
+        bounds = F.get(cuts, F.col("_slice") - 1), F.get(cuts, "_slice")
+        at_a_cut = group.isin([F.struct(*(cut[key].alias(key) for key in keys)) for cut in bounds])
     before = Window.partitionBy("_group").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
     carries = (
         sliced.groupBy(F.col("_slice").alias("_at"), F.when(at_a_cut, group).alias("_group"))
         .agg(aggregate("_value").alias("_total"))
         .withColumn("_carry", aggregate("_total").over(before))
     )
-    own_carry = (F.col("_at") == F.col("_slice")) & (F.col("_group") == group)
+    # A plain equality would make Spark filter out nulls, and search for every row's slice again.
+    own_carry = F.col("_at").eqNullSafe(F.col("_slice")) & F.col("_group").eqNullSafe(group)
     return (
         sliced.repartitionById(slices, "_slice")
         .withColumn(name, within_slice)
@@ -138,11 +164,10 @@ def _cuts(rows: DataFrame, position: Column, row_count: int, slices: int) -> Col
     sample = rows.where(F.xxhash64("_serial") % spacing == 0).agg(
         F.sort_array(F.collect_list(position)).alias("sample")
     )
-    cuts = sample.selectExpr(
-        f"transform(sequence(1L, {slices - 1}), n -> sample[int(n * size(sample) div {slices})]) AS c"
-    )
-    as_json = cuts.select(F.to_json("c")).first()[0]
-    return F.sort_array(F.from_json(F.lit(as_json), cuts.schema["c"].dataType))
+    nth_cut = f"sample[int(n * size(sample) div {slices})]"
+    cuts = sample.selectExpr(f"transform(sequence(1L, {slices - 1}), n -> {nth_cut}) AS cuts")
+    as_json = cuts.select(F.to_json("cuts")).first()[0]
+    return F.sort_array(F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType))
 
 
 def _cuts_passed(cuts: Column, position: Column, slices: int) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthwalk.functions.timing import epoch_millis, floor_div
 from hearthwalk.operators.clickstream import BOOKING, CLICK
+from hearthwalk.operators.ordering import collect_in_order
 from hearthwalk.sources import schemas
 
 NO_ACTION = "0"
@@ -21,33 +22,31 @@ def rejection_reason() -> Column:
 def daily_sessions(events: DataFrame) -> DataFrame:
     """One session per user and UTC day, with a hit for each distinct event in order of time.
 
-    A session is one row, so the busiest user's day has to fit into one. Repeated events are
-    removed before the others are gathered.
+    A session is one row, so the busiest user's day has to fit into one. Events are made
+    distinct and put in order beforehand, and only what a hit needs of them is gathered.
     """
     action_type = (
         F.when(F.col("event_type") == "click", CLICK)
         .when(F.col("event_type") == "purchase", BOOKING)
         .otherwise(NO_ACTION)
     )
-    # The leading fields are the sort order; a flag before a text puts its nulls last.
+    distinct = (
+        events.dropna(subset=["user_id", "ts"])
+        .select("event_id", "ts", "user_id", "event_type", "props")
+        .distinct()
+        .withColumn("session_date", F.to_date("ts"))
+    )
+    # A flag before a column puts its nulls last.
+    order = ["ts"]
+    for name in ("event_id", "event_type", "props"):
+        order += [F.isnull(name), name]
     event = F.struct(
-        "ts",
-        "event_id",
-        F.col("event_type").isNull().alias("no_event_type"),
-        "event_type",
-        F.col("props").isNull().alias("no_props"),
-        "props",
         epoch_millis(F.col("ts")).alias("epoch_ms"),
         action_type.alias("action_type"),
         _integer_member(F.col("props"), "k").alias("product_sku"),
     )
-    gathered = (
-        events.dropna(subset=["user_id", "ts"])
-        .select("event_id", "ts", "user_id", "event_type", "props")
-        .distinct()
-        .groupBy("user_id", F.to_date("ts").alias("session_date"))
-        .agg(F.sort_array(F.collect_list(event)).alias("events"))
-        .withColumn("visit_start", floor_div(F.col("events")[0]["epoch_ms"], 1000))
+    gathered = collect_in_order(distinct, ["user_id", "session_date"], order, event).withColumn(
+        "visit_start", floor_div(F.col("values")[0]["epoch_ms"], 1000)
     )
 
     def as_hit(event: Column, index: Column) -> Column:
@@ -62,7 +61,7 @@ def daily_sessions(events: DataFrame) -> DataFrame:
         F.col("user_id").cast("string").alias("client_id"),
         "session_date",
         "visit_start",
-        F.transform("events", as_hit).alias("hits"),
+        F.transform("values", as_hit).alias("hits"),
     )
 
 

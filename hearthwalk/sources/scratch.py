@@ -12,12 +12,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from hearthwalk.sources import files
 
 _process_folders: dict[str, str] = {}
+_staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -44,7 +46,15 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or rows.sparkSession
     path = new_folder(spark, "staged")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    _staged_paths[staged] = path
+    return staged
+
+
+def release(staged: DataFrame) -> None:
+    """Drop a table that ``stage`` returned, once nothing is going to read it any more."""
+    file_system, location = files.locate(staged.sparkSession, _staged_paths.pop(staged))
+    file_system.delete(location, True)
 
 
 def stage_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:

@@ -11,6 +11,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hearthwalk.operators.joins import parallelism
 from hearthwalk.sources import schemas, scratch
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -39,13 +40,14 @@ class StreamJob(ABC):
         """Run a micro-batch every ``interval``; without one, stop when all input is processed.
 
         Every micro-batch commits every state partition, and adaptive execution cannot merge them,
-        so by default there is one per core. The first start fixes their number for good.
+        so by default a local session gets one per core, and a cluster its shuffle partitions. The
+        first start fixes their number for good.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(sessions).option("checkpointLocation", f"{self.folder}/checkpoint")
         conf = sessions.sparkSession.conf
         batch_partitions = conf.get(_PARTITIONS)
-        conf.set(_PARTITIONS, state_partitions or self.spark.sparkContext.defaultParallelism)
+        conf.set(_PARTITIONS, state_partitions or parallelism(self.spark))
         try:
             return writer.trigger(**trigger).start()
         finally:
