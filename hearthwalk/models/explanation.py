@@ -9,36 +9,65 @@ the values of all leaves add up (Lundberg et al., 2020).
 from __future__ import annotations
 
 from collections.abc import Mapping
-from math import factorial
+from math import ceil, factorial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from hearthwalk.models.trees import LEAF, assemble_features
 from hearthwalk.models.vectors import to_lists, to_matrix
 from hearthwalk.operators.features import FEATURES
 from hearthwalk.operators.joins import lookup
-from hearthwalk.sources.scratch import stage
+from hearthwalk.sources.scratch import stage, stage_and_measure
 
-# The leaves go to every task, and every distinct feature vector is compared with all of them.
-MAX_EXPLAINED_NODES = 200_000
+# A task explains a block of feature vectors with a group of whole trees of about this many nodes.
+GROUP_NODES = 20_000
 
+_BLOCK_VECTORS = 2000
 _CELLS_PER_STEP = 50_000
 
 
-def feature_contributions(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Turn each row's ``FEATURES`` into ten rows of (feature, feature_value, contribution)."""
-    fetched = nodes.limit(MAX_EXPLAINED_NODES + 1).collect()
-    if len(fetched) > MAX_EXPLAINED_NODES:
-        raise ValueError(
-            f"the model has over {MAX_EXPLAINED_NODES} nodes; explain its trees in groups"
-        )
-    lower, upper, values = _leaf_boxes({node.node_id: node for node in fetched})
+def feature_contributions(
+    rows: DataFrame, nodes: DataFrame, group_nodes: int = GROUP_NODES
+) -> DataFrame:
+    """Turn each row's ``FEATURES`` into ten rows of (feature, feature_value, contribution).
+
+    Contributions add up over trees, so a model of any size is explained in groups of trees.
+    """
+    kept = [name for name in rows.columns if name not in FEATURES]
+    rows = stage(rows.select(*kept, assemble_features().alias("vector")))
+    vectors, found = stage_and_measure(rows.select("vector").distinct(), vectors=F.count("*"))
+    blocks = max(1, ceil(found["vectors"] / _BLOCK_VECTORS))
+    groups = max(1, ceil(nodes.count() / group_nodes))
+
+    def in_cells(table: DataFrame, block: str, group: str) -> GroupedData:
+        # A cell is few bytes but much work, so Spark must not merge the partitions.
+        placed = table.selectExpr("*", f"{block} AS block", f"{group} AS group")
+        return placed.repartition(blocks * groups, "block", "group").groupBy("block", "group")
+
+    every_block, every_group = (f"explode(sequence(0L, {n - 1}))" for n in (blocks, groups))
+    parts = (
+        in_cells(vectors, f"pmod(xxhash64(vector), {blocks})", every_group)
+        .cogroup(in_cells(nodes, every_block, f"pmod(xxhash64(tree_id), {groups})"))
+        .applyInArrow(_explain, "vector array<int>, part array<double>")
+    )
+    sums = F.array(*[F.sum(F.col("part")[index]) for index in range(len(FEATURES))])
+    explained = stage(parts.groupBy("vector").agg(sums.alias("contribution")))
+    per_feature = F.arrays_zip(
+        F.lit(list(FEATURES)).alias("feature"),
+        F.col("vector").alias("feature_value"),
+        "contribution",
+    )
+    return lookup(rows, explained, ["vector"]).select(*kept, F.inline(per_feature))
+
+
+def _explain(block: pa.Table, group: pa.Table) -> pa.Table:
+    """What one group of trees contributes to each feature of each vector of a block."""
+    lower, upper, values = _leaf_boxes({node["node_id"]: Row(**node) for node in group.to_pylist()})
     zero_fits = (lower <= 0) & (0 < upper)
     shares = _pivot_chances()
-    rows_per_step = max(1, _CELLS_PER_STEP // max(1, len(values)))
 
     def contributions(points: np.ndarray) -> np.ndarray:
         """Rows by features. The arrays on the way are features by rows by leaves."""
@@ -51,24 +80,11 @@ def feature_contributions(rows: DataFrame, nodes: DataFrame) -> DataFrame:
         losses = np.einsum("rl,frl->rf", reachable * shares[barred_count, needed_count], barred)
         return gains - losses
 
-    @F.arrow_udf("array<double>")
-    def shapley(vectors: pa.Array) -> pa.Array:
-        points = to_matrix(vectors)
-        steps = np.split(points, range(rows_per_step, len(points), rows_per_step))
-        return to_lists(np.concatenate([contributions(step) for step in steps]))
-
-    rows = stage(rows)
-    # Distinct vectors are few bytes but much work, so Spark must not merge their partitions.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    distinct = rows.select(*FEATURES).distinct().repartition(cores, *FEATURES)
-    explained = distinct.withColumn("contribution", shapley(assemble_features()))
-    per_feature = F.arrays_zip(
-        F.lit(list(FEATURES)).alias("feature"),
-        assemble_features().alias("feature_value"),
-        "contribution",
-    )
-    kept = [name for name in rows.columns if name not in FEATURES]
-    return lookup(rows, stage(explained), FEATURES).select(*kept, F.inline(per_feature))
+    points = to_matrix(block["vector"].combine_chunks())
+    rows_per_step = max(1, _CELLS_PER_STEP // max(1, len(values)))
+    steps = np.split(points, range(rows_per_step, len(points), rows_per_step))
+    parts = to_lists(np.concatenate([contributions(step) for step in steps]))
+    return pa.table({"vector": block["vector"], "part": parts})
 
 
 def _leaf_boxes(nodes: Mapping[int, Row]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

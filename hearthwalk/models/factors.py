@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwalk.config import RunConfig
-from hearthwalk.models.vectors import stage_with_moments, to_lists, to_matrix
+from hearthwalk.models.vectors import stage_with_moments, to_matrix
 from hearthwalk.operators.audience import dense_user_ids, keep_known_users
 from hearthwalk.operators.clickstream import PAIR
 from hearthwalk.operators.joins import lookup, task_count
-from hearthwalk.operators.ordering import number_rows
+from hearthwalk.operators.ordering import number_rows, top_k
 from hearthwalk.sources.scratch import stage, stage_and_measure
 
 RANK = 32
@@ -25,17 +23,15 @@ ITERATIONS = 8
 REGULARISATION = 0.1
 CONFIDENCE = 40.0
 
-# Item vectors are broadcast in bands of at most this many (27 MB), and compared in small blocks.
-BAND_SIZE = 100_000
-_BLOCK_SIZE = 256
+# A task compares a block of clients with a band of items, a few clients at a time.
+BAND_SIZE = 2048
+_BLOCK_CLIENTS, _CLIENTS_PER_STEP = 20_000, 500
 
 # Keeps the metric invertible. Any invertible metric gives a valid bound.
 _RIDGE = 1e-9
 
 _LISTS = "client_id string, list_rank int, item_id string, score double"
-_SEARCH = (
-    "id bigint, features array<float>, items array<bigint>, scores array<double>, done boolean"
-)
+_FOUND = "id bigint, item_idx bigint, score double, needed_length double"
 
 
 def factor_lists(clicks: DataFrame, audience: DataFrame, config: RunConfig) -> DataFrame:
@@ -79,10 +75,10 @@ def best_items(
     """(id, list_rank, item_idx, score): each client's ``k`` greatest inner products, exactly.
 
     Both tables are (id, features). A score exceeds that of the mean item by at most the product
-    of two lengths: the client's, and that of the item's difference from the mean. Items are tried
-    from the longest down, and a client is done once its list beats the bound for the next one
-    (Teflioudi, Gemulla and Mykytiuk, 2015). Lengths are taken in the metric of the clients' second
-    moments, in which an item is long only if it stands out in a direction that clients care for.
+    of two lengths: the client's, and that of the item's difference from the mean. Every client
+    tries the band of the longest items, and then only the bands that are long enough to beat its
+    list (Teflioudi, Gemulla and Mykytiuk, 2015). Lengths are taken in the metric of the clients'
+    second moments, in which an item is long only if it stands out where clients care.
     """
     coordinates = [f"features[{index}]" for index in range(rank)]
     clients, _, moments = stage_with_moments(clients, coordinates)
@@ -93,66 +89,59 @@ def best_items(
     def item_length(features: pa.Array) -> pa.Array:
         return pa.array(np.linalg.norm((to_matrix(features) - mean_item) @ metric, axis=1))
 
+    def search(block: pa.Table, band: pa.Table) -> pa.Table:
+        """Each client's best of the band, each with the length that an item needs to equal it."""
+        tastes = to_matrix(block["features"].combine_chunks()).astype(float)
+        best, scores = _greatest_products(tastes, to_matrix(band["features"].combine_chunks()), k)
+        lengths = np.linalg.norm(np.linalg.solve(metric, tastes.T), axis=0)[:, None]
+        gains = scores - (tastes @ mean_item)[:, None]
+        needed = np.divide(gains, lengths, out=np.full_like(gains, np.inf), where=lengths > 0)
+        return pa.table(
+            {
+                "id": np.repeat(block["id"].to_numpy().astype(np.int64), best.shape[1]),
+                "item_idx": band["id"].to_numpy().astype(np.int64)[best.ravel()],
+                "score": scores.ravel(),
+                "needed_length": needed.ravel(),
+            }
+        )
+
     measured_items = items.withColumn("length", item_length("features"))
-    ordered, found = stage_and_measure(
-        number_rows(measured_items, [F.desc("length"), "id"], "place"), items=F.count("*")
-    )
-    searching = clients.select(
-        F.col("id").cast("long"),
-        "features",
-        F.array_repeat(F.lit(-1).cast("long"), k).alias("items"),
-        F.array_repeat(F.lit(-math.inf), k).alias("scores"),
-        F.lit(False).alias("done"),
-    )
-    finished = []
-    for first in range(1, found["items"] + 1, band_size):
-        band = ordered.where(F.col("place").between(first, first + band_size - 1)).toArrow()
-        searched = _search_band(searching, band.sort_by("place"), mean_item, metric, k)
-        searched, measured = stage_and_measure(searched, open=F.count_if(~F.col("done")))
-        finished.append(searched.where("done"))
-        searching = searched.where("NOT done")
-        if not measured["open"]:
-            break
-
-    lists = reduce(DataFrame.unionByName, finished, searching)
-    entries = lists.select("id", F.posexplode(F.arrays_zip("items", "scores")))
-    return entries.where("col.items >= 0").selectExpr(
-        "id", "pos + 1 AS list_rank", "col.items AS item_idx", "col.scores AS score"
+    ordered = number_rows(measured_items, [F.desc("length"), "id"], "place")
+    banded = stage(ordered.withColumn("band", F.expr(f"(place - 1) div {max(band_size, k)}")))
+    blocks = max(1, math.ceil(clients.count() / _BLOCK_CLIENTS))
+    clients = clients.selectExpr(
+        "bigint(id) AS id", "features", f"pmod(xxhash64(id), {blocks}) AS block"
     )
 
-
-def _search_band(
-    searching: DataFrame, band: pa.Table, mean_item: np.ndarray, metric: np.ndarray, k: int
-) -> DataFrame:
-    """Improve each client's ``items`` and ``scores`` with one band, and mark who is ``done``."""
-    band_vectors = to_matrix(band["features"].combine_chunks()).astype(float)
-    shared = searching.sparkSession.sparkContext.broadcast(
-        (band["id"].to_numpy(), band["length"].to_numpy(), band_vectors)
+    def search_bands(requests: DataFrame) -> DataFrame:
+        cells = stage(requests.select("block", "band").distinct())
+        offers = banded.select("id", "features", "band").join(cells, "band")
+        both = requests.groupBy("block", "band").cogroup(offers.groupBy("block", "band"))
+        return both.applyInArrow(lambda block, band: search(block, band.sort_by("id")), _FOUND)
+
+    found = stage(search_bands(clients.selectExpr("*", "0L AS band")))
+    longest = banded.groupBy("band").agg(F.max("length").alias("length"))
+    further = (
+        found.groupBy("id")
+        .agg(F.min("needed_length").alias("needed"))
+        .withColumn("longest", longest.agg(F.collect_list("length")).scalar())
+        .selectExpr("id", "size(filter(longest, length -> length >= needed)) AS bands")
+        .where("bands > 1")
+        .join(clients, "id")
+        .selectExpr(*clients.columns, "explode(sequence(1L, bands - 1)) AS band")
     )
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, item_lengths, vectors = shared.value
-        for batch in batches:
-            tastes = to_matrix(batch["features"]).astype(float)
-            mean_scores = tastes @ mean_item
-            lengths = np.linalg.norm(np.linalg.solve(metric, tastes.T), axis=0)
-            items, scores = to_matrix(batch["items"]), to_matrix(batch["scores"])
-            active = np.arange(len(tastes))
-            for start in range(0, len(vectors), _BLOCK_SIZE):
-                bound = mean_scores[active] + lengths[active] * item_lengths[start]
-                active = active[scores[active, -1] < bound]
-                block = slice(start, start + _BLOCK_SIZE)
-                products = tastes[active] @ vectors[block].T
-                gaining = products.max(axis=1) > scores[active, -1]
-                rows = active[gaining]
-                all_scores = np.hstack([scores[rows], products[gaining]])
-                all_items = np.hstack([items[rows], np.tile(item_ids[block], (len(rows), 1))])
-                best = np.argsort(-all_scores, axis=1)[:, :k]
-                scores[rows] = np.take_along_axis(all_scores, best, axis=1)
-                items[rows] = np.take_along_axis(all_items, best, axis=1)
-            done = np.ones(len(tastes), dtype=bool)
-            done[active] = False
-            columns = [batch["id"], batch["features"], to_lists(items), to_lists(scores), done]
-            yield pa.record_batch(columns, names=batch.schema.names)
-
-    return searching.mapInArrow(search, _SEARCH)
+    found = found.unionByName(search_bands(further))
+    best = top_k(found, ["id"], [F.desc("score"), "item_idx"], k, "list_rank")
+    return best.select("id", "list_rank", "item_idx", "score")
+
+
+def _greatest_products(
+    tastes: np.ndarray, vectors: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each of ``tastes``, the rows of its best ``k`` ``vectors`` and their scores, unsorted."""
+    k, best, scores = min(k, len(vectors)), [], []
+    for first in range(0, len(tastes), _CLIENTS_PER_STEP):
+        products = tastes[first : first + _CLIENTS_PER_STEP] @ vectors.T
+        best.append(np.argpartition(products, -k, axis=1)[:, -k:].copy())
+        scores.append(np.take_along_axis(products, best[-1], axis=1))
+    return np.concatenate(best), np.concatenate(scores)
