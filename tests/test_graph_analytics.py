@@ -1,6 +1,7 @@
 """Diffusion, components and the dense core, against brute force."""
 
 from collections import defaultdict
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -90,6 +91,14 @@ def test_expected_lists_on_an_awkward_graph(engines, joins):
     assert_close_to_expectation(rows, expected_visits(AWKWARD))
 
 
+def test_expected_lists_are_exact_without_rounding(spark):
+    scored, exact = edges(spark, AWKWARD), replace(CONFIG, visit_rounding=0, walk_steps=3)
+    starts = walk_starts(scored, frame(spark, [("u41",)], "client_id string"))
+    found = expected_lists(WeightAxis.of(scored), starts, exact)
+    expected = [entry for entry in expected_visits(AWKWARD, steps=3)["u41"].items() if entry[1]]
+    assert_rows(found.select("item_id", "expected_visits"), expected)
+
+
 def test_no_task_holds_the_sums_of_more_than_one_hop(spark):
     scored = edges(spark, AWKWARD)
     plan = executed_plan(expected_lists(WeightAxis.of(scored), walk_starts(scored, None), CONFIG))
