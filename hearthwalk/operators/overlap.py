@@ -1,10 +1,11 @@
 """Homes that often occur together: shared audiences and association rules.
 
 Both ask for the pairs of *members* that share enough *groups*, and in both a robot can make one
-group hold most of the catalog. A pair that needs ``n`` shared groups still meets in one of them
-if each member's ``n - 1`` largest groups are set aside (prefix filtering: Chaudhuri, Ganti and
-Kaushik, 2006). Candidates therefore come from the remaining, small groups, and the large ones are
-only probed for those candidates. No pair is missed and every count is exact.
+group hold most of the catalog. So each member numbers its large groups from the largest down. If
+the smallest group that two members share has the place ``p`` for one of them, they share at most
+``p`` groups (positional filtering: Xiao, Wang, Lin and Yu, 2008). Members of a large group are
+therefore sorted into kinds by place and need, and only kinds that could suffice are paired. Large
+groups are otherwise just probed. No pair is missed and every count is exact.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from hearthwalk.operators.joins import Salted, lookup
 from hearthwalk.operators.ordering import running_sum
 from hearthwalk.sources.scratch import stage, stage_and_measure
 
-# Groups up to this size are never set aside: matching their members directly is cheaper.
+# The members of a group up to this size are all matched with each other.
 SMALL_GROUP = 64
 
 # Keeps a threshold such as 0.3 * 10 from being rounded up by its floating-point error.
 _SLACK = 1e-9
+_ROWS_PER_SALT = 4 * SMALL_GROUP
 
 
 def shared_audiences(
@@ -34,9 +36,7 @@ def shared_audiences(
     pairs = stage(pairs.selectExpr("item_id AS member", "client_id AS group"))
     sizes = pairs.groupBy("member").agg(F.count("*").alias("clients"))
     sizes = stage(sizes.where(F.col("clients") >= min_clients))
-    with_subset = min_jaccard * F.col("clients")
-    with_smallest = min_jaccard / (1 + min_jaccard) * (F.col("clients") + min_clients)
-    needed = F.ceil(F.greatest(with_subset, with_smallest) - _SLACK).alias("needed")
+    needed = (2 * min_jaccard / (1 + min_jaccard) * F.col("clients") - _SLACK).alias("needed")
 
     entries = lookup(pairs, sizes.select("member", needed), ["member"])
     counted = meetings(entries, small_group).groupBy("a", "b").agg(F.count("*").alias("shared"))
@@ -64,8 +64,8 @@ def association_rules(
 ) -> DataFrame:
     """Rules from one or two homes to another, with their ``baskets``, ``confidence`` and ``lift``.
 
-    Frequent triples are found like frequent pairs: they are two frequent pairs that begin with
-    the same home and meet in enough baskets.
+    A triple is counted only if all three of its pairs are frequent, and then by probing the
+    baskets of its two rarest homes for the third. No basket is ever expanded into its triples.
     """
     baskets = stage(baskets.selectExpr("item_id AS member", "basket AS group"))
     needed = F.lit(min_baskets).alias("needed")
@@ -78,15 +78,15 @@ def association_rules(
     single_entries = lookup(baskets, singles, ["member"], "left_semi").select("*", needed)
     pair_meetings = stage(meetings(single_entries, small_group))
     pairs = stage(frequent(pair_meetings, "a", "b"))
-    pair_entries = lookup(pair_meetings, pairs, ["a", "b"], "left_semi").select(
-        F.array("a", "b").alias("member"), F.struct("a", "group").alias("group"), needed
+    probes = Salted(stage(_triangles(pairs, singles)), "pair", _ROWS_PER_SALT).join(
+        pair_meetings.selectExpr("array(a, b) AS pair", "group")
     )
-    triples = frequent(meetings(pair_entries, small_group), "a", "b")
+    triples = frequent(lookup(probes, baskets, ["member", "group"], "left_semi"), "pair", "member")
 
     pair_sets = pairs.selectExpr("array(a, b) AS homes", "baskets")
     antecedents = pair_sets.union(singles.selectExpr("array(member)", "baskets"))
     rules = (
-        pair_sets.union(triples.selectExpr("array_union(a, b)", "baskets"))
+        pair_sets.union(triples.selectExpr("array_sort(array_append(pair, member))", "baskets"))
         .withColumn("consequent", F.explode("homes"))
         .withColumn("antecedent", F.expr("array_remove(homes, consequent)"))
     )
@@ -107,46 +107,74 @@ def association_rules(
 def meetings(entries: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
     """(a, b, group) with ``a < b``, from distinct (member, group, needed) ``entries``.
 
-    A pair that shares at least ``needed`` groups, for both its members, appears with every one of
-    them. Other pairs may appear with some of their groups, or not at all.
+    A pair that shares at least the mean of the groups ``needed`` by its members appears with every
+    one of them. Other pairs may appear with some of their groups, or not at all.
     """
-    entries = stage(entries)
+    entries, measured = stage_and_measure(entries, most=F.ceil(F.max("needed")))
     sizes = entries.groupBy("group").agg(F.count("*").alias("size"))
     large_groups, found = stage_and_measure(
         sizes.where(F.col("size") > small_group), groups=F.count("*")
     )
     if not found["groups"]:
-        return _match(entries).drop("needed")
+        return _match(entries)
 
+    in_small = stage(_match(lookup(entries, large_groups, ["group"], "left_anti")))
     in_large = lookup(entries, large_groups, ["group"])
-    in_large = stage(
-        running_sum(in_large, ["member"], [-F.col("size"), "group"], F.lit(1), "place")
+    largest_first = [-F.col("size"), "group"]
+    in_large = stage(running_sum(in_large, ["member"], largest_first, F.lit(1), "place"))
+
+    candidates = (
+        in_small.selectExpr("a", "b", "1 AS met")
+        .union(_hopeful_pairs(in_large, measured["most"]).selectExpr("a", "b", "0"))
+        .groupBy("a", "b")
+        .agg(F.sum("met").alias("met"))
     )
-    aside = in_large.where("place < needed").select("member", "group")
-    kept = in_large.where("place >= needed").select(*entries.columns)
-    direct = stage(_match(lookup(entries, large_groups, ["group"], "left_anti").unionByName(kept)))
-
-    candidates = direct.groupBy("a", "b", "needed").agg(F.count("*").alias("met"))
-    aside_counts = aside.groupBy("member").count()
-    for end in ("a", "b"):
-        candidates = lookup(candidates, aside_counts.toDF(end, f"aside_{end}"), [end], "left")
-    # Both members set groups aside in one order, so the shared ones of one contain the other's.
+    members = in_large.groupBy("member", "needed").count()
+    for end in "ab":
+        candidates = lookup(candidates, members.toDF(end, f"needed_{end}", f"large_{end}"), [end])
     candidates = stage(
-        candidates.where("met + greatest(aside_a, aside_b) >= needed").select("a", "b")
+        candidates.where("2 * (met + least(large_a, large_b)) >= needed_a + needed_b").selectExpr(
+            "a", "b", "if(large_a <= large_b, a, b) AS member"
+        )
     )
+    memberships = in_large.select("member", "group")
+    probes = lookup(candidates, memberships, ["member"]).selectExpr(
+        "a", "b", "group", "if(member = a, b, a) AS member"
+    )
+    confirmed = lookup(probes, memberships, ["member", "group"], "left_semi")
+    return in_small.unionByName(confirmed.drop("member"))
+
 
-    def probe(end: str, other_end: str, other_entries: DataFrame) -> DataFrame:
-        asked = lookup(candidates, aside.toDF(end, "group"), [end])
-        present = other_entries.selectExpr(f"member AS {other_end}", "group")
-        return lookup(asked, present, [other_end, "group"], "left_semi")
+def _match(entries: DataFrame) -> DataFrame:
+    """(a, b, group) for all members of each small group."""
+    first, second = (entries.selectExpr(f"member AS {end}", "group") for end in "ab")
+    return first.join(second, "group").where("a < b").select("a", "b", "group")
+
+
+def _hopeful_pairs(in_large: DataFrame, most_needed: int) -> DataFrame:
+    """(a, b) for the members of a large group who could share enough from that group upwards."""
+    kind = f"struct(group, needed, least(place, {most_needed}) AS place) AS kind"
+    members = stage(in_large.where("2 * place > needed").selectExpr("member", kind))
+    kinds = stage(members.select("kind.group", "kind").distinct())
+    fitting = (
+        Salted(kinds, "group", _ROWS_PER_SALT)
+        .join(kinds.toDF("group", "other"))
+        .where("2 * least(kind.place, other.place) >= kind.needed + other.needed")
+    )
+    partners = lookup(members, fitting, ["kind"]).selectExpr("member AS b", "other AS kind")
+    return Salted(members.toDF("a", "kind"), "kind", _ROWS_PER_SALT).join(partners).where("a < b")
 
-    return direct.drop("needed").union(probe("a", "b", in_large)).union(probe("b", "a", kept))
 
+def _triangles(pairs: DataFrame, singles: DataFrame) -> DataFrame:
+    """(pair, member) for three homes of which each two are among ``pairs``, the commonest last.
 
-def _match(entries: DataFrame) -> DataFrame:
-    """(a, b, group, needed) for the members that meet in a small or prefix-filtered group."""
-    first, second = (
-        entries.selectExpr(f"member AS {end}", "group", f"needed AS needed_{end}") for end in "ab"
+    Each pair points from its rarer home to the other, so a hub does not pair up its partners.
+    """
+    for end in "ab":
+        rank = F.struct("baskets", "member").alias(f"rank_{end}")
+        pairs = lookup(pairs, singles.select(F.col("member").alias(end), rank), [end])
+    arcs = stage(pairs.selectExpr("least(rank_a, rank_b) AS x", "greatest(rank_a, rank_b) AS y"))
+    wedges = Salted(arcs, "x", _ROWS_PER_SALT).join(arcs.toDF("x", "z")).where("y < z")
+    return lookup(wedges, arcs.toDF("y", "z"), ["y", "z"], "left_semi").selectExpr(
+        "array_sort(array(x.member, y.member)) AS pair", "z.member"
     )
-    met = Salted(first, "group", rows_per_salt=4 * SMALL_GROUP).join(second).where("a < b")
-    return met.selectExpr("a", "b", "group", "greatest(needed_a, needed_b) AS needed")

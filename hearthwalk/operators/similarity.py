@@ -1,16 +1,16 @@
 """For each home, the homes that a walk most likely reaches next.
 
 Summing over every pair of homes that share a client would be quadratic in the busiest client. So
-each client's homes are ranked by weight and read only to some depth, as in the threshold algorithm
-(Fagin, Lotem and Naor, 2001). The homes found this way get their exact similarity by direct
-lookups. A home is finished if nothing unread could still enter its list, and otherwise it is
-tried again at a greater depth. The result is exact.
+only ordinary clients make pairs, and what busy clients add to those is looked up. Any other pair
+owes all its similarity to busy clients, and is an inner product of two short vectors with one
+component for each of them. The best of these are searched in blocks of homes, strongest first; a
+block is skipped if even its greatest components could not enter a list. The result is exact.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,93 +19,145 @@ from hearthwalk.operators.joins import Salted, lookup
 from hearthwalk.operators.ordering import running_sum, top_k
 from hearthwalk.sources.scratch import stage, stage_and_measure
 
-FIRST_DEPTH = 64
-DEPTH_GROWTH = 8
+# A client with more homes than this is busy.
+BUSY_DEGREE = 64
+BLOCK_HOMES = 1024
 
 # Similarities are compared at this many decimals, so the order of summation cannot decide a rank.
 RANKING_DECIMALS = 12
 
+_CLIENTS_PER_STEP = 1024
+
 
-def next_homes(axis: WeightAxis, k: int, first_depth: int = FIRST_DEPTH) -> DataFrame:
+def next_homes(
+    axis: WeightAxis, k: int, busy_degree: int = BUSY_DEGREE, block_homes: int = BLOCK_HOMES
+) -> DataFrame:
     """Each home's ``k`` most similar: (country, item_id, list_rank, other_item, similarity).
 
     The similarity is the chance of hopping from the home to a client and on to the other home.
     """
     hops = stage(axis.transitions())
-    pending = hops.where(F.col("src_side") == ITEM_SIDE).selectExpr(
+    reaches = hops.where(F.col("src_side") == ITEM_SIDE).selectExpr(
         "node AS home", "dst_node AS client", "chance AS reach"
     )
-    # Within a country, node numbers rise with the item ids, so they settle ties the same way.
     choices = hops.where(F.col("src_side") == CLIENT_SIDE).selectExpr(
-        "node AS client", "dst_node AS other", "chance", "total"
+        "node AS client", "dst_node AS other", "chance"
     )
-    choices = stage(
-        running_sum(choices, ["client"], [-F.col("chance"), "other"], F.lit(1), "place")
+    homes = axis.items().selectExpr("node AS home", "country", "item_id")
+    busy, found = stage_and_measure(
+        choices.groupBy("client").count().where(F.col("count") > busy_degree), clients=F.count("*")
     )
-
-    finished = []
-    depth, pending_rows = first_depth, 1
-    while pending_rows:
-        lists, open_homes = _search(pending, choices, k, depth)
-        finished.append(lists.join(open_homes, "home", "left_anti"))
-        pending, measured = stage_and_measure(
-            lookup(pending, open_homes, ["home"], "left_semi"), rows=F.count("*")
+    ordinary = lookup(choices, busy, ["client"], "left_anti")
+    pairs = _summed(lookup(reaches, ordinary, ["client"]).where("other <> home"))
+    if found["clients"]:
+        reaches = stage(lookup(reaches, busy, ["client"], "left_semi"))
+        choices = stage(lookup(choices, busy, ["client"], "left_semi"))
+        # A pair that is found both ways is complete in the first, and so greater there.
+        pairs = (
+            _completed(stage(pairs), reaches, choices)
+            .unionByName(_best_products(reaches, choices, homes, k, block_homes))
+            .groupBy("home", "other")
+            .agg(F.max("similarity").alias("similarity"))
         )
-        depth, pending_rows = depth * DEPTH_GROWTH, measured["rows"]
-
-    homes = axis.items().selectExpr("node AS home", "country", "item_id")
     others = axis.items().selectExpr("node AS other", "item_id AS other_item")
-    named = lookup(reduce(DataFrame.unionByName, finished).join(homes, "home"), others, ["other"])
+    named = lookup(_ranked(pairs, k).join(homes, "home"), others, ["other"])
     return named.select("country", "item_id", "list_rank", "other_item", "similarity")
 
 
-def _search(pending: DataFrame, choices: DataFrame, k: int, depth: int) -> tuple[
-    DataFrame,
-    DataFrame,
-]:
-    """Lists from each client's first ``depth`` choices, and the homes whose list is not proven."""
-    path_chance = F.col("reach") * F.col("chance")
-    cut_clients = lookup(pending, choices.where(F.col("place") == depth + 1), ["client"])
-    unread = stage(
-        cut_clients.groupBy("home").agg(
-            F.count("*").alias("cut_clients"),
-            F.sum(path_chance).alias("ceiling"),
-            F.max("other").alias("first_at_ceiling"),
-            F.min(F.col("reach") / F.col("total")).alias("least_step"),
-        )
-    )
-    # Looking up every candidate with very many cut clients costs more than reading on.
-    postponed = F.col("cut_clients") > max(1, depth // DEPTH_GROWTH)
-
-    found = stage(
-        Salted(lookup(pending, unread.where(postponed), ["home"], "left_anti"), "client")
-        .join(choices.where(F.col("place") <= depth))
-        .where("other <> home")
-        .groupBy("home", "other")
-        .agg(F.sum(path_chance).alias("similarity"))
+def _completed(pairs: DataFrame, reaches: DataFrame, choices: DataFrame) -> DataFrame:
+    """Add the paths through busy clients to ``pairs``, trying those of the end that has fewer."""
+    sized = pairs.select("home", "other")
+    for end, arcs in (("home", reaches), ("other", choices)):
+        sized = lookup(sized, arcs.groupBy(end).agg(F.count("*").alias(f"at_{end}")), [end])
+    forward = lookup(sized.where("at_home <= at_other"), reaches, ["home"])
+    backward = lookup(sized.where("at_home > at_other"), choices, ["other"])
+    paths = lookup(forward, choices, ["client", "other"]).unionByName(
+        lookup(backward, reaches, ["client", "home"])
     )
-    probes = lookup(found, cut_clients.select("home", "client", "reach"), ["home"])
-    remainders = (
-        lookup(probes, choices.where(F.col("place") > depth), ["client", "other"])
-        .groupBy("home", "other")
-        .agg(F.sum(path_chance).alias("remainder"))
+    parts = pairs.unionByName(_summed(paths))
+    return parts.groupBy("home", "other").agg(F.sum("similarity").alias("similarity"))
+
+
+def _best_products(
+    reaches: DataFrame, choices: DataFrame, homes: DataFrame, k: int, block_homes: int
+) -> DataFrame:
+    """(home, other, similarity) through busy clients alone, with every home's best ``k``."""
+    strengths = choices.groupBy(F.col("other").alias("home")).agg(F.sum("chance").alias("strength"))
+    strongest_first = [-F.coalesce("strength", F.lit(0.0)), "home"]
+    rated = homes.drop("item_id").join(strengths, "home", "left")
+    placed = running_sum(rated, ["country"], strongest_first, F.lit(1), "place")
+    blocks = stage(placed.selectExpr("home", "country", f"(place - 1) div {block_homes} AS block"))
+    offers = stage(lookup(choices, blocks.withColumnRenamed("home", "other"), ["other"]))
+    peaks = offers.groupBy("client", "country", "block").agg(
+        F.max("chance").alias("peak"), F.min("other").alias("least_other")
     )
-    exact = found.join(remainders, ["home", "other"], "left").selectExpr(
-        "home", "other", "similarity + coalesce(remainder, 0D) AS similarity"
+    own_blocks = blocks.selectExpr("home", "block AS own_block")
+    asking = Salted(stage(lookup(reaches, own_blocks, ["home"])), "client")
+
+    # The first block gives each home a list, whose last entry the other blocks have to beat.
+    openers = asking.join(peaks.where("block = 0")).withColumn("floor", F.lit(0))
+    first = stage(_search_blocks(openers, offers, k))
+    floor, bound = F.col("floor"), _comparable(F.sum(F.col("reach") * F.col("peak")))
+    lasts = _ranked(first, k).where(F.col("list_rank") == k)
+    lasts = lasts.select("home", _comparable(F.col("similarity")).alias("floor"), "other")
+    later = asking.join(peaks.where("block > 0"))
+    hopeful = (
+        later.groupBy("home", "block")
+        .agg(bound.alias("bound"), F.min("least_other").alias("least_other"))
+        .join(lasts, "home", "left")
+        .where("floor IS NULL OR bound > floor OR bound = floor AND least_other < other")
+        .select("home", "block", F.coalesce(floor, F.lit(0)).alias("floor"))
     )
+    return first.unionByName(_search_blocks(later.join(hopeful, ["home", "block"]), offers, k))
+
+
+def _search_blocks(requests: DataFrame, offers: DataFrame, k: int) -> DataFrame:
+    """For each home and block of ``requests``, the best ``k`` that reach the home's ``floor``."""
+
+    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        homes, firsts = np.unique(asked["home"], return_index=True)
+        others, clients = np.unique(offered["other"]), np.unique(offered["client"])
+        products = sum(
+            _dense(asked, "home", homes, "reach", some).T
+            @ _dense(offered, "other", others, "chance", some)
+            for some in np.array_split(clients, 1 + len(clients) // _CLIENTS_PER_STEP)
+        )
+        rounded = np.floor(products * 10**RANKING_DECIMALS + 0.5)
+        rounded[(homes[:, None] == others) | (products == 0)] = -1
+        best = np.argsort(-rounded, axis=1, kind="stable")[:, :k]
+        floors = asked["floor"].to_numpy()[firsts, None]
+        rows, ranks = np.nonzero(np.take_along_axis(rounded, best, axis=1) >= floors)
+        found = best[rows, ranks]
+        return pa.table(
+            {"home": homes[rows], "other": others[found], "similarity": products[rows, found]}
+        )
+
+    cell = ["country", "own_block", "block"]
+    wanted = requests.select(*cell, "client").distinct()
+    offered = lookup(wanted, offers.drop("country"), ["client", "block"])
+    # Renaming the columns to themselves tells the two sides apart, as both stem from the requests.
+    cells = requests.groupBy(cell).cogroup(offered.toDF(*offered.columns).groupBy(cell))
+    return cells.applyInArrow(search, "home bigint, other bigint, similarity double")
+
+
+def _dense(
+    arcs: pa.Table, end: str, ends: np.ndarray, value: str, clients: np.ndarray
+) -> np.ndarray:
+    """The ``value`` of ``arcs`` as a matrix of some sorted ``clients`` by all sorted ``ends``."""
+    arcs = arcs.filter(np.isin(arcs["client"], clients))
+    matrix = np.zeros((len(clients), len(ends)))
+    matrix[clients.searchsorted(arcs["client"]), ends.searchsorted(arcs[end])] = arcs[value]
+    return matrix
+
+
+def _summed(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("home", "other").agg(F.expr("sum(reach * chance) AS similarity"))
+
+
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    # Within a country, node numbers rise with the item ids, so they settle ties the same way.
     best_first = [_comparable(F.col("similarity")).desc(), "other"]
-    lists = stage(top_k(exact, ["home"], best_first, k, "list_rank"))
-
-    # An unread home reaches the ceiling only with an id from first_at_ceiling on. Weights are
-    # integers, so any other unread home stays at least least_step below it.
-    last = _comparable(F.col("similarity"))
-    ceiling = _comparable(F.col("ceiling"))
-    wins_tie = (F.col("other") <= F.col("first_at_ceiling")) & (
-        _comparable(F.col("ceiling") - F.col("least_step")) < last
-    )
-    proven = F.coalesce((last > ceiling) | ((last == ceiling) & wins_tie), F.lit(False))
-    judged = unread.join(lists.where(F.col("list_rank") == k), "home", "left")
-    return lists, judged.where(~proven).select("home")
+    return top_k(pairs, ["home"], best_first, k, "list_rank")
 
 
 def _comparable(similarity: Column) -> Column:

@@ -1,10 +1,13 @@
 """The searches that avoid comparing all pairs must find just what comparing all pairs finds."""
 
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 from itertools import combinations
+from pathlib import Path
 from random import Random
 
 import pytest
+from pyarrow.dataset import dataset
 from pyspark.sql import functions as F
 
 from hearthwalk.operators import overlap
@@ -12,6 +15,7 @@ from hearthwalk.operators.features import ITEM_FEATURES
 from hearthwalk.operators.graph import WeightAxis
 from hearthwalk.operators.lookalikes import nearest_homes
 from hearthwalk.operators.similarity import next_homes
+from hearthwalk.sources import scratch
 from tests.builders import edges, frame
 from tests.comparison import assert_rows
 from tests.expectations import hop_matrices
@@ -29,17 +33,53 @@ def browsing(seed, clients=60, items=40, robots=3):
     return sorted(pairs)
 
 
-@pytest.mark.parametrize("weights", [[1000], [0, 1, 950, 951, 3000]], ids=["all tied", "mixed"])
-def test_next_homes_are_exact_although_clients_are_read_only_in_part(spark, weights):
-    random = Random(0)
-    scores = {pair: random.choice(weights) for pair in browsing(1, clients=12, robots=2)}
+def plain_next_homes(scores, k):
     _, items, to_item, to_client = hop_matrices(scores)
     expected = []
     for item, chances in zip(items, (to_client @ to_item).tolist()):
         others = [(o, chance) for o, chance in zip(items, chances) if o != item and chance > 0]
         others.sort(key=lambda entry: (-round(entry[1], 12), entry[0]))
-        expected += [("NL", item, rank, *entry) for rank, entry in enumerate(others[:3], 1)]
-    assert_rows(next_homes(WeightAxis.of(edges(spark, scores)), 3, first_depth=5), expected)
+        expected += [("NL", item, rank, *entry) for rank, entry in enumerate(others[:k], 1)]
+    return expected
+
+
+def crawled(homes, robots):
+    """Pairs of robots that click every home, and five people for each home who click only that."""
+    visitors = [*(f"robot{n}" for n in range(robots)), *(f"u{n}-{{}}" for n in range(5))]
+    return [(client.format(n), f"i{n:04d}") for n in range(homes) for client in visitors]
+
+
+@contextmanager
+def staging_at_most(spark, rows):
+    """Require that no table staged inside the block has more than ``rows`` rows."""
+    with scratch.scope(spark):
+        yield
+        folder = Path(scratch.new_folder(spark, "unused").removeprefix("file:")).parent
+        assert max(dataset(table).count_rows() for table in folder.iterdir()) <= rows
+
+
+@pytest.mark.parametrize("weights", [[1000], [0, 1, 950, 951, 3000]], ids=["all tied", "mixed"])
+def test_next_homes_are_exact_although_busy_clients_make_no_pairs(spark, weights):
+    random = Random(0)
+    scores = {pair: random.choice(weights) for pair in browsing(1, clients=12, robots=2)}
+    found = next_homes(WeightAxis.of(edges(spark, scores)), 3, busy_degree=3, block_homes=7)
+    assert_rows(found, plain_next_homes(scores, 3))
+
+
+@pytest.mark.parametrize("robots", [3, 12])
+def test_robots_do_not_make_next_homes_stage_all_pairs(spark, robots):
+    random = Random(0)
+    scores = {pair: random.randrange(900, 3000) for pair in crawled(1200, robots)}
+    with staging_at_most(spark, 2 * len(scores)):
+        found = next_homes(WeightAxis.of(edges(spark, scores)), 5).collect()
+    assert_rows(found, plain_next_homes(scores, 5))
+
+
+def test_robots_do_not_make_shared_audiences_stage_all_pairs(spark):
+    pairs = [*crawled(2000, robots=3), *((f"u{n}-7", "i0008") for n in range(2))]
+    with staging_at_most(spark, len(pairs)):
+        found = overlap.shared_audiences(frame(spark, pairs, "client_id string, item_id string"))
+        assert_rows(found, [("i0007", "i0008", 5, 5 / 13)])
 
 
 @pytest.mark.parametrize("max_stragglers", [4, 1000])
@@ -62,7 +102,7 @@ def test_nearest_homes_with_ties_outliers_and_tiny_countries(spark, max_straggle
 
 
 @pytest.mark.parametrize("small_group", [2, 6])
-def test_shared_audiences_count_the_clients_that_were_set_aside(spark, small_group):
+def test_shared_audiences_count_the_busy_clients_too(spark, small_group):
     pairs, audiences = browsing(3), defaultdict(set)
     for client, item in pairs:
         audiences[item].add(client)
