@@ -83,7 +83,9 @@ class AffinityStore:
             spark,
             f"{path}/clicks",
             "client_id string, hit_sec bigint, item_id string, click_day bigint, update_no bigint",
-            max_deltas=365,
+            max_deltas=30,
+            partition_by="click_day",
+            bucketed=False,
         )
         self._sums = MergeTable(
             spark,
@@ -96,15 +98,15 @@ class AffinityStore:
     def add(self, sessions: DataFrame) -> None:
         """Count the clicks of ``sessions`` that have not been counted yet."""
         click_day = floor_div(F.col("hit_sec"), SECONDS_PER_DAY)
-        clicks = distinct_clicks(sessions).withColumn("click_day", click_day)
+        clicks = stage(distinct_clicks(sessions).withColumn("click_day", click_day))
+        self._catch_up()
         update_no = self._ledger.version()
         if update_no > 0:
-            # A repeat has the time of its original, so most of the ledger need not be shuffled.
-            clicks = stage(clicks)
+            # A repeat has the time of its original, so only those days of the ledger are read.
             counted = self._ledger.read(stage(clicks.select("click_day").distinct()))
-            clicks = clicks.join(counted, list(CLICK_KEY), "left_anti")
+            clicks = stage(clicks.join(counted, list(CLICK_KEY), "left_anti"))
         self._ledger.merge(clicks.withColumn("update_no", F.lit(update_no)))
-        self._catch_up()
+        self._sums.merge(affinity.decay_sums(clicks, PAIR, self._config))
 
     def read(self) -> DataFrame:
         """Each pair's ``click_count``, ``last_sec`` and ``affinity``."""

@@ -65,13 +65,13 @@ def dominant_country(by_country: DataFrame) -> DataFrame:
 
 
 def usable_predictions(predictions: DataFrame) -> DataFrame:
-    """One ``prediction`` per (client_id, item_id): the greatest of those from 0 to 1."""
-    in_range = predictions.where(F.col("prediction").between(0, 1))
+    """One ``prediction`` per non-null (client_id, item_id): the greatest of those from 0 to 1."""
+    in_range = predictions.dropna(subset=PAIR).where(F.col("prediction").between(0, 1))
     return in_range.groupBy(*PAIR).agg(F.max("prediction").alias("prediction"))
 
 
 def rejected_predictions(predictions: DataFrame) -> DataFrame:
-    """The prediction rows that cannot weigh on any edge, each with the ``reason``."""
+    """The prediction rows that are invalid in themselves, each with the ``reason``."""
     prediction = F.col("prediction")
     reason = (
         F.when(F.col("client_id").isNull() | F.col("item_id").isNull(), "no_id")
@@ -127,9 +127,14 @@ def add_decay_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def affinity_from_sums(sums: DataFrame, keys: Sequence[str], config: RunConfig) -> DataFrame:
-    """Each key's ``click_count``, ``last_sec`` and ``affinity`` at the current anchor."""
-    anchor = sums.agg(decay_anchor(config, "last_sec")).scalar()
+def affinity_from_sums(
+    sums: DataFrame, keys: Sequence[str], config: RunConfig, newest: DataFrame | None = None
+) -> DataFrame:
+    """Each key's ``click_count``, ``last_sec`` and ``affinity`` at the current anchor.
+
+    If ``sums`` are only some of all, the anchor comes from the ``last_sec`` of ``newest``.
+    """
+    anchor = (sums if newest is None else newest).agg(decay_anchor(config, "last_sec")).scalar()
     weight = F.col("weight") * recency_decay(age_days(anchor, F.col("era_end")), config.decay_base)
     return (
         sums.withColumn("weight", weight)

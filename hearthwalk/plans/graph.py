@@ -47,7 +47,7 @@ def attach_prediction(spark: SparkSession, folder: str, config: RunConfig = DEFA
 
 
 def rejected_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the outside model's feed that the recommender ignores, and why."""
+    """The rows of the outside model's feed that lack an id or a valid probability, and why."""
     return affinity.rejected_predictions(Tables(spark, folder).propensity_feed())
 
 

@@ -50,10 +50,18 @@ def names_descending(spark: SparkSession, folder: str, suffix: str = "") -> Iter
         yield entry.getPath().getName()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file. It has no content, so it cannot be half-written."""
+def touch(spark: SparkSession, path: str, again: bool = False) -> None:
+    """Create an empty marker file, which cannot be half-written; it may exist only if ``again``."""
     file_system, location = locate(spark, path)
-    file_system.create(location, False).close()
+    file_system.create(location, again).close()
+
+
+def modified_at(spark: SparkSession, path: str) -> float:
+    """The epoch second at which ``path`` was last written, or 0 if there is nothing."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return 0.0
+    return file_system.getFileStatus(location).getModificationTime() / 1000
 
 
 def _literally(text: str) -> str:

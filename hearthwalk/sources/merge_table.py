@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hearthwalk.operators.joins import lookup
+from hearthwalk.operators.joins import lookup, parallelism
 from hearthwalk.operators.ordering import latest_per_key
 from hearthwalk.sources import files
+from hearthwalk.sources.scratch import stage_and_measure
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -33,6 +36,25 @@ class _Commit(NamedTuple):
     def name(self) -> str:
         return ".".join(self)
 
+    @classmethod
+    def new(cls, version: int, kind: str, label: str) -> _Commit:
+        return cls(f"{version:010d}", kind, uuid.uuid4().hex[:12], label or "unlabelled")
+
+    @classmethod
+    def parse(cls, name: str) -> _Commit:
+        return cls(*name.split(".", 3))
+
+
+class _Part(NamedTuple):
+    """The partition ``number`` in the folder of the commit ``home``, or with none all of it."""
+
+    home: str
+    number: int | None
+
+    @property
+    def folder(self) -> str:
+        return self.home if self.number is None else f"{self.home}/part={self.number}"
+
 
 @dataclass(frozen=True)
 class MergeTable:
@@ -40,7 +62,8 @@ class MergeTable:
 
     Every write goes to a new folder and takes effect when its marker appears, so a job that dies
     midway leaves the previous content readable. A merge costs as much as its batch; only after
-    ``max_deltas`` batches is the whole table rewritten. No folder is ever changed or deleted;
+    ``max_deltas`` batches is a new snapshot made. That rewrites the partitions which the batches
+    touched, and refers to the others where they lie. No folder is ever changed or deleted;
     ``obsolete_folders`` names those that a retention job may remove.
 
     Attributes:
@@ -48,6 +71,9 @@ class MergeTable:
         combine: Reduces the rows of several batches to the table's content. Applying it in steps
             must give the same result as applying it once. By default, rows are just appended.
         max_deltas: How many batches may wait beside the snapshot; 0 rewrites it every time.
+        partition_by: A column by which rows are looked up, and which ``combine`` groups by.
+        bucketed: Whether partitions are hash buckets of that column, or its integer values. The
+            first write fixes the number of buckets at the session's ``parallelism``.
     """
 
     spark: SparkSession
@@ -55,14 +81,20 @@ class MergeTable:
     schema: str
     combine: Transform = _unchanged
     max_deltas: int = 16
+    partition_by: str | None = None
+    bucketed: bool = True
 
     def read(self, owners: DataFrame | None = None) -> DataFrame:
         """The current content, or only the rows that match one of ``owners`` in its key columns.
 
-        Other rows are dropped before the batches are combined, so they are scanned but not merged.
+        Only the owners' partitions are opened. ``owners`` is read twice, so pass a staged table.
         """
         live = self._live()
-        rows = self._rows(live)
+        parts = self._parts(live)
+        if parts and owners is not None and self.partition_by in owners.columns:
+            wanted = {row[0] for row in owners.select(self._partition()).distinct().collect()}
+            parts = [part for part in parts if part.number in wanted]
+        rows = self._rows(parts)
         if owners is not None:
             rows = lookup(rows, owners, owners.columns, "left_semi")
         return self.combine(rows).select(*rows.columns) if len(live) > 1 else rows
@@ -73,30 +105,55 @@ class MergeTable:
 
     def merge(self, batch: DataFrame, label: str = "") -> None:
         """Add ``batch``, which must itself be combined. A ``label`` is applied at most once."""
-        if label and any(commit.label == label for commit in self._newest_first(f".{label}")):
-            return
+        if not label or all(commit.label != label for commit in self._newest_first(f".{label}")):
+            self._merge(batch, label, self._live())
+
+    def merge_each(self, batches: Iterable[DataFrame]) -> None:
+        """Merge one batch before the next is asked for, and list the commits only once for all."""
         live = self._live()
-        if len(live) > self.max_deltas:
-            self._write(self.combine(self._rows(live).unionByName(batch)), "snapshot", label)
-        else:
-            self._write(batch, "delta" if live else "snapshot", label)
+        for batch in batches:
+            live = self._merge(batch, "", live)
 
     def replace(self, content: DataFrame) -> None:
         """Make ``content``, which may be derived from ``read()``, the whole table."""
-        self._write(content, "snapshot", "")
+        self._write(content, _Commit.new(self.version(), "snapshot", ""))
 
     def obsolete_folders(self) -> list[str]:
         """The folders from before the current snapshot, which no new reader will open."""
-        snapshot = min((commit.number for commit in self._live()), default="")
-        names = files.names_descending(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in names if name < snapshot]
+        live = self._live()
+        snapshot, in_use = min((commit.number for commit in live), default=""), self._parts(live)
+        obsolete = []
+        for name in files.names_descending(self.spark, f"{self.path}/data"):
+            if name < snapshot:
+                parts = {part for part in self._parts([_Commit.parse(name)]) if part.home == name}
+                whole = parts.isdisjoint(in_use)
+                obsolete += [name] if whole else [part.folder for part in parts - set(in_use)]
+        return [f"{self.path}/data/{folder}" for folder in obsolete]
+
+    def _merge(self, batch: DataFrame, label: str, live: list[_Commit]) -> list[_Commit]:
+        """Add ``batch`` to the ``live`` commits, and return those that are live then."""
+        version = int(live[0].number) + 1 if live else 0
+        if len(live) <= self.max_deltas:
+            commit = _Commit.new(version, "delta" if live else "snapshot", label)
+            self._write(batch, commit)
+            return [commit, *live]
+
+        parts, untouched = self._parts(live), []
+        if self.partition_by:
+            batch, found = stage_and_measure(batch, numbers=F.collect_set(self._partition()))
+            touched = {*found["numbers"], *(part.number for part in self._parts(live[:-1]))}
+            untouched = [part for part in parts if part.number not in touched]
+            parts = [part for part in parts if part.number in touched]
+        commit = _Commit.new(version, "snapshot", label)
+        self._write(self.combine(self._rows(parts).unionByName(batch)), commit, untouched)
+        return [commit]
 
     def _newest_first(self, suffix: str = "") -> Iterator[_Commit]:
-        for name in files.names_descending(self.spark, f"{self.path}/commits", suffix):
-            yield _Commit(*name.split(".", 3))
+        names = files.names_descending(self.spark, f"{self.path}/commits", suffix)
+        return map(_Commit.parse, names)
 
     def _live(self) -> list[_Commit]:
-        """The newest snapshot and the batches merged after it."""
+        """The newest snapshot and the batches merged after it, newest first."""
         live = []
         for commit in self._newest_first():
             live.append(commit)
@@ -104,26 +161,54 @@ class MergeTable:
                 break
         return live
 
-    def _rows(self, commits: list[_Commit]) -> DataFrame:
-        paths = [f"{self.path}/data/{commit.name}" for commit in commits]
+    def _parts(self, commits: list[_Commit]) -> list[_Part]:
+        """The partitions that ``commits`` hold as ``part=N`` or refer to as ``part=N@FOLDER``."""
+        if not self.partition_by:
+            return [_Part(commit.name, None) for commit in commits]
+        return [
+            _Part(named[2] or commit.name, int(named[1]))
+            for commit in commits
+            for name in files.names_descending(self.spark, f"{self.path}/data/{commit.name}")
+            if (named := re.fullmatch(r"part=(-?\d+)(?:@(.+))?", name))
+        ]
+
+    def _partition(self) -> Column:
+        if not self.bucketed:
+            return F.coalesce(self.partition_by, F.lit(0))
+        buckets = next(files.names_descending(self.spark, f"{self.path}/buckets"), None)
+        if buckets is None:
+            buckets = parallelism(self.spark)
+            files.touch(self.spark, f"{self.path}/buckets/{buckets}")
+        return F.pmod(F.xxhash64(F.col(self.partition_by).cast("string")), F.lit(int(buckets)))
+
+    def _rows(self, parts: list[_Part]) -> DataFrame:
+        paths = [f"{self.path}/data/{part.folder}" for part in parts]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        number = f"{self.version():010d}"
-        commit = _Commit(number, kind, uuid.uuid4().hex[:12], label or "unlabelled")
-        columns = [F.col(field.name).cast(field.dataType) for field in self._rows([]).schema]
-        rows.select(*columns).write.parquet(f"{self.path}/data/{commit.name}")
+    def _write(self, rows: DataFrame, commit: _Commit, inherited: Sequence[_Part] = ()) -> None:
+        folder = f"{self.path}/data/{commit.name}"
+        fields = StructType.fromDDL(self.schema)
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+        if self.partition_by:
+            parted = rows.withColumn("part", self._partition()).hint("rebalance", "part")
+            parted.write.partitionBy("part").parquet(folder)
+        else:
+            rows.write.parquet(folder)
+        for part in inherited:
+            files.touch(self.spark, f"{folder}/part={part.number}@{part.home}")
         files.touch(self.spark, f"{self.path}/commits/{commit.name}")
 
 
 class KeyedTable:
-    """A ``MergeTable`` in which the last row written for a key wins, and rows can be deleted."""
+    """A ``MergeTable`` in which the last row written for a key wins, and rows can be deleted.
+
+    It is partitioned by the first of the ``keys``.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
         self._keys = list(keys)
-        self._table = MergeTable(
-            spark, path, f"{schema}, _version bigint, _deleted boolean", self._surviving
-        )
+        schema = f"{schema}, _version bigint, _deleted boolean"
+        self._table = MergeTable(spark, path, schema, self._surviving, partition_by=keys[0])
 
     def read(self, owners: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match one of ``owners`` in its key columns."""

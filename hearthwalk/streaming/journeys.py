@@ -103,6 +103,7 @@ class PlanningSpells(UpdatingJob):
             f"{folder}/activity",
             f"client_id string, period bigint, item_id string, {extent}",
             _add_activity,
+            partition_by="client_id",
         )
         self._spells = KeyedTable(
             spark,

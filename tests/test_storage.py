@@ -60,6 +60,27 @@ def test_a_merge_that_dies_leaves_the_table_as_it_was(spark, tmp_path, monkeypat
     assert_rows(table.read(), [("a", 2)])
 
 
+@pytest.mark.parametrize("column, bucketed", [("key", True), ("day", False)])
+def test_one_owner_reads_and_compacts_only_its_partition(spark, tmp_path, column, bucketed):
+    def add_up(rows):
+        return rows.groupBy("key", "day").agg(F.sum("n").alias("n"))
+
+    schema, everyone = "key string, day bigint, n bigint", [(f"k{n}", n % 4, 1) for n in range(40)]
+    table = MergeTable(spark, str(tmp_path), schema, add_up, 1, column, bucketed)
+    table.merge(frame(spark, everyone, schema))
+    before, one = set(table.read().inputFiles()), frame(spark, everyone[:1], schema)
+    own = set(table.read(one.select(column)).inputFiles())
+    assert len(own) == len(before) / 4
+
+    for _ in range(4):
+        table.merge(one)
+    assert_rows(table.read(), [("k0", 0, 5), *everyone[1:]])
+    after = set(table.read().inputFiles())
+    assert before - after == own and len(after) == len(before)
+    obsolete = table.obsolete_folders()
+    assert len(obsolete) == 4 and not any(f"{old}/" in file for old in obsolete for file in after)
+
+
 def test_sync_updates_and_deletes_only_the_rows_of_the_named_owners(spark, tmp_path):
     schema = "owner string, key string, n bigint"
     table = KeyedTable(spark, str(tmp_path), schema, ["owner", "key"])
@@ -94,6 +115,18 @@ def test_a_prediction_file_with_swapped_columns_is_refused(spark, tmp_path):
         csv_files.read_predictions(spark, str(tmp_path)).collect()
 
 
+def test_one_large_file_from_elsewhere_is_read_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    lines = "".join(f"c{n},i{n},0.5\n" for n in range(5000))
+    (tmp_path / "p.csv").write_text(f"clientId,product_id,prediction\n{lines}")
+    (tmp_path / "a.csv").write_text(f"clientId,last_date,other\n{lines}")
+    for read, name in ((csv_files.read_predictions, "p.csv"), (csv_files.read_audience, "a.csv")):
+        tasks = read(session, str(tmp_path / name)).groupBy(F.spark_partition_id()).count()
+        sizes = [row["count"] for row in tasks.collect()]
+        assert sum(sizes) == 5000 and len(sizes) > 3
+
+
 def test_the_audience_is_read_by_column_name_and_as_text(spark, tmp_path):
     (tmp_path / "a.csv").write_text("segment,last_date,clientId\nx,2024-01-30,1.10\nx,,007\n")
     assert_rows(
@@ -122,6 +155,9 @@ def test_tables_are_staged_in_the_shared_folder_and_a_scope_drops_only_its_own(s
         passing = scratch.stage(spark.range(3)).inputFiles()[0]
     assert scratch.shared_folder(spark).removeprefix("file:") in passing
     assert not files.exists(spark, passing) and lasting.count() == 3
+    stored = lasting.inputFiles()[0]
+    scratch.release(lasting)
+    assert not files.exists(spark, stored)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
