@@ -14,18 +14,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from hearthwalk.config import DateRange, RunConfig
-from hearthwalk.delivery.outbox import Outbox
 from hearthwalk.delivery.senders import FolderSender, HttpSender, Sender
-from hearthwalk.jobs import ingest, stores
-from hearthwalk.jobs.deliver import enqueue_backlog
+from hearthwalk.jobs import ingest, stores, training
+from hearthwalk.jobs.deliver import deliver_archived_day
 from hearthwalk.jobs.inputs import catalog_on
 from hearthwalk.jobs.nightly import STAGES, NightlyRun
 from hearthwalk.jobs.propensity import run_propensity
 from hearthwalk.jobs.recommend import run_recommend
-from hearthwalk.jobs.training import run_training
 from hearthwalk.plans import named_queries
 from hearthwalk.session import STREAMING_SETTINGS, open_session
-from hearthwalk.sources import csv_files
+from hearthwalk.sources import csv_files, files
+from hearthwalk.sources.daily import day_folder
 from hearthwalk.sources.scratch import stage
 from hearthwalk.sources.tables import Tables
 from hearthwalk.streaming.base import StreamJob, session_stream
@@ -34,6 +33,8 @@ from hearthwalk.streaming.features import CurrentPredictions, CurrentSearches
 from hearthwalk.streaming.journeys import ClicksBeforeBooking, PlanningSpells
 from hearthwalk.streaming.refresh import ListRefresh
 
+log = logging.getLogger(__name__)
+
 
 @dataclasses.dataclass(frozen=True)
 class Invocation:
@@ -57,21 +58,21 @@ class Invocation:
 
     @property
     def audience(self) -> DataFrame:
-        if self.args.audience_csv:
-            return csv_files.read_audience(self.tables.spark, self.args.audience_csv)
+        if path := self.args.audience_csv:
+            return csv_files.read_audience(self.tables.spark, path, self.args.multi_line_csv)
         return self.tables.audience()
 
     @property
     def predictions(self) -> DataFrame:
-        if self.args.predictions_csv:
-            return csv_files.read_predictions(self.tables.spark, self.args.predictions_csv)
+        if path := self.args.predictions_csv:
+            return csv_files.read_predictions(self.tables.spark, path, self.args.multi_line_csv)
         return self.tables.propensity_feed()
 
     @property
     def sender(self) -> Sender:
         target, headers_file = self.args.send_to, self.args.headers_file
         if not target.startswith(("http://", "https://")):
-            return FolderSender(target)
+            return FolderSender(files.qualified(self.tables.spark, target))
         return HttpSender(target, json.loads(headers_file.read_text()) if headers_file else None)
 
     def follow_inbox(self, job: StreamJob) -> None:
@@ -97,17 +98,32 @@ def recommend(run: Invocation) -> None:
 
 
 def deliver(run: Invocation) -> None:
-    """Send some days of the archive in the output folder, skipping batches sent before."""
-    spark, output = run.tables.spark, run.args.output
-    archive = csv_files.read_recommendations(spark, f"{output}/archive")
-    outbox = Outbox(spark, f"{output}/backlog", channel="backlog")
-    enqueue_backlog(archive.where(run.days.covers("list_date")), run.config, outbox)
-    outbox.deliver(run.sender, run.config.batch_pause_sec)
+    """Send archived days as the nightly run would, skipping the batches that either has sent."""
+    last = run.args.day or run.config.yesterday
+    archive = f"{run.args.output}/archive"
+    for day in DateRange(run.args.first_day or last, last).days():
+        if files.exists(run.tables.spark, day_folder(archive, "list_date", day)):
+            deliver_archived_day(run.args.output, day, run.audience, run.config, run.sender)
+        else:
+            log.warning("%s has no lists for %s", archive, day)
 
 
 def train(run: Invocation) -> None:
     """Learn a booking model and test it on held-out clients."""
-    run_training(run.tables, run.config, run.args.output)
+    training.run_training(run.tables, run.config, run.args.output)
+
+
+def import_model(run: Invocation) -> None:
+    """Check a booking model that was trained elsewhere, and store it for scoring."""
+    training.import_model(run.tables.spark, run.args.model_json, run.args.output)
+
+
+def features_as_of(run: Invocation) -> None:
+    """Store the features as they were known on past dates, with the bookings that followed."""
+    args = run.args
+    training.write_features_as_of(
+        run.tables, args.dates, args.history_days, args.outcome_days, args.output
+    )
 
 
 def land(run: Invocation) -> None:
@@ -195,6 +211,11 @@ def build_parser() -> argparse.ArgumentParser:
     days.add_argument("--first-day", required=True, type=date.fromisoformat)
     days.add_argument("--last-day", required=True, type=date.fromisoformat)
     audience.add_argument("--audience-csv", help="read the audience from CSV, not from its table")
+    audience.add_argument(
+        "--multi-line-csv",
+        action=argparse.BooleanOptionalAction,
+        help="allow line breaks in quoted CSV fields, at the price of one task per file",
+    )
     predictions.add_argument(
         "--predictions-csv", help="read predictions from CSV, not from the feed"
     )
@@ -203,7 +224,7 @@ def build_parser() -> argparse.ArgumentParser:
     inbox.add_argument("--inbox", required=True, help="folder in which session files arrive")
     inbox.add_argument("--interval", help="such as '5 minutes'; by default, drain and stop")
     inbox.add_argument("--files-per-batch", type=int, help="by default, all that have arrived")
-    inbox.add_argument("--state-partitions", type=int, help="by default, one per core")
+    inbox.add_argument("--state-partitions", type=int, help="fixed by the first start")
 
     parser = argparse.ArgumentParser(prog="hearthwalk", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -218,8 +239,15 @@ def build_parser() -> argparse.ArgumentParser:
     night.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     add(score, settings)
     add(recommend, settings, audience, predictions)
-    add(deliver, settings, days, site)
+    send = add(deliver, settings, audience, site)
+    send.add_argument("--day", "--last-day", type=date.fromisoformat, help="by default, yesterday")
+    send.add_argument("--first-day", type=date.fromisoformat, help="send a backlog from this day")
     add(train, settings)
+    add(import_model).add_argument("--model-json", required=True, help="JSON array of trees")
+    past = add(features_as_of)
+    past.add_argument("dates", nargs="+", type=date.fromisoformat)
+    past.add_argument("--history-days", type=int, default=60, help="default: %(default)s")
+    past.add_argument("--outcome-days", type=int, default=7, help="default: %(default)s")
     add(land, days)
     add(backfill, days)
     add(import_files)

@@ -35,11 +35,16 @@ def land_export(tables: Tables, output: str, days: DateRange | None = None) -> D
         raise ValueError("the export cannot be landed on top of itself")
     schemas.check_schema(spark.read.parquet(tables.path("web_sessions")).schema, schemas.SESSIONS)
     export = tables.sessions(days).withColumn("reason", rejection_reason())
+    # Repeats are counted by digest, apart from their removal, so a lost row upsets the balance.
+    digest = F.when(F.isnull("reason"), F.md5(F.to_json(F.struct(*schemas.SESSIONS.names))))
     received = stage(
-        export.groupBy("session_date").agg(
+        export.select("session_date", "reason", digest.alias("digest"))
+        .groupBy("session_date")
+        .agg(
             F.count("*").alias("rows_read"),
             F.count_if(F.col("reason") == "no_client").alias("no_client"),
             F.count_if(F.col("reason") == "no_hits").alias("no_hits"),
+            (F.count("digest") - F.count_distinct("digest")).alias("repeats"),
         )
     )
     export_days = days_of(received, "session_date")
@@ -54,9 +59,7 @@ def land_export(tables: Tables, output: str, days: DateRange | None = None) -> D
         .groupBy("session_date")
         .agg(F.count("*").alias("rows_kept"), F.sum(F.size("hits.hit_number")).alias("hits_kept"))
     )
-    counts = received.join(kept, "session_date", "left").fillna(0)
-    repeats = F.expr("rows_read - no_client - no_hits - rows_kept").alias("repeats")
-    return counts.select(*received.columns, repeats, "rows_kept", "hits_kept")
+    return received.join(kept, "session_date", "left").fillna(0)
 
 
 def import_events(events: DataFrame, output: str) -> None:

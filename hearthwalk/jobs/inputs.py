@@ -10,7 +10,7 @@ from hearthwalk.config import DateRange, RunConfig
 from hearthwalk.operators.affinity import score_edges
 from hearthwalk.operators.catalog import attach_country, union_catalogs
 from hearthwalk.operators.clickstream import click_entries, distinct_bookings, distinct_clicks
-from hearthwalk.operators.features import feature_pages, label_features
+from hearthwalk.operators.features import feature_history, feature_pages, label_features
 from hearthwalk.sources.scratch import stage
 from hearthwalk.sources.tables import Tables
 
@@ -52,6 +52,12 @@ def booked_pairs(tables: Tables, config: RunConfig) -> DataFrame:
     return distinct_bookings(tables.sessions(config.feature_window))
 
 
+def pages_and_booked_pairs(tables: Tables, config: RunConfig) -> tuple[DataFrame, DataFrame]:
+    """The ``staged_pages`` and the distinct booked pairs, from one scan of the feature window."""
+    pages, booked = feature_history(tables.sessions(config.feature_window))
+    return pages, booked.drop("session_date").distinct()
+
+
 def training_table(tables: Tables, config: RunConfig) -> DataFrame:
     """The features and label of every pair viewed in the feature window."""
-    return label_features(staged_pages(tables, config), booked_pairs(tables, config))
+    return label_features(*pages_and_booked_pairs(tables, config))

@@ -1,19 +1,23 @@
-"""The training job: learn a booking model, save it, and test it on clients it has not seen."""
+"""Getting a booking model: build its training rows, learn and test it, or import one."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthwalk.config import RunConfig
+from hearthwalk.config import DateRange, RunConfig
 from hearthwalk.jobs.inputs import training_table
 from hearthwalk.models.boosting import fit_trees
 from hearthwalk.models.evaluation import model_quality, tally
+from hearthwalk.models.tree_files import read_trees
 from hearthwalk.models.trees import score_propensity
 from hearthwalk.operators.clickstream import PAIR
-from hearthwalk.operators.features import FEATURES
+from hearthwalk.operators.features import FEATURES, features_as_of
+from hearthwalk.sources.daily import replace_days
 from hearthwalk.sources.scratch import stage
 from hearthwalk.sources.tables import Tables, small_table
 
@@ -58,6 +62,29 @@ def run_training(
     return tested
 
 
+def write_features_as_of(
+    tables: Tables, dates: Sequence[date], history_days: int, outcome_days: int, output: str
+) -> DataFrame:
+    """Store leak-free training rows for ``dates``, and return them as stored.
+
+    They go to ``output/features_as_of``, by ``as_of``; a rerun replaces only its own dates.
+    """
+    days = DateRange(
+        min(dates) - timedelta(days=history_days - 1), max(dates) + timedelta(days=outcome_days)
+    )
+    rows = features_as_of(tables.sessions(days), dates, history_days, outcome_days)
+    table = f"{output}/features_as_of"
+    replace_days(rows, table, "as_of", dates)
+    stored = tables.spark.read.schema(rows.schema).parquet(table)
+    return stored.where(F.col("as_of").isin(*dates)).select(*rows.columns)
+
+
+def import_model(spark: SparkSession, json_file: str, output: str) -> DataFrame:
+    """Save the trees of ``json_file`` as a model in ``output``, and return it as loaded back."""
+    save_model(read_trees(spark, json_file), output)
+    return load_model(spark, output)
+
+
 def save_model(nodes: DataFrame, folder: str) -> None:
     """Store a node table together with the order of the features that its indexes stand for."""
     nodes.write.parquet(f"{folder}/model_nodes.parquet")

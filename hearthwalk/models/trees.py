@@ -8,6 +8,7 @@ one leaf per tree, and the prediction is the logistic function of the margin.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -47,6 +48,35 @@ def score_propensity(
     return scored.select(*rows.columns, (1 / (1 + F.exp(-F.col("_margin")))).alias(name))
 
 
+def node_traffic(tallies: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``nodes`` with the ``pairs`` that reach each, and the ``mean_prediction`` for those.
+
+    ``tallies`` has the number of ``pairs`` for each distinct vector of ``FEATURES``.
+    """
+    roots = nodes.where("node_depth = 0").agg(F.collect_list("node_id")).scalar()
+    scored = stage(score_propensity(tallies.select(*FEATURES, "pairs"), nodes))
+    places = scored.withColumn("roots", roots).withColumn("node_id", F.explode("roots"))
+    levels, descending = [], True
+    while descending:
+        at_node, measured = stage_and_measure(
+            lookup(places.select(*scored.columns, "node_id"), nodes, ["node_id"]),
+            splits=F.count_if(F.col("feature_index") != LEAF),
+        )
+        levels.append(at_node)
+        places = at_node.where(F.col("feature_index") != LEAF).withColumn("node_id", _next_node())
+        descending = measured["splits"] > 0
+    mean = F.expr("sum(pairs * prediction) / sum(pairs) AS mean_prediction")
+    visits = reduce(DataFrame.unionByName, levels)
+    traffic = visits.groupBy("node_id").agg(F.sum("pairs").alias("pairs"), mean)
+    return nodes.join(traffic, "node_id", "left").fillna({"pairs": 0})
+
+
+def _next_node() -> Column:
+    """Where a row with ``FEATURES`` goes from the node that it has been joined with."""
+    below = F.get(assemble_features(), F.col("feature_index")) < F.col("node_value")
+    return F.when(below, F.col("yes_id")).otherwise(F.col("no_id"))
+
+
 def _compile(nodes: Mapping[int, Row]) -> Column:
     """The margin as nested conditionals, which Spark turns into JVM code."""
 
@@ -75,8 +105,7 @@ def _descend(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     places = rows.select(*FEATURES).distinct().withColumn("roots", roots)
     places = places.select(*FEATURES, F.explode("roots").alias("node_id"))
 
-    below = F.get(assemble_features(), F.col("feature_index")) < F.col("node_value")
-    following = F.when(below, F.col("yes_id")).otherwise(F.col("no_id")).alias("node_id")
+    following = _next_node().alias("node_id")
     descending = True
     while descending:
         for _ in range(_LEVELS_PER_STAGE):

@@ -7,6 +7,7 @@ Functions that take ``pages`` expect the rows of ``feature_pages``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ from hearthwalk.operators.pages import (
     SEARCH_DIMENSIONS,
     merge_copies,
     page_hits,
+    pages_and_bookings,
 )
+from hearthwalk.sources.scratch import stage
 
 # The model's features, in the order of its feature indexes.
 ITEM_FEATURES = (
@@ -57,6 +60,14 @@ def feature_pages(sessions: DataFrame, *categories: str) -> DataFrame:
     return merge_copies(feature_hits(sessions, *categories))
 
 
+def feature_history(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``feature_pages`` and the (session_date, client_id, item_id) booked, from one scan."""
+    names = [name for names in _FEATURE_DIMENSIONS.values() for name in names]
+    both = stage(pages_and_bookings(sessions, list(_FEATURE_DIMENSIONS), names))
+    booked = both.selectExpr("session_date", "client_id", "booked_item AS item_id").dropna()
+    return both.where("booked_item IS NULL").drop("booked_item"), booked
+
+
 def item_views(pages: DataFrame) -> DataFrame:
     """The views that name a home, with that name as ``item_id`` and the raw item features."""
     named = pages.where((F.col("event_category") == ITEM_PAGE) & (F.col("product_id") != NO_ITEM))
@@ -149,6 +160,32 @@ def label_features(pages: DataFrame, bookings: DataFrame) -> DataFrame:
     return marked.select(*PAIR, *FEATURES, "booking_flag", "booker")
 
 
+def features_as_of(
+    sessions: DataFrame, dates: Sequence[date], history_days: int, outcome_days: int
+) -> DataFrame:
+    """For each ``as_of`` of ``dates``, the ``FEATURES`` of the pairs viewed in the days up to it.
+
+    ``booked_before`` tells whether the pair was booked in those ``history_days``, and
+    ``booked_next`` whether it was in the ``outcome_days`` after. Only the export day of a session
+    counts, so nothing that arrived later leaks in. All dates share one scan.
+    """
+
+    def dated(rows: DataFrame, last_day: int) -> DataFrame:
+        """A copy of each row for each date that it concerns, as a client of that date alone."""
+        copies = rows.withColumn("as_of", F.explode(F.lit(sorted(set(dates)))))
+        return (
+            copies.withColumn("day", F.date_diff("session_date", "as_of"))
+            .where(F.col("day").between(1 - history_days, last_day) & ~F.isnull("client_id"))
+            .withColumn("client_id", F.struct("as_of", "client_id"))
+        )
+
+    pages, booked = feature_history(sessions)
+    flags = F.expr("max(int(day <= 0)) AS booked_before"), F.expr("max(int(day > 0)) booked_next")
+    outcomes = dated(booked, outcome_days).groupBy(*PAIR).agg(*flags)
+    labelled = pair_features(dated(pages, 0)).join(outcomes, PAIR, "left").fillna(0)
+    return labelled.select("client_id.*", "item_id", *FEATURES, "booked_before", "booked_next")
+
+
 def cast_failures(pages: DataFrame) -> DataFrame:
     """The feature values that are neither numbers nor known placeholders, and when they occurred.
 

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from hearthwalk.functions.codegen import unfused
 from hearthwalk.operators.clickstream import (
+    BOOKING,
     ITEM_PAGE,
     SEARCH_PAGE,
     VISIT_COLUMNS,
     filter_event,
     flatten_hits,
+    opens_page,
 )
 
 # The index under which the site tracks each custom dimension.
@@ -50,6 +52,8 @@ PAGE_KEY = (*VISIT_COLUMNS, "time_ms", "hit_number")
 # Of a client's pages, the latest is the one that is greatest in these columns.
 RECENCY = ("visit_start", "hit_number", "time_ms", "visit_id", "session_date")
 
+_PAGE_FIELDS = ("time_ms", "hit_number", "event_category", "event_action", "custom_dimensions")
+
 
 def page_hits(sessions: DataFrame, categories: Sequence[str], names: Sequence[str]) -> DataFrame:
     """One row per hit that opens a page: ``event_category``, ``PAGE_KEY`` and the named dimensions.
@@ -57,14 +61,29 @@ def page_hits(sessions: DataFrame, categories: Sequence[str], names: Sequence[st
     Where a hit repeats an index, the greatest value as text wins. Sorting a hit's entries once,
     descending, puts that value first, so the dimensions are never exploded into rows.
     """
-    hits = flatten_hits(
-        sessions, "time_ms", "hit_number", "event_category", "event_action", "custom_dimensions"
-    )
+    hits = filter_event(flatten_hits(sessions, *_PAGE_FIELDS), *categories)
+    return _with_dimensions(hits, ["event_category", *PAGE_KEY], names)
+
+
+def pages_and_bookings(
+    sessions: DataFrame, categories: Sequence[str], names: Sequence[str]
+) -> DataFrame:
+    """The merged ``page_hits`` and, from the same scan, further rows with a ``booked_item``."""
+    hits = flatten_hits(sessions, *_PAGE_FIELDS, "action_type", "product")
+    is_page, is_booking = opens_page(*categories), F.col("action_type") == BOOKING
+    as_page = F.when(is_page, F.array(F.lit(None).cast("string")))
+    as_bookings = F.when(is_booking, F.array_compact("product.product_sku"))
+    roles = F.explode(F.flatten(F.array_compact(F.array(as_page, as_bookings))))
+    entries = hits.where(is_page | is_booking).withColumn("booked_item", roles)
+    kept = ["event_category", *PAGE_KEY, "booked_item"]
+    return merge_copies(_with_dimensions(entries, kept, names), "booked_item")
+
+
+def _with_dimensions(hits: DataFrame, kept: Sequence[str], names: Sequence[str]) -> DataFrame:
     return (
-        filter_event(hits, *categories)
-        .withColumn("entries", F.sort_array("custom_dimensions", asc=False))
-        .select("event_category", *PAGE_KEY, "entries.dim_index", "entries.dim_value")
-        .select("event_category", *PAGE_KEY, *[_first_value(name) for name in names])
+        hits.withColumn("entries", F.sort_array("custom_dimensions", asc=False))
+        .select(*kept, "entries.dim_index", "entries.dim_value")
+        .select(*kept, *[_first_value(name) for name in names])
     )
 
 
@@ -72,10 +91,11 @@ def _first_value(name: str) -> Column:
     return unfused(f"get(dim_value, array_position(dim_index, {DIMENSIONS[name]}) - 1)").alias(name)
 
 
-def merge_copies(hits: DataFrame) -> DataFrame:
+def merge_copies(hits: DataFrame, *more_keys: str) -> DataFrame:
     """Merge ``page_hits`` that are copies of one page, keeping each dimension's greatest text."""
     # A maximum of text is found by sorting, which is quick if the first key tells most rows apart.
     key = sorted(("event_category", *PAGE_KEY), key=lambda name: name != "visit_start")
+    key += more_keys
     greatest = [F.max(name).alias(name) for name in hits.columns if name not in key]
     return hits.groupBy(*key).agg(*greatest).select(*hits.columns)
 

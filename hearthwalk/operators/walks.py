@@ -154,6 +154,22 @@ def visit_counts(walks: DataFrame, owner: Sequence[str] = ("origin",)) -> DataFr
     )
 
 
+def credited_visit_counts(walks: DataFrame) -> DataFrame:
+    """The ``visit_counts``, with each visit credited to the first home of its walk.
+
+    ``because`` is the node with the most credit, the least in a tie, and ``because_visits`` its
+    credit; ``origins`` counts the nodes with any.
+    """
+    credits = visit_counts(walks.withColumn("because", F.col("path")[0]), ("origin", "because"))
+    return credits.groupBy("origin", "node").agg(
+        F.sum("visits").alias("visits"),
+        F.min("first_seen").alias("first_seen"),
+        F.min(F.struct(-F.col("visits"), "because"))["because"].alias("because"),
+        F.max("visits").alias("because_visits"),
+        F.count("*").alias("origins"),
+    )
+
+
 def top_k_items(counts: DataFrame, k: int, owner: Sequence[str] = ("origin",)) -> DataFrame:
     """Each owner's ``k`` most visited items, with ``list_rank``. Ties go to the earlier visit."""
     return top_k(counts, owner, [F.desc("visits"), "first_seen"], k, "list_rank")

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from hearthwalk.config import RunConfig
 from hearthwalk.functions import text
-from hearthwalk.jobs import inputs
+from hearthwalk.jobs import inputs, training
 from hearthwalk.models import trees
 from hearthwalk.operators import features, monitoring, pages
 from hearthwalk.operators.clickstream import ITEM_PAGE, PAIR, SEARCH_PAGE
 from hearthwalk.plans.defaults import DEFAULTS
+from hearthwalk.sources.scratch import new_folder
 from hearthwalk.sources.tables import Tables
 
+OUTCOME_DAYS, OUTCOME_PERIODS = 7, 4
+
 
 def item_view_dimensions(
     spark: SparkSession, folder: str, config: RunConfig = DEFAULTS
@@ -100,11 +103,17 @@ def labelled_features(spark: SparkSession, folder: str, config: RunConfig = DEFA
 
 def keep_bookers(spark: SparkSession, folder: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """The features of the pairs that the scoring job scores: those viewed by bookers."""
-    tables = Tables(spark, folder)
-    everyone = inputs.staged_pages(tables, config)
-    return features.pair_features(
-        features.keep_bookers(everyone, inputs.booked_pairs(tables, config))
-    )
+    everyone, bookings = inputs.pages_and_booked_pairs(Tables(spark, folder), config)
+    return features.pair_features(features.keep_bookers(everyone, bookings))
+
+
+def point_in_time_features(
+    spark: SparkSession, folder: str, config: RunConfig = DEFAULTS
+) -> DataFrame:
+    """The features as they were known before each of the last four weeks, and what was booked."""
+    dates = [config.days_ago(1 + OUTCOME_DAYS * n) for n in range(OUTCOME_PERIODS, 0, -1)]
+    tables, output = Tables(spark, folder), new_folder(spark, "features")
+    return training.write_features_as_of(tables, dates, config.feature_days, OUTCOME_DAYS, output)
 
 
 def search_before_view(spark: SparkSession, folder: str, config: RunConfig = DEFAULTS) -> DataFrame:
@@ -116,9 +125,7 @@ def feature_null_profile(
     spark: SparkSession, folder: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
     """How often each model column is missing before it is filled with zeros."""
-    tables = Tables(spark, folder)
-    bookings = inputs.booked_pairs(tables, config)
-    return monitoring.feature_gaps(inputs.staged_pages(tables, config), bookings)
+    return monitoring.feature_gaps(*inputs.pages_and_booked_pairs(Tables(spark, folder), config))
 
 
 def feature_cast_failures(

@@ -1,6 +1,12 @@
 """The results of ``features`` in plain DuckDB SQL, for the default settings."""
 
-from hearthwalk.plans.clicks_sql import ALL_HITS, DISTINCT_BOOKINGS, IN_FEATURE_WINDOW, YESTERDAY
+from hearthwalk.plans.clicks_sql import (
+    ALL_HITS,
+    DAILY_BOOKINGS,
+    DISTINCT_BOOKINGS,
+    IN_FEATURE_WINDOW,
+    YESTERDAY,
+)
 
 ITEM_COLUMNS = (
     "product_pax, product_stars, product_bedrooms, product_wifi, product_pool, product_pets"
@@ -144,6 +150,24 @@ SELECT * FROM ({FILL_NULLS})
 WHERE client_id IN (SELECT client_id FROM ({LABELLED_FEATURES}) WHERE booker)
 """
 
+
+def _features_as_of(day: str) -> str:
+    history = f"session_date BETWEEN {day} - 59 AND {day}"
+    outcome = f"session_date BETWEEN {day} + 1 AND {day} + 7"
+    return f"""
+    SELECT {day} AS as_of, client_id, item_id, {FEATURE_COLUMNS},
+           coalesce(earlier, false)::INT AS booked_before, coalesce(later, false)::INT AS booked_next
+    FROM ({pair_features_where(history)}) LEFT JOIN (
+        SELECT client_id, item_id, bool_or({history}) AS earlier, bool_or({outcome}) AS later
+        FROM ({DAILY_BOOKINGS}) GROUP BY ALL
+    ) USING (client_id, item_id)
+    """
+
+
+POINT_IN_TIME_FEATURES = " UNION ALL ".join(
+    _features_as_of(f"DATE '2024-01-{day:02d}'") for day in (2, 9, 16, 23)
+)
+
 SEARCH_BEFORE_VIEW = f"""
 WITH views AS (
     SELECT DISTINCT client_id, item_id, hit_sec AS view_sec FROM ({ALL_ITEM_VIEWS})

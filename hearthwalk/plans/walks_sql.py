@@ -1,5 +1,6 @@
 """The results of ``walks`` in plain DuckDB SQL, for the default settings."""
 
+from hearthwalk.plans.clicks_sql import EXTRACT_CLICKS
 from hearthwalk.plans.graph_sql import BUILD_GRAPH, DOMINANT_COUNTRY
 
 
@@ -58,3 +59,22 @@ KEEP_LONG_LISTS = f"""
 SELECT client_id, list_rank, item_id, country, visits FROM ({_RANKED})
 WHERE list_rank <= 25 QUALIFY count(*) OVER (PARTITION BY client_id) >= 10
 """
+
+LIST_REASONS = f"""
+WITH credits AS (
+    SELECT client_id, item_id, because_item, count(*) AS credit, min(10 * walk + step) AS seen
+    FROM (
+        SELECT *, arg_min(item_id, step) OVER (PARTITION BY client_id, walk) AS because_item
+        FROM ({VISITS})
+    ) GROUP BY ALL
+), best AS (
+    SELECT *, (sum(credit) OVER home)::BIGINT AS visits, min(seen) OVER home AS first_seen,
+           count(*) OVER home AS origins
+    FROM credits WINDOW home AS (PARTITION BY client_id, item_id)
+    QUALIFY rank() OVER (home ORDER BY credit DESC, because_item) = 1
+), own AS (SELECT DISTINCT client_id, item_id, true AS clicked FROM ({EXTRACT_CLICKS}))
+SELECT client_id, (rank() OVER (client ORDER BY visits DESC, first_seen))::INT AS list_rank, item_id,
+       visits, because_item, credit AS because_visits, origins, clicked IS NOT NULL AS own_item
+FROM best LEFT JOIN own USING (client_id, item_id) WINDOW client AS (PARTITION BY client_id)
+QUALIFY list_rank <= 25 AND count(*) OVER client >= 10
+"""

@@ -2,12 +2,13 @@
 
 import json
 import math
+from argparse import Namespace
 from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
 
-from hearthwalk.cli import build_parser, main
+from hearthwalk.cli import Invocation, build_parser, main
 from hearthwalk.config import DateRange
 from hearthwalk.delivery.senders import FolderSender
 from hearthwalk.jobs import backtest, ingest, stores
@@ -189,6 +190,15 @@ def test_the_commands_chain_through_their_files(spark, small_folder, tmp_path, m
     main(["deliver", *night, *days, "--send-to", str(site), *quickly])
     assert len(list(site.glob("*.json"))) > 1 and max(map(len, received(site).values())) == 12
 
+    whole = [*night, *quickly, "--top-k", "12", "--output", str(tmp_path / "night"), "--send-to"]
+    main(["nightly", *whole, str(tmp_path / "same")])
+    main(["deliver", *whole, str(tmp_path / "again"), "--day", "2024-01-30"])
+    step_by_step, at_once = (
+        {path.name: path.read_text() for path in folder.iterdir()}
+        for folder in (site, tmp_path / "same")
+    )
+    assert step_by_step == at_once and not (tmp_path / "again").exists()
+
     main(["update-stores", *night, *days])
     stored = stores.AffinityStore(spark, f"{output}/affinity", CONFIG).read()
     assert_matches_sql(stored, small_folder, storage_sql.INCREMENTAL_AFFINITY)
@@ -210,6 +220,11 @@ def test_the_stream_command_drains_its_inbox(spark, tmp_path, monkeypatch):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
 
 
+def test_a_plain_folder_is_resolved_on_the_shared_file_system(spark):
+    arguments = Namespace(send_to="/shared/site", headers_file=None)
+    assert Invocation(arguments, Tables(spark, "")).sender.folder == "file:/shared/site"
+
+
 def test_the_run_date_is_never_taken_from_the_clock(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["score", "--data", "in", "--output", "out"])
