@@ -44,7 +44,11 @@ def start_independent_tests(request, tmp_path_factory) -> Iterator[None]:
 
     with ThreadPoolExecutor(THREADS) as pool:
         for test in filter(_is_independent, request.session.items):
-            arguments = _parameters(test) | {name: provide(name) for name in _fixtures(test)}
+            try:
+                arguments = _parameters(test) | {name: provide(name) for name in _fixtures(test)}
+            except LookupError:
+                # Missing sample data is then reported for just the tests that need it.
+                continue
             test.stash[_OUTCOME] = pool.submit(test.function, **arguments)
         yield
         pool.shutdown(cancel_futures=True)
