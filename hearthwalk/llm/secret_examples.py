@@ -1,7 +1,7 @@
-"""Labelled findings to start from, for a team that has not reviewed any of its own yet.
+"""Labelled findings to start from, for a team that has not labelled any of its own yet.
 
 Every value is drawn at random from a description of its shape, so none is a real credential. Once
-there are reviewed findings, train on those, alone or together with these.
+there are real findings, train on those, alone or together with these.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hearthwalk.llm.secret_features import DICTIONARY, ISSUER_PREFIXES
 from hearthwalk.llm.secret_scan import SecretForest, train_secret_forest
 
-EXAMPLES_PER_CASE = 100
+EXAMPLES_PER_CASE = 200
 
 
 class _Shape(NamedTuple):
@@ -38,7 +38,7 @@ _SYLLABLES = [onset + rest for onset in _ONSETS for rest in "a e i o u au ei er
 
 _ISSUED = [
     _Shape(list(ascii_uppercase + "234567"), 16, 16, ["AKIA", "ASIA"]),
-    _Shape(list(ascii_uppercase + digits), 16, 16, ["AKIA", "ASIA"]),
+    _Shape(list(ascii_uppercase + 2 * digits), 16, 16, ["AKIA", "ASIA"]),
     _Shape(_ALPHANUMERIC, 20, 60, ISSUER_PREFIXES),
     _Shape([*_ALPHANUMERIC, "-", "_"], 30, 400, ISSUER_PREFIXES),
 ]
@@ -47,7 +47,11 @@ _HEXADECIMAL = [
     _Shape([digit.upper() for digit in _HEX], 12, 64),
     _Shape([*_HEX, "-", "-"], 36, 36),
 ]
-_RANDOM = [_Shape(_ALPHANUMERIC, 16, 64), _Shape([*_ALPHANUMERIC, "+", "/"], 20, 88)]
+_RANDOM = [
+    _Shape(_ALPHANUMERIC, 16, 64),
+    _Shape(list(ascii_letters), 16, 40),
+    _Shape([*_ALPHANUMERIC, "+", "/"], 20, 88),
+]
 _PASSWORDS = [
     _Shape([*_ALPHANUMERIC, *"!#$%&*@"], 8, 24),
     _Shape(list(ascii_lowercase + digits), 8, 32),

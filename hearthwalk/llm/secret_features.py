@@ -42,7 +42,8 @@ _PRIVATE_KEY = r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\w+/=\s\\]*+(?:-----END [A-Z
 _URL_PASSWORD = r"(?<=:)(?<=://[\w.-]{1,64}:)[^\s/@]++(?=@)"
 _ASSIGNED_VALUE = r"""(?<=[=:][ "']|[=:] ["']|[=:])(?!//)[^\s"'`,;<>]{6,}+"""
 _NO_PLAIN_WORD = rf"(?![A-Z]?[a-z]++(?!{_RUN}))"
-_LONG_RUN = rf"(?={_RUN}{{16}}){_NO_PLAIN_WORD}{_RUN}++(?:\.[\w-]{{16,}}+){{0,2}}(?:==?(?![\w\"']))?"
+_SIGNED_PARTS, _PADDING = r"(?:\.[\w-]{16,}+){0,2}", r"""(?:==?(?![\w"']))?"""
+_LONG_RUN = rf"(?={_RUN}{{16}}){_NO_PLAIN_WORD}{_RUN}++{_SIGNED_PARTS}{_PADDING}"
 
 # A candidate is a private key, the password in a URL, any assigned value, or a long run of key
 # characters that is not just a word. The pattern is generous; the forest sorts out the rest.
@@ -75,7 +76,7 @@ def feature_expressions(dictionary: Sequence[str] = DICTIONARY) -> dict[str, str
         "digits": share_of("[0-9]"),
         "letters": share_of(r"\p{L}"),
         "dictionary_coverage": share_of(_any_of(dictionary)),
-        "issuer_prefix": has("found.value", f"^(?:{'|'.join(ISSUER_PREFIXES)})"),
+        "issuer_prefix": has("found.value", f"^(?:{'|'.join(ISSUER_PREFIXES)})[^_]{{12}}"),
         "secret_path": has("found.path", _as_word(SECRET_PLACES)),
         "harmless_path": has("found.path", _as_word(HARMLESS_PLACES)),
         "named_secret": has("found.before", rf"{_as_word(SECRET_WORDS)}{gap}|://[\w.-]+:$"),

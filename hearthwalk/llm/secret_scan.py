@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthwalk.llm.secret_features import (
@@ -28,6 +28,10 @@ THRESHOLD = 0.5
 MARKER = "[SECRET]"
 MAX_TRAINING_FINDINGS = 200_000
 
+# A text is its gaps with the matches between them.
+_MATCHES = f"regexp_extract_all(text, {sql_text(CANDIDATE)}, 0)"
+_GAPS = f"split(text, {sql_text(CANDIDATE)}, -1)"
+
 
 @dataclass(frozen=True)
 class SecretForest:
@@ -44,13 +48,13 @@ class SecretForest:
 
 def train_secret_forest(
     findings: DataFrame,
-    trees: int = 20,
-    max_depth: int = 8,
+    trees: int = 24,
+    max_depth: int = 10,
     dictionary: Sequence[str] = DICTIONARY,
     max_findings: int = MAX_TRAINING_FINDINGS,
     seed: int = 0,
 ) -> SecretForest:
-    """Learn from reviewed (value, before, after, path, is_secret) ``findings``.
+    """Learn from labelled (value, before, after, path, is_secret) ``findings``.
 
     At most ``max_findings`` distinct ones are used, chosen by hash. Rows without a verdict are
     ignored, and other nulls are empty. Unless both verdicts occur, the forest gives every
@@ -78,7 +82,7 @@ def train_secret_forest(
         numTrees=trees,
         maxDepth=max_depth,
         minInstancesPerNode=3,
-        featureSubsetStrategy="0.5",
+        featureSubsetStrategy="0.6",
         seed=seed,
     )
     return SecretForest(_as_sql(findings.sparkSession, learner.fit(laid_out)), tuple(dictionary))
@@ -90,7 +94,7 @@ def find_secrets(
     """One row for each candidate in (doc_id, text) ``docs`` that scores ``threshold`` or more.
 
     Returns (doc_id, start, length, score, value, before, after, path), with ``start`` in code
-    points from 0. With the threshold 0 that is every candidate, ready to be reviewed and learned
+    points from 0. With the threshold 0 that is every candidate, ready to be labelled and learned
     from. The column ``path`` tells where a document is from; null is an unknown place. Null and
     empty texts have no candidate, and a repeated row repeats its findings.
     """
@@ -102,8 +106,8 @@ def find_secrets(
             'found', {_finding("value", "gaps[i]", "gaps[i + 1]", "path")}))""",
     )
     listed = _let("matches", _MATCHES, f"if(size(matches) > 0, {candidates}, NULL)")
-    numbered = docs.select(
-        "doc_id", "text", _column(path).alias("path"), F.monotonically_increasing_id().alias("row")
+    numbered = docs.selectExpr(
+        "doc_id", "text", f"{_quoted(path)} AS path", "monotonically_increasing_id() AS row"
     )
     # Staging fixes the row numbers before they become the key of a shuffle.
     scored = stage(
@@ -136,11 +140,6 @@ def redact_secrets(
     return docs.withColumn("text", F.expr(_let("path", _quoted(path), text)))
 
 
-# A text is its gaps with the matches between them.
-_MATCHES = f"regexp_extract_all(text, {sql_text(CANDIDATE)}, 0)"
-_GAPS = f"split(text, {sql_text(CANDIDATE)}, -1)"
-
-
 def _let(name: str, value: str, body: str) -> str:
     """SQL for ``body``, in which ``name`` stands for ``value``, evaluated only once."""
     return f"transform(array({value}), {name} -> {body})[0]"
@@ -150,10 +149,6 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _column(name: str) -> Column:
-    return F.col(_quoted(name))
-
-
 def _finding(value: str, before: str, after: str, path: str) -> str:
     return f"""named_struct(
         'value', coalesce({value}, ''),

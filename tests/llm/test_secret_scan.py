@@ -1,6 +1,8 @@
 """What the forest finds, spares and redacts. Every credential here is made up for the test."""
 
+import random
 import re
+from string import ascii_letters, ascii_uppercase, digits, hexdigits
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +58,15 @@ def test_secrets_are_found_and_redacted_and_nothing_else_is(spark):
     assert_rows(redacted.select("doc_id", "text"), expected + [row[:2] for row in clean])
 
 
+def test_no_key_of_a_common_form_slips_through(spark):
+    draw = random.Random(0)
+    forms = [("AKIA{}", ascii_uppercase + digits, 16), ("password={}", hexdigits[:16], 18)]
+    forms += [("api_key: {}", ascii_letters + digits, 24), ("sk-{}", ascii_letters + digits, 32)]
+    texts = [form.format("".join(draw.choices(pool, k=size))) for form, pool, size in forms * 500]
+    docs = table(spark, [document(n, f"as {text} in") for n, text in enumerate(texts)])
+    assert find_secrets(docs, starter_forest(spark)).count() == len(texts)
+
+
 def test_the_path_decides_about_a_random_string_without_a_name(spark):
     paths = ["app/.env", "docs/intro.md"]
     docs = table(spark, [document(n, f"a {RANDOM} b", source=p) for n, p in enumerate(paths)])
@@ -68,17 +79,17 @@ def test_the_forest_is_right_about_findings_that_it_has_not_seen(spark):
     assert unseen.selectExpr(f"avg(int({right}))").first()[0] > 0.97
 
 
-def test_a_forest_follows_the_reviewed_findings_that_it_is_given(spark):
-    reviewed = [(f"{HEX}{n}", ["id: ", None][n % 2], None, None, n % 2 == 0) for n in range(40)]
-    reviewed += [reviewed[0], (None, None, None, None, False), (HEX, "", "", "", None)]
-    forest = train_secret_forest(table(spark, reviewed, FINDINGS), trees=5)
+def test_a_forest_follows_the_labelled_findings_that_it_is_given(spark):
+    labelled = [(f"{HEX}{n}", ["id: ", None][n % 2], None, None, n % 2 == 0) for n in range(40)]
+    labelled += [labelled[0], (None, None, None, None, False), (HEX, "", "", "", None)]
+    forest = train_secret_forest(table(spark, labelled, FINDINGS), trees=5)
     docs = table(spark, [document(1, f"id: {HEX}"), document(2, HEX)])
     assert [row.doc_id for row in find_secrets(docs, forest).collect()] == [1]
 
 
-@pytest.mark.parametrize("reviewed, found", [([], 1), ([(HEX, "", "", "", False)], 0)])
-def test_without_both_verdicts_all_candidates_fare_alike(spark, reviewed, found):
-    forest = train_secret_forest(table(spark, reviewed, FINDINGS))
+@pytest.mark.parametrize("labelled, found", [([], 1), ([(HEX, "", "", "", False)], 0)])
+def test_without_both_verdicts_all_candidates_fare_alike(spark, labelled, found):
+    forest = train_secret_forest(table(spark, labelled, FINDINGS))
     assert find_secrets(table(spark, [document(1, HEX)]), forest).count() == found
     assert find_secrets(table(spark, []), forest).count() == 0
 
@@ -96,5 +107,6 @@ def test_the_query_finds_the_tokens_in_the_sample_documents(spark, medium_folder
         for row in sample_rows(medium_folder, "documents")
         for match in pattern.finditer(row["text"])
     ]
+    found = queries.leaked_secrets(spark, medium_folder).select("doc_id", "start", "length")
     assert expected
-    assert_rows([row[:3] for row in queries.leaked_secrets(spark, medium_folder).collect()], expected)
+    assert_rows(found, expected)
