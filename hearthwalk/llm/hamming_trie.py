@@ -2,8 +2,8 @@
 
 The join descends pairs of trie nodes together, adds up the bits in which their paths differ, and
 drops a pair as soon as that exceeds the error budget. Spark takes the top of the trie, a byte per
-round, until both nodes of a pair are small; a task then takes that pair down to the leaves. A dense
-cluster of fingerprints thus gets more rounds, and never a larger task.
+pass, until both nodes of a pair are small; a task then takes that pair down to the leaves. A dense
+cluster of fingerprints thus gets more passes, and never a larger task.
 
 If two fingerprints differ in at most k bits, one of their halves holds at most k / 2 of these. So
 there are two tries, one beginning with each half, and the budget is halved for their first 32

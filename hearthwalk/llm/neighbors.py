@@ -59,6 +59,19 @@ def nearest_neighbors(
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+def measure_recall(
+    vectors: DataFrame, queries: DataFrame, k: int, relaxation: float = RELAXATION
+) -> float:
+    """The share of the exact neighbours that ``relaxation`` finds, or 1 if there are none.
+
+    This searches twice, so tune the factor on a few thousand ``queries``.
+    """
+    exact, found = (nearest_neighbors(vectors, queries, k, factor) for factor in (1, relaxation))
+    hits = found.selectExpr("query_id", "vec_id", "1 AS hit").distinct()
+    judged = exact.join(hits, ["query_id", "vec_id"], "left")
+    return judged.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
+
+
 def _dealt(rows: DataFrame, part_rows: int, name: str) -> tuple[DataFrame, int]:
     """The usable rows with the number of their part in the column ``name``, and the parts."""
     usable, measured = stage_and_measure(

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from hearthwalk.sources.scratch import stage
 from tests.llm.corpus import ODD_DOCUMENTS, document, prose, table
@@ -37,6 +39,19 @@ def test_planted_cases_are_dealt_with_stage_by_stage(spark):
     assert ids(row for row in pieces if row.piece == 0) == ids(mixed)
 
 
+@pytest.mark.parametrize("name, function", corpus_pipeline.STAGES[:-1])
+def test_each_stage_passes_odd_rows_on_unchanged_or_drops_them(spark, name, function):
+    docs = table(spark, ODD_DOCUMENTS)
+    given, kept = docs.collect(), function(spark, docs, "").collect()
+    assert kept and all(row in given for row in kept)
+    assert name != "secret_scan" or len(kept) == len(given)
+
+
+def test_the_last_stage_packs_every_odd_row(spark):
+    pieces = corpus_pipeline.pack(spark, table(spark, ODD_DOCUMENTS), "")
+    assert pieces.where("piece = 0").count() == len(ODD_DOCUMENTS)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     table(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

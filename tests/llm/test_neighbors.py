@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from hearthwalk.llm import queries
-from hearthwalk.llm.neighbors import RELAXATION, nearest_neighbors
+from hearthwalk.llm.neighbors import RELAXATION, measure_recall, nearest_neighbors
 from hearthwalk.llm.vantage_tree import VantageTree
 from tests.comparison import assert_rows
 from tests.llm.corpus import sample_rows, table
@@ -57,6 +57,13 @@ def test_ties_copies_and_unusable_rows(large):
     assert_rows(found, list(plain_neighbors(usable, [r for r in usable if r[0] % 2 == 0], 5)))
 
 
+def test_measured_recall_is_that_against_scoring_every_pair(spark):
+    points = np.random.default_rng(0).normal(size=(2000, 6)).astype("float32").astype(float)
+    vectors = table(spark, list(enumerate(points.tolist())), VECTORS)
+    measured = measure_recall(vectors, vectors.where("vec_id % 20 = 0"), 20, relaxation=4)
+    assert measured == pytest.approx(recall_and_work(points, 4)[0]) and measured < 0.9
+
+
 def test_no_vectors_or_no_queries_give_no_rows(spark):
     nothing, one = table(spark, [], VECTORS), table(spark, [(1, [1.0])], VECTORS)
     assert nearest_neighbors(nothing, one, 3).collect() == []

@@ -49,8 +49,8 @@ def test_gradients_match_finite_differences():
 
 def test_the_sample_keeps_its_bounds_and_ignores_unusable_labels(large):
     docs = table(large, [document(n, f"{n} " * 50) for n in [*range(300), *[0] * 100, None]])
-    rows = [(n, n % 50 == 0) for n in range(300)] + [(50, 0), (None, 1), (0, None), (999, 1)]
-    labels = table(large, [(n, label if label is None else int(label)) for n, label in rows], LABELS)
+    rows = [(n, int(n % 50 == 0)) for n in range(300)] + [(50, 0), (None, 1), (0, None), (999, 1)]
+    labels = table(large, rows, LABELS)
     bounds = SampleBounds(texts_per_label=20, excerpt_chars=30)
     sample = sample_texts(docs, labels, bounds, seed=0)
     assert (sample[0].documents, sample[1].documents) == (294, 5)

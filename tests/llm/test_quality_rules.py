@@ -31,7 +31,8 @@ def plain_measures(doc_id, text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     seen = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(8)})
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    repeats = len({at + n for at in starts for n in range(8)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 20 or 100 * repeats > 30 * len(words)
     duplicates = len(lines) - len(set(lines))

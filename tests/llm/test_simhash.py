@@ -58,7 +58,9 @@ def clustered_fingerprints():
     return [signed(value) for value in values]
 
 
-@pytest.mark.parametrize("distance, subtree_size", [(0, 999), (1, 999), (2, 30), (3, 999), (5, 150)])
+@pytest.mark.parametrize(
+    "distance, subtree_size", [(0, 999), (1, 999), (2, 30), (3, 999), (5, 150)]
+)
 def test_the_trie_join_finds_every_close_pair_once(spark, distance, subtree_size):
     values = clustered_fingerprints()
     prints = table(spark, [(value,) for value in values], "fingerprint long")
