@@ -156,7 +156,8 @@ def _features_as_of(day: str) -> str:
     outcome = f"session_date BETWEEN {day} + 1 AND {day} + 7"
     return f"""
     SELECT {day} AS as_of, client_id, item_id, {FEATURE_COLUMNS},
-           coalesce(earlier, false)::INT AS booked_before, coalesce(later, false)::INT AS booked_next
+           coalesce(earlier, false)::INT AS booked_before,
+           coalesce(later, false)::INT AS booked_next
     FROM ({pair_features_where(history)}) LEFT JOIN (
         SELECT client_id, item_id, bool_or({history}) AS earlier, bool_or({outcome}) AS later
         FROM ({DAILY_BOOKINGS}) GROUP BY ALL

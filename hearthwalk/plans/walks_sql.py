@@ -73,8 +73,9 @@ WITH credits AS (
     FROM credits WINDOW home AS (PARTITION BY client_id, item_id)
     QUALIFY rank() OVER (home ORDER BY credit DESC, because_item) = 1
 ), own AS (SELECT DISTINCT client_id, item_id, true AS clicked FROM ({EXTRACT_CLICKS}))
-SELECT client_id, (rank() OVER (client ORDER BY visits DESC, first_seen))::INT AS list_rank, item_id,
-       visits, because_item, credit AS because_visits, origins, clicked IS NOT NULL AS own_item
+SELECT client_id, (rank() OVER (client ORDER BY visits DESC, first_seen))::INT AS list_rank,
+       item_id, visits, because_item, credit AS because_visits, origins,
+       clicked IS NOT NULL AS own_item
 FROM best LEFT JOIN own USING (client_id, item_id) WINDOW client AS (PARTITION BY client_id)
 QUALIFY list_rank <= 25 AND count(*) OVER client >= 10
 """

@@ -44,7 +44,7 @@ def test_prediction_lines_are_kept_or_set_aside_with_their_reason(spark, tmp_pat
     result = ingest.import_predictions(tables.inbox_lines(), f"{tmp_path}/out")
 
     reasons = ["header", "no_id", "bad_value", "bad_value", "malformed", "malformed"]
-    refused = [("predictions_1", n, reason, None, None, None) for n, reason in enumerate(reasons, 3)]
+    refused = [("predictions_1", n, why, None, None, None) for n, why in enumerate(reasons, 3)]
     assert_rows(result, [("predictions_1", 2, "ok", "1.10", "a,b", 0.5), *refused])
     assert_rows(Tables(spark, f"{tmp_path}/out").propensity_feed(), [("1.10", "a,b", 0.5)])
     set_aside = spark.read.parquet(f"{tmp_path}/out/rejected_prediction_lines")
@@ -183,7 +183,8 @@ def test_invalid_predictions_are_reported_and_never_usable(spark, tmp_path):
 
 
 def test_viewed_homes_rank_by_prediction_and_then_by_id(spark, tmp_path):
-    views = [view(item, {68: stars}, number=n) for n, (item, stars) in enumerate(["b1", "c5", "a1"])]
+    stars = {"b": "1", "c": "5", "a": "1"}
+    views = [view(item, {68: stars[item]}, number=n) for n, item in enumerate(stars)]
     tables = {"web_sessions": [session("u", *views)], "model_nodes": model((1, 3, 0.0, 1.0))}
     ranked = models.score_all_viewers(spark, write_tables(tmp_path, **tables))
     assert_rows(ranked.select("item_id", "item_rank"), [("c", 1), ("a", 2), ("b", 3)])
