@@ -72,7 +72,7 @@ def feature_expressions(dictionary: Sequence[str] = DICTIONARY) -> dict[str, str
         "length": length,
         "class_changes": rate_of(r"[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"),
         "vowel_changes": rate_of("(?i)[aeiouy][b-df-hj-np-tv-xz]"),
-        "repeats": rate_of(r"(.)(?=\1)"),
+        "blanked_out": has("found.value", r"(?:(.)\1{3}){2}$"),
         "digits": share_of("[0-9]"),
         "letters": share_of(r"\p{L}"),
         "dictionary_coverage": share_of(_any_of(dictionary)),
