@@ -27,6 +27,8 @@ def select_rows(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame
     wanted, found = stage_and_measure(
         decisions.where("times > 0"), shared=F.count_if(F.col("rows") > 1)
     )
+    # Hashing each partition's narrow decisions spares sorting the texts, at any size.
+    wanted = wanted.hint("shuffle_hash")
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
     chosen = lookup(keyed, wanted.where("rows = 1"), ["key"]).select("row", "times")
     if found["shared"]:
