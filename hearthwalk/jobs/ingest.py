@@ -35,22 +35,25 @@ def land_export(tables: Tables, output: str, days: DateRange | None = None) -> D
         raise ValueError("the export cannot be landed on top of itself")
     schemas.check_schema(spark.read.parquet(tables.path("web_sessions")).schema, schemas.SESSIONS)
     export = tables.sessions(days).withColumn("reason", rejection_reason())
-    # Repeats are counted by digest, apart from their removal, so a lost row upsets the balance.
-    digest = F.when(F.isnull("reason"), F.md5(F.to_json(F.struct(*schemas.SESSIONS.names))))
+    # These counts need only the clients and one field of the hits.
     received = stage(
-        export.select("session_date", "reason", digest.alias("digest"))
-        .groupBy("session_date")
-        .agg(
+        export.groupBy("session_date").agg(
             F.count("*").alias("rows_read"),
             F.count_if(F.col("reason") == "no_client").alias("no_client"),
             F.count_if(F.col("reason") == "no_hits").alias("no_hits"),
-            (F.count("digest") - F.count_distinct("digest")).alias("repeats"),
         )
     )
     export_days = days_of(received, "session_date")
 
-    usable = export.where("reason IS NULL").drop("reason").distinct()
-    replace_days(usable, landed.path("web_sessions"), "session_date", export_days)
+    # Rows read, repeats and rows kept are counted apart, so a lost row upsets the balance.
+    usable = (
+        export.where("reason IS NULL")
+        .groupBy(*schemas.SESSIONS.names)
+        .agg((F.count("*") - 1).alias("repeats"))
+    )
+    repeats = replace_days(
+        usable, landed.path("web_sessions"), "session_date", export_days, tally="repeats"
+    )
     rejected = export.where("reason IS NOT NULL")
     replace_days(rejected, f"{output}/rejected_sessions", "session_date", export_days)
 
@@ -59,7 +62,12 @@ def land_export(tables: Tables, output: str, days: DateRange | None = None) -> D
         .groupBy("session_date")
         .agg(F.count("*").alias("rows_kept"), F.sum(F.size("hits.hit_number")).alias("hits_kept"))
     )
-    return received.join(kept, "session_date", "left").fillna(0)
+    repeats_by_day = F.map_from_arrays(
+        F.lit(list(repeats)).cast("array<date>"),
+        F.lit(list(repeats.values())).cast("array<bigint>"),
+    )
+    counts = received.withColumn("repeats", repeats_by_day[F.col("session_date")])
+    return counts.join(kept, "session_date", "left").fillna(0)
 
 
 def import_events(events: DataFrame, output: str) -> None:

@@ -25,21 +25,32 @@ def replace_days(
     column: str,
     days: Collection[date],
     file_format: str = "parquet",
+    tally: str | None = None,
     **options,
-) -> None:
+) -> dict[date, int]:
     """Make ``rows`` the content of the given ``days``, in one pass over the data.
 
     Several days are rebalanced, which gives each files of a sensible size and spreads a very large
     one over many tasks. Spark leaves a day alone if it gets no rows, so those are emptied after.
+    The integer column ``tally`` is not stored; its sum for each day is returned instead.
     """
     written = Observation()
     balanced = rows.hint("rebalance", column) if len(days) > 1 else rows
-    observed = balanced.observe(written, F.collect_set(column).alias("days"))
-    writer = observed.write.format(file_format).options(partitionOverwriteMode="dynamic", **options)
+    tallied = {day.isoformat(): day for day in days} if tally else {}
+    sums = [
+        F.sum(F.when(F.col(column) == day, F.col(tally))).alias(name)
+        for name, day in tallied.items()
+    ]
+    # Observed after the last shuffle, a row counts once even if its task is run again.
+    observed = balanced.observe(written, F.collect_set(column).alias("days"), *sums)
+    stored = observed.drop(tally) if tally else observed
+    writer = stored.write.format(file_format).options(partitionOverwriteMode="dynamic", **options)
     writer.partitionBy(column).mode("overwrite").save(table)
+    no_rows = rows.select(*stored.columns).limit(0)
     for day in set(days) - set(written.get["days"]):
         if files.exists(rows.sparkSession, day_folder(table, column, day)):
-            replace_day(rows.limit(0), table, column, day, file_format, **options)
+            replace_day(no_rows, table, column, day, file_format, **options)
+    return {day: written.get[name] or 0 for name, day in tallied.items()}
 
 
 def day_folder(table: str, column: str, day: date) -> str:
