@@ -23,7 +23,7 @@ from hearthwalk.functions.draws import AUDIT_DRAWS, FAST_DRAWS, Draws
 from hearthwalk.operators.graph import CLIENT_SIDE, ITEM_SIDE, NODE, WeightAxis
 from hearthwalk.operators.joins import fits_broadcast, lookup, task_count
 from hearthwalk.operators.ordering import top_k
-from hearthwalk.sources.scratch import stage
+from hearthwalk.sources.scratch import stage, stage_and_measure
 
 # Shuffled walkers are staged after this many hops, which bounds what a lost executor costs.
 HOPS_PER_STAGE = 7
@@ -109,7 +109,8 @@ def random_walks(
     goes to an item and on to a client; going straight back is allowed. The result is partitioned
     by ``origin``, so counting and ranking a client's visits needs no further shuffle.
     """
-    walker_count = axis.client_count * config.walks_per_client
+    origins, found = stage_and_measure(axis.origins(starts), origins=F.count("*"))
+    walker_count = found["origins"] * config.walks_per_client
     arcs = axis.arcs_with_targets().select("arc_start", "arc_end", "dst_node", "dst_total")
     slots = SlotTable(axis, arcs, walker_count)
 
@@ -126,7 +127,7 @@ def random_walks(
     hops.pop()
 
     tasks = slots.tasks if slots.shuffled else task_count(starts, walker_count * config.walk_steps)
-    origins = axis.origins(starts).withColumn("origin", F.col("node")).repartition(tasks, "origin")
+    origins = origins.withColumn("origin", F.col("node")).repartition(tasks, "origin")
     identity = draws.identity(str(config.seed), "client_id", "walk")
     walkers = seed_walkers(origins, config.walks_per_client).withColumn(
         "identity", F.expr(identity)
