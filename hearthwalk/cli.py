@@ -68,6 +68,10 @@ class Invocation:
             return csv_files.read_predictions(self.tables.spark, path, self.args.multi_line_csv)
         return self.tables.propensity_feed()
 
+    @property
+    def page_store(self) -> stores.PageStore | None:
+        return stores.page_store(self.tables, self.args.stores) if self.args.stores else None
+
     @property
     def sender(self) -> Sender:
         target, headers_file = self.args.send_to, self.args.headers_file
@@ -82,14 +86,14 @@ class Invocation:
 
 def nightly(run: Invocation) -> None:
     """Score, recommend, archive and deliver; carries on where an earlier attempt stopped."""
-    model = run.tables.model_nodes()
-    night = NightlyRun(run.tables, model, run.audience, run.config, run.args.output, run.sender)
-    night.run(run.args.stop_after)
+    inputs = (run.tables, run.tables.model_nodes(), run.audience, run.config)
+    NightlyRun(*inputs, run.args.output, run.sender, run.page_store).run(run.args.stop_after)
 
 
 def score(run: Invocation) -> None:
     """Write the prediction file."""
-    run_propensity(run.tables, run.tables.model_nodes(), run.config, run.args.output)
+    model = run.tables.model_nodes()
+    run_propensity(run.tables, model, run.config, run.args.output, run.page_store)
 
 
 def recommend(run: Invocation) -> None:
@@ -154,7 +158,7 @@ def migrate_archive(run: Invocation) -> None:
 
 
 def update_stores(run: Invocation) -> None:
-    """Merge some days of sessions into the stores of views, affinity and reach."""
+    """Merge some days of sessions into the stores of pages, views, affinity and reach."""
     stores.add_days(run.tables, run.days, run.config, run.args.output, run.args.expire_views)
 
 
@@ -192,8 +196,8 @@ STREAM_JOBS = {
 
 def build_parser() -> argparse.ArgumentParser:
     """A sub-command per job, each with only the groups of options that it uses."""
-    common, settings, days, audience, predictions, site, inbox = (
-        argparse.ArgumentParser(add_help=False) for _ in range(7)
+    common, settings, days, audience, predictions, site, inbox, history = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
     )
     common.add_argument("--data", required=True, help="folder of the input tables")
     common.add_argument("--output", required=True, help="folder to write to")
@@ -225,6 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
     inbox.add_argument("--interval", help="such as '5 minutes'; by default, drain and stop")
     inbox.add_argument("--files-per-batch", type=int, help="by default, all that have arrived")
     inbox.add_argument("--state-partitions", type=int, help="fixed by the first start")
+    history.add_argument("--stores", help="folder of stores, which spare scanning a day twice")
 
     parser = argparse.ArgumentParser(prog="hearthwalk", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -235,9 +240,9 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    night = add(nightly, settings, audience, site)
+    night = add(nightly, settings, audience, site, history)
     night.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
-    add(score, settings)
+    add(score, settings, history)
     add(recommend, settings, audience, predictions)
     send = add(deliver, settings, audience, site)
     send.add_argument("--day", "--last-day", type=date.fromisoformat, help="by default, yesterday")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -13,7 +14,8 @@ from hearthwalk.functions.timing import SECONDS_PER_DAY, floor_div
 from hearthwalk.jobs.inputs import country_click_entries
 from hearthwalk.operators import affinity, features, sketches
 from hearthwalk.operators.clickstream import CLICK_KEY, ITEM_PAGE, PAIR, distinct_clicks
-from hearthwalk.sources.daily import replace_days
+from hearthwalk.sources import files
+from hearthwalk.sources.daily import day_folder, replace_days
 from hearthwalk.sources.merge_table import MergeTable
 from hearthwalk.sources.scratch import stage
 from hearthwalk.sources.tables import Tables
@@ -45,7 +47,7 @@ class ServingLists:
 
 
 class ViewStore:
-    """Each client's latest view of each home, in place of a nightly scan of sixty days."""
+    """Each client's latest view of each home, as one table that is kept current."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = (
@@ -69,6 +71,35 @@ class ViewStore:
         return held.select(*PAIR, "session_date", "visit_start", *features.ITEM_FEATURES)
 
 
+class PageStore:
+    """The views, searches and bookings of each export day, extracted once for all later scoring.
+
+    Days stay apart because exports arrive late: once a pair's latest view has left the feature
+    window, an earlier view that is still inside it takes its place. Scores are therefore exactly
+    those of a scan of the whole window.
+    """
+
+    def __init__(self, tables: Tables, path: str) -> None:
+        self._tables = tables
+        self._path = path
+
+    def extract(self, days: Sequence[date]) -> None:
+        """Store or replace ``days``. A day whose export has changed must be extracted again."""
+        sessions = self._tables.sessions().where(F.col("session_date").isin(*days))
+        replace_days(features.history_rows(sessions), self._path, "session_date", days)
+
+    def read(self, days: DateRange) -> tuple[DataFrame, DataFrame]:
+        """The pages and the distinct booked pairs of ``days``; those not held are extracted."""
+        spark = self._tables.spark
+        folders = {day: day_folder(self._path, "session_date", day) for day in days.days()}
+        if missing := [day for day, folder in folders.items() if not files.exists(spark, folder)]:
+            self.extract(missing)
+        reader = spark.read.schema(features.history_rows(self._tables.sessions()).schema)
+        stored = reader.parquet(self._path).where(days.covers("session_date"))
+        pages, booked = features.split_history(stored)
+        return pages, booked.select(*PAIR).distinct()
+
+
 class AffinityStore:
     """Recency-decayed affinity per (client_id, item_id), equal to a recount of all added days.
 
@@ -137,14 +168,20 @@ class ReachStore:
         return sketches.rolling_reach(stored)
 
 
+def page_store(tables: Tables, output: str) -> PageStore:
+    """The page store among the stores in ``output``."""
+    return PageStore(tables, f"{output}/pages")
+
+
 def add_days(
     tables: Tables, days: DateRange, config: RunConfig, output: str, expire_views: bool = False
 ) -> None:
-    """Merge ``days`` of sessions into the view, affinity and reach stores in ``output``.
+    """Merge ``days`` of sessions into the page, view, affinity and reach stores in ``output``.
 
     ``expire_views`` also drops the views from before the feature window, which rewrites that store.
     """
     spark, sessions = tables.spark, tables.sessions(days)
+    page_store(tables, output).extract(days.days())
     views = ViewStore(spark, f"{output}/views")
     views.merge(sessions)
     if expire_views:

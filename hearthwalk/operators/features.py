@@ -62,8 +62,17 @@ def feature_pages(sessions: DataFrame, *categories: str) -> DataFrame:
 
 def feature_history(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``feature_pages`` and the (session_date, client_id, item_id) booked, from one scan."""
+    return split_history(stage(history_rows(sessions)))
+
+
+def history_rows(sessions: DataFrame) -> DataFrame:
+    """The ``feature_history`` as one table. Each row depends on its own export day alone."""
     names = [name for names in _FEATURE_DIMENSIONS.values() for name in names]
-    both = stage(pages_and_bookings(sessions, list(_FEATURE_DIMENSIONS), names))
+    return pages_and_bookings(sessions, list(_FEATURE_DIMENSIONS), names)
+
+
+def split_history(both: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two tables of ``feature_history``, from stored ``history_rows``."""
     booked = both.selectExpr("session_date", "client_id", "booked_item AS item_id").dropna()
     return both.where("booked_item IS NULL").drop("booked_item"), booked
 

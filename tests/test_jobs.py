@@ -191,7 +191,7 @@ def test_the_commands_chain_through_their_files(spark, small_folder, tmp_path, m
     assert len(list(site.glob("*.json"))) > 1 and max(map(len, received(site).values())) == 12
 
     whole = [*night, *quickly, "--top-k", "12", "--output", str(tmp_path / "night"), "--send-to"]
-    main(["nightly", *whole, str(tmp_path / "same")])
+    main(["nightly", *whole, str(tmp_path / "same"), "--stores", str(tmp_path / "stores")])
     main(["deliver", *whole, str(tmp_path / "again"), "--day", "2024-01-30"])
     step_by_step, at_once = (
         {path.name: path.read_text() for path in folder.iterdir()}
