@@ -17,7 +17,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property, partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -32,6 +32,9 @@ from hearthwalk.llm.texts import whole_text
 KINDS = MESSAGE, REGENERATE, EDIT, DELTA, DELETE = "message regenerate edit delta delete".split()
 TURNS_PER_PAGE = 512
 
+# The kind of a note that tells page 0 of other pages. It sorts before all events.
+_CONTINUED = 0
+
 _BATCH_CHARS, _BATCH_ROWS = 2**22, 4096
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _PAGE_FIELDS = {"page": "int64", "n_turns": "int64", "text": "string", "loss": pa.list_(_SPAN)}
@@ -42,7 +45,11 @@ _AUDIT_FIELDS = {
     "loss_sha256": "string",
     "formatted_chars": "int64",
 }
-_PAGES = pa.schema({"conv_id": "int64", **_PAGE_FIELDS})
+_PAGES = pa.schema({"conv_id": "int64", **_PAGE_FIELDS, "whole": "bool"})
+_READ_BACK = ("conv_id", "page", "text", "loss")
+_PAGES_OR_AUDITS = pa.schema(
+    [*map(_PAGES.field, _READ_BACK), pa.field("audit", pa.struct(_AUDIT_FIELDS))]
+)
 _AUDITS = pa.schema({"conv_id": "int64", **_AUDIT_FIELDS})
 
 
@@ -112,13 +119,18 @@ class ChatTemplate:
 
 
 def format_conversations(
-    log: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_page: int = TURNS_PER_PAGE
+    log: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_page: int = TURNS_PER_PAGE,
+    message_id: str | None = None,
 ) -> DataFrame:
-    """(conv_id, page, n_turns, text, loss): the final messages of ``log``, rendered by turn.
+    """(conv_id, page, n_turns, text, loss, whole): the final messages of ``log``, rendered by turn.
 
-    A conversation is its pages end to end, and all but very long ones have only the page 0. Pages
-    are folded independently, after one shuffle, so even an endless conversation is spread over
-    the cluster. ``loss`` holds the (start, end) spans of a page's text to train on.
+    A conversation is its pages end to end. All but very long ones have events only on the page 0,
+    which is then marked ``whole``. Pages are folded independently, after one shuffle, so even an
+    endless conversation is spread over the cluster. ``loss`` holds the (start, end) spans of a
+    page's text to train on. If several messages can share a turn, name the column that tells them
+    apart as ``message_id``; they then go by their final role and text.
 
     An event that was logged twice counts once. Events with equal ``seq`` go by ``KINDS``, role and
     text, and a null ``seq`` comes first. An event with a null turn or an unknown kind is ignored.
@@ -133,10 +145,14 @@ def format_conversations(
         "seq",
         F.array_position(F.lit(KINDS), F.col("kind")).alias("kind"),
         turn,
+        (F.col(message_id) if message_id else F.lit(0)).alias("message"),
         F.make_valid_utf8("role").alias("role"),
         whole_text().alias("text"),
     ).where("turn IS NOT NULL AND kind > 0")
-    in_order = events.repartition("conv_id", "page").sortWithinPartitions(*events.columns)
+    continued = events.where("page != 0").select("conv_id").distinct()
+    notes = continued.withColumns({"page": F.lit(0), "kind": F.lit(_CONTINUED)})
+    noted = events.unionByName(notes, allowMissingColumns=True)
+    in_order = noted.repartition("conv_id", "page").sortWithinPartitions(*events.columns)
     return in_order.mapInArrow(partial(_pages, template=template), from_arrow_schema(_PAGES))
 
 
@@ -144,11 +160,14 @@ def audit_conversations(pages: DataFrame, template: ChatTemplate = ChatTemplate(
     """One row of checksums for each conversation, read back from its formatted ``pages``.
 
     ``turns_sha256`` covers role, line break, text and line break of every turn. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the loss. SHA-256 cannot be split, so one task
-    streams through a conversation's pages, holding one batch at a time.
+    ``loss_sha256`` cover the unescaped text under the loss. A ``whole`` page is audited where it
+    is, and only its checksums are shuffled. SHA-256 cannot be split, so one task streams through
+    the pages of a longer conversation, holding one batch at a time.
     """
-    pages = pages.select("conv_id", "page", "text", "loss")
-    in_order = pages.repartition("conv_id").sortWithinPartitions("conv_id", "page")
+    begun = pages.select(*_READ_BACK, "whole").mapInArrow(
+        partial(_audit_whole_pages, template=template), from_arrow_schema(_PAGES_OR_AUDITS)
+    )
+    in_order = begun.repartition("conv_id").sortWithinPartitions("conv_id", "page")
     return in_order.mapInArrow(partial(_audits, template=template), from_arrow_schema(_AUDITS))
 
 
@@ -169,21 +188,30 @@ class _Message:
             self.parts.append(text)
 
 
-def _fold(events: Iterable[tuple]) -> list[Turn]:
-    """The messages that the sorted events of one page leave behind."""
-    messages: dict[int, _Message] = {}
-    for (*_, kind, turn, role, text), _repeats in groupby(events):
-        messages.setdefault(turn, _Message()).apply(KINDS[kind - 1], role, text)
-    remaining = (message for _, message in sorted(messages.items()) if not message.deleted)
-    return [Turn(message.role, "".join(message.parts)) for message in remaining]
+def _fold(events: Iterable[tuple]) -> tuple[list[Turn], bool]:
+    """The messages that the sorted events of one page leave, and whether it is told of others."""
+    messages: dict[tuple, _Message] = {}
+    continued = False
+    for (*_, kind, turn, message, role, text), _repeats in groupby(events):
+        if kind == _CONTINUED:
+            continued = True
+        else:
+            messages.setdefault((turn, message), _Message()).apply(KINDS[kind - 1], role, text)
+    remaining = sorted(
+        (turn, message.role, "".join(message.parts))
+        for (turn, _), message in messages.items()
+        if not message.deleted
+    )
+    return [Turn(role, text) for _, role, text in remaining], continued
 
 
 def _pages(batches: Iterable[pa.RecordBatch], template: ChatTemplate) -> Iterator[pa.RecordBatch]:
     pages, chars = [], 0
-    for key, events in groupby(_rows(batches), itemgetter(0, 1)):
-        if turns := _fold(events):
+    for (conv_id, page), events in groupby(_rows(batches), itemgetter(0, 1)):
+        turns, continued = _fold(events)
+        if turns:
             text, loss = template.render(turns)
-            pages.append((*key, len(turns), text, loss))
+            pages.append((conv_id, page, len(turns), text, loss, page == 0 and not continued))
             chars += len(text)
         if chars > _BATCH_CHARS:
             yield _batch(pages, _PAGES)
@@ -191,21 +219,39 @@ def _pages(batches: Iterable[pa.RecordBatch], template: ChatTemplate) -> Iterato
     yield _batch(pages, _PAGES)
 
 
+def _audit(pages: Iterable[tuple], template: ChatTemplate) -> tuple:
+    """The checksums of one conversation's pages, which are given in order."""
+    turns, trained = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = chars = 0
+    for _, _, text, loss, *_ in pages:
+        chars += len(text)
+        for turn in template.parse(text):
+            n_turns += 1
+            turns.update(f"{turn.role}\n{turn.text}\n".encode())
+        for span in loss:
+            plain = template.unescape(text[span["start"] : span["end"]])
+            loss_chars += len(plain)
+            trained.update(plain.encode())
+    return n_turns, turns.hexdigest(), loss_chars, trained.hexdigest(), chars
+
+
+def _audit_whole_pages(
+    batches: Iterable[pa.RecordBatch], template: ChatTemplate
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [
+            (*page[:2], None, None, _audit([page], template)) if whole else (*page, None)
+            for *page, whole in _rows([batch])
+        ]
+        yield _batch(rows, _PAGES_OR_AUDITS)
+
+
 def _audits(batches: Iterable[pa.RecordBatch], template: ChatTemplate) -> Iterator[pa.RecordBatch]:
     audits = []
     for conv_id, pages in groupby(_rows(batches), itemgetter(0)):
-        turns, trained = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = chars = 0
-        for _, _, text, loss in pages:
-            chars += len(text)
-            for turn in template.parse(text):
-                n_turns += 1
-                turns.update(f"{turn.role}\n{turn.text}\n".encode())
-            for span in loss:
-                plain = template.unescape(text[span["start"] : span["end"]])
-                loss_chars += len(plain)
-                trained.update(plain.encode())
-        audits.append((conv_id, n_turns, turns.hexdigest(), loss_chars, trained.hexdigest(), chars))
+        *first, finished = next(pages)
+        audit = finished.values() if finished else _audit(chain([first], pages), template)
+        audits.append((conv_id, *audit))
         if len(audits) == _BATCH_ROWS:
             yield _batch(audits, _AUDITS)
             audits = []

@@ -88,5 +88,30 @@ def test_a_long_conversation_is_cut_into_pages_that_audit_as_one(large):
     assert audit_conversations(pages).collect() == [expected]
 
 
+def test_messages_that_share_a_turn_go_by_their_final_role_and_text(spark):
+    log = [
+        (1, 1, 0, "message", "user", "a", "edited"),
+        (1, 2, 0, "edit", None, "z", "edited"),
+        (1, 3, 0, "message", "user", "b", "twin"),
+        (1, 3, 0, "message", "user", "b", "twin"),
+        (1, 3, 0, "message", "user", "b", None),
+        (1, 4, 0, "message", "system", "s", "other role"),
+        (1, 0, 1, "message", "assistant", "c", "twin"),
+    ]
+    [page] = format_conversations(table(spark, log, f"{LOG}, id string"), message_id="id").collect()
+    assert "".join(turn.text for turn in TEMPLATE.parse(page.text)) == "sbbzc"
+
+
+def test_only_a_page_without_others_is_whole_and_audits_do_not_depend_on_pages(large):
+    turns = {1: [0, 9], 2: [0, 10], 3: [25], 4: [-1, 0], None: [1, 11]}
+    log = [(conv, None, n, "message", "assistant", f"{n}") for conv in turns for n in turns[conv]]
+    pages = format_conversations(table(large, log, LOG), turns_per_page=10)
+    assert pages.where("whole").select("conv_id", "n_turns").collect() == [(1, 2)]
+    audits = audit_conversations(pages).collect()
+    assert [audit.n_turns for audit in audits].count(2) == 4 and len(audits) == 5
+    longer_pages = format_conversations(table(large, log, LOG))
+    assert set(audits) == set(audit_conversations(longer_pages).collect())
+
+
 def test_an_empty_log_gives_no_conversations(spark):
     assert audit_conversations(format_conversations(table(spark, [], LOG))).collect() == []
