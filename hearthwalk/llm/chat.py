@@ -130,7 +130,8 @@ def format_conversations(
     which is then marked ``whole``. Pages are folded independently, after one shuffle, so even an
     endless conversation is spread over the cluster. ``loss`` holds the (start, end) spans of a
     page's text to train on. If several messages can share a turn, name the column that tells them
-    apart as ``message_id``; they then go by their final role and text.
+    apart as ``message_id``; they then go by their final role and text. One task folds a page, so
+    give new turns beforehand to a conversation in which very many messages share one.
 
     An event that was logged twice counts once. Events with equal ``seq`` go by ``KINDS``, role and
     text, and a null ``seq`` comes first. An event with a null turn or an unknown kind is ignored.
