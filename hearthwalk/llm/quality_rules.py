@@ -51,13 +51,13 @@ _CLASS_RUN_CHARS = 10
 # Shares are summed and ranked as integers, which makes references independent of row order.
 _SHARE_STEPS = 500
 _DOCUMENT_WEIGHT = 2**24
-# A text with more copies than both of these is left out of the references.
+# A text with more copies than both of these counts once in the references.
 _FLOOD_SHARE, _FLOOD_COPIES = 0.01, 20
 
 _ASSESSMENT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,"
     " n_repeat_words bigint, base_failed boolean, kept boolean,"
-    " char_distance double, word_distance double"
+    " char_distance double, word_distance double, chars_failed boolean"
 )
 
 
@@ -104,12 +104,13 @@ def learn_references(
     """A reference for each language of (text, lang) ``docs``; null is a language of its own.
 
     All documents that pass the base rules count, and all equally, whatever their length. Class
-    shares are medians, so junk among them has no say. A text whose copies flood the corpus is left
-    out. Only the ``max_languages`` largest languages with enough words get a reference.
+    shares are medians, so junk among them has no say. A text whose copies flood the corpus counts
+    once, or it would become the reference. References travel with every task, so only the
+    ``max_languages`` largest languages with enough words get one of their own.
     """
     docs = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
     tallies = stage(
-        docs.where(~F.xxhash64("text").isin(_flooding_texts(docs)))
+        _with_floods_once(docs)
         .mapInArrow(
             partial(_tally, rules=rules), "lang string, word string, cell bigint, amount bigint"
         )
@@ -143,8 +144,9 @@ def assess_quality(
     ``word_chars`` counts the characters in words, ``n_symbols`` the ``MARKUP_CHARACTERS``, and
     ``n_dup_lines`` the lines with a word that equal an earlier line. Each distance is that to the
     nearest reference, so a wrong ``lang`` does no harm, and is null if the text is too short to
-    judge. A document whose ``lang`` has no reference is held to the base rules alone. Null and
-    empty texts have no words and fail those. A distance that equals its limit passes.
+    judge. Languages differ far less in their characters than in their words, so a document whose
+    ``lang`` has no reference is held to the base rules and to ``chars_failed``. Null and empty
+    texts have no words and fail the base rules. A distance that equals its limit passes.
     """
     assessed = docs.select("doc_id", _assessment(references, rules).alias("assessment"))
     return assessed.select("doc_id", "assessment.*")
@@ -172,7 +174,8 @@ def _assessment(references: Sequence[LanguageReference], rules: QualityRules) ->
     langs = [reference.lang for reference in references]
     named = F.col("lang").cast("string").isin([lang for lang in langs if lang is not None])
     covered = F.when(F.isnull("lang"), None in langs).otherwise(named)
-    return judged.withField("kept", F.when(covered, judged.kept).otherwise(~judged.base_failed))
+    kept_on_characters = ~(judged.base_failed | judged.chars_failed)
+    return judged.withField("kept", F.when(covered, judged.kept).otherwise(kept_on_characters))
 
 
 def _assess(
@@ -202,6 +205,7 @@ def _assess(
         kept=~(base_failed | chars_stray | words_stray),
         char_distance=char_distance,
         word_distance=word_distance,
+        chars_failed=chars_stray,
     )
 
 
@@ -312,6 +316,16 @@ def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     return np.bincount(keys[1:][np.diff(keys) == 0] // max(len(distinct), 1), minlength=len(texts))
 
 
+def _with_floods_once(docs: DataFrame) -> DataFrame:
+    """(lang, text) ``docs`` with one row per language for each of the ``_flooding_texts``."""
+    floods = _flooding_texts(docs)
+    if not floods:
+        return docs
+    flooding = F.xxhash64("text").isin(floods)
+    # Each task merges its own copies before the shuffle, so only a few texts are moved.
+    return docs.where(~flooding).union(docs.where(flooding).distinct())
+
+
 def _flooding_texts(docs: DataFrame) -> list[int]:
     """The hashes of the texts, fewer than a hundred, that are each over a hundredth of all rows."""
     hashes, found = stage_and_measure(docs.select(F.xxhash64("text").alias("hash")), n=F.count("*"))

@@ -1,5 +1,6 @@
 """The measures against plain counting, and the verdicts on made-up prose and junk."""
 
+import codecs
 from collections import Counter
 
 import numpy as np
@@ -17,6 +18,8 @@ from tests.llm.corpus import ODD_DOCUMENTS, document, prose, sample_rows, table,
 
 MEASURES = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 CLEAN = [document(n, prose(n, 30 + 5 * n, lang), lang) for n, lang in enumerate(["en", "de"] * 30)]
+# Prose in a made-up language that shares no word with the others.
+FOREIGN = codecs.encode(prose(301, 200), "rot13")
 # Prose that was corrupted on purpose.
 JUNK = [
     document(100, prose(100, 200).replace(" ", "### ")),
@@ -62,7 +65,7 @@ def test_measures_of_odd_documents(spark):
 
 def test_junk_goes_and_prose_stays_despite_a_flood_of_copies(large):
     flood = [document(200 + n, JUNK[3][1]) for n in range(50)]
-    mislabelled, unknown = document(300, prose(300, 200, "de")), document(301, JUNK[0][1], "xx")
+    mislabelled, unknown = document(300, prose(300, 200, "de")), document(301, FOREIGN, "xx")
     docs = table(large, [*CLEAN, *JUNK, *flood, mislabelled, unknown, *ODD_DOCUMENTS])
     references = learn_references(docs)
     assert [reference.lang for reference in references] == ["de", "en"]
@@ -74,6 +77,24 @@ def test_junk_goes_and_prose_stays_despite_a_flood_of_copies(large):
     assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in ids])
 
 
+def test_a_flood_of_copies_counts_as_one_document(spark):
+    flood = [document(200 + n, prose(200, 300)) for n in range(50)]
+    references = learn_references(table(spark, CLEAN + flood))
+    assert references == learn_references(table(spark, CLEAN + flood[:1]))
+    assert references != learn_references(table(spark, CLEAN))
+
+
+def test_a_language_without_a_reference_is_judged_on_its_characters(spark):
+    strange = [document(doc_id, text, "de") for doc_id, text, *_ in JUNK[:3]]
+    foreign = [document(301, FOREIGN, "xx"), document(302, FOREIGN, None)]
+    english = [document(303, FOREIGN), document(304, prose(304, 4000))]
+    docs = table(spark, CLEAN + strange + foreign + english)
+    references = learn_references(docs, max_languages=1)
+    assert [reference.lang for reference in references] == ["en"]
+    kept = keep_good_documents(docs, references).select("doc_id")
+    assert_rows(kept, [(doc_id,) for doc_id in (*range(60), 301, 302, 304)])
+
+
 def test_references_need_no_language_names_and_no_particular_order(spark):
     docs = table(spark, [document(doc_id, text, None) for doc_id, text, *_ in CLEAN[::2] + JUNK])
     references = learn_references(docs)
