@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwalk.llm.texts import (
+    NEAR_SEAM,
     encode,
     lists,
     owners,
@@ -21,6 +22,7 @@ from hearthwalk.llm.texts import (
     run_places,
     split_words,
     structs,
+    sum_over_passages,
 )
 from hearthwalk.llm.training import Adam, LabelSample, SampleBounds, sample_texts
 from hearthwalk.llm.word_crf import WordCrf
@@ -123,21 +125,27 @@ def _word_probabilities(
     """Each language's probability for each word with a letter, and the word's row and number."""
     distinct, codes, rows, numbers = _lettered_words(texts)
     if not model.languages or not len(codes):
-        return np.zeros((1, 0)), rows[:0], numbers[:0]
+        return np.zeros((max(len(model.languages), 1), 0)), rows[:0], numbers[:0]
     counts = np.bincount(rows)
     chains = (counts + CHAIN_WORDS - 1) // CHAIN_WORDS
     lengths = (np.repeat(counts, chains) + run_places(chains)) // np.repeat(chains, chains)
     return model.marginals(distinct, codes, lengths), rows, numbers
 
 
-def _main_languages(texts: pa.Array, model: WordCrf) -> pa.StructArray:
+def _expected_words(texts: pa.Array, model: WordCrf) -> np.ndarray:
+    """For each text, its expected number of words in each language, and last its number of all."""
     probabilities, rows, _ = _word_probabilities(texts, model)
-    expected = np.array([np.bincount(rows, row, len(texts)) for row in probabilities])
-    counts = np.bincount(rows, minlength=len(texts))
-    best = np.where(counts > 0, expected.argmax(axis=0), len(model.languages))
+    sums = [np.bincount(rows, weights, len(texts)) for weights in (*probabilities, None)]
+    return np.column_stack(sums).astype(float)
+
+
+def _main_languages(texts: pa.Array, model: WordCrf) -> pa.StructArray:
+    totals = sum_over_passages(partial(_expected_words, model=model), texts, NEAR_SEAM)
+    expected, counts = totals[:, :-1], totals[:, -1]
+    best = np.where(counts > 0, expected.argmax(axis=1), len(model.languages))
     return structs(
         lang_pred=pa.array([*model.languages, UNDETERMINED]).take(best),
-        score=np.minimum(expected.max(axis=0) / np.maximum(counts, 1), 1),
+        score=np.minimum(expected.max(axis=1) / np.maximum(counts, 1), 1),
     )
 
 

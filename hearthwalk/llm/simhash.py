@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 
 from hearthwalk.llm.hamming_trie import hamming_links
 from hearthwalk.llm.selection import row_key, select_rows
-from hearthwalk.llm.texts import owners, per_text, run_bounds, run_places, split_words, utf8
+from hearthwalk.llm.texts import (
+    owners,
+    per_text,
+    run_bounds,
+    run_places,
+    split_words,
+    sum_over_passages,
+    utf8,
+    word_seam,
+)
 from hearthwalk.operators.components import connected_components
 from hearthwalk.operators.joins import lookup
 from hearthwalk.sources.scratch import stage
@@ -83,6 +92,14 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
+    # With this overlap, every shingle of a long text lies whole in exactly one of its passages.
+    seam = word_seam(overlap_words=shingle_words - 1)
+    votes = sum_over_passages(partial(_votes, shingle_words=shingle_words), texts, seam)
+    return pa.array(np.packbits(votes > 0).view(">i8").astype(np.int64))
+
+
+def _votes(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    """For each text and bit, highest first: the shingles that set the bit, less the others."""
     hashes, counts = _shingle_hashes(texts, shingle_words)
     # Counting the values of each byte first takes an eighth of the work of counting bits.
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
@@ -91,8 +108,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
         np.bincount(cells + byte, minlength=256 * len(texts)).reshape(-1, 256) @ bits_of_byte
         for byte in hashes.T
     ]
-    majority = 2 * np.hstack(ones) > counts[:, None]
-    return pa.array(np.packbits(majority).view(">i8").astype(np.int64))
+    return 2 * np.hstack(ones) - counts[:, None]
 
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -15,6 +16,12 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 2**22
 # What a text counts for on top of its length, so that a slice of tiny texts stays small too.
 _ROW_BYTES = 1024
+# Counts that add up are taken from a longer text in passages of about this size.
+PASSAGE_BYTES = 2**20
+
+# A seam matches up to where one passage ends, and the next passage begins with its group. This one
+# lies after a word or, within an endless word, between two characters.
+NEAR_SEAM = re.compile(rb"\S{0,1000}()(?![\x80-\xbf])")
 
 
 def whole_text() -> Column:
@@ -39,6 +46,34 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield texts.slice(first, end - first)
 
 
+def word_seam(overlap_words: int = 0) -> re.Pattern:
+    """A seam between words, at which passages share ``overlap_words`` and each has a word more."""
+    return re.compile(rb"\S((?:\s+\S+){%d})(?=\s+\S)" % overlap_words)
+
+
+def sum_over_passages(
+    kernel: Callable[[pa.Array], np.ndarray], texts: pa.Array, seam: re.Pattern
+) -> np.ndarray:
+    """The row of counts that ``kernel`` gives each text, added up over a long text's passages.
+
+    Every part of every text counts, but the kernel's working arrays do not grow with the longest.
+    """
+    data, bounds = utf8(texts)
+    long = np.diff(bounds) > PASSAGE_BYTES
+    totals = kernel(pc.if_else(long, "", texts))
+    for row in np.flatnonzero(long):
+        for passage in _passages(data[bounds[row] : bounds[row + 1]], seam):
+            totals[row] += kernel(pa.array([passage.tobytes()], pa.string()))[0]
+    return totals
+
+
+def _passages(text: np.ndarray, seam: re.Pattern) -> Iterator[np.ndarray]:
+    while len(text) > PASSAGE_BYTES and (found := seam.search(text, PASSAGE_BYTES)):
+        yield text[: found.end()]
+        text = text[found.start(1) :]
+    yield text
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all ``texts`` end to end, not copied, and the bounds between the texts."""
     if not len(texts):
@@ -102,7 +137,7 @@ def lists(counts: np.ndarray, values: pa.Array) -> pa.ListArray:
 def word_count() -> Column:
     """The number of words in ``text``."""
 
-    def count(texts: pa.Array) -> pa.Array:
-        return pa.array(np.bincount(split_words(texts)[1], minlength=len(texts)))
+    def count(texts: pa.Array) -> np.ndarray:
+        return np.bincount(split_words(texts)[1], minlength=len(texts))
 
-    return per_text(count, "bigint")
+    return per_text(lambda texts: pa.array(sum_over_passages(count, texts, word_seam())), "bigint")
