@@ -17,6 +17,7 @@ from hearthwalk.config import DateRange, RunConfig
 from hearthwalk.delivery.senders import FolderSender, HttpSender, Sender
 from hearthwalk.jobs import ingest, stores, training
 from hearthwalk.jobs.deliver import deliver_archived_day
+from hearthwalk.jobs.erasure import ClientStore, erase_accounts
 from hearthwalk.jobs.inputs import catalog_on
 from hearthwalk.jobs.nightly import STAGES, NightlyRun
 from hearthwalk.jobs.propensity import run_propensity
@@ -162,6 +163,18 @@ def update_stores(run: Invocation) -> None:
     stores.add_days(run.tables, run.days, run.config, run.args.output, run.args.expire_views)
 
 
+def erase(run: Invocation) -> None:
+    """Erase the browsers of some accounts from the client store, which the first call fills."""
+    spark = run.tables.spark
+    accounts = spark.read.text(run.args.accounts).toDF("account").where("account != ''")
+    store = ClientStore(spark, run.args.output)
+    store.load(run.tables)
+    report = erase_accounts(accounts, store)
+    report.groupBy("table_name").sum("rows_before", "rows_erased", "rows_kept").show()
+    if folders := store.folders_to_purge():
+        raise SystemExit("\n".join(["delete these folders to complete the erasure:", *folders]))
+
+
 def stream(run: Invocation) -> None:
     """Keep a table current as session files arrive."""
     job_type, job_inputs = STREAM_JOBS[run.args.job]
@@ -259,6 +272,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(import_events)
     add(migrate_archive)
     add(update_stores, settings, days).add_argument("--expire-views", action="store_true")
+    add(erase).add_argument("--accounts", required=True, help="text file with one account per line")
     add(stream, settings, inbox).add_argument("job", choices=STREAM_JOBS)
     add(refresh_lists, settings, inbox, audience, predictions, site)
     add(query, settings).add_argument("name", choices=sorted(named_queries()), metavar="NAME")

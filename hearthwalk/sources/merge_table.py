@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,7 +63,7 @@ class MergeTable:
     Every write goes to a new folder and takes effect when its marker appears, so a job that dies
     midway leaves the previous content readable. A merge costs as much as its batch; only after
     ``max_deltas`` batches is a new snapshot made. That rewrites the partitions which the batches
-    touched, and refers to the others where they lie. No folder is ever changed or deleted;
+    touched, and refers to the others where they lie. No write changes or deletes a folder;
     ``obsolete_folders`` names those that a retention job may remove.
 
     Attributes:
@@ -83,6 +83,7 @@ class MergeTable:
     max_deltas: int = 16
     partition_by: str | None = None
     bucketed: bool = True
+    _made: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def read(self, owners: DataFrame | None = None) -> DataFrame:
         """The current content, or only the rows that match one of ``owners`` in its key columns.
@@ -92,7 +93,7 @@ class MergeTable:
         live = self._live()
         parts = self._parts(live)
         if parts and owners is not None and self.partition_by in owners.columns:
-            wanted = {row[0] for row in owners.select(self._partition()).distinct().collect()}
+            wanted = self._partitions_of(owners)
             parts = [part for part in parts if part.number in wanted]
         rows = self._rows(parts)
         if owners is not None:
@@ -118,13 +119,30 @@ class MergeTable:
         """Make ``content``, which may be derived from ``read()``, the whole table."""
         self._write(content, _Commit.new(self.version(), "snapshot", ""))
 
+    def rewrite(self, owners: DataFrame, change: Transform) -> None:
+        """Make a snapshot in which ``change`` is applied to the partitions that hold ``owners``.
+
+        ``change`` also gets rows of other owners, and must return those as they are.
+        """
+        parts, untouched = self._split(self._live(), self._partitions_of(owners))
+        commit = _Commit.new(self.version(), "snapshot", "")
+        self._write(change(self.combine(self._rows(parts))), commit, untouched)
+
+    def drop_own_obsolete(self) -> None:
+        """Remove those ``obsolete_folders`` that this very object wrote, and no others."""
+        for folder in self.obsolete_folders():
+            if self._made & {folder, folder.rpartition("/")[0]}:
+                file_system, location = files.locate(self.spark, folder)
+                file_system.delete(location, True)
+
     def obsolete_folders(self) -> list[str]:
-        """The folders from before the current snapshot, which no new reader will open."""
+        """What the current snapshot superseded, and what writes before it left unfinished."""
         live = self._live()
-        snapshot, in_use = min((commit.number for commit in live), default=""), self._parts(live)
-        obsolete = []
+        if not live:
+            return []
+        snapshot, in_use, obsolete = live[-1].number, self._parts(live), []
         for name in files.names_descending(self.spark, f"{self.path}/data"):
-            if name < snapshot:
+            if name.partition(".")[0] <= snapshot and name != live[-1].name:
                 parts = {part for part in self._parts([_Commit.parse(name)]) if part.home == name}
                 whole = parts.isdisjoint(in_use)
                 obsolete += [name] if whole else [part.folder for part in parts - set(in_use)]
@@ -138,16 +156,27 @@ class MergeTable:
             self._write(batch, commit)
             return [commit, *live]
 
-        parts, untouched = self._parts(live), []
+        numbers = {None}
         if self.partition_by:
             batch, found = stage_and_measure(batch, numbers=F.collect_set(self._partition()))
-            touched = {*found["numbers"], *(part.number for part in self._parts(live[:-1]))}
-            untouched = [part for part in parts if part.number not in touched]
-            parts = [part for part in parts if part.number in touched]
+            numbers = set(found["numbers"])
+        parts, untouched = self._split(live, numbers)
         commit = _Commit.new(version, "snapshot", label)
         self._write(self.combine(self._rows(parts).unionByName(batch)), commit, untouched)
         return [commit]
 
+    def _split(self, live: list[_Commit], numbers: set) -> tuple[list[_Part], list[_Part]]:
+        """The parts that a snapshot must write to change partitions ``numbers``, and the rest."""
+        touched = numbers | {part.number for part in self._parts(live[:-1])}
+        parts = self._parts(live)
+        untouched = [part for part in parts if part.number not in touched]
+        return [part for part in parts if part.number in touched], untouched
+
+    def _partitions_of(self, owners: DataFrame) -> set:
+        if not self.partition_by:
+            return {None}
+        return {row[0] for row in owners.select(self._partition()).distinct().collect()}
+
     def _newest_first(self, suffix: str = "") -> Iterator[_Commit]:
         names = files.names_descending(self.spark, f"{self.path}/commits", suffix)
         return map(_Commit.parse, names)
@@ -187,13 +216,14 @@ class MergeTable:
 
     def _write(self, rows: DataFrame, commit: _Commit, inherited: Sequence[_Part] = ()) -> None:
         folder = f"{self.path}/data/{commit.name}"
-        fields = StructType.fromDDL(self.schema)
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+        columns = StructType.fromDDL(self.schema)
+        rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in columns))
         if self.partition_by:
             parted = rows.withColumn("part", self._partition()).hint("rebalance", "part")
             parted.write.partitionBy("part").parquet(folder)
         else:
             rows.write.parquet(folder)
+        self._made.add(folder)
         for part in inherited:
             files.touch(self.spark, f"{folder}/part={part.number}@{part.home}")
         files.touch(self.spark, f"{self.path}/commits/{commit.name}")
