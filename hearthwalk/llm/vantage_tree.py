@@ -21,10 +21,14 @@ _COMPONENTS_PER_STEP = 2**20
 
 
 class _Branch(NamedTuple):
-    """A subtree, or a leaf's row numbers, with its range of distances from the vantage point."""
+    """A subtree, or a leaf's row numbers, with its range of distances from the vantage point.
+
+    ``diameter`` is that of a ball that holds all its points.
+    """
 
     nearest: float
     farthest: float
+    diameter: float
     content: _Fork | np.ndarray
 
 
@@ -54,7 +58,10 @@ class VantageTree:
         """(row of the query, id, inner product) for each query's best ``k`` of another id.
 
         A subtree is skipped if ``relaxation`` times its least possible distance is beyond the
-        k-th best so far. With 1 the result is exact. Equal products go to the smaller id.
+        k-th best so far. The factor applies to no more of that distance than the subtree's
+        diameter: one long vector crowds all others together far from every query, and a share of
+        the whole way would outweigh all their differences. With 1 the result is exact. Equal
+        products go to the smaller id.
         """
         search = _Search(self, query_ids, queries, k, relaxation)
         everyone = np.arange(len(queries))
@@ -75,7 +82,12 @@ class VantageTree:
         vantage = self.points[rows[-1]]
         distances = _distance(self.points[rows] @ vantage)
         inner, outer = (
-            _Branch(distances[half[0]], distances[half[-1]], self._grow(rows[half], leaf_size))
+            _Branch(
+                distances[half[0]],
+                distances[half[-1]],
+                _diameter(self.points[rows[half]]),
+                self._grow(rows[half], leaf_size),
+            )
             for half in np.array_split(np.argsort(distances, kind="stable"), 2)
         )
         return _Fork(vantage, inner, outer)
@@ -114,8 +126,9 @@ class _Search:
             distances = _distance(self._points[asking] @ node.vantage)
             for branch in (node.inner, node.outer):
                 at_least = np.maximum(branch.nearest - distances, distances - branch.farthest)
-                radius = _distance(self._best[asking, 0])
-                hopeful = self._relaxation * (at_least - _DISTANCE_SLACK) <= radius
+                at_least -= _DISTANCE_SLACK
+                stretch = (self._relaxation - 1) * np.minimum(at_least, branch.diameter)
+                hopeful = at_least + stretch <= _distance(self._best[asking, 0])
                 self.visit_the_rest(branch.content, asking[hopeful])
 
     def finalists(self) -> tuple[np.ndarray, np.ndarray]:
@@ -134,5 +147,9 @@ class _Search:
         self._hits.append((asking[asked], rows[found], cosines[asked, found]))
 
 
+def _diameter(points: np.ndarray) -> float:
+    return 2 * np.linalg.norm(points - points.mean(axis=0), axis=1).max()
+
+
 def _distance(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))

@@ -45,6 +45,23 @@ def test_factor_one_is_exact_and_the_usual_factor_nearly(width, unit_length):
     assert bold[1] < usual[1] <= exact[1] <= (0.3 if width == 2 and unit_length else 1)
 
 
+@pytest.mark.parametrize("width", [2, 6, 64])
+@pytest.mark.parametrize("factors", [[10], [12], [100], [10, 30, 100]])
+def test_a_few_long_vectors_do_not_hide_the_neighbors_among_the_rest(width, factors):
+    vectors = np.random.default_rng(width).normal(size=(4000, width))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[: len(factors)] *= np.array(factors)[:, None]
+    assert recall_and_work(vectors, 1)[0] == 1
+    assert recall_and_work(vectors, RELAXATION)[0] >= 0.95
+
+
+def test_neighbors_are_found_in_tight_clusters_of_unequal_length():
+    random = np.random.default_rng(0)
+    centres = random.normal(size=(8, 32)) * np.arange(1, 9)[:, None]
+    vectors = centres[random.integers(8, size=4000)] + 0.003 * random.normal(size=(4000, 32))
+    assert recall_and_work(vectors, RELAXATION)[0] >= 0.95
+
+
 def test_ties_copies_and_unusable_rows(large):
     grid = np.random.default_rng(0).integers(-2, 3, size=(700, 3)).astype(float)
     usable = [(n, vector.tolist()) for n, vector in enumerate(grid) if vector.any()]
