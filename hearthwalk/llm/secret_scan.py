@@ -31,6 +31,14 @@ MAX_TRAINING_FINDINGS = 200_000
 # A text is its gaps with the matches between them.
 _MATCHES = f"regexp_extract_all(text, {sql_text(CANDIDATE)}, 0)"
 _GAPS = f"split(text, {sql_text(CANDIDATE)}, -1)"
+# Each match with the gap on its far side, as much of it as a later or an earlier match can see.
+_TAILS = f"transform(matches, (value, i) -> substr(gaps[i] || value, -{CHARS_BEFORE}))"
+_HEADS = f"transform(matches, (value, i) -> substr(value || gaps[i + 1], 1, {CHARS_AFTER}))"
+# The text around match i, other matches included. No match is empty, so n of them fill n
+# characters. Cutting the text itself at an offset would walk it from its start for every match.
+_BEFORE = f"""array_join(
+    slice(tails, greatest(i - {CHARS_BEFORE}, 0) + 1, least(i, {CHARS_BEFORE})), '') || gaps[i]"""
+_AFTER = f"gaps[i + 1] || array_join(slice(heads, i + 2, {CHARS_AFTER}), '')"
 
 
 @dataclass(frozen=True)
@@ -98,12 +106,10 @@ def find_secrets(
     from. The column ``path`` tells where a document is from; null is an unknown place. Null and
     empty texts have no candidate, and a repeated row repeats its findings.
     """
-    candidates = _let(
-        "gaps",
-        _GAPS,
+    candidates = _with_surroundings(
         f"""transform(matches, (value, i) -> named_struct(
             'number', i, 'gap', length(gaps[i]),
-            'found', {_finding("value", "gaps[i]", "gaps[i + 1]", "path")}))""",
+            'found', {_finding("value", _BEFORE, _AFTER, "path")}))"""
     )
     listed = _let("matches", _MATCHES, f"if(size(matches) > 0, {candidates}, NULL)")
     numbered = docs.selectExpr(
@@ -133,10 +139,10 @@ def redact_secrets(
     Every row and every other column stays as it is, and so does a text without a secret, a null
     or empty one included.
     """
-    score = forest.score(_finding("value", "gaps[i]", "gaps[i + 1]", "path"))
+    score = forest.score(_finding("value", _BEFORE, _AFTER, "path"))
     cleaned = f"if({score} >= {threshold!r}D, {sql_text(marker)}, value) || gaps[i + 1]"
     rebuilt = f"gaps[0] || array_join(transform(matches, (value, i) -> {cleaned}), '')"
-    text = _let("matches", _MATCHES, f"if(size(matches) > 0, {_let('gaps', _GAPS, rebuilt)}, text)")
+    text = _let("matches", _MATCHES, f"if(size(matches) > 0, {_with_surroundings(rebuilt)}, text)")
     return docs.withColumn("text", F.expr(_let("path", _quoted(path), text)))
 
 
@@ -145,6 +151,11 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _with_surroundings(body: str) -> str:
+    """SQL for ``body``, which may use the ``gaps``, ``tails`` and ``heads`` of the ``matches``."""
+    return _let("gaps", _GAPS, _let("tails", _TAILS, _let("heads", _HEADS, body)))
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
