@@ -20,14 +20,13 @@ from hearthwalk.sources.tables import small_table
 class SampleBounds:
     """How much labelled text a model is fitted on. Scoring is never bounded.
 
-    Each of the ``max_labels`` most frequent labels gives about ``texts_per_label`` texts, and all
-    together never more than twice that each. A text longer than ``excerpt_chars`` gives a passage
-    of that length from a random place.
+    Every label, however rare, gives about ``texts_per_label`` texts or all that it has, and all
+    together never more than twice that each. So the sample grows with the number of labels. A text
+    longer than ``excerpt_chars`` gives a passage of that length from a random place.
     """
 
     texts_per_label: int = 500
     excerpt_chars: int = 2000
-    max_labels: int = 100
 
 
 class LabelSample(NamedTuple):
@@ -52,15 +51,15 @@ def sample_texts(
         .where("label = greatest")
     )
     known = stage(lookup(agreed, docs.select("doc_id").distinct(), ["doc_id"], "left_semi"))
-    frequent = known.groupBy("label").count().orderBy(F.desc("count"), "label")
-    counts = frequent.limit(bounds.max_labels).collect()
+    sizes = known.groupBy("label").count()
+    counts = sizes.collect()
     if not counts:
         return {}
 
     most = 2 * bounds.texts_per_label * len(counts)
     draw = F.xxhash64(F.lit(seed), "doc_id")
     chosen = (
-        known.join(F.broadcast(small_table(docs.sparkSession, counts, frequent.schema)), "label")
+        known.join(F.broadcast(small_table(docs.sparkSession, counts, sizes.schema)), "label")
         .where(F.pmod(draw, "count") < bounds.texts_per_label)
         .orderBy(draw)
         .limit(most)

@@ -61,6 +61,22 @@ def test_code_switched_and_odd_documents(spark):
     assert found[4][0] in model.languages
 
 
+def test_the_rarest_of_many_languages_are_learned_too(spark):
+    random = np.random.default_rng(0)
+    # Made-up languages of twenty words each; the last thirty have half as many documents.
+    letters = random.choice(list("abcdefghijklmnopqrstuvwxyz"), (130, 20, 6))
+    words = {f"l{n:03}": list(map("".join, spelled)) for n, spelled in enumerate(letters)}
+    langs = list(words)
+
+    def written_in(names):
+        texts = [" ".join(random.choice(words[name], 60)) for name in names]
+        return table(spark, list(map(document, range(len(names)), texts, names)))
+
+    model = train_language_model(written_in(langs + langs[:100]))
+    found = identify_languages(written_in(langs), model).collect()
+    assert sum(row.lang_pred == langs[row.doc_id] for row in found) == len(langs)
+
+
 @pytest.mark.parametrize("rows, expected", [([], ("und", 0)), (LABELLED[:1], ("en", 1))])
 def test_fewer_than_two_languages(spark, rows, expected):
     model = train_language_model(table(spark, rows))
