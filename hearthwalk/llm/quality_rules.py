@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthwalk.llm.texts import (
@@ -43,7 +43,6 @@ WORD_PUNCTUATION = ".,;:!?'\"()[]«»“”„‘’¿¡…"
 # A language's reference lists this many words, and needs this many words to be learned from.
 COMMON_WORDS = 31
 MIN_REFERENCE_WORDS = 2000
-MAX_LANGUAGES = 200
 
 _CATEGORY_CLASSES = {"L": LETTER, "M": LETTER, "N": DIGIT, "P": PUNCTUATION, "S": SYMBOL}
 # Digits and capitals come in runs, so about this many characters make one independent draw.
@@ -53,6 +52,8 @@ _SHARE_STEPS = 500
 _DOCUMENT_WEIGHT = 2**24
 # A text with more copies than both of these counts once in the references.
 _FLOOD_SHARE, _FLOOD_COPIES = 0.01, 20
+# Words are counted for this many references at a time, which keeps the table of counts small.
+_REFERENCES_PER_STEP = 32
 
 _ASSESSMENT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,"
@@ -99,14 +100,14 @@ def learn_references(
     rules: QualityRules = QualityRules(),
     common_words: int = COMMON_WORDS,
     min_reference_words: int = MIN_REFERENCE_WORDS,
-    max_languages: int = MAX_LANGUAGES,
+    max_languages: int | None = None,
 ) -> list[LanguageReference]:
     """A reference for each language of (text, lang) ``docs``; null is a language of its own.
 
     All documents that pass the base rules count, and all equally, whatever their length. Class
     shares are medians, so junk among them has no say. A text whose copies flood the corpus counts
-    once, or it would become the reference. References travel with every task, so only the
-    ``max_languages`` largest languages with enough words get one of their own.
+    once, or it would become the reference. Every language with enough words gets a reference,
+    unless the caller asks for only the ``max_languages`` largest.
     """
     docs = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
     tallies = stage(
@@ -118,21 +119,18 @@ def learn_references(
         .agg(F.sum("amount").alias("amount"))
     )
     sizes = tallies.where(f"word IS NULL AND cell IS NULL AND amount >= {min_reference_words}")
-    largest = sizes.orderBy(F.desc("amount"), "language").limit(max_languages)
-    tallies = tallies.join(F.broadcast(largest.select("language")), "language")
+    if max_languages is not None:
+        sizes = sizes.orderBy(F.desc("amount"), "language").limit(max_languages)
+    tallies = tallies.join(F.broadcast(sizes.select("language")), "language")
     by_use = [F.desc("amount"), "word"]
     common = top_k(tallies.where("word IS NOT NULL"), ["language"], by_use, common_words, "place")
 
-    histograms, words = {}, {}
-    for row in tallies.where("cell IS NOT NULL").collect():
-        if row.language not in histograms:
-            histograms[row.language] = np.zeros((len(CLASSES), _SHARE_STEPS + 1), np.int64)
-        histograms[row.language].flat[row.cell] = row.amount
+    languages, words = _class_medians(tallies).collect(), {}
     for row in sorted(common.collect(), key=lambda row: row.place):
         words.setdefault(row.language, {})[row.word] = row.amount
     return [
-        _reference(language.lang, histograms[language], words.get(language, {}))
-        for language in sorted(histograms, key=repr)
+        _reference(language.lang, documents, medians, words.get(language, {}))
+        for language, documents, *medians in sorted(languages, key=lambda row: repr(row.language))
     ]
 
 
@@ -210,20 +208,21 @@ def _assess(
 
 
 def _nearest(
-    comparisons: Sequence[tuple[np.ndarray, np.ndarray]],
+    comparisons: Iterable[tuple[np.ndarray, np.ndarray]],
     sizes: np.ndarray,
     min_size: int,
     max_distance: float,
     run_length: int = 1,
 ) -> tuple[pa.Array, np.ndarray]:
     """Each text's least distance over pairs of (counts, reference), and whether it is too far."""
-    if not comparisons:
-        return pa.nulls(len(sizes), pa.float64()), np.zeros(len(sizes), bool)
     judged, sizes = sizes >= max(min_size, 1), np.maximum(sizes, 1)
-    divergences = [jensen_shannon(counts / sizes[:, None], usual) for counts, usual in comparisons]
-    divergence = np.min(divergences, axis=0)
+    divergence, bins = np.ones(len(sizes)), 0
+    for counts, usual in comparisons:
+        divergence = np.minimum(divergence, jensen_shannon(counts / sizes[:, None], usual))
+        bins = max(bins, len(usual))
+    if not bins:
+        return pa.nulls(len(sizes), pa.float64()), np.zeros(len(sizes), bool)
     # The mean divergence of a sample of this size from the distribution that it was drawn from.
-    bins = max(len(usual) for _, usual in comparisons)
     chance = (bins - 1) / (8 * np.log(2) * sizes / run_length)
     too_far = judged & (divergence > max_distance**2 + chance)
     return pa.array(np.sqrt(divergence), mask=~judged), too_far
@@ -259,18 +258,24 @@ class _Words:
 
     def histograms(
         self, references: Sequence[LanguageReference]
-    ) -> list[tuple[np.ndarray, np.ndarray]]:
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each reference, the texts' counts and its own shares in the same bins.
 
         The most common word has a bin, the next two share one, then four, and so on; the last bin
         takes all other words. One bin for each word would be mostly noise in a short text.
         """
+        plain = self.plain_spellings()
+        for first in range(0, len(references), _REFERENCES_PER_STEP):
+            yield from self._histograms(plain, references[first : first + _REFERENCES_PER_STEP])
+
+    def _histograms(
+        self, plain: pa.Array, references: Sequence[LanguageReference]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         common = sorted({word for reference in references for word in reference.word_shares})
         column = {word: place for place, word in enumerate(common)}
-        places = places_in(self.plain_spellings(), pa.array(common, pa.string()))[self.codes]
+        places = places_in(plain, pa.array(common, pa.string()))[self.codes]
         shape = (len(self.counts), len(common) + 1)
         table = np.bincount(self.rows * shape[1] + places, minlength=np.prod(shape)).reshape(shape)
-        histograms = []
         for reference in references:
             shares = reference.word_shares
             ranked = sorted(shares, key=shares.get, reverse=True)
@@ -279,8 +284,7 @@ class _Words:
             counts = table[:, [column[word] for word in ranked]] @ binning
             usual = [shares[word] for word in ranked] @ binning
             others = self.counts - counts.sum(axis=1)
-            histograms.append((np.column_stack([counts, others]), np.append(usual, 1 - sum(usual))))
-        return histograms
+            yield np.column_stack([counts, others]), np.append(usual, 1 - sum(usual))
 
 
 def _character_class(code_point: int) -> int:
@@ -372,11 +376,26 @@ def _profile(texts: pa.Array, rules: QualityRules) -> tuple[int, np.ndarray, pa.
     return int(words.counts[passed].sum()), cells.ravel(), words.plain_spellings(), weights
 
 
-def _reference(lang: str | None, histogram: np.ndarray, words: dict[str, int]) -> LanguageReference:
-    documents = int(histogram[0].sum())
-    medians = np.argmax(2 * histogram.cumsum(axis=1) >= documents, axis=1)
+def _class_medians(tallies: DataFrame) -> DataFrame:
+    """Each language, its number of documents, and the median rounded share of each class."""
+    kind, step = F.expr(f"cell DIV {_SHARE_STEPS + 1}"), F.col("cell") % (_SHARE_STEPS + 1)
+    of_class = Window.partitionBy("language", "kind")
+    return (
+        tallies.where("cell IS NOT NULL")
+        .withColumn("kind", kind)
+        .withColumn("documents", F.sum("amount").over(of_class))
+        .withColumn("so_far", F.sum("amount").over(of_class.orderBy("cell")))
+        .where("2 * so_far >= documents")
+        .groupBy("language")
+        .agg(F.max("documents"), *(F.min(F.when(F.col("kind") == n, step)) for n in CLASSES))
+    )
+
+
+def _reference(
+    lang: str | None, documents: int, medians: Sequence[int], words: dict[str, int]
+) -> LanguageReference:
     return LanguageReference(
         lang,
-        tuple((medians / max(medians.sum(), 1)).tolist()),
+        tuple(median / max(sum(medians), 1) for median in medians),
         {word: weight / (documents * _DOCUMENT_WEIGHT) for word, weight in words.items()},
     )

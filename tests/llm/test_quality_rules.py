@@ -95,6 +95,20 @@ def test_a_language_without_a_reference_is_judged_on_its_characters(spark):
     assert_rows(kept, [(doc_id,) for doc_id in (*range(60), 301, 302, 304)])
 
 
+def test_the_smallest_of_many_languages_get_the_word_check_too(spark):
+    langs = [f"l{n:03}" for n in range(230)]
+    texts = [prose(n, 2400 - n) for n in range(230)]
+    # The last and smallest of these made-up languages shares no word with the others.
+    texts[-1] = codecs.encode(texts[-1], "rot13")
+    good = list(map(document, range(230), texts, langs))
+    keyword_lists = [document(1000 + n, JUNK[3][1], lang) for n, lang in enumerate(langs)]
+    references = learn_references(table(spark, good))
+    rows = assess_quality(table(spark, good + keyword_lists), references).collect()
+    assert sum(row.kept for row in rows if row.doc_id >= 1000) == 0
+    assert all(row.kept and row.word_distance < 0.01 for row in rows if row.doc_id < 1000)
+    assert [reference.lang for reference in references] == langs
+
+
 def test_references_need_no_language_names_and_no_particular_order(spark):
     docs = table(spark, [document(doc_id, text, None) for doc_id, text, *_ in CLEAN[::2] + JUNK])
     references = learn_references(docs)
