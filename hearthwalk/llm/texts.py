@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\n\v\f\r"
+
 # Working arrays take some tens of bytes for each byte of a slice.
 SLICE_BYTES = 2**22
 # What a text counts for on top of its length, so that a slice of tiny texts stays small too.
@@ -24,9 +26,9 @@ PASSAGE_BYTES = 2**20
 NEAR_SEAM = re.compile(rb"\S{0,1000}()(?![\x80-\xbf])")
 
 
-def whole_text() -> Column:
-    """The ``text`` column as valid UTF-8, empty where it is null."""
-    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
+def whole_text(column: str = "text") -> Column:
+    """The ``column`` as valid UTF-8, empty where it is null."""
+    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
 def per_text(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
