@@ -10,17 +10,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwalk.llm import language_id, neighbors, packing, quality_classifier, quality_rules
+from hearthwalk.llm.byte_bpe import BytePairVocabulary, decoded_bytes, encode_documents, ids_sha256
 from hearthwalk.llm.mixing import Mixture, SizedCorpus, mix_sources
 from hearthwalk.llm.secret_examples import starter_forest
 from hearthwalk.llm.secret_scan import find_secrets
 from hearthwalk.llm.simhash import near_duplicate_groups
 from hearthwalk.llm.tokenizer import DocumentEncoder, vocabulary_path
+from hearthwalk.llm.vectors import is_finite
+from hearthwalk.llm.whitening import fit_whitening
+from hearthwalk.sources.scratch import stage
 
 VOCABULARY = "word_bpe_49k.json"
+BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 0
 SOURCE_WEIGHTS = (5, 2, 1)
 NEIGHBORS = 20
 QUERY_SPACING = 20
+WHITENED_COMPONENTS = 4
+GRID_STEPS = 256
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,6 +89,45 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return languages.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def byte_pair_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of byte-pair tokens, and checksums of its ids and their decoding."""
+    vocabulary = BytePairVocabulary.read(vocabulary_path(BYTE_PAIR_RANKS))
+    return encode_documents(read_table(spark, folder, "documents"), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        ids_sha256("ids").alias("ids_sha256"),
+        F.sha2(decoded_bytes("ids", vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each finite embedding's whitened value on each of the first four principal axes.
+
+    Entries are rounded down to integers on a grid, and each of the ``n`` distinct points counts
+    once in the fit, so that copies do not pull the axes. ``deviation`` is the squared distance from
+    the mean times n², which is an exact integer, or null if 64 bits cannot hold it.
+    """
+    vectors = read_table(spark, folder, "embeddings").where(is_finite("embedding"))
+    on_grid = F.transform("embedding", lambda entry: F.floor(GRID_STEPS * entry.cast("double")))
+    points = vectors.select("vec_id", on_grid.alias("embedding"))
+    distinct = stage(points.select("embedding").distinct())
+    whitening = fit_whitening(distinct, WHITENED_COMPONENTS)
+
+    n = F.lit(whitening.rows).cast("bigint")
+    fitted = distinct.where(F.size("embedding") == len(whitening.mean))
+    measured = points.withColumn("deviation", _scaled_deviation(fitted, n))
+    values = F.posexplode(whitening.apply("embedding")).alias("axis", "whitened")
+    return measured.select("vec_id", "deviation", values).select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(whitening.explained).cast("array<double>"), "axis").alias("explained"),
+        F.lit(whitening.identity_error).alias("identity_error"),
+    )
+
+
 def pack(docs: DataFrame, vocabulary_folder: str | None = None) -> DataFrame:
     """Pack ``docs`` with the usual vocabulary and sequence length."""
     encoder = DocumentEncoder(vocabulary_path(VOCABULARY, vocabulary_folder), END_OF_DOCUMENT)
@@ -97,3 +143,12 @@ def reweigh(docs: DataFrame) -> Mixture:
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a row belongs to ``fold``. One with a null id belongs to none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _scaled_deviation(points: DataFrame, n: Column) -> Column:
+    """The sum of (n * x - S)² over an integer ``embedding``, where S sums the ``n`` ``points``."""
+    sums = points.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col")).collect()
+    totals = F.lit([total for _, total in sorted(sums)]).cast("array<bigint>")
+    offsets = F.zip_with("embedding", totals, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate(offsets, zero, lambda so_far, d: F.try_add(so_far, F.try_multiply(d, d)))
