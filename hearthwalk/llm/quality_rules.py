@@ -1,64 +1,50 @@
-"""Quality rules: a document must look like the ordinary prose of some language.
+"""Quality rules: a document must look like the ordinary prose of its language.
 
 After two base rules, on length and on repetition, a document's histograms of character classes and
-of common words are compared with each language's reference by Jensen-Shannon distance. Symbol
-spam, shouting and tables fail on their characters; keyword lists and menus fail on their words.
+of common words are compared with one language's reference by Jensen-Shannon distance. Symbol spam,
+shouting and tables fail on their characters; keyword lists and menus fail on their words.
+
+References are learned from the corpus itself, but only from the texts that pass as generic prose,
+so junk cannot become the standard that other junk is held to.
 """
 
 from __future__ import annotations
 
-import unicodedata
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hearthwalk.llm.texts import (
-    code_points,
-    encode,
-    owners,
-    per_text,
-    places_in,
-    slices,
-    split_words,
-    structs,
-    utf8,
-    whole_text,
-)
+from hearthwalk.llm.language_references import UNSPACED_PROSE, LanguageReference, ReferenceIndex
+from hearthwalk.llm.text_measures import CLASSES, MARKUP, SPACE, TextMeasures
+from hearthwalk.llm.texts import lists, per_text, structs
 from hearthwalk.operators.ordering import top_k
-from hearthwalk.sources.scratch import stage, stage_and_measure
-
-CLASSES = LETTER, CAPITAL, DIGIT, SPACE, PUNCTUATION, MARKUP, SYMBOL, OTHER = range(8)
+from hearthwalk.sources.scratch import release, stage
 
-WHITE_SPACE = " \t\n\v\f\r"
-MARKUP_CHARACTERS = "#*$%&|<>"
-# What is stripped from both ends of a word before it is looked up among the common ones.
-WORD_PUNCTUATION = ".,;:!?'\"()[]«»“”„‘’¿¡…"
-
-# A language's reference lists this many words, and needs this many words to be learned from.
 COMMON_WORDS = 31
-MIN_REFERENCE_WORDS = 2000
+# A language gets a reference if this share of its judged texts is prose, and not just a lucky few.
+MIN_PROSE_SHARE = 0.25
+# More than there are languages. It bounds what travels with the tasks if ``lang`` is full of junk.
+MAX_LANGUAGES = 10_000
 
-_CATEGORY_CLASSES = {"L": LETTER, "M": LETTER, "N": DIGIT, "P": PUNCTUATION, "S": SYMBOL}
 # Digits and capitals come in runs, so about this many characters make one independent draw.
 _CLASS_RUN_CHARS = 10
 # Shares are summed and ranked as integers, which makes references independent of row order.
-_SHARE_STEPS = 500
 _DOCUMENT_WEIGHT = 2**24
-# A text with more copies than both of these counts once in the references.
-_FLOOD_SHARE, _FLOOD_COPIES = 0.01, 20
-# Words are counted for this many references at a time, which keeps the table of counts small.
-_REFERENCES_PER_STEP = 32
 
+_LANGUAGE = ["lang", "script"]
+_PROFILE = (
+    "script string, prose boolean, n_chars bigint, classes array<bigint>,"
+    " n_words bigint, words array<string>, uses array<int>"
+)
 _ASSESSMENT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,"
-    " n_repeat_words bigint, base_failed boolean, kept boolean,"
-    " char_distance double, word_distance double, chars_failed boolean"
+    " n_repeat_words bigint, base_failed boolean, kept boolean, script string, reference string,"
+    " char_distance double, word_distance double, chars_failed boolean, words_failed boolean"
 )
 
 
@@ -86,52 +72,56 @@ class QualityRules:
         return (n_words < self.min_words) | repetitive
 
 
-@dataclass(frozen=True)
-class LanguageReference:
-    """The usual share of each of the ``CLASSES`` of characters, and of each common word."""
-
-    lang: str | None
-    class_shares: tuple[float, ...]
-    word_shares: dict[str, float]
-
-
 def learn_references(
     docs: DataFrame,
     rules: QualityRules = QualityRules(),
     common_words: int = COMMON_WORDS,
-    min_reference_words: int = MIN_REFERENCE_WORDS,
-    max_languages: int | None = None,
+    max_languages: int = MAX_LANGUAGES,
 ) -> list[LanguageReference]:
-    """A reference for each language of (text, lang) ``docs``; null is a language of its own.
+    """A reference for each language and script in which (text, lang) ``docs`` hold prose.
 
-    All documents that pass the base rules count, and all equally, whatever their length. Class
-    shares are medians, so junk among them has no say. A text whose copies flood the corpus counts
-    once, or it would become the reference. Every language with enough words gets a reference,
-    unless the caller asks for only the ``max_languages`` largest.
+    Prose is a text that is long enough to be judged, and that ``rules`` keep against the generic
+    reference. Every distinct such text counts once and equally, whatever its length and its copies,
+    and one is enough. The common words are the most used short ones. A null ``lang`` names no
+    language and teaches nothing. Should there be more than ``max_languages``, the largest are
+    learned; the others' texts still get both checks, as those of a null ``lang`` do.
     """
-    docs = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
-    tallies = stage(
-        _with_floods_once(docs)
-        .mapInArrow(
-            partial(_tally, rules=rules), "lang string, word string, cell bigint, amount bigint"
+    labelled = docs.where("lang IS NOT NULL").select(
+        _lang().alias("lang"),
+        F.xxhash64("text").alias("content"),
+        per_text(partial(_profile, rules=rules), _PROFILE).alias("profile"),
+    )
+    profiles = stage(labelled.dropDuplicates(["lang", "content"]).select("lang", "profile.*"))
+
+    def weight(count: str, total: str) -> Column:
+        return F.expr(f"sum({_DOCUMENT_WEIGHT}L * {count} div {total}) FILTER (WHERE prose)")
+
+    class_weights = F.array([weight(f"classes[{n}]", "n_chars") for n in CLASSES])
+    languages = stage(
+        profiles.groupBy(_LANGUAGE)
+        .agg(
+            F.count_if("prose").alias("texts"),
+            F.count("prose").alias("judged"),
+            class_weights.alias("class_weights"),
         )
-        .groupBy(F.struct("lang").alias("language"), "word", "cell")
-        .agg(F.sum("amount").alias("amount"))
+        .where(f"texts > 0 AND texts >= {MIN_PROSE_SHARE} * judged")
+        .orderBy(F.desc("texts"), *_LANGUAGE)
+        .limit(max_languages)
     )
-    sizes = tallies.where(f"word IS NULL AND cell IS NULL AND amount >= {min_reference_words}")
-    if max_languages is not None:
-        sizes = sizes.orderBy(F.desc("amount"), "language").limit(max_languages)
-    tallies = tallies.join(F.broadcast(sizes.select("language")), "language")
-    by_use = [F.desc("amount"), "word"]
-    common = top_k(tallies.where("word IS NOT NULL"), ["language"], by_use, common_words, "place")
-
-    languages, words = _class_medians(tallies).collect(), {}
-    for row in sorted(common.collect(), key=lambda row: row.place):
-        words.setdefault(row.language, {})[row.word] = row.amount
-    return [
-        _reference(language.lang, documents, medians, words.get(language, {}))
-        for language, documents, *medians in sorted(languages, key=lambda row: repr(row.language))
-    ]
+    words = (
+        profiles.where(F.col("prose") & ~F.col("script").isin(*UNSPACED_PROSE))
+        .selectExpr(*_LANGUAGE, "prose", "n_words", "inline(arrays_zip(words, uses)) AS (word, n)")
+        .groupBy(*_LANGUAGE, "word")
+        .agg(weight("n", "n_words").alias("weight"))
+    )
+    common = (
+        top_k(words, _LANGUAGE, [F.desc("weight"), "word"], common_words, "place")
+        .groupBy(_LANGUAGE)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word", "weight"))).alias("common"))
+    )
+    learned = languages.join(common, _LANGUAGE, "left").collect()
+    release(profiles)
+    return [_reference(row) for row in sorted(learned, key=lambda row: (row.lang, row.script))]
 
 
 def assess_quality(
@@ -139,12 +129,13 @@ def assess_quality(
 ) -> DataFrame:
     """The measures and the verdict for each row of (doc_id, text, lang) ``docs``, with no shuffle.
 
-    ``word_chars`` counts the characters in words, ``n_symbols`` the ``MARKUP_CHARACTERS``, and
-    ``n_dup_lines`` the lines with a word that equal an earlier line. Each distance is that to the
-    nearest reference, so a wrong ``lang`` does no harm, and is null if the text is too short to
-    judge. Languages differ far less in their characters than in their words, so a document whose
-    ``lang`` has no reference is held to the base rules and to ``chars_failed``. Null and empty
-    texts have no words and fail the base rules. A distance that equals its limit passes.
+    ``word_chars`` counts the characters in words, ``n_symbols`` the markup characters, and
+    ``n_dup_lines`` the lines with a word that equal an earlier line. Both distances are to the
+    ``reference`` that ``ReferenceIndex.choose`` picks, which is null for generic prose. So a wrong
+    ``lang`` does no harm to prose of a learned language, nor a null one to any prose.
+
+    A distance is null if the text is too short to judge, and that of words also in a script without
+    spaces. One that equals its limit passes. Null and empty texts fail the base rules.
     """
     assessed = docs.select("doc_id", _assessment(references, rules).alias("assessment"))
     return assessed.select("doc_id", "assessment.*")
@@ -158,7 +149,7 @@ def keep_good_documents(
 
 
 def jensen_shannon(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
-    """The divergence in bits between each row of ``shares`` and ``reference``: distance squared."""
+    """The divergence in bits between the rows of ``shares`` and ``reference``: distance squared."""
 
     def entropy(p: np.ndarray) -> np.ndarray:
         return -(p * np.log2(np.where(p > 0, p, 1))).sum(axis=-1)
@@ -167,235 +158,99 @@ def jensen_shannon(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.clip(mixed - (entropy(shares) + entropy(reference)) / 2, 0, 1)
 
 
+class _Comparison:
+    """Each text's pair of histograms, or None, with the number of ``draws`` behind its own."""
+
+    def __init__(self, pairs: Sequence[tuple | None], draws: np.ndarray, limit: float) -> None:
+        bins = np.array([len(pair[0]) if pair else 0 for pair in pairs], np.int64)
+        histograms = np.zeros((2, len(pairs), bins.max(initial=0)))
+        for row in np.flatnonzero(bins):
+            histograms[:, row, : bins[row]] = pairs[row]
+        divergence = jensen_shannon(*histograms)
+        self.judged = bins > 0
+        # The mean divergence of a sample of this size from the distribution that it was drawn from.
+        chance = (bins - 1) / (8 * np.log(2) * np.where(self.judged, draws, 1))
+        self.failed = self.judged & (divergence > limit**2 + chance)
+        self.distances = pa.array(np.sqrt(divergence), mask=~self.judged)
+
+
+class _Verdicts:
+    """How measured texts fare under the base rules, and each against its one of ``references``."""
+
+    def __init__(
+        self, measures: TextMeasures, references: Sequence[LanguageReference], rules: QualityRules
+    ) -> None:
+        n_chars, n_words = measures.classes.sum(axis=1), measures.n_words
+        of_chars, of_words = [None] * len(references), [None] * len(references)
+        for row, (reference, uses) in enumerate(zip(references, measures.short_word_uses())):
+            if n_chars[row] >= max(rules.min_judged_chars, 1):
+                of_chars[row] = measures.classes[row] / n_chars[row], reference.class_shares
+            spaced = reference.script not in UNSPACED_PROSE
+            if spaced and n_words[row] >= max(rules.min_judged_words, 1):
+                function_share = measures.function_share[row]
+                of_words[row] = reference.word_histograms(uses, int(n_words[row]), function_share)
+        self.chars = _Comparison(of_chars, n_chars / _CLASS_RUN_CHARS, rules.max_char_distance)
+        self.words = _Comparison(of_words, n_words, rules.max_word_distance)
+        self.n_repeat_words = measures.in_repeated_windows(rules.repeat_window)
+        self.base_failed = rules.base_failed(n_words, self.n_repeat_words)
+        self.kept = ~(self.base_failed | self.chars.failed | self.words.failed)
+
+
+def _lang() -> Column:
+    return F.make_valid_utf8(F.col("lang").cast("string"))
+
+
 def _assessment(references: Sequence[LanguageReference], rules: QualityRules) -> Column:
-    judged = per_text(partial(_assess, references=references, rules=rules), _ASSESSMENT)
-    langs = [reference.lang for reference in references]
-    named = F.col("lang").cast("string").isin([lang for lang in langs if lang is not None])
-    covered = F.when(F.isnull("lang"), None in langs).otherwise(named)
-    kept_on_characters = ~(judged.base_failed | judged.chars_failed)
-    return judged.withField("kept", F.when(covered, judged.kept).otherwise(kept_on_characters))
+    assess = partial(_assess, index=ReferenceIndex(references), rules=rules)
+    return per_text(assess, _ASSESSMENT, _lang())
 
 
 def _assess(
-    texts: pa.Array, references: Sequence[LanguageReference], rules: QualityRules
+    texts: pa.Array, langs: pa.Array, index: ReferenceIndex, rules: QualityRules
 ) -> pa.StructArray:
-    words = _Words(texts)
-    classes = _class_counts(texts)
-    n_repeat_words = words.in_repeated_windows(rules.repeat_window)
-    base_failed = rules.base_failed(words.counts, n_repeat_words)
-    char_distance, chars_stray = _nearest(
-        [(classes, np.array(reference.class_shares)) for reference in references],
-        classes.sum(axis=1),
-        rules.min_judged_chars,
-        rules.max_char_distance,
-        run_length=_CLASS_RUN_CHARS,
-    )
-    word_distance, words_stray = _nearest(
-        words.histograms(references), words.counts, rules.min_judged_words, rules.max_word_distance
-    )
+    measures = TextMeasures(texts)
+    evidence = measures.scripts, measures.short_word_uses(), measures.n_words.tolist()
+    references = list(map(index.choose, langs.to_pylist(), *evidence))
+    verdicts = _Verdicts(measures, references, rules)
     return structs(
-        n_words=words.counts,
-        word_chars=classes.sum(axis=1) - classes[:, SPACE],
-        n_symbols=classes[:, MARKUP],
-        n_dup_lines=_duplicate_lines(texts),
-        n_repeat_words=n_repeat_words,
-        base_failed=base_failed,
-        kept=~(base_failed | chars_stray | words_stray),
-        char_distance=char_distance,
-        word_distance=word_distance,
-        chars_failed=chars_stray,
+        n_words=measures.n_words,
+        word_chars=measures.classes.sum(axis=1) - measures.classes[:, SPACE],
+        n_symbols=measures.classes[:, MARKUP],
+        n_dup_lines=measures.duplicate_lines(),
+        n_repeat_words=verdicts.n_repeat_words,
+        base_failed=verdicts.base_failed,
+        kept=verdicts.kept,
+        script=pa.array(measures.scripts, pa.string()),
+        reference=pa.array([reference.lang for reference in references], pa.string()),
+        char_distance=verdicts.chars.distances,
+        word_distance=verdicts.words.distances,
+        chars_failed=verdicts.chars.failed,
+        words_failed=verdicts.words.failed,
     )
 
 
-def _nearest(
-    comparisons: Iterable[tuple[np.ndarray, np.ndarray]],
-    sizes: np.ndarray,
-    min_size: int,
-    max_distance: float,
-    run_length: int = 1,
-) -> tuple[pa.Array, np.ndarray]:
-    """Each text's least distance over pairs of (counts, reference), and whether it is too far."""
-    judged, sizes = sizes >= max(min_size, 1), np.maximum(sizes, 1)
-    divergence, bins = np.ones(len(sizes)), 0
-    for counts, usual in comparisons:
-        divergence = np.minimum(divergence, jensen_shannon(counts / sizes[:, None], usual))
-        bins = max(bins, len(usual))
-    if not bins:
-        return pa.nulls(len(sizes), pa.float64()), np.zeros(len(sizes), bool)
-    # The mean divergence of a sample of this size from the distribution that it was drawn from.
-    chance = (bins - 1) / (8 * np.log(2) * sizes / run_length)
-    too_far = judged & (divergence > max_distance**2 + chance)
-    return pa.array(np.sqrt(divergence), mask=~judged), too_far
-
-
-class _Words:
-    """The words of a slice of texts, each as a code for its spelling and the row of its text."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        words, self.rows = split_words(texts)
-        self.spellings, self.codes = encode(words)
-        self.counts = np.bincount(self.rows, minlength=len(texts))
-
-    def plain_spellings(self) -> pa.Array:
-        return pc.utf8_lower(pc.utf8_trim(self.spellings, WORD_PUNCTUATION))
-
-    def in_repeated_windows(self, width: int) -> np.ndarray:
-        """Each text's number of words in windows that it has twice, compared by 64-bit hash."""
-        windows = max(len(self.codes) - width + 1, 0)
-        random = np.random.default_rng(0).bit_generator.random_raw
-        word_keys = random(len(self.spellings))[self.codes]
-        keys = random(len(self.counts))[self.rows[:windows]]
-        for shift, factor in enumerate(random(width) | 1):
-            keys += factor * word_keys[shift : shift + windows]
-        starts = np.flatnonzero(self.rows[:windows] == self.rows[width - 1 :])
-        starts = starts[np.argsort(keys[starts])]
-        twins = np.flatnonzero(np.diff(keys[starts]) == 0)
-        repeated = np.concatenate([starts[twins], starts[twins + 1]])
-        covered = np.zeros(len(self.codes), bool)
-        for shift in range(width):
-            covered[repeated + shift] = True
-        return np.bincount(self.rows[covered], minlength=len(self.counts))
-
-    def histograms(
-        self, references: Sequence[LanguageReference]
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each reference, the texts' counts and its own shares in the same bins.
-
-        The most common word has a bin, the next two share one, then four, and so on; the last bin
-        takes all other words. One bin for each word would be mostly noise in a short text.
-        """
-        plain = self.plain_spellings()
-        for first in range(0, len(references), _REFERENCES_PER_STEP):
-            yield from self._histograms(plain, references[first : first + _REFERENCES_PER_STEP])
-
-    def _histograms(
-        self, plain: pa.Array, references: Sequence[LanguageReference]
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        common = sorted({word for reference in references for word in reference.word_shares})
-        column = {word: place for place, word in enumerate(common)}
-        places = places_in(plain, pa.array(common, pa.string()))[self.codes]
-        shape = (len(self.counts), len(common) + 1)
-        table = np.bincount(self.rows * shape[1] + places, minlength=np.prod(shape)).reshape(shape)
-        for reference in references:
-            shares = reference.word_shares
-            ranked = sorted(shares, key=shares.get, reverse=True)
-            bands = [rank.bit_length() - 1 for rank in range(1, len(ranked) + 1)]
-            binning = np.eye(len(ranked).bit_length())[bands]
-            counts = table[:, [column[word] for word in ranked]] @ binning
-            usual = [shares[word] for word in ranked] @ binning
-            others = self.counts - counts.sum(axis=1)
-            yield np.column_stack([counts, others]), np.append(usual, 1 - sum(usual))
-
-
-def _character_class(code_point: int) -> int:
-    character = chr(code_point)
-    if character in WHITE_SPACE:
-        return SPACE
-    if character in MARKUP_CHARACTERS:
-        return MARKUP
-    category = unicodedata.category(character)
-    return CAPITAL if category == "Lu" else _CATEGORY_CLASSES.get(category[0], OTHER)
-
-
-def _class_counts(texts: pa.Array) -> np.ndarray:
-    """Each text's number of characters in each class. A character counts at its first byte."""
-    data, bounds = utf8(texts)
-    uncounted = len(CLASSES)
-    of_byte = bytes([*map(_character_class, range(128)), *[uncounted] * 128])
-    classes = np.frombuffer(bytearray(data).translate(of_byte), np.uint8)
-    distinct, places = np.unique(code_points(data[data >= 0x80]), return_inverse=True)
-    classes[data >= 0xC0] = np.fromiter(map(_character_class, distinct), np.uint8)[places]
-    counts = np.zeros((len(texts), uncounted + 1), np.int64)
-    for row in range(len(texts)):
-        counts[row] = np.bincount(classes[bounds[row] : bounds[row + 1]], minlength=uncounted + 1)
-    return counts[:, :uncounted]
-
-
-def _duplicate_lines(texts: pa.Array) -> np.ndarray:
-    lines = pc.split_pattern(texts, "\n")
-    distinct, codes = encode(lines.flatten())
-    worded = (pc.binary_length(pc.ascii_trim_whitespace(distinct)).to_numpy() > 0)[codes]
-    rows = owners(lines.value_lengths().to_numpy())
-    keys = np.sort((rows * len(distinct) + codes)[worded])
-    return np.bincount(keys[1:][np.diff(keys) == 0] // max(len(distinct), 1), minlength=len(texts))
-
-
-def _with_floods_once(docs: DataFrame) -> DataFrame:
-    """(lang, text) ``docs`` with one row per language for each of the ``_flooding_texts``."""
-    floods = _flooding_texts(docs)
-    if not floods:
-        return docs
-    flooding = F.xxhash64("text").isin(floods)
-    # Each task merges its own copies before the shuffle, so only a few texts are moved.
-    return docs.where(~flooding).union(docs.where(flooding).distinct())
-
-
-def _flooding_texts(docs: DataFrame) -> list[int]:
-    """The hashes of the texts, fewer than a hundred, that are each over a hundredth of all rows."""
-    hashes, found = stage_and_measure(docs.select(F.xxhash64("text").alias("hash")), n=F.count("*"))
-    flood = max(_FLOOD_SHARE * found["n"], _FLOOD_COPIES)
-    return [row.hash for row in hashes.groupBy("hash").count().where(f"count > {flood}").collect()]
-
-
-def _tally(batches: Iterable[pa.RecordBatch], rules: QualityRules) -> Iterator[pa.RecordBatch]:
-    """Partial sums per language: by ``word``, by ``cell``, and with neither its number of words.
-
-    A word's amount is the sum of its shares of the documents. A cell is a class of characters and
-    a rounded share, and its amount the number of documents that have this share of that class.
-    """
-    schema = pa.schema({"lang": "string", "word": "string", "cell": "int64", "amount": "int64"})
-
-    def rows(lang: str | None, amount: Sequence[int], **key: Sequence) -> pa.RecordBatch:
-        blank = {name: pa.nulls(len(amount), schema.field(name).type) for name in ("word", "cell")}
-        langs = pa.repeat(pa.scalar(lang, pa.string()), len(amount))
-        return pa.record_batch({"lang": langs, **blank, **key, "amount": amount}).cast(schema)
-
-    for batch in batches:
-        for lang in batch["lang"].unique():
-            texts = batch["text"].filter(pc.is_in(batch["lang"], pa.repeat(lang, 1)))
-            sizes, cells, words, weights = zip(*(_profile(part, rules) for part in slices(texts)))
-            cells, documents = np.unique(np.concatenate(cells), return_counts=True)
-            words, codes = encode(pa.concat_arrays(words))
-            weights = np.bincount(codes, np.concatenate(weights), len(words)).astype(np.int64)
-            used = np.asarray(pc.utf8_is_alpha(words)) & (weights > 0)
-            yield rows(lang.as_py(), [sum(sizes)])
-            yield rows(lang.as_py(), documents, cell=cells)
-            yield rows(lang.as_py(), weights[used], word=words.filter(used))
-
-
-def _profile(texts: pa.Array, rules: QualityRules) -> tuple[int, np.ndarray, pa.Array, np.ndarray]:
-    """Of the texts that pass the base rules: their size, cells, spellings, and weights of these."""
-    words = _Words(texts)
-    repeats = words.in_repeated_windows(rules.repeat_window)
-    passed = ~rules.base_failed(words.counts, repeats) & (words.counts > 0)
-    classes = _class_counts(texts)[passed]
-    steps = np.rint(_SHARE_STEPS * classes / classes.sum(axis=1, keepdims=True)).astype(np.int64)
-    cells = steps + (_SHARE_STEPS + 1) * np.array(CLASSES)
-    weight = passed * (_DOCUMENT_WEIGHT // np.maximum(words.counts, 1))
-    weights = np.bincount(words.codes, weight[words.rows], len(words.spellings))
-    return int(words.counts[passed].sum()), cells.ravel(), words.plain_spellings(), weights
-
-
-def _class_medians(tallies: DataFrame) -> DataFrame:
-    """Each language, its number of documents, and the median rounded share of each class."""
-    kind, step = F.expr(f"cell DIV {_SHARE_STEPS + 1}"), F.col("cell") % (_SHARE_STEPS + 1)
-    of_class = Window.partitionBy("language", "kind")
-    return (
-        tallies.where("cell IS NOT NULL")
-        .withColumn("kind", kind)
-        .withColumn("documents", F.sum("amount").over(of_class))
-        .withColumn("so_far", F.sum("amount").over(of_class.orderBy("cell")))
-        .where("2 * so_far >= documents")
-        .groupBy("language")
-        .agg(F.max("documents"), *(F.min(F.when(F.col("kind") == n, step)) for n in CLASSES))
+def _profile(texts: pa.Array, rules: QualityRules) -> pa.StructArray:
+    """What each text adds to a reference. ``prose`` is null if the distances cannot tell."""
+    measures = TextMeasures(texts)
+    verdicts = _Verdicts(measures, list(map(LanguageReference.generic, measures.scripts)), rules)
+    unspaced = np.array([script in UNSPACED_PROSE for script in measures.scripts], bool)
+    judged = ~verdicts.base_failed & verdicts.chars.judged & (verdicts.words.judged | unspaced)
+    words, uses = measures.short_word_lists()
+    return structs(
+        script=pa.array(measures.scripts, pa.string()),
+        prose=pa.array(verdicts.kept, mask=~judged),
+        n_chars=measures.classes.sum(axis=1),
+        classes=lists(np.full(len(texts), len(CLASSES)), pa.array(measures.classes.ravel())),
+        n_words=measures.n_words,
+        words=words,
+        uses=uses,
     )
 
 
-def _reference(
-    lang: str | None, documents: int, medians: Sequence[int], words: dict[str, int]
-) -> LanguageReference:
+def _reference(learned: Row) -> LanguageReference:
     return LanguageReference(
-        lang,
-        tuple(median / max(sum(medians), 1) for median in medians),
-        {word: weight / (documents * _DOCUMENT_WEIGHT) for word, weight in words.items()},
+        learned.lang,
+        learned.script,
+        tuple(weight / sum(learned.class_weights) for weight in learned.class_weights),
+        {use.word: use.weight / (learned.texts * _DOCUMENT_WEIGHT) for use in learned.common or ()},
     )

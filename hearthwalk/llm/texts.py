@@ -31,13 +31,20 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
-def per_text(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """The value that ``kernel`` gives each ``text``. It gets slices of whole, non-null texts."""
+def per_text(kernel: Callable[..., pa.Array], result_type: str, *others: Column) -> Column:
+    """The value that ``kernel`` gives each ``text``.
 
-    def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(part) for part in slices(texts)])
+    It gets slices of whole, non-null texts, and the same rows of each of the ``others``.
+    """
+
+    def over_slices(texts: pa.Array, *columns: pa.Array) -> pa.Array:
+        results, done = [], 0
+        for part in slices(texts):
+            results.append(kernel(part, *(column.slice(done, len(part)) for column in columns)))
+            done += len(part)
+        return pa.concat_arrays(results)
 
-    return F.arrow_udf(over_slices, result_type)(whole_text())
+    return F.arrow_udf(over_slices, result_type)(whole_text(), *others)
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:

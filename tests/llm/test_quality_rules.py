@@ -1,6 +1,7 @@
-"""The measures against plain counting, and the verdicts on made-up prose and junk."""
+"""Measures, references and verdicts against plain counting, on made-up prose and junk."""
 
 import codecs
+import random
 from collections import Counter
 
 import numpy as np
@@ -15,6 +16,7 @@ from hearthwalk.llm.quality_rules import (
 )
 from tests.comparison import assert_rows, executed_plan
 from tests.llm.corpus import ODD_DOCUMENTS, document, prose, sample_rows, table, words_of
+from tests.llm.plain_quality import plain_assessment, plain_measures, plain_references
 
 MEASURES = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 CLEAN = [document(n, prose(n, 30 + 5 * n, lang), lang) for n, lang in enumerate(["en", "de"] * 30)]
@@ -28,18 +30,50 @@ JUNK = [
     document(103, " ".join(word for word in words_of(prose(103, 600)) if len(word) > 5)),
 ]
 
+_draw = random.Random(0)
+_KEYWORDS = (
+    "cheap hotel deals best spa pool wifi booking holiday villa beach luxury apartment rent family"
+    " flights discount last minute offers resort cottage chalet ski car insurance reviews weekend"
+).split()
+KEYWORD_LISTS = [" ".join(w for w in words_of(prose(n, 300)) if len(w) > 5) for n in range(25)]
+KEYWORD_LISTS += [" ".join(_draw.choices(_KEYWORDS, k=60 + 10 * n)) for n in range(25)]
+NUMBER_TABLES = [" ".join(str(_draw.randrange(10**5)) for _ in range(300)) for _ in range(50)]
+# Made-up sentences in a script without spaces.
+UNSPACED = [
+    "\n".join("".join(map(chr, _draw.sample(range(0x4E00, 0x5200), 20))) + "。" for _ in range(60))
+    for _ in range(60)
+]
+# Written for this test, in languages that the rest of its corpus lacks.
+RARE_LANGUAGES = {
+    "nl": "Het huis ligt aan de rand van het dorp en heeft een grote tuin. In de zomer kun je op"
+    " het terras zitten en naar de bergen kijken. De keuken is klein, maar er is een oven en een"
+    " tafel voor zes personen. Wie met de trein komt, wordt door de eigenaar opgehaald.",
+    "fi": "Mökki on järven rannalla, ja sen pihassa on vanha sauna. Kesällä vesi on lämmintä, ja"
+    " lapset voivat uida koko päivän. Keittiö on pieni, mutta siellä on uuni ja jääkaappi. Lähin"
+    " kauppa on kymmenen kilometrin päässä, ja se on auki joka päivä. Talvella tie on usein"
+    " liukas, ja vieraiden kannattaa ajaa hitaasti.",
+    "ru": "Дом стоит на берегу реки, и из окна видно лес. Летом в саду цветут яблони, а в реке"
+    " можно купаться. На первом этаже есть кухня и гостиная, на втором две спальни. Хозяйка живёт"
+    " в соседней деревне и всегда рада гостям. До станции можно доехать на автобусе или на такси.",
+    "vi": "Ngôi nhà nằm gần biển và có một khu vườn nhỏ. Trong nhà có hai phòng ngủ, một phòng"
+    " khách và một nhà bếp. Từ phòng khách có thể nhìn thấy biển và những con thuyền của người"
+    " dân. Chủ nhà là một người rất thân thiện và luôn giúp khách tìm đường ra biển.",
+}
+
+
+def labelled(first_id, texts, lang):
+    return [document(first_id + n, text, lang) for n, text in enumerate(texts)]
+
+
+def assert_like_plain_counting(found, rows):
+    references = plain_references(rows)
+    expected = [plain_assessment(*row[:3], references) for row in rows]
+
+    def comparable(row):
+        distances = (None if d is None else 1 + d * d for d in row[10:12])
+        return (*row[:10], *distances)
 
-def plain_measures(doc_id, text):
-    words = words_of(text)
-    lines = [line for line in (text or "").split("\n") if words_of(line)]
-    windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
-    seen = Counter(windows)
-    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
-    repeats = len({at + n for at in starts for n in range(8)})
-    symbols = sum(character in "#*$%&|<>" for character in text or "")
-    failed = len(words) < 20 or 100 * repeats > 30 * len(words)
-    duplicates = len(lines) - len(set(lines))
-    return doc_id, len(words), sum(map(len, words)), symbols, duplicates, repeats, failed
+    assert_rows(list(map(comparable, found)), list(map(comparable, expected)))
 
 
 def test_the_divergence_runs_from_zero_to_one():
@@ -68,7 +102,7 @@ def test_junk_goes_and_prose_stays_despite_a_flood_of_copies(large):
     mislabelled, unknown = document(300, prose(300, 200, "de")), document(301, FOREIGN, "xx")
     docs = table(large, [*CLEAN, *JUNK, *flood, mislabelled, unknown, *ODD_DOCUMENTS])
     references = learn_references(docs)
-    assert [reference.lang for reference in references] == ["de", "en"]
+    assert [reference.lang for reference in references] == ["de", "en", "xx"]
     assert {"der", "und"} <= references[0].word_shares.keys()
 
     kept = keep_good_documents(docs, references)
@@ -77,14 +111,15 @@ def test_junk_goes_and_prose_stays_despite_a_flood_of_copies(large):
     assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in ids])
 
 
-def test_a_flood_of_copies_counts_as_one_document(spark):
-    flood = [document(200 + n, prose(200, 300)) for n in range(50)]
+@pytest.mark.parametrize("copies", [2, 50])
+def test_copies_count_as_one_document_however_few_they_are(spark, copies):
+    flood = [document(200 + n, prose(200, 300)) for n in range(copies)]
     references = learn_references(table(spark, CLEAN + flood))
     assert references == learn_references(table(spark, CLEAN + flood[:1]))
     assert references != learn_references(table(spark, CLEAN))
 
 
-def test_a_language_without_a_reference_is_judged_on_its_characters(spark):
+def test_a_language_without_a_reference_is_judged_as_generic_prose(spark):
     strange = [document(doc_id, text, "de") for doc_id, text, *_ in JUNK[:3]]
     foreign = [document(301, FOREIGN, "xx"), document(302, FOREIGN, None)]
     english = [document(303, FOREIGN), document(304, prose(304, 4000))]
@@ -95,6 +130,52 @@ def test_a_language_without_a_reference_is_judged_on_its_characters(spark):
     assert_rows(kept, [(doc_id,) for doc_id in (*range(60), 301, 302, 304)])
 
 
+ADDITIONS = {
+    "nothing": [],
+    "a script without spaces": labelled(2000, UNSPACED, "zh"),
+    "words run together": labelled(2000, [row[1].replace(" t", "t") for row in CLEAN], "run"),
+    "tables without a language": labelled(2000, NUMBER_TABLES[:8], None),
+    "tables as a language": labelled(2000, NUMBER_TABLES, "zxx"),
+    "shouting as a language": labelled(2000, [row[1].upper() for row in CLEAN], "EN"),
+    "lists with a little prose as a language": labelled(
+        2000, [f"{prose(n, 90)} {words}" for n, words in enumerate(KEYWORD_LISTS[:25])], "seo"
+    ),
+}
+
+
+@pytest.mark.parametrize("addition", ADDITIONS)
+def test_no_other_language_lets_junk_through_under_any_label(spark, addition):
+    junk = KEYWORD_LISTS + NUMBER_TABLES + [row[1] for row in JUNK]
+    rows = [row for lang in ("en", "xx", None) for row in labelled(1000, junk, lang)]
+    docs = table(spark, CLEAN + rows + ADDITIONS[addition])
+    kept = keep_good_documents(docs, learn_references(docs)).where("doc_id < 2000")
+    assert_rows(kept.select("doc_id"), [row[:1] for row in CLEAN])
+
+
+@pytest.mark.parametrize("named", [True, False])
+def test_prose_of_a_rare_language_stays_with_or_without_its_name(spark, named):
+    rare = [*RARE_LANGUAGES.items(), ("xx", FOREIGN), ("zh", UNSPACED[0])]
+    rows = [document(n, text, lang if named else None) for n, (lang, text) in enumerate(rare, 1000)]
+    docs = table(spark, CLEAN + rows + labelled(2000, KEYWORD_LISTS, "xx"))
+    found = assess_quality(docs, learn_references(docs)).where("kept AND doc_id >= 1000")
+    scripts = "LATIN LATIN CYRILLIC LATIN LATIN CJK".split()
+    expected = [
+        (doc_id, script, None if lang == "xx" else lang, script != "CJK")
+        for (doc_id, _, lang, *_), script in zip(rows, scripts)
+    ]
+    judged = "word_distance IS NOT NULL"
+    assert_rows(found.selectExpr("doc_id", "script", "reference", judged), expected)
+
+
+def test_distances_and_verdicts_of_a_mixed_corpus_match_plain_counting(large):
+    rows = CLEAN + JUNK + ODD_DOCUMENTS + [row for rows in ADDITIONS.values() for row in rows[:9]]
+    rows += [document(3000, text, lang) for lang, text in RARE_LANGUAGES.items()]
+    for lang in ("en", "nl", None):
+        rows += labelled(4000, [*RARE_LANGUAGES.values(), prose(7, 90, "de"), UNSPACED[0]], lang)
+    docs = table(large, rows)
+    assert_like_plain_counting(assess_quality(docs, learn_references(docs)).collect(), rows)
+
+
 def test_the_smallest_of_many_languages_get_the_word_check_too(spark):
     langs = [f"l{n:03}" for n in range(230)]
     texts = [prose(n, 2400 - n) for n in range(230)]
@@ -109,11 +190,12 @@ def test_the_smallest_of_many_languages_get_the_word_check_too(spark):
     assert [reference.lang for reference in references] == langs
 
 
-def test_references_need_no_language_names_and_no_particular_order(spark):
+def test_verdicts_need_no_language_names_and_references_no_particular_order(spark):
     docs = table(spark, [document(doc_id, text, None) for doc_id, text, *_ in CLEAN[::2] + JUNK])
     references = learn_references(docs)
-    assert references == learn_references(docs.coalesce(1))
-    assert keep_good_documents(docs, references).count() == 30
+    assert references == [] and keep_good_documents(docs, references).count() == 30
+    named = table(spark, CLEAN + JUNK)
+    assert learn_references(named) == learn_references(named.coalesce(1))
 
 
 def test_no_documents_give_no_references_and_no_rows(spark):
@@ -127,7 +209,7 @@ def test_the_query_agrees_with_the_labels_in_one_pass(spark, medium_folder):
     assert verdicts.columns[:7] == MEASURES
     assert plan.count("over_slices(") == 1 and "Exchange" not in plan
     docs = sample_rows(medium_folder, "documents")
-    assert_rows([row[:7] for row in rows], [plain_measures(d["doc_id"], d["text"]) for d in docs])
+    assert_like_plain_counting(rows, [(doc["doc_id"], doc["text"], doc["lang"]) for doc in docs])
 
     quality = {row["doc_id"]: row["quality"] for row in sample_rows(medium_folder, "labels")}
     judged = Counter((quality.get(row.doc_id), row.kept) for row in rows if not row.base_failed)
