@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hearthwalk.llm.secret_features import DICTIONARY, ISSUER_PREFIXES
 from hearthwalk.llm.secret_scan import SecretForest, train_secret_forest
 
-EXAMPLES_PER_CASE = 200
+EXAMPLES_PER_CASE = 120
 
 
 class _Shape(NamedTuple):
@@ -35,12 +35,18 @@ _WORDS = list(DICTIONARY)
 _TITLES = [word.title() for word in _WORDS]
 _ONSETS = "b ch d f g h k l m n nd p qu r s sch st t th tz v w".split()
 _SYLLABLES = [onset + rest for onset in _ONSETS for rest in "a e i o u au ei er en ing".split()]
+_KEY_OPENINGS = [
+    f"-----BEGIN {kind}-----\n{headers}"
+    for kind in ("PRIVATE KEY", "PGP PRIVATE KEY BLOCK")
+    for headers in ("", "Version: 2\nComment: made up\n\n")
+]
 
 _ISSUED = [
     _Shape(list(ascii_uppercase + "234567"), 16, 16, ["AKIA", "ASIA"]),
     _Shape(list(ascii_uppercase + 2 * digits), 16, 16, ["AKIA", "ASIA"]),
     _Shape(_ALPHANUMERIC, 20, 60, ISSUER_PREFIXES),
     _Shape([*_ALPHANUMERIC, "-", "_"], 30, 400, ISSUER_PREFIXES),
+    _Shape([*_ALPHANUMERIC, *"+/\n"], 64, 400, _KEY_OPENINGS),
 ]
 _HEXADECIMAL = [
     _Shape(_HEX, 12, 64),
@@ -54,9 +60,18 @@ _RANDOM = [
 ]
 _PASSWORDS = [
     _Shape([*_ALPHANUMERIC, *"!#$%&*@"], 8, 24),
-    _Shape(list(ascii_lowercase + digits), 8, 32),
+    _Shape([*_ALPHANUMERIC, *"!#$%&()*+,-.:;=?@^_~"], 8, 20),
+    _Shape(_ALPHANUMERIC, 8, 15),
+    _Shape(list(ascii_letters), 10, 15),
+    _Shape(list(ascii_lowercase + 2 * digits), 8, 32),
     _Shape(list(digits + "!#"), 2, 5, [(syllable * 2).title() for syllable in _SYLLABLES]),
 ]
+_SHORT_PASSWORDS = [
+    _Shape(_ALPHANUMERIC, 1, 4, [f"{a}{n}{b}" for a in "xQmT" for n in digits for b in "kZ7"]),
+    _Shape(list(ascii_letters + 3 * digits + "!#$%"), 5, 7),
+    _Shape(list(digits), 1, 4, [*_WORDS, *_TITLES, *(s + "ter" for s in _SYLLABLES)]),
+]
+_NUMBERS = [_Shape(list(digits), 1, 5), _Shape([*digits, *".,:/%"], 2, 7, ["1", "v2", "$3"])]
 _PLACEHOLDERS = [
     _Shape(_TITLES, 2, 6, _WORDS),
     _Shape([f"_{word}" for word in _WORDS], 1, 5, [*_WORDS, "hf", "npm", "self.", "$"]),
@@ -64,27 +79,46 @@ _PLACEHOLDERS = [
     _Shape(_WORDS, 1, 3, ["", "["]),
     _Shape(["xxxx", "XXXX", "****", "0000"], 2, 10, ["", "", "", "AKIA", "ghp_", "sk-"]),
 ]
+_POINTERS = [
+    _Shape([*_WORDS, *_ALPHANUMERIC, *4 * "/.:@?=&"], 6, 40, ["https://", "mysql://root:"]),
+    _Shape([f"{word.upper()}}}" for word in _WORDS], 1, 1, ["${", "${DB_", "{", "{{ .", "$("]),
+    _Shape([f"{word})" for word in _WORDS], 0, 1, ["getpass(", "os.getenv(", "row.read(", "args["]),
+]
 _PROSE = [
     _Shape(_SYLLABLES, 2, 10),
-    _Shape([syllable.upper() for syllable in _SYLLABLES], 4, 12),
+    _Shape([*_SYLLABLES, *"aeiy"], 0, 3, [*_SYLLABLES, *map(str.title, _SYLLABLES), "a", "I"]),
+    _Shape([*_SYLLABLES, *(f" {word}" for word in _WORDS)], 2, 9, _TITLES),
     _Shape([*_SYLLABLES, *["-"] * 30], 5, 12, _TITLES),
+    _Shape([syllable.upper() for syllable in _SYLLABLES], 1, 12),
 ]
 _OTHER = [
     _Shape([f"/{word}" for word in [*_WORDS, "2024", "v1", "v2"]], 3, 8),
     _Shape([*digits, "-", "."], 6, 24),
 ]
+_SIGNS = [_Shape(list("*-_{}[]()|?+#"), 1, 3), _Shape(["*"], 3, 7), _Shape(["x"], 3, 7)]
 
 # The text before and after a value, with a bar where the value stands.
-_NAMED_SECRET = [
+_IN_URL = ["postgres://app:|@db/main", 'cache_url: "redis://:|@10.0.0.7:6379"']
+_SET_PASSWORD = [
     'password = "|" and more',
     "log in with passwd=| today",
+    "the password is | for now",
+    "['pwd' => '|', 'id' => 4]",
+    "run --db-pass | --verbose",
+    "<secret>|</secret>",
+]
+_NAMED_SECRET = [
+    *_SET_PASSWORD,
+    *_IN_URL,
     "export API_TOKEN=|\n",
     '{"clientSecret": "|", "id": 7}',
     "Authorization: Bearer |\n",
-    "the password is | for now",
     "access_key: '|'\nversion: 2",
-    "postgres://app:|@db/main",
+    "https://example.invalid/?id=7&apikey=|&page=2",
+    "login admin password |\n",
 ]
+_SET_KEY = ["max_tokens=|, top=4", "sort_key: |\n", "<key>|</key>", "the key is | here"]
+_AFTER_A_WORD = ["press the key | twice", "they pass | people", "one token | and", "no auth | yet"]
 _NAMED_HARMLESS = [
     "fixed in commit | last week",
     "sha256: |\n",
@@ -94,7 +128,13 @@ _NAMED_HARMLESS = [
     "key fingerprint |",
 ]
 _UNNAMED = ["as we saw | and so on", "|", "first line\n|\n", "a key point: see | too", "(|) sample"]
-_ASSIGNED = ['name = "|"', "Note: | follows", "?page=|", "token expired, status: |"]
+_ASSIGNED = [
+    'name = "|"',
+    "Note: | follows",
+    "?page=|",
+    "token expired, status: |",
+    "user=|&password=",
+]
 
 _SECRET_PATHS = [".env", "deploy/prod.yaml", "config/settings.py"]
 _HARMLESS_PATHS = ["docs/guide.md", "tests/fixtures/data.json", "package.lock"]
@@ -105,12 +145,18 @@ _ANY_PATH = _SECRET_PATHS + _HARMLESS_PATHS + _PLAIN_PATHS
 _CASES = [
     (True, _ISSUED, _UNNAMED, _ANY_PATH),
     (True, _ISSUED, _NAMED_SECRET + _NAMED_HARMLESS + _ASSIGNED, _ANY_PATH),
-    (True, 2 * (_HEXADECIMAL + _RANDOM + _PASSWORDS), _NAMED_SECRET, _ANY_PATH),
+    (True, 3 * (_HEXADECIMAL + _RANDOM + _PASSWORDS), _NAMED_SECRET, _ANY_PATH),
+    (True, 2 * _SHORT_PASSWORDS + [_Shape(list(digits), 4, 10)], _SET_PASSWORD, _ANY_PATH),
+    (True, _SHORT_PASSWORDS + _PROSE[:1], _IN_URL, _ANY_PATH),
     (True, _RANDOM, _UNNAMED + _ASSIGNED, _SECRET_PATHS),
-    (False, _RANDOM, _UNNAMED + _ASSIGNED, _HARMLESS_PATHS + _PLAIN_PATHS),
+    (False, _RANDOM + _PASSWORDS, _UNNAMED + _ASSIGNED, _HARMLESS_PATHS + _PLAIN_PATHS),
     (False, _HEXADECIMAL + _RANDOM, _NAMED_HARMLESS, _ANY_PATH),
     (False, _HEXADECIMAL + _OTHER + _PLACEHOLDERS + _PROSE, _UNNAMED + _ASSIGNED, _ANY_PATH),
-    (False, _PLACEHOLDERS + _PROSE[:1], _NAMED_SECRET, _ANY_PATH),
+    (False, _SHORT_PASSWORDS + _NUMBERS + _POINTERS, _ASSIGNED + _NAMED_HARMLESS, _ANY_PATH),
+    (False, 2 * _PLACEHOLDERS + _POINTERS + _SIGNS + _OTHER[:1], _NAMED_SECRET, _ANY_PATH),
+    (False, 2 * _PROSE, _SET_PASSWORD + _SET_KEY + _AFTER_A_WORD + ["a password | is"], _ANY_PATH),
+    (False, 2 * _NUMBERS + _SHORT_PASSWORDS, _AFTER_A_WORD, _ANY_PATH),
+    (False, _NUMBERS, _SET_KEY, _ANY_PATH),
 ]
 
 _CASE_TYPE = """array<struct<

@@ -1,4 +1,4 @@
-"""What may be a credential, and the numbers by which a forest tells whether it is, in Spark SQL."""
+"""The numbers by which a forest tells whether a candidate is a credential, in Spark SQL."""
 
 from __future__ import annotations
 
@@ -10,8 +10,9 @@ ISSUER_PREFIXES = (
     " xoxp- eyJ -----BEGIN"
 ).split()
 
-# Words that announce a credential, and words that announce a harmless look-alike.
-SECRET_WORDS = "apikey auth bearer credential key pass passwd password pwd secret token".split()
+# Words that announce a password, any credential, and a harmless look-alike.
+PASSWORD_WORDS = "pass passphrase passwd password pw pwd secret".split()
+SECRET_WORDS = [*PASSWORD_WORDS, *"apikey auth authorization bearer credential key token".split()]
 HARMLESS_WORDS = (
     "checksum commit digest dummy etag example fingerprint hash id integrity md5 placeholder public"
     " revision sample sha sha1 sha256 uuid version"
@@ -36,22 +37,41 @@ DICTIONARY = (
     " update user usr util value var version view with word work write your"
 ).split()
 
-# The characters of keys in hexadecimal and in both forms of Base64.
-_RUN = r"[\w+/-]"
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\w+/=\s\\]*+(?:-----END [A-Z ]+-----)?"
-_URL_PASSWORD = r"(?<=:)(?<=://[\w.-]{1,64}:)[^\s/@]++(?=@)"
-_ASSIGNED_VALUE = r"""(?<=[=:][ "']|[=:] ["']|[=:])(?!//)[^\s"'`,;<>]{6,}+"""
-_NO_PLAIN_WORD = rf"(?![A-Z]?[a-z]++(?!{_RUN}))"
-_SIGNED_PARTS, _PADDING = r"(?:\.[\w-]{16,}+){0,2}", r"""(?:==?(?![\w"']))?"""
-_LONG_RUN = rf"(?={_RUN}{{16}}){_NO_PLAIN_WORD}{_RUN}++{_SIGNED_PARTS}{_PADDING}"
-
-# A candidate is a private key, the password in a URL, any assigned value, or a long run of key
-# characters that is not just a word. The pattern is generous; the forest sorts out the rest.
-CANDIDATE = rf"(?<!{_RUN})(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_RUN})"
-
 # How much of the text on either side of a candidate holds its neighbouring words.
 CHARS_BEFORE, CHARS_AFTER = 48, 24
 
+_UNMISTAKABLE_LETTERS = 5
+# Words as prose has them, in one case or capitalised, with blanks and punctuation between.
+_PLAIN_WORDS = r"^[(\[]?(?:(?:\p{Lu}?\p{Ll}++|\p{Lu}++|\p{Lo}++)(?:[-\s.,;:!?'’/)\]]++|$))++$"
+# A link, a template, a variable, a call or a path: it only says where a value is kept.
+_POINTER = r"://|^[$%]?\{|^\$\(|^[$%][A-Z_]{4,}+%?$|^[a-z_.]{4,}+[(\[]|^[~.]{0,2}/[\w.-]++/"
+
+
+def sql_text(text: str) -> str:
+    """``text`` as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _any_of(words: Sequence[str]) -> str:
+    """A pattern for the longest of ``words`` that matches, in any case."""
+    longest_first = sorted(words, key=len, reverse=True)
+    return "(?i:" + "|".join(rf"\Q{word}\E" for word in longest_first) + ")"
+
+
+def _as_word(words: Sequence[str]) -> str:
+    """A pattern for one of ``words`` or its plural, alone or as a part of an identifier.
+
+    A long word is unmistakable even straight after other letters, as in PGPASSWORD. Looking at the
+    first letter alone spares nearly all places the other tests.
+    """
+    initials = "".join(sorted({word[0] + word[0].upper() for word in words}))
+    begins = r"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))"
+    long = _any_of([word for word in words if len(word) >= _UNMISTAKABLE_LETTERS])
+    return rf"(?=[{initials}])(?:{begins}{_any_of(words)}|{long})[sS]?(?![a-z])"
+
+
+SECRET_NAME = _as_word(SECRET_WORDS)
+
 
 def feature_expressions(dictionary: Sequence[str] = DICTIONARY) -> dict[str, str]:
     """Each feature as SQL over ``found``, a struct of non-null (value, before, after, path)."""
@@ -67,37 +87,27 @@ def feature_expressions(dictionary: Sequence[str] = DICTIONARY) -> dict[str, str
     def has(text: str, pattern: str) -> str:
         return f"int(regexp_like({text}, {sql_text(pattern)}))"
 
-    gap = r"""(?: is)?[\s"'=:>]*$"""
+    gap = r"""(?:\s+(?:is|was))?[\s"'`\\\]=:>]*$"""
+    in_url = has("found.before", r"://[^\s/:]*:$") + " * " + has("found.after", "^@")
     return {
         "length": length,
         "class_changes": rate_of(r"[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"),
+        "case_changes": rate_of("[a-z][A-Z]|[A-Z]{2}[a-z]"),
         "vowel_changes": rate_of("(?i)[aeiouy][b-df-hj-np-tv-xz]"),
-        "blanked_out": has("found.value", r"(?:(.)\1{3}){2}$"),
+        "blanked_out": has("found.value", r"(?:(.)\1{3}){2}$|^(.)\2++$"),
         "digits": share_of("[0-9]"),
         "letters": share_of(r"\p{L}"),
+        "plain_words": has("found.value", _PLAIN_WORDS),
+        "points_elsewhere": has("found.value", _POINTER),
         "dictionary_coverage": share_of(_any_of(dictionary)),
         "issuer_prefix": has("found.value", f"^(?:{'|'.join(ISSUER_PREFIXES)})[^_]{{12}}"),
         "secret_path": has("found.path", _as_word(SECRET_PLACES)),
         "harmless_path": has("found.path", _as_word(HARMLESS_PLACES)),
-        "named_secret": has("found.before", rf"{_as_word(SECRET_WORDS)}{gap}|://[\w.-]+:$"),
-        "named_harmless": has("found.before", f"{_as_word(HARMLESS_WORDS)}{gap}"),
-        "assigned": has("found.before", r"""[=:][\s"']*$"""),
-        "secret_nearby": has(nearby, _as_word(SECRET_WORDS)),
+        "named_secret": f"greatest({has('found.before', SECRET_NAME + gap)}, {in_url})",
+        "named_password": has("found.before", _as_word(PASSWORD_WORDS) + gap),
+        "named_harmless": has("found.before", _as_word(HARMLESS_WORDS) + gap),
+        "in_url": in_url,
+        "assigned": has("found.before", r"""(?:[=:>]|\s(?:is|was)\s|--[\w-]+\s)[\s"'`\\]*$"""),
+        "secret_nearby": has(nearby, SECRET_NAME),
         "harmless_nearby": has(nearby, _as_word(HARMLESS_WORDS)),
     }
-
-
-def sql_text(text: str) -> str:
-    """``text`` as a SQL literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _any_of(words: Sequence[str]) -> str:
-    """A pattern for the longest of ``words`` that matches, in any case."""
-    longest_first = sorted(words, key=len, reverse=True)
-    return "(?i:" + "|".join(rf"\Q{word}\E" for word in longest_first) + ")"
-
-
-def _as_word(words: Sequence[str]) -> str:
-    """A pattern for one of ``words`` or its plural, alone or as a part of an identifier."""
-    return rf"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z])){_any_of(words)}[sS]?(?![a-z])"

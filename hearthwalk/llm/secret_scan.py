@@ -1,7 +1,8 @@
-"""Finding and removing credentials: a generous pattern, and a random forest against false alarms.
+"""Finding and removing credentials: generous patterns, and a random forest against false alarms.
 
-The forest is learned with Spark ML and then written out as one SQL expression, so a scan is a
-projection that runs in the JVM, with no Python on the executors and no shuffle of the texts.
+Every candidate is scored by itself, and those that the forest accepts are merged where they
+overlap. The forest is learned with Spark ML and then written out as one SQL expression, so a scan
+is a projection that runs in the JVM, with no Python on the executors and no shuffle.
 """
 
 from __future__ import annotations
@@ -11,16 +12,16 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthwalk.llm import secret_candidates as candidates
+from hearthwalk.llm.secret_candidates import let
 from hearthwalk.llm.secret_features import (
-    CANDIDATE,
     CHARS_AFTER,
     CHARS_BEFORE,
     DICTIONARY,
     feature_expressions,
-    sql_text,
 )
 from hearthwalk.sources.scratch import new_folder, stage, stage_and_measure
 
@@ -28,18 +29,6 @@ THRESHOLD = 0.5
 MARKER = "[SECRET]"
 MAX_TRAINING_FINDINGS = 200_000
 
-# A text is its gaps with the matches between them.
-_MATCHES = f"regexp_extract_all(text, {sql_text(CANDIDATE)}, 0)"
-_GAPS = f"split(text, {sql_text(CANDIDATE)}, -1)"
-# Each match with the gap on its far side, as much of it as a later or an earlier match can see.
-_TAILS = f"transform(matches, (value, i) -> substr(gaps[i] || value, -{CHARS_BEFORE}))"
-_HEADS = f"transform(matches, (value, i) -> substr(value || gaps[i + 1], 1, {CHARS_AFTER}))"
-# The text around match i, other matches included. No match is empty, so n of them fill n
-# characters. Cutting the text itself at an offset would walk it from its start for every match.
-_BEFORE = f"""array_join(
-    slice(tails, greatest(i - {CHARS_BEFORE}, 0) + 1, least(i, {CHARS_BEFORE})), '') || gaps[i]"""
-_AFTER = f"gaps[i + 1] || array_join(slice(heads, i + 2, {CHARS_AFTER}), '')"
-
 
 @dataclass(frozen=True)
 class SecretForest:
@@ -48,16 +37,44 @@ class SecretForest:
     trees: tuple[str, ...]
     dictionary: tuple[str, ...]
 
+    @classmethod
+    def from_model(
+        cls,
+        spark: SparkSession,
+        model: RandomForestClassificationModel,
+        dictionary: Sequence[str] = DICTIONARY,
+    ) -> SecretForest:
+        """Write out a ``model`` of the ``finding_features``. Its depth bounds what is collected."""
+        folder = new_folder(spark, "forest")
+        model.save(folder)
+        saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
+        nodes = {(node.treeID, node.id): node for node in saved}
+
+        def subtree(tree: int, number: int) -> str:
+            node = nodes[tree, number]
+            if node.leftChild < 0:
+                return f"{node.impurityStats[1] / sum(node.impurityStats)!r}D"
+            test = f"x[{node.split.featureIndex}] <= {node.split.leftCategoriesOrThreshold[0]!r}D"
+            return f"if({test}, {subtree(tree, node.leftChild)}, {subtree(tree, node.rightChild)})"
+
+        return cls(tuple(subtree(tree, 0) for tree in range(model.getNumTrees)), tuple(dictionary))
+
     def score(self, finding: str) -> str:
         """SQL for the trees' mean probability that the SQL struct ``finding`` is a credential."""
         mean = f"aggregate(array({', '.join(self.trees)}), 0D, (a, b) -> a + b) / {len(self.trees)}"
-        return _let("x", _features(finding, self.dictionary), mean)
+        return let("x", _features(finding, self.dictionary), mean)
+
+
+def finding_features(dictionary: Sequence[str] = DICTIONARY) -> Column:
+    """The array of features of a (value, before, after, path) row, in which nulls are empty."""
+    before, after = f"substr(before, -{CHARS_BEFORE})", f"substr(after, 1, {CHARS_AFTER})"
+    return F.expr(_features(_finding("value", before, after), dictionary))
 
 
 def train_secret_forest(
     findings: DataFrame,
     trees: int = 24,
-    max_depth: int = 10,
+    max_depth: int = 12,
     dictionary: Sequence[str] = DICTIONARY,
     max_findings: int = MAX_TRAINING_FINDINGS,
     seed: int = 0,
@@ -81,9 +98,8 @@ def train_secret_forest(
     if found["least"] == found["greatest"]:
         return SecretForest(("0D" if found["greatest"] == 0 else "1D",), tuple(dictionary))
 
-    features = _features(_finding("value", "before", "after", "path"), dictionary)
     # Bagging draws by position, so a fixed layout makes the forest the same on any cluster.
-    laid_out = stage(examples.withColumn("x", F.expr(features))).coalesce(1)
+    laid_out = stage(examples.withColumn("x", finding_features(dictionary))).coalesce(1)
     laid_out = laid_out.sortWithinPartitions("draw").withColumn("features", array_to_vector("x"))
     learner = RandomForestClassifier(
         labelCol="is_secret",
@@ -93,38 +109,24 @@ def train_secret_forest(
         featureSubsetStrategy="0.6",
         seed=seed,
     )
-    return SecretForest(_as_sql(findings.sparkSession, learner.fit(laid_out)), tuple(dictionary))
+    return SecretForest.from_model(findings.sparkSession, learner.fit(laid_out), dictionary)
 
 
-def find_secrets(
-    docs: DataFrame, forest: SecretForest, path: str = "source", threshold: float = THRESHOLD
-) -> DataFrame:
-    """One row for each candidate in (doc_id, text) ``docs`` that scores ``threshold`` or more.
+def score_candidates(docs: DataFrame, forest: SecretForest, path: str = "source") -> DataFrame:
+    """One row for each candidate in (doc_id, text) ``docs``, ready to be labelled and learned from.
 
     Returns (doc_id, start, length, score, value, before, after, path), with ``start`` in code
-    points from 0. With the threshold 0 that is every candidate, ready to be labelled and learned
-    from. The column ``path`` tells where a document is from; null is an unknown place. Null and
-    empty texts have no candidate, and a repeated row repeats its findings.
+    points from 0. Candidates may overlap. The column ``path`` tells where a document is from; null
+    is an unknown place. Null and empty texts have no candidate, and a repeated row repeats its own.
     """
-    candidates = _with_surroundings(
-        f"""transform(matches, (value, i) -> named_struct(
-            'number', i, 'gap', length(gaps[i]),
-            'found', {_finding("value", _BEFORE, _AFTER, "path")}))"""
-    )
-    listed = _let("matches", _MATCHES, f"if(size(matches) > 0, {candidates}, NULL)")
-    numbered = docs.selectExpr(
-        "doc_id", "text", f"{_quoted(path)} AS path", "monotonically_increasing_id() AS row"
-    )
-    # Staging fixes the row numbers before they become the key of a shuffle.
-    scored = stage(
-        numbered.selectExpr("doc_id", "row", f"inline({listed})").selectExpr(
-            "*", "bigint(length(found.value)) AS length", f"{forest.score('found')} AS score"
-        )
-    )
-    so_far = Window.partitionBy("row").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
-    start = F.sum(F.col("gap") + F.col("length")).over(so_far) - F.col("length")
-    located = scored.select("doc_id", start.alias("start"), "length", "score", "found.*")
-    return located.where(F.col("score") >= threshold)
+    return _report(docs, _scored(forest), path)
+
+
+def find_secrets(
+    docs: DataFrame, forest: SecretForest, path: str = "source", threshold: float = THRESHOLD
+) -> DataFrame:
+    """The rows of ``score_candidates`` that reach ``threshold``, as one row where they overlap."""
+    return _report(docs, _accepted(forest, threshold), path)
 
 
 def redact_secrets(
@@ -139,52 +141,41 @@ def redact_secrets(
     Every row and every other column stays as it is, and so does a text without a secret, a null
     or empty one included.
     """
-    score = forest.score(_finding("value", _BEFORE, _AFTER, "path"))
-    cleaned = f"if({score} >= {threshold!r}D, {sql_text(marker)}, value) || gaps[i + 1]"
-    rebuilt = f"gaps[0] || array_join(transform(matches, (value, i) -> {cleaned}), '')"
-    text = _let("matches", _MATCHES, f"if(size(matches) > 0, {_with_surroundings(rebuilt)}, text)")
-    return docs.withColumn("text", F.expr(_let("path", _quoted(path), text)))
-
+    rebuilt = f"if(size(secrets) = 0, given, {candidates.replaced('secrets', marker)})"
+    redacted = let("secrets", _accepted(forest, threshold), rebuilt)
+    return docs.withColumn("text", _in_row(redacted, path))
 
-def _let(name: str, value: str, body: str) -> str:
-    """SQL for ``body``, in which ``name`` stands for ``value``, evaluated only once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
 
+def _scored(forest: SecretForest) -> str:
+    score = forest.score(_finding(*candidates.surroundings("span")))
+    scored = f"named_struct('start', span.start, 'end', span.end, 'score', {score})"
+    return f"transform({candidates.candidate_spans()}, span -> {scored})"
 
-def _with_surroundings(body: str) -> str:
-    """SQL for ``body``, which may use the ``gaps``, ``tails`` and ``heads`` of the ``matches``."""
-    return _let("gaps", _GAPS, _let("tails", _TAILS, _let("heads", _HEADS, body)))
 
+def _accepted(forest: SecretForest, threshold: float) -> str:
+    return candidates.merged(f"filter({_scored(forest)}, span -> span.score >= {threshold!r}D)")
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
 
+def _report(docs: DataFrame, spans: str, path: str) -> DataFrame:
+    rows = f"""zip_with(reported, {candidates.starts_in_characters("reported")}, (span, start) ->
+        named_struct('start', bigint(start), 'score', span.score,
+            'found', {_finding(*candidates.surroundings("span"))}))"""
+    listed = docs.select("doc_id", F.inline(_in_row(let("reported", spans, rows), path)))
+    length = "bigint(length(found.value)) AS length"
+    return listed.selectExpr("doc_id", "start", length, "score", "found.*")
 
-def _finding(value: str, before: str, after: str, path: str) -> str:
-    return f"""named_struct(
-        'value', coalesce({value}, ''),
-        'before', substr(coalesce({before}, ''), -{CHARS_BEFORE}),
-        'after', substr(coalesce({after}, ''), 1, {CHARS_AFTER}),
-        'path', coalesce(string({path}), ''))"""
 
-
-def _features(finding: str, dictionary: Sequence[str]) -> str:
-    features = ", ".join(f"double({sql})" for sql in feature_expressions(dictionary).values())
-    return _let("found", finding, f"array({features})")
+def _in_row(body: str, path: str) -> Column:
+    """``body`` for a document, with the variables ``given``, ``text``, ``bytes`` and ``path``."""
+    column = "`" + path.replace("`", "``") + "`"
+    return F.expr(let("path", column, let("given", "text", candidates.with_text("given", body))))
 
 
-def _as_sql(spark: SparkSession, model: RandomForestClassificationModel) -> tuple[str, ...]:
-    """Each tree as nested conditionals. A tree has fewer than 2^(depth + 1) nodes."""
-    folder = new_folder(spark, "forest")
-    model.save(folder)
-    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
-    nodes = {(node.treeID, node.id): node for node in saved}
+def _finding(value: str, before: str, after: str) -> str:
+    return f"""named_struct('value', coalesce({value}, ''), 'before', coalesce({before}, ''),
+        'after', coalesce({after}, ''), 'path', coalesce(string(path), ''))"""
 
-    def subtree(tree: int, number: int) -> str:
-        node = nodes[tree, number]
-        if node.leftChild < 0:
-            return f"{node.impurityStats[1] / sum(node.impurityStats)!r}D"
-        test = f"x[{node.split.featureIndex}] <= {node.split.leftCategoriesOrThreshold[0]!r}D"
-        return f"if({test}, {subtree(tree, node.leftChild)}, {subtree(tree, node.rightChild)})"
 
-    return tuple(subtree(tree, 0) for tree in range(model.getNumTrees))
+def _features(finding: str, dictionary: Sequence[str]) -> str:
+    features = ", ".join(f"double({sql})" for sql in feature_expressions(dictionary).values())
+    return let("found", finding, f"array({features})")

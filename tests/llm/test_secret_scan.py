@@ -5,12 +5,21 @@ import re
 from string import ascii_letters, ascii_uppercase, digits, hexdigits
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from hearthwalk.llm import queries, secret_examples
 from hearthwalk.llm.secret_examples import starter_findings, starter_forest
 from hearthwalk.llm.secret_features import CHARS_AFTER, CHARS_BEFORE
-from hearthwalk.llm.secret_scan import find_secrets, redact_secrets, train_secret_forest
+from hearthwalk.llm.secret_scan import (
+    SecretForest,
+    find_secrets,
+    finding_features,
+    redact_secrets,
+    score_candidates,
+    train_secret_forest,
+)
 from tests.comparison import assert_rows, executed_plan
 from tests.llm.corpus import ODD_DOCUMENTS, document, prose, sample_rows, table
 
@@ -39,7 +48,49 @@ LOOK_ALIKES = [
     "see /usr/local/lib/python3/site-packages and AbstractSingletonProxyFactoryBean",
     "DONAUDAMPFSCHIFFFAHRTSGESELLSCHAFT Internationalisierungsstrategie 4000123412341234",
     'token = "[SECRET]"',
+    "Your password is required. The key is under the mat; pass 12 houses, press key F12.",
+    "Password: Forgot your password? Click the password reset link. The secret is patience.",
+    "DB=postgres://app:${DB_PASSWORD}@db/main or mysql://user:password@localhost:3306/test",
+    'max_tokens=4096, sort_key: name, password: ****, "password": "Enter a new password"',
+    "token_url: https://login.example.invalid/oauth2/v1/token?version=2&lang=en",
+    f"A file starts with {KEY_BLOCK.format('BEGIN')}\n\nNothing else is needed\nhere, we hope.",
 ]
+# Forms that are not among those that the forest has learned from, with the length of the value.
+UNSEEN_FORMS = [
+    ("DATABASE_URL=postgres://app:{}@host/db", 12),
+    ('url: "mysql://root:{}@host"', 12),
+    ("GET /v1/list?user=bob&api_key={}", 24),
+    ('href="https://h.invalid/a?password={}&amp;token=&next=1"', 12),
+    ("password =  {}", 12),
+    (":password => '{}',", 12),
+    ("Her old password was {}. Not any more.", 12),
+    ("mysql -u root --password {} shop", 12),
+    ("<user>bob</user><password>{}</password>", 12),
+    ("Server=db;User Id=sa;Password={};Initial Catalog=shop", 12),
+    ("PGPASSWORD={} psql", 12),
+    ("the secret key is {}, so guard it", 20),
+    (r'body = "{{\"password\": \"{}\"}}"', 12),
+    ('options = "--retries=3 --auth-token={}"', 20),
+]
+
+
+def key_block(draw, kind, headers, joint="\n", ends=True):
+    lines = ["".join(draw.choices(ascii_letters + digits + "+/", k=64)) for _ in range(100)]
+    lines = [f"-----BEGIN {kind}-----", *headers, *lines, "q8Zr2A=="]
+    return joint.join(lines + ["=Tb7K", f"-----END {kind}-----"] * ends)
+
+
+def assert_found_and_redacted(spark, cases):
+    docs = table(spark, [document(n, form.format(value)) for n, (form, value) in enumerate(cases)])
+    forest = starter_forest(spark)
+    assert_rows(
+        redact_secrets(docs, forest).select("doc_id", "text"),
+        [(n, form.format("[SECRET]")) for n, (form, _) in enumerate(cases)],
+    )
+    assert_rows(
+        find_secrets(docs, forest).select("doc_id", "start", "value"),
+        [(n, form.format("\0").index("\0"), value) for n, (form, value) in enumerate(cases)],
+    )
 
 
 def test_secrets_are_found_and_redacted_and_nothing_else_is(spark):
@@ -59,6 +110,85 @@ def test_secrets_are_found_and_redacted_and_nothing_else_is(spark):
     assert_rows(redacted.select("doc_id", "text"), expected + [row[:2] for row in clean])
 
 
+def test_credentials_in_unseen_forms_and_inside_other_values(spark):
+    draw = random.Random(0)
+    cases = [
+        (f"é {form}", "".join(draw.choices(ascii_letters + digits, k=size)))
+        for form, size in UNSEEN_FORMS * 20
+    ]
+    cases += [("password={}", "x9K2q"), ("pwd: {}", "hunter2"), ("ftp://bob:{}@h", "p@s5W0rd")]
+    cases += [("password={} next", "k3,Zq;8&x.T"), ('password: "{}"', "k3 Zq'8<xT9")]
+    assert_found_and_redacted(spark, cases)
+
+
+def test_key_blocks_go_whole_and_the_prose_after_them_stays(spark):
+    draw = random.Random(0)
+    encrypted = ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{HEX[:32].upper()}", ""]
+    blocks = [
+        key_block(draw, "RSA PRIVATE KEY", encrypted),
+        key_block(draw, "RSA PRIVATE KEY", encrypted, joint=" "),
+        key_block(draw, "PGP PRIVATE KEY BLOCK", ["Version: Tool v1.2", "Comment: a test", ""]),
+        key_block(draw, "OPENSSH PRIVATE KEY", [], joint="\r\n    "),
+        key_block(draw, "PRIVATE KEY", [], joint="\\n"),
+        key_block(draw, "PRIVATE KEY", [], joint='\\n" +\n  "'),
+        key_block(draw, "EC PRIVATE KEY", [], ends=False),
+    ]
+    assert_found_and_redacted(spark, [("Here:\n{}\n\nAnd so it goes on.", key) for key in blocks])
+
+
+def test_overlapping_candidates_are_merged_as_by_hand(spark):
+    draw = random.Random(0)
+    fragments = [*"==::&?@\"' \n;é😀", "://", "a", "b7", "key", " password ", RANDOM, "is "]
+    texts = ["".join(draw.choices(fragments, k=draw.randrange(120))) for _ in range(150)]
+    docs = table(spark, [document(n, text) for n, text in enumerate(texts)])
+    # This tree scores a candidate by its length alone.
+    forest = SecretForest(("x[0] % 5 / 4",), ("word",))
+
+    spans, nested = [], 0
+    for row in sorted(score_candidates(docs, forest).collect()):
+        assert row.value == texts[row.doc_id][row.start :][: row.length]
+        span = [row.doc_id, row.start, row.start + row.length, row.score]
+        if row.score >= 0.5 and spans and spans[-1][0] == row.doc_id and row.start < spans[-1][2]:
+            spans[-1][2:], nested = map(max, spans[-1][2:], span[2:]), nested + 1
+        elif row.score >= 0.5:
+            spans.append(span)
+    found = find_secrets(docs, forest).selectExpr("doc_id", "start", "start + length", "score")
+    assert nested > 20
+    assert_rows(found, spans)
+
+    for doc_id, start, end, _ in reversed(spans):
+        texts[doc_id] = f"{texts[doc_id][:start]}[SECRET]{texts[doc_id][end:]}"
+    assert_rows(redact_secrets(docs, forest).select("doc_id", "text"), list(enumerate(texts)))
+
+
+def test_very_many_candidates_and_very_long_ones_in_one_text(spark):
+    texts = ["é a=1 " * 20_000, "key=" * 50_000, "a=" + "b.c," * 50_000 + "d", "key" + " " * 10**6]
+    docs = table(spark, [document(n, text) for n, text in enumerate(texts)])
+    redacted = redact_secrets(docs, SecretForest(("1D",), ("word",)), marker="_")
+    found = dict(redacted.select("doc_id", "text").collect())
+    assert [found[n] for n in range(3)] == ["é a=_ " * 20_000, "key=_", "a=_"]
+
+
+def test_bytes_that_are_not_utf8_shift_nothing_and_change_only_beside_a_secret(spark):
+    docs = spark.sql(f"""SELECT 1 AS doc_id, '' AS source, string(X'FFC3') || rest AS text
+        FROM VALUES (' a=b'), (' secret={HEX} b') AS texts(rest)""")
+    redacted = redact_secrets(docs, starter_forest(spark)).selectExpr("binary(text)")
+    assert_rows(redacted, [(b"\xff\xc3 a=b",), ("\ufffd\ufffd secret=[SECRET] b".encode(),)])
+
+
+def test_the_forest_in_sql_scores_as_the_fitted_model_does(spark):
+    # A fitted model holds on to its session, and only one that has observed nothing can be sent.
+    findings = starter_findings(spark.newSession()).where("xxhash64(value) % 10 = 0")
+    findings = findings.withColumns(
+        {"features": array_to_vector(finding_features()), "label": F.expr("int(is_secret)")}
+    )
+    model = RandomForestClassifier(numTrees=7, maxDepth=8, seed=1).fit(findings)
+    in_sql = SecretForest.from_model(spark, model).score("struct(value, before, after, path)")
+    scores = model.transform(findings).select(vector_to_array("probability")[1], F.expr(in_sql))
+    expected, found = zip(*scores.collect())
+    assert len(set(expected)) > 50 and found == pytest.approx(expected, abs=1e-12)
+
+
 def test_the_surroundings_of_a_candidate_reach_across_other_candidates(spark):
     # Made-up credentials, crowded together.
     texts = [
@@ -68,7 +198,7 @@ def test_the_surroundings_of_a_candidate_reach_across_other_candidates(spark):
         f"{RANDOM} {HEX * 3} {prose(2, 30)} {HEX} {RANDOM}",
     ]
     docs = table(spark, [document(n, text) for n, text in enumerate(texts)])
-    rows = find_secrets(docs, starter_forest(spark), threshold=0).collect()
+    rows = score_candidates(docs, starter_forest(spark)).collect()
     assert {row.doc_id for row in rows} == {0, 1, 2, 3}
     for row in rows:
         assert row.before == texts[row.doc_id][: row.start][-CHARS_BEFORE:]
@@ -129,9 +259,10 @@ def test_without_both_verdicts_all_candidates_fare_alike(spark, labelled, found)
     assert find_secrets(table(spark, []), forest).count() == 0
 
 
-def test_redaction_needs_neither_python_nor_a_shuffle(spark, small_folder):
+@pytest.mark.parametrize("operator", [find_secrets, redact_secrets])
+def test_a_scan_needs_neither_python_nor_a_shuffle(spark, small_folder, operator):
     docs = queries.read_table(spark, small_folder, "documents")
-    plan = executed_plan(redact_secrets(docs, starter_forest(spark)))
+    plan = executed_plan(operator(docs, starter_forest(spark)))
     assert not re.search("Python|Pandas|Arrow|Exchange", plan)
 
 
