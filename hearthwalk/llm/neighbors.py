@@ -1,28 +1,171 @@
-"""Nearest neighbours by inner product, with a vantage-point tree for each shard of the vectors."""
+"""Nearest neighbours by inner product, with a vantage-point tree for each shard of the vectors.
+
+Shards hold vectors of similar direction (see ``shard_map``), and each tree is built once and stored
+as rows. A query first searches its most promising shard. The k-th product found there is a floor,
+and the query goes on only to the shards whose bound reaches it. On clustered vectors that is a few
+shards however many there are; on vectors without any structure it is nearly all of them.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthwalk.llm.texts import run_places
+from hearthwalk.llm.shard_map import ShardMap, choose_pivots, locate
 from hearthwalk.llm.vantage_tree import VantageTree
+from hearthwalk.llm.vectors import is_finite, matrix_of
+from hearthwalk.operators.joins import lookup
 from hearthwalk.operators.ordering import top_k
-from hearthwalk.sources.scratch import stage_and_measure
+from hearthwalk.sources.scratch import release, stage, stage_and_measure
+from hearthwalk.sources.tables import small_table
 
 RELAXATION = 1.1
-# A task holds about this many vectors and as many queries.
 SHARD_ROWS = 8192
-
-_QUERIES_PER_SEARCH = 512
-_CELL = ["shard", "block", "width"]
+# There is a pivot for this many vectors. Pivots are chosen from a sample that is eight times their
+# number, and that has no more than ``MAX_SAMPLE_ENTRIES`` numbers.
+ROWS_PER_PIVOT, MAX_PIVOTS, MAX_SAMPLE_ENTRIES = 64, 4096, 2**23
+
+_SAMPLE_PER_PIVOT = 8
+# A task searches a shard for up to about this many times as many queries as the shard has rows.
+_QUERIES_PER_SHARD_ROW = 4
+_VECTORS_PER_STEP = 256
+_QUERY = ["query_id", "query_hash"]
+_ZONE = ["width", "stray", "pivot"]
+_LOCATION = "stray boolean, pivot bigint, angle double, length double"
 _FOUND = "query_id bigint, query_hash bigint, vec_id bigint, score double"
 
 
+class NeighborIndex:
+    """All usable (vec_id, embedding) ``vectors``, stored for any number of searches for ``k``.
+
+    A row takes no part, here or as a query, if its id is null, or its vector is null, zero or has a
+    component that is null or not finite. A repeated row counts once; different vectors under one id
+    are separate candidates and separate queries. Only the pivots come from a sample. Every vector
+    is indexed and counts in the bounds, but for those copies of one vector that can never be found
+    because ties go to the smaller id.
+    """
+
+    def __init__(self, vectors: DataFrame, k: int, shard_rows: int = SHARD_ROWS) -> None:
+        if k < 1 or shard_rows < 1:
+            raise ValueError("k and shard_rows must be at least 1")
+        self._k, self._shard_rows = k, shard_rows
+        # A query does not find itself, so one more than k of equal vectors can be needed.
+        contenders, found = stage_and_measure(
+            top_k(_usable(vectors), ["embedding"], ["vec_id"], k + 1, "copy").drop("copy"),
+            rows=F.count("*"),
+            widest=F.max(F.size("embedding")),
+        )
+        pivots = _pivots(contenders, found["rows"], found["widest"] or 1)
+        location = _by_width(lambda width, matrix: locate(matrix, pivots(width)), _LOCATION)
+        located = contenders.withColumns({"width": F.size("embedding"), "location": location})
+        located = stage(located.select("vec_id", "embedding", "width", "location.*"))
+        self._maps: dict[int, ShardMap] = {}
+        rows = self._dealt_to_shards(located, pivots)
+        stored = f"{rows.schema.toDDL()}, place bigint, fork array<double>"
+        self._trees = stage(rows.groupBy("shard").applyInArrow(_build_tree, stored))
+        release(contenders)
+        release(located)
+
+    def search(self, queries: DataFrame, relaxation: float = RELAXATION) -> DataFrame:
+        """(query_id, rank, vec_id, score): each query's ``k`` vectors of the largest inner product.
+
+        A ``relaxation`` of 1 makes the search exact; a greater one prunes more, between shards and
+        within them, and may miss a neighbour. Scores are exact either way, in double precision, and
+        equal scores go to the smaller id. A query never finds its own id, nor a vector of another
+        length, and gets fewer than ``k`` rows if there are no more.
+        """
+        at_home, onward = self._first_leg(queries, relaxation)
+        found = at_home.unionByName(self._visit(onward, relaxation))
+        best = top_k(found, _QUERY, [F.desc("score"), "vec_id"], self._k, "rank")
+        return best.select("query_id", "rank", "vec_id", "score")
+
+    def routes(self, queries: DataFrame, relaxation: float = RELAXATION) -> DataFrame:
+        """(query_id, shard) for each copy of a query that ``search`` would have to shuffle."""
+        onward = self._first_leg(queries, relaxation)[1]
+        return onward.select("query_id", F.explode(F.concat("home", "shards")).alias("shard"))
+
+    def _dealt_to_shards(
+        self, located: DataFrame, pivots: Callable[[int], np.ndarray]
+    ) -> DataFrame:
+        """Measure the zones, of which a pivot has two, and add each vector's ``shard``."""
+        zones = located.groupBy(_ZONE).agg(
+            F.count("*").alias("rows"),
+            F.min("angle").alias("nearest"),
+            F.max("angle").alias("farthest"),
+            F.min("length").alias("shortest"),
+            F.max("length").alias("longest"),
+            F.avg(F.col("length") * F.cos("angle")).alias("reach"),
+        )
+        places, shards = [], 0
+        for width, own in groupby(sorted(zones.collect()), lambda zone: zone.width):
+            own = list(own)
+            layout = ShardMap(pivots(width), [z.asDict() for z in own], shards, self._shard_rows)
+            places += [(*zone[:4], int(start)) for zone, start in zip(own, layout.starts)]
+            self._maps[width], shards = layout, layout.end_shard
+        if not places:
+            return located.selectExpr("0L AS shard", "vec_id", "embedding")
+        schema = "width int, stray boolean, pivot bigint, rows bigint, start bigint"
+        places = F.broadcast(small_table(located.sparkSession, places, schema))
+        shard = f"(start + pmod(xxhash64(vec_id, embedding), rows)) div {self._shard_rows} AS shard"
+        return located.join(places, _ZONE).selectExpr(shard, "vec_id", "embedding")
+
+    def _first_leg(self, queries: DataFrame, relaxation: float) -> tuple[DataFrame, DataFrame]:
+        """What the queries find at ``home``, and they with their ``floor`` and other ``shards``."""
+        if relaxation < 1:
+            raise ValueError("relaxation must be at least 1")
+        maps = self._maps
+
+        def home(width: int, matrix: np.ndarray) -> pa.Array:
+            return maps[width].home_shards(matrix)
+
+        def hopeful(width: int, matrix: np.ndarray, floors: np.ndarray) -> pa.Array:
+            return maps[width].hopeful_shards(matrix, floors, relaxation)
+
+        starting = stage(
+            _usable(queries)
+            .where(F.size("embedding").isin(list(maps)))
+            .selectExpr("vec_id AS query_id", "xxhash64(embedding) AS query_hash", "embedding")
+            .withColumns({"floor": F.lit(-math.inf), "shards": _by_width(home, "array<bigint>")})
+        )
+        at_home = stage(self._visit(starting, relaxation))
+        kth = F.when(F.count("*") == self._k, F.min("score")).alias("kth")
+        shards = F.array_except(_by_width(hopeful, "array<bigint>", "floor"), "home")
+        onward = (
+            starting.join(at_home.groupBy(_QUERY).agg(kth), _QUERY, "left")
+            .selectExpr(*_QUERY, "embedding", "coalesce(kth, floor) AS floor", "shards AS home")
+            .withColumn("shards", shards)
+        )
+        return at_home, stage(onward)
+
+    def _visit(self, queries: DataFrame, relaxation: float) -> DataFrame:
+        """What staged ``queries`` find above their ``floor`` in each of their ``shards``.
+
+        A shard with very many visitors is copied to one task for each block of them.
+        """
+        k, block_rows = self._k, _QUERIES_PER_SHARD_ROW * self._shard_rows
+
+        def search(tree: pa.Table, block: pa.Table) -> pa.Table:
+            return _search_tree(tree, block, k, relaxation)
+
+        visits = queries.select(*_QUERY, "embedding", "floor", F.explode("shards").alias("shard"))
+        blocks = stage(visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("n")))
+        trees, visits = (
+            lookup(rows, blocks, ["shard"]).selectExpr("* EXCEPT (n)", f"{block} AS block")
+            for rows, block in [
+                (self._trees, "explode(sequence(0L, n - 1))"),
+                (visits, "pmod(xxhash64(query_id, query_hash), n)"),
+            ]
+        )
+        cells = trees.groupBy("shard", "block").cogroup(visits.groupBy("shard", "block"))
+        return cells.applyInArrow(search, _FOUND)
+
+
 def nearest_neighbors(
     vectors: DataFrame,
     queries: DataFrame,
@@ -30,33 +173,8 @@ def nearest_neighbors(
     relaxation: float = RELAXATION,
     shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
-    """(query_id, rank, vec_id, score): each query's ``k`` vectors of the largest inner product.
-
-    Both tables have (vec_id, embedding) rows. A ``relaxation`` of 1 makes the search exact; a
-    greater one prunes more and may miss a neighbour. Scores are exact either way, in double
-    precision, and equal scores go to the smaller id. A query never finds its own id, nor a vector
-    of another length, and gets fewer than ``k`` rows if there are no more.
-
-    A row takes no part if its id is null, or its vector is null, zero or has a component that is
-    null or not finite. A repeated row counts once; different vectors under one id are separate
-    candidates and separate queries.
-
-    Rows are dealt to shards by hash, so copies and clusters spread evenly. Every block of queries
-    visits every shard, and only its best ``k`` from each are shuffled.
-    """
-    if k < 1 or relaxation < 1:
-        raise ValueError("k and relaxation must be at least 1")
-    vectors, shards = _dealt(vectors, shard_rows, "shard")
-    queries, blocks = _dealt(queries, shard_rows, "block")
-    vectors = vectors.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")
-    queries = queries.selectExpr("*", f"explode(sequence(0L, {shards - 1})) AS shard")
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, k, relaxation)
-
-    found = vectors.groupBy(_CELL).cogroup(queries.groupBy(_CELL)).applyInArrow(search, _FOUND)
-    best = top_k(found, ["query_id", "query_hash"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    """Build a ``NeighborIndex`` of ``vectors`` and ``search`` it once for the ``queries``."""
+    return NeighborIndex(vectors, k, shard_rows).search(queries, relaxation)
 
 
 def measure_recall(
@@ -66,52 +184,69 @@ def measure_recall(
 
     This searches twice, so tune the factor on a few thousand ``queries``.
     """
-    exact, found = (nearest_neighbors(vectors, queries, k, factor) for factor in (1, relaxation))
+    index = NeighborIndex(vectors, k)
+    exact, found = (index.search(queries, factor) for factor in (1, relaxation))
     hits = found.selectExpr("query_id", "vec_id", "1 AS hit").distinct()
     judged = exact.join(hits, ["query_id", "vec_id"], "left")
     return judged.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
 
 
-def _dealt(rows: DataFrame, part_rows: int, name: str) -> tuple[DataFrame, int]:
-    """The usable rows with the number of their part in the column ``name``, and the parts."""
-    usable, measured = stage_and_measure(
-        rows.select(F.col("vec_id").cast("bigint"), "embedding")
-        .where("vec_id IS NOT NULL AND exists(embedding, x -> x != 0)")
-        .where("forall(embedding, x -> abs(x) < double('inf'))")
-        .distinct(),
-        rows=F.count("*"),
-    )
-    parts = max(1, math.ceil(measured["rows"] / part_rows))
-    hashed = usable.selectExpr("*", "xxhash64(vec_id, embedding) AS hash", "size(embedding) width")
-    return hashed.withColumn(name, F.pmod("hash", F.lit(parts))), parts
+def _usable(rows: DataFrame) -> DataFrame:
+    rows = rows.select(F.col("vec_id").cast("bigint"), "embedding").where(is_finite("embedding"))
+    return rows.where("vec_id IS NOT NULL AND exists(embedding, x -> x != 0)").distinct()
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, relaxation: float) -> pa.Table:
-    query_ids = block["vec_id"].to_numpy()
-    results = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if len(shard) and len(block):
-        tree, queries = VantageTree(*_contenders(shard, k)), _matrix(block)
-        for first in range(0, len(block), _QUERIES_PER_SEARCH):
-            part = slice(first, first + _QUERIES_PER_SEARCH)
-            asked, ids, scores = tree.search(query_ids[part], queries[part], k, relaxation)
-            results.append((first + asked, ids, scores))
-    asked, ids, scores = map(np.concatenate, zip(*results))
-    askers = {"query_id": query_ids[asked], "query_hash": block["hash"].to_numpy()[asked]}
-    return pa.table({**askers, "vec_id": ids, "score": scores})
+def _pivots(vectors: DataFrame, rows: int, widest: int) -> Callable[[int], np.ndarray]:
+    """The pivots for each length of vector. One that the sample misses gets its first axis."""
+    wanted = _SAMPLE_PER_PIVOT * min(math.ceil(rows / ROWS_PER_PIVOT), MAX_PIVOTS)
+    size = max(min(wanted, MAX_SAMPLE_ENTRIES // widest), 1)
+    draw = F.xxhash64(F.lit("pivots"), "vec_id", "embedding")
+    # Thinning first keeps the tasks from each sending a full sample.
+    thinned = vectors.where(F.pmod(draw, F.lit(max(rows // (2 * size), 1))) == 0)
+    sample = thinned.orderBy(draw).limit(size).toArrow()["embedding"].combine_chunks()
+    widths, chosen = sample.value_lengths().to_numpy(), {}
+    for width in np.unique(widths).tolist():
+        own = matrix_of(sample.filter(widths == width))
+        chosen[width] = choose_pivots(own, math.ceil(len(own) / _SAMPLE_PER_PIVOT))
+    return lambda width: chosen[width] if width in chosen else np.eye(1, width)
 
 
-def _contenders(shard: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and vectors that can be among a query's best ``k``, whatever the order of rows.
+def _by_width(kernel: Callable[..., pa.Array], result_type: str, *columns: str) -> Column:
+    """What ``kernel`` gives for (width, matrix, *columns) of a few equally long embeddings."""
 
-    Equal vectors tie, so only the ``k`` least ids can win, or one more if a query is among them.
-    """
-    shard = shard.sort_by([("vec_id", "ascending"), ("hash", "ascending")])
-    vectors = _matrix(shard)
-    _, kinds, copies = np.unique(vectors, axis=0, return_inverse=True, return_counts=True)
-    rows = np.sort(np.argsort(kinds.ravel(), kind="stable")[run_places(copies) <= k])
-    return shard["vec_id"].to_numpy()[rows], vectors[rows]
+    def over_batch(embeddings: pa.Array, *others: pa.Array) -> pa.Array:
+        widths, results = embeddings.value_lengths().to_numpy(), []
+        for width in np.unique(widths).tolist():
+            alike = np.flatnonzero(widths == width)
+            for rows in np.array_split(alike, math.ceil(len(alike) / _VECTORS_PER_STEP)):
+                values = (other.take(rows).to_numpy() for other in others)
+                results.append(kernel(width, matrix_of(embeddings.take(rows)), *values))
+        return pa.concat_arrays(results).take(widths.argsort(kind="stable").argsort())
+
+    return F.arrow_udf(over_batch, result_type)("embedding", *columns)
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    components = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return components.astype(np.float64).reshape(len(rows), -1)
+def _build_tree(shard: pa.Table) -> pa.Table:
+    """The shard's rows with their ``place`` in its tree. The first few also carry a ``fork``."""
+    ids, vectors = shard["vec_id"].to_numpy(), matrix_of(shard["embedding"])
+    by_id = np.lexsort((vectors.sum(axis=1), ids))
+    order, forks = VantageTree(ids[by_id], vectors[by_id]).layout
+    carried = pa.array([*forks, *[None] * (len(order) - len(forks))], pa.list_(pa.float64()))
+    placed = shard.take(by_id[order]).append_column("place", pa.array(np.arange(len(order))))
+    return placed.append_column("fork", carried)
+
+
+def _search_tree(stored: pa.Table, block: pa.Table, k: int, relaxation: float) -> pa.Table:
+    query_ids, floors = block["query_id"].to_numpy(), block["floor"].to_numpy()
+    results = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    if len(stored) and len(block):
+        stored, queries = stored.sort_by("place"), matrix_of(block["embedding"])
+        layout = np.arange(len(stored)), np.array(stored["fork"].drop_null().to_pylist())
+        tree = VantageTree(stored["vec_id"].to_numpy(), matrix_of(stored["embedding"]), layout)
+        for first in range(0, len(block), 2 * _VECTORS_PER_STEP):
+            part = slice(first, first + 2 * _VECTORS_PER_STEP)
+            asked, *found = tree.search(query_ids[part], queries[part], k, relaxation, floors[part])
+            results.append((first + asked, *found))
+    asked, ids, scores = map(np.concatenate, zip(*results))
+    askers = {"query_id": query_ids[asked], "query_hash": block["query_hash"].to_numpy()[asked]}
+    return pa.table({**askers, "vec_id": ids, "score": scores})

@@ -7,11 +7,13 @@ sphere is to a query, the larger their original inner product.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from hearthwalk.llm.texts import run_places
+from hearthwalk.llm.vectors import polar
 
 LEAF_SIZE = 128
 
@@ -41,19 +43,32 @@ class _Fork(NamedTuple):
 class VantageTree:
     """An index of one or more finite, non-zero ``vectors``, which are known by their ``ids``.
 
-    ``comparisons`` counts the pairs of a query and a vector that searches have had to score.
+    ``layout`` is the rows leaf by leaf, and an array of numbers for each fork. Passing it back in
+    restores the tree without building it. ``comparisons`` counts the pairs of a query and a vector
+    that searches have had to score.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int = LEAF_SIZE) -> None:
+    def __init__(
+        self,
+        ids: np.ndarray,
+        vectors: np.ndarray,
+        layout: tuple[np.ndarray, Sequence[np.ndarray]] | None = None,
+    ) -> None:
         self.ids, self.vectors, self.comparisons = ids, vectors, 0
-        scaled = vectors / np.abs(vectors).max()
-        scaled /= np.linalg.norm(scaled, axis=1).max()
+        self.longest = polar(vectors)[1].max()
+        scaled = vectors / self.longest
         lift = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))
         self.points = np.column_stack([scaled, lift])
-        self.root = self._grow(np.arange(len(ids)), leaf_size)
+        self.layout = order, forks = layout or self._grow(np.arange(len(ids)))
+        self.root = _unfold(order, iter(forks))
 
     def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float = 1.0
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        relaxation: float = 1.0,
+        floors: np.ndarray | float = -np.inf,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(row of the query, id, inner product) for each query's best ``k`` of another id.
 
@@ -61,9 +76,9 @@ class VantageTree:
         k-th best so far. The factor applies to no more of that distance than the subtree's
         diameter: one long vector crowds all others together far from every query, and a share of
         the whole way would outweigh all their differences. With 1 the result is exact. Equal
-        products go to the smaller id.
+        products go to the smaller id, and those below a query's one of ``floors`` are not sought.
         """
-        search = _Search(self, query_ids, queries, k, relaxation)
+        search = _Search(self, query_ids, queries, k, relaxation, floors)
         everyone = np.arange(len(queries))
         search.visit_own_leaves(self.root, everyone)
         search.visit_the_rest(self.root, everyone)
@@ -75,36 +90,46 @@ class VantageTree:
         best = np.lexsort((self.ids[found], -scores, asked))[run_places(np.bincount(asked)) < k]
         return asked[best], self.ids[found[best]], scores[best]
 
-    def _grow(self, rows: np.ndarray, leaf_size: int) -> _Fork | np.ndarray:
+    def _grow(self, rows: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """Halve ``rows`` by distance from the last, which is farthest from the vantage above."""
-        if len(rows) <= leaf_size:
-            return rows
+        if len(rows) <= LEAF_SIZE:
+            return rows, []
         vantage = self.points[rows[-1]]
         distances = _distance(self.points[rows] @ vantage)
-        inner, outer = (
-            _Branch(
-                distances[half[0]],
-                distances[half[-1]],
-                _diameter(self.points[rows[half]]),
-                self._grow(rows[half], leaf_size),
-            )
-            for half in np.array_split(np.argsort(distances, kind="stable"), 2)
-        )
-        return _Fork(vantage, inner, outer)
+        ranges, order, forks = [], [], []
+        for half in np.array_split(np.argsort(distances, kind="stable"), 2):
+            ranges += [distances[half[0]], distances[half[-1]], _diameter(self.points[rows[half]])]
+            leaves, forks_below = self._grow(rows[half])
+            order.append(leaves)
+            forks += forks_below
+        return np.concatenate(order), [np.concatenate([ranges, vantage]), *forks]
+
+
+def _unfold(rows: np.ndarray, forks: Iterator[np.ndarray]) -> _Fork | np.ndarray:
+    if len(rows) <= LEAF_SIZE:
+        return rows
+    *ranges, vantage = np.split(next(forks), [3, 6])
+    halves = zip(ranges, np.array_split(rows, 2))
+    return _Fork(vantage, *(_Branch(*bounds, _unfold(half, forks)) for bounds, half in halves))
 
 
 class _Search:
     """Many queries on their way through one tree. Those that reach a node visit it together."""
 
     def __init__(
-        self, tree: VantageTree, ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float
+        self,
+        tree: VantageTree,
+        ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        relaxation: float,
+        floors: np.ndarray | float,
     ) -> None:
-        scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-        scaled /= np.linalg.norm(scaled, axis=1, keepdims=True)
-        self._points = np.pad(scaled, ((0, 0), (0, 1)))
+        directions, lengths = polar(queries)
+        self._points = np.pad(directions, ((0, 0), (0, 1)))
         self._tree, self._ids, self._k, self._relaxation = tree, ids, k, relaxation
-        # Each query's k greatest cosines so far, the least of them first.
-        self._best = np.full((len(ids), k), -np.inf)
+        # Each query's k greatest cosines so far, the least of them first, or else its floor.
+        self._best = np.repeat((floors / lengths / tree.longest)[:, None], k, axis=1)
         self._own_leaf = np.full(len(ids), -1)
         self._hits: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 

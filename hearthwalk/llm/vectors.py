@@ -21,3 +21,10 @@ def matrix_of(vectors: pa.Array | pa.ChunkedArray, width: int = -1) -> np.ndarra
     """Equally long ``vectors`` as rows of doubles. Give their ``width`` if there may be none."""
     entries = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
     return entries.astype(np.float64).reshape(len(vectors), width)
+
+
+def polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The direction and the length of each non-zero row, with no overflow in between."""
+    scales = np.abs(vectors).max(axis=1, keepdims=True)
+    norms = np.linalg.norm(vectors / scales, axis=1, keepdims=True)
+    return vectors / scales / norms, (scales * norms).ravel()

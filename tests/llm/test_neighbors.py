@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from hearthwalk.llm import queries
-from hearthwalk.llm.neighbors import RELAXATION, measure_recall, nearest_neighbors
+from hearthwalk.llm.neighbors import RELAXATION, NeighborIndex, measure_recall, nearest_neighbors
 from hearthwalk.llm.vantage_tree import VantageTree
 from tests.comparison import assert_rows
 from tests.llm.corpus import sample_rows, table
@@ -81,6 +81,59 @@ def test_measured_recall_is_that_against_scoring_every_pair(spark):
     assert measured == pytest.approx(recall_and_work(points, 4)[0]) and measured < 0.9
 
 
+def clustered(clusters, width=32):
+    random = np.random.default_rng(clusters)
+    centres = random.normal(size=(clusters, width))
+    points = np.repeat(centres, 200, axis=0) + 0.1 * random.normal(size=(200 * clusters, width))
+    points = random.permutation(points / np.linalg.norm(points, axis=1, keepdims=True))
+    return points.astype("float32").astype(float)
+
+
+def true_pairs(points, asking, k):
+    scores = np.where(asking[:, None] == np.arange(len(points)), -np.inf, points[asking] @ points.T)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+    return {(query, found) for query, row in zip(asking.tolist(), best.tolist()) for found in row}
+
+
+def test_queries_on_clustered_vectors_visit_a_few_shards_however_many_there_are(large):
+    visits = []
+    for points in map(clustered, (20, 80)):
+        vectors = table(large, list(enumerate(points.tolist())), VECTORS)
+        index, asking = NeighborIndex(vectors, 20, shard_rows=250), vectors.where("vec_id % 20 = 0")
+        true = true_pairs(points, np.arange(0, len(points), 20), 20)
+        found = set(index.search(asking).select("query_id", "vec_id").collect())
+        assert len(found & true) >= 0.99 * len(true)
+        visits.append(index.routes(asking).count() / (len(points) / 20))
+    # There are 16 and 64 shards.
+    assert visits[0] < 2.5 and visits[1] < 1.2 * visits[0]
+
+
+@pytest.mark.parametrize("shape", ["plane", "unequal lengths", "clusters and strays"])
+def test_factor_one_stays_exact_across_shards_and_blocks_of_queries(large, shape):
+    random = np.random.default_rng(0)
+    points = {
+        "plane": random.normal(size=(1500, 2)),
+        "unequal lengths": clustered(8, width=8) * random.lognormal(size=(1600, 1)),
+        "clusters and strays": np.vstack([clustered(6), random.normal(size=(400, 32)) / 6]),
+    }[shape].astype("float32").astype(float)
+    vectors = table(large, list(enumerate(points.tolist())), VECTORS)
+    index, true = NeighborIndex(vectors, 5, 150), true_pairs(points, np.arange(len(points)), 5)
+    exact, usual = (
+        set(index.search(vectors, factor).select("query_id", "vec_id").collect())
+        for factor in (1, RELAXATION)
+    )
+    assert exact == true and len(usual & true) >= 0.95 * len(true)
+
+
+def test_a_search_builds_no_tree(spark, monkeypatch):
+    points = clustered(3)
+    vectors = table(spark, list(enumerate(points.tolist())), VECTORS)
+    index = NeighborIndex(vectors, 3, shard_rows=300)
+    monkeypatch.setattr(VantageTree, "_grow", None)
+    found = index.search(vectors, 1).select("query_id", "vec_id").collect()
+    assert set(found) == true_pairs(points, np.arange(len(points)), 3)
+
+
 def test_no_vectors_or_no_queries_give_no_rows(spark):
     nothing, one = table(spark, [], VECTORS), table(spark, [(1, [1.0])], VECTORS)
     assert nearest_neighbors(nothing, one, 3).collect() == []
