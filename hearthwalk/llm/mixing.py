@@ -1,9 +1,12 @@
 """Mixing sources to target weights by weighted fair queueing (Demers, Keshav and Shenker, 1989).
 
-Each source is a queue of its shuffled documents, repeated up to ``max_epochs`` times. A document's
-virtual finish time is the size of its queue up to and including it, divided by the source's target.
-The mix is all queues merged by finish time and cut off at the budget, so not only the whole mix but
-every beginning of it has the target proportions, to within about a document per source.
+Each source is a queue of its shuffled documents, repeated until it has reached its target. A
+document's virtual finish time is the size of its queue up to and including it, divided by that
+target. The mix is all queues merged by finish time and cut off at the budget, so not only the whole
+mix but every beginning of it has the target proportions.
+
+A document that is large for its source would hold up all behind it until after the cut. It is
+queued as several packets, each with its own finish time, and may then be served in part.
 """
 
 from __future__ import annotations
@@ -14,13 +17,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthwalk.llm.selection import row_key, select_rows
+from hearthwalk.llm.selection import numbered_copies, row_key
 from hearthwalk.llm.texts import word_count
 from hearthwalk.operators.joins import lookup
 from hearthwalk.operators.ordering import number_rows, running_sum
 from hearthwalk.sources.scratch import stage, stage_and_measure
 
 MAX_EPOCHS = 3
+TOLERANCE = 0.01
 
 
 class SizedCorpus:
@@ -59,30 +63,42 @@ class Mixture:
     _taken: DataFrame
 
     def schedule(self) -> DataFrame:
-        """(doc_id, source, epoch, size, offset): the mix in training order, which is by offset."""
-        return self._taken.selectExpr(
-            "key.doc_id", "source", "epoch", "size", "mix_end - size AS offset"
-        )
+        """(doc_id, source, epoch, start, size, offset): the packets, to be trained on by offset.
+
+        ``start`` is the size of the document's earlier packets. Most documents are one packet.
+        """
+        return self._taken.select("key.doc_id", "source", "epoch", "start", "size", "offset")
 
     def usage(self) -> DataFrame:
-        """(doc_id, size, source_size, target, taken, times, source) for every row of the corpus."""
-        taken = "times * size AS taken"
-        return self._with_times().selectExpr(
-            "key.doc_id", "size", "source_size", "target", taken, "times", "source"
-        )
+        """(doc_id, size, source_size, target, taken, times, source) for every row of the corpus.
+
+        ``times`` counts a copy that is served in part, too.
+        """
+        columns = ["size", "source_size", "target", "taken", "times", "source"]
+        return self._with_service().select("key.doc_id", *columns)
 
     def documents(self) -> DataFrame:
-        """The documents with all their columns, each as many times as the mix takes it."""
+        """The documents with all their columns, each as many times as the mix takes it.
+
+        A copy that is served in part has only that share of its words in ``text``, from the first.
+        """
         decisions = (
-            self._with_times()
-            .groupBy("key")
-            .agg(F.count("*").alias("rows"), F.sum("times").alias("times"))
+            self._with_service()
+            .groupBy("key", "size")
+            .agg(F.count("*").alias("rows"), *(F.sum(n).alias(n) for n in ("times", "taken")))
         )
-        return select_rows(self._corpus.docs, self._corpus.key, decisions)
-
-    def _with_times(self) -> DataFrame:
-        times = self._taken.groupBy("serial").agg(F.count("*").alias("times"))
-        return self._candidates.join(times, "serial", "left").fillna({"times": 0})
+        copies = numbered_copies(self._corpus.docs, self._corpus.key, decisions)
+        words = F.expr(r"regexp_count(row.text, r'\S+') * (taken % size) div size")
+        head = F.regexp_substr("row.text", F.format_string(r"^(?:\s*+\S++){%d}+", words))
+        in_part = F.expr("copy = times AND taken % size > 0")
+        text = F.when(in_part, head).otherwise(F.col("row.text"))
+        return copies.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+    def _with_service(self) -> DataFrame:
+        service = self._taken.groupBy("serial").agg(
+            F.sum("size").alias("taken"), F.count_if(F.col("start") == 0).alias("times")
+        )
+        return self._candidates.join(service, "serial", "left").fillna(0, ["taken", "times"])
 
 
 def mix_sources(
@@ -91,8 +107,12 @@ def mix_sources(
     budget: int,
     max_epochs: int = MAX_EPOCHS,
     seed: int = 0,
+    tolerance: float = TOLERANCE,
 ) -> Mixture:
-    """Take whole documents of at most ``budget`` in size, near the ``source_targets``.
+    """Take ``budget`` in all, or what ``max_epochs`` allow, by the ``source_targets``.
+
+    A packet is at most the share ``tolerance`` of its source's target, rounded up, and no source
+    misses its target by as much. At most one copy of one document per source is served in part.
 
     No document is taken more than ``max_epochs`` times, nor again before all others of its source
     have had their turn. Documents of size 0 are never taken. Repeated rows and rows with a null
@@ -100,18 +120,31 @@ def mix_sources(
     shuffling, so reruns agree. Both running sums are taken over slices of equal size, however
     large one source is.
     """
+    if not 0 < tolerance <= 1:
+        raise ValueError("tolerance must be above 0, and at most 1")
     targets = _queued(source_targets(corpus.sources, weights, budget, max_epochs)).drop("source")
     shuffled = [F.xxhash64(F.lit(seed), "key"), "key", "serial"]
     queues = running_sum(corpus.sizes, ["source"], shuffled, F.col("size"), "queue_end")
     candidates = stage(lookup(_queued(queues), targets, ["queue"]).drop("queue"))
-    turns = (
-        candidates.where("size > 0 AND target > 0")
+    starts = "sequence(0L, least(size, ceil(target) - waited) - 1, longest)"
+    packets = (
+        candidates.where("size > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .withColumn("finish", F.expr("(epoch * source_size + queue_end) / target"))
-        .drop("source_size", "queue_end", "target")
+        .withColumn("waited", F.expr("epoch * source_size + queue_end - size"))
+        .where("waited < target")
+        .withColumn("longest", F.ceil(tolerance * F.col("target")))
+        .withColumn("start", F.explode(F.expr(starts)))
+        .withColumn("size", F.expr("least(longest, size - start)"))
+        .withColumn("finish", F.expr("(waited + start + size) / target"))
+        .select("key", "serial", "source", "epoch", "start", "size", "finish")
+    )
+    taken = (
+        running_sum(packets, [], ["finish", *shuffled], F.col("size"), "mix_end")
+        .withColumn("offset", F.col("mix_end") - F.col("size"))
+        .where(F.col("offset") < budget)
+        .withColumn("size", F.least("size", budget - F.col("offset")))
     )
-    merged = running_sum(turns, [], ["finish", *shuffled], F.col("size"), "mix_end")
-    return Mixture(corpus, candidates, merged.where(F.col("mix_end") <= budget))
+    return Mixture(corpus, candidates, taken)
 
 
 def source_targets(

@@ -24,22 +24,30 @@ def select_rows(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame
     with that key; documents without a decision go. Documents that share a key are taken to be
     interchangeable, and always the same one of them stands for all.
     """
+    return numbered_copies(docs, key, decisions).select("row.*")
+
+
+def numbered_copies(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
+    """What ``select_rows`` gives, as a struct ``row`` beside its decision and ``copy``, from 1."""
     wanted, found = stage_and_measure(
         decisions.where("times > 0"), shared=F.count_if(F.col("rows") > 1)
     )
     # Hashing each partition's narrow decisions spares sorting the texts, at any size.
     wanted = wanted.hint("shuffle_hash")
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    chosen = lookup(keyed, wanted.where("rows = 1"), ["key"]).select("row", "times")
-    if found["shared"]:
-        shared = lookup(keyed, wanted.where("rows > 1"), ["key"])
-        shared = shared.withColumn("variant", F.xxhash64(F.col("row").cast("string")))
-        chosen = chosen.unionByName(_spread(top_k(shared, ["key"], ["variant"], 1, "place")))
-    return chosen.select("row", F.expr("explode(sequence(1, times))")).select("row.*")
+    chosen = lookup(keyed, wanted.where("rows = 1"), ["key"])
+    copies = chosen.selectExpr("row", *decisions.columns, "explode(sequence(1, times)) AS copy")
+    if not found["shared"]:
+        return copies
+    shared = lookup(keyed, wanted.where("rows > 1"), ["key"])
+    shared = shared.withColumn("variant", F.xxhash64(F.col("row").cast("string")))
+    spread = _spread(top_k(shared, ["key"], ["variant"], 1, "place"))
+    return copies.unionByName(spread.select(*copies.columns))
 
 
 def _spread(rows: DataFrame) -> DataFrame:
     """Divide large ``times`` among several tasks, so that no task writes all the copies."""
     done = F.explode(F.sequence(F.lit(0), F.col("times") - 1, F.lit(_COPIES_PER_PART)))
     parts = rows.withColumn("done", done).repartition("key", "done")
-    return parts.selectExpr("row", f"least(times - done, {_COPIES_PER_PART}) AS times")
+    numbers = f"sequence(done + 1, least(done + {_COPIES_PER_PART}, times))"
+    return parts.withColumn("copy", F.explode(F.expr(numbers)))

@@ -1,6 +1,7 @@
 """Targets against resharing by hand, and the mix against the promises of fair queueing."""
 
-from collections import Counter, defaultdict
+import math
+from collections import Counter, defaultdict, deque
 from fractions import Fraction
 from itertools import accumulate, cycle
 
@@ -11,7 +12,7 @@ from hearthwalk.llm import queries
 from hearthwalk.llm.mixing import SizedCorpus, mix_sources, source_targets
 from hearthwalk.llm.selection import row_key, select_rows
 from tests.comparison import assert_rows
-from tests.llm.corpus import ODD_DOCUMENTS, document, sample_rows, table, words_of
+from tests.llm.corpus import ODD_DOCUMENTS, document, prose, sample_rows, table, words_of
 
 WEIGHTS = "source string, weight double"
 
@@ -36,20 +37,67 @@ def assert_fair(usage, rows):
     for row in usage:
         by_source[row.source].append(row)
     sizes = {source: sum(row.size for row in own) for source, own in by_source.items()}
-    largest = {source: max(row.size for row in own) for source, own in by_source.items()}
-    budget = sum(sizes.values())
-    assert budget - max(largest.values()) < sum(row.taken for row in usage) <= budget
+    assert sum(row.taken for row in usage) == sum(sizes.values())
     for source, target in plain_targets(sizes).items():
         own = by_source[source]
         assert {(row.source_size, row.target) for row in own} == {(sizes[source], own[0].target)}
         assert own[0].target == pytest.approx(float(target))
-        # What the other sources fall short by is shared out in proportion to the targets.
-        spare = target * sum(largest.values()) / budget
-        assert -largest[source] <= sum(row.taken for row in own) - target <= 3 * spare
+        assert abs(sum(row.taken for row in own) - target) <= math.ceil(target / 100)
+        assert sum(row.taken != row.times * row.size for row in own) <= 1
         times = {row.times for row in own if row.size} or {0}
         assert max(times) <= min(3, min(times) + 1)
 
 
+def serve_queues(queues, targets, budget):
+    """The words taken of each document, from queues of (doc_id, size), one packet at a time."""
+    waiting = {source: deque(queue * 3) for source, queue in queues.items()}
+    served, taken = Counter(), Counter()
+
+    def packet(source):
+        return min(waiting[source][0][1], math.ceil(targets[source] / 100))
+
+    while taken.total() < budget:
+        unfinished = [source for source in queues if served[source] < targets[source]]
+        source = min(unfinished, key=lambda own: (served[own] + packet(own)) / targets[own])
+        words = min(packet(source), budget - taken.total())
+        doc_id, left = waiting[source].popleft()
+        if left > words:
+            waiting[source].appendleft((doc_id, left - words))
+        served[source] += words
+        taken[doc_id] += words
+    return taken
+
+
+def test_the_mix_is_what_serving_the_queues_by_hand_gives(large):
+    sizes = {n: 9000 if n % 400 == 0 else 1 + n * n % 211 for n in range(1500)}
+    docs = table(large, [document(n, "w " * sizes[n], source="aaaabbcd"[n % 8]) for n in sizes])
+    corpus, queues = SizedCorpus(docs), defaultdict(list)
+    for row in docs.orderBy(F.xxhash64(F.lit(0), corpus.key)).select("doc_id", "source").collect():
+        queues[row.source].append((row.doc_id, sizes[row.doc_id]))
+    targets = plain_targets({source: sum(dict(own).values()) for source, own in queues.items()})
+    expected = serve_queues(queues, targets, sum(sizes.values()))
+    usage = queries.reweigh(docs).usage()
+    assert_rows(usage.select("doc_id", "taken"), [(n, expected[n]) for n in sizes])
+
+
+@pytest.mark.parametrize("long_id", [1000, 1001, 1002])
+@pytest.mark.parametrize("source", ["a", "c"])
+def test_one_very_long_document_starves_no_source(spark, long_id, source):
+    rows = [document(n, prose(n, 100), source="abc"[n % 3]) for n in range(300)]
+    rows.append(document(long_id, "\n " + prose(long_id, 60_000), source=source))
+    mixture = queries.reweigh(table(spark, rows))
+    usage = mixture.usage().collect()
+    assert_fair(usage, rows)
+
+    emitted, texts = Counter(), {row[0]: row[1] for row in rows}
+    for row in mixture.documents().collect():
+        words = words_of(row.text)
+        assert texts[row.doc_id].startswith(row.text)
+        assert words == words_of(texts[row.doc_id])[: len(words)]
+        emitted[row.doc_id] += len(words)
+    assert emitted == Counter({row.doc_id: row.taken for row in usage})
+
+
 def test_excess_is_reshared_until_no_target_is_above_its_cap(spark):
     sizes = [("a", 10), ("b", 100), ("c", 890), (None, 0), ("d", 50), ("e", 50), ("f", 50)]
     weights = [("a", 5), ("b", 2), ("b", 1), ("c", 1), (None, 9), ("d", None), ("e", float("nan"))]
@@ -65,14 +113,15 @@ def test_every_beginning_of_the_schedule_has_the_target_proportions(large):
     mixture = mix_sources(corpus, table(large, [("a", 1), ("b", 3)], WEIGHTS), budget=2400)
     schedule = mixture.schedule().orderBy("offset").collect()
     *offsets, end = accumulate((row.size for row in schedule), initial=0)
-    assert [row.offset for row in schedule] == offsets and 2400 - 7 < end <= 2400
+    assert [row.offset for row in schedule] == offsets and end == 2400
 
     served, finishes = Counter(), []
     for row in schedule:
         served[row.source] += row.size
         finishes.append(served[row.source] / {"a": 600, "b": 1800}[row.source])
         assert abs(3 * served["a"] - served["b"]) <= 3 * 7
-    assert finishes == sorted(finishes)
+    # The budget cuts the last packet short, so that one ends before its finish time.
+    assert finishes[:-1] == sorted(finishes[:-1])
     ids = [row.doc_id for row in schedule if row.source == "a"]
     assert ids != sorted(ids) and {row.epoch for row in schedule} == {0, 1, 2}
 
@@ -90,6 +139,7 @@ def test_odd_documents_are_mixed_alike_under_any_partitioning(spark, large):
     assert mixed.dtypes == docs.dtypes
     taken = [(row.doc_id, row.source) for row in usage for _ in range(row.times)]
     assert_rows(mixed.select("doc_id", "source"), taken)
+    assert sum(len(words_of(row.text)) for row in mixed.collect()) == sum(r.taken for r in usage)
 
 
 def test_many_copies_of_one_row_are_written_by_several_tasks(large):
