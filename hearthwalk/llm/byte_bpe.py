@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterable, Iterator, Mapping
-from functools import partial
-from itertools import islice, pairwise
+from collections.abc import Iterator, Mapping
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthwalk.llm.merge_replay import MergeTable, replay_merges
-from hearthwalk.llm.texts import lists, places_in, run_bounds, slices, whole_text
+from hearthwalk.llm.texts import lists, places_in, run_bounds, slices, structs, whole_text
 
 # The words of the 50,000-token byte-level vocabularies: English endings, and runs of letters,
 # digits, other characters or white space.
@@ -32,6 +31,7 @@ BLOCK_BYTES = 2**25
 
 # Words are held as Python strings about this many at a time.
 _WORDS_PER_CHUNK = 2**17
+_TEXTS_PER_AUDIT = 256
 
 
 class BytePairVocabulary:
@@ -90,9 +90,11 @@ def encode_documents(
     in a word, the leftmost merges first. A null or empty text has no ids, and repeated rows and
     rows with a null id are encoded like any other. The ids do not depend on ``block_bytes``.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    encode = partial(_encode_blocks, vocabulary=vocabulary, block_bytes=block_bytes)
-    return texts.mapInArrow(encode, "doc_id bigint, ids array<int>")
+
+    def encode(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(vocabulary.encode, slices(texts, block_bytes))))
+
+    return docs.select("doc_id", F.arrow_udf(encode, "array<int>")(whole_text()).alias("ids"))
 
 
 def decoded_bytes(ids: Column | str, vocabulary: BytePairVocabulary) -> Column:
@@ -107,27 +109,25 @@ def decoded_bytes(ids: Column | str, vocabulary: BytePairVocabulary) -> Column:
     return F.arrow_udf(decode, "binary")(ids)
 
 
-def ids_sha256(ids: Column | str) -> Column:
-    """The SHA-256 of encoded ``ids`` as little-endian 32-bit integers, in hexadecimal."""
-
-    def digest(batch: pa.Array) -> pa.Array:
-        flat = batch.flatten().to_numpy().astype("<u4")
-        spans = pairwise(run_bounds(batch.value_lengths().fill_null(0).to_numpy()))
-        digests = [hashlib.sha256(flat[start:end]).hexdigest() for start, end in spans]
-        return pa.array(digests, pa.string(), mask=np.asarray(batch.is_null()))
-
-    return F.arrow_udf(digest, "string")(ids)
+def audit_ids(encoded: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256) for each row of ``encode_documents``.
 
+    The checksums are of the ids as little-endian 32-bit integers, and of the bytes that they decode
+    to. Being one function of the ids, this runs in the encoder's own Python worker.
+    """
 
-def _encode_blocks(
-    batches: Iterable[pa.RecordBatch], vocabulary: BytePairVocabulary, block_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        done = 0
-        for texts in slices(batch["text"], block_bytes):
-            doc_ids = batch["doc_id"].slice(done, len(texts))
-            yield pa.record_batch({"doc_id": doc_ids, "ids": vocabulary.encode(texts)})
-            done += len(texts)
+    def audit(batch: pa.Array) -> pa.Array:
+        of_ids, of_bytes = [], []
+        for first in range(0, len(batch), _TEXTS_PER_AUDIT):
+            part = batch.slice(first, _TEXTS_PER_AUDIT)
+            for ids, decoded in zip(part, vocabulary.decode(part)):
+                of_ids.append(hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest())
+                of_bytes.append(hashlib.sha256(decoded.as_buffer()).hexdigest())
+        n_tokens = batch.value_lengths().cast(pa.int64())
+        return structs(n_tokens=n_tokens, ids_sha256=of_ids, decoded_sha256=of_bytes)
+
+    audited = F.arrow_udf(audit, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    return encoded.select("doc_id", audited("ids").alias("audit")).select("doc_id", "audit.*")
 
 
 def _distinct_words(

@@ -22,6 +22,7 @@ from hearthwalk.llm.texts import lists, run_places, utf8
 _GAP, _ABSORBED = -1, -2
 # In place of a rank: a pair that does not merge, and one that is about to be looked up.
 _NO_MERGE, _CHANGED = -1, -2
+_PAIRS_PER_LOOKUP = 2**18
 
 
 class MergeTable:
@@ -77,7 +78,8 @@ class _Corpus:
         self._due = np.full(len(places), _NO_MERGE, np.int32)
         self._index: dict[int, list[np.ndarray]] = {}
         self.waiting: list[int] = []
-        self._look_up(places[:-1])
+        for first in range(0, len(places), _PAIRS_PER_LOOKUP):
+            self._look_up(places[:-1][first : first + _PAIRS_PER_LOOKUP])
 
     def apply_next_merge(self) -> None:
         rank = heapq.heappop(self.waiting)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwalk.llm import language_id, neighbors, packing, quality_classifier, quality_rules
-from hearthwalk.llm.byte_bpe import BytePairVocabulary, decoded_bytes, encode_documents, ids_sha256
+from hearthwalk.llm.byte_bpe import BytePairVocabulary, audit_ids, encode_documents
 from hearthwalk.llm.mixing import Mixture, SizedCorpus, mix_sources
 from hearthwalk.llm.secret_examples import starter_forest
 from hearthwalk.llm.secret_scan import find_secrets
@@ -92,12 +92,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def byte_pair_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of byte-pair tokens, and checksums of its ids and their decoding."""
     vocabulary = BytePairVocabulary.read(vocabulary_path(BYTE_PAIR_RANKS))
-    return encode_documents(read_table(spark, folder, "documents"), vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(decoded_bytes("ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    encoded = encode_documents(read_table(spark, folder, "documents"), vocabulary)
+    return audit_ids(encoded, vocabulary)
 
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:

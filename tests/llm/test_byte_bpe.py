@@ -23,7 +23,8 @@ from tests.comparison import assert_rows, executed_plan
 from tests.llm.corpus import ODD_DOCUMENTS, document, sample_rows, table
 
 BYTES = {bytes([value]): value for value in range(256)}
-FRAGMENTS = [*"aeinst AT'.!-=01\n\t\r\x00\x1c\x85\xa0\u2028\u3000é\u0301ßЖ中😀½٣", "'ll", " the", "  "]
+FRAGMENTS = [*"aeinst AT'.!-=01\n\t\r\x00\x1c\x85\xa0\u2028\u3000é\u0301ßЖ中😀½٣"]
+FRAGMENTS += ["'ll", " the", "  "]
 
 
 @cache
@@ -119,4 +120,4 @@ def test_the_query_encodes_each_text_once_and_without_a_shuffle(spark, medium_fo
     result = queries.byte_pair_round_trips(spark, medium_folder)
     assert_rows(result, expected)
     plan = executed_plan(result)
-    assert plan.count("MapInArrow") == 1 and "Exchange" not in plan
+    assert plan.count("ArrowEvalPython") == plan.count("encode(") == 1 and "Exchange" not in plan
