@@ -27,6 +27,8 @@ MIN_VARIANCE_SHARE = 1e-11
 
 # Vectors are stored in runs of about this size, which the JVM hands on without taking them apart.
 _RUN_BYTES = 2**14
+# A pass does so little for each byte that a smaller task would mostly be its own overhead.
+_MIN_TASK_BYTES = 2**24
 # No task, and not the driver either, adds up many more partial sums than this.
 _SUMS_PER_TASK = 64
 
@@ -131,7 +133,8 @@ class _StoredVectors:
         self._staged = stage(usable.mapInArrow(pack, "width int, rows int, run binary"))
         widths = self._staged.groupBy("width").agg(F.sum("rows").alias("rows"))
         self.width, self.rows = widths.orderBy(F.desc("rows"), F.desc("width")).first() or (0, 0)
-        self._runs = self._staged.where(F.col("width") == self.width).select("run")
+        tasks = 1 + self.rows * self.width * self._entry.itemsize // _MIN_TASK_BYTES
+        self._runs = self._staged.where(F.col("width") == self.width).select("run").coalesce(tasks)
         self._partitions = self._runs.rdd.getNumPartitions()
         self.passes = 0
 

@@ -108,6 +108,7 @@ def test_unusable_vectors_are_passed_over_and_axes_without_variance_left_out(spa
 
 def test_partial_sums_of_many_tasks_are_added_up_in_levels(spark, configure, monkeypatch):
     configure("spark.sql.files.maxPartitionBytes", 2**20)
+    monkeypatch.setattr(whitening, "_MIN_TASK_BYTES", 1)
     monkeypatch.setattr(whitening, "_SUMS_PER_TASK", 2)
     points = np.random.default_rng(0).integers(9, size=(200, 3)).astype(float)
     rows = table(spark, list(enumerate(points.tolist())), VECTORS).repartition(7)
