@@ -1,10 +1,15 @@
-"""The language of each word of code-switched text, and from these the language of a document."""
+"""The language of each word of code-switched text, and from these the language of a document.
+
+A text is one chain however long it is. To bound memory a very long one is read in passages, first
+from its end to collect what each passage tells the one before it, and then from its start.
+"""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +25,16 @@ from hearthwalk.llm.texts import (
     per_text,
     run_bounds,
     run_places,
+    set_long_texts_aside,
     split_words,
     structs,
-    sum_over_passages,
 )
 from hearthwalk.llm.training import Adam, LabelSample, SampleBounds, sample_texts
-from hearthwalk.llm.word_crf import WordCrf
+from hearthwalk.llm.word_crf import NO_MESSAGES, Messages, WordCrf, passed_on
 
 UNDETERMINED = "und"
 STEPS = 120
 LEXICON_WORDS = 1000
-# A longer text is labelled as several chains of equal length, which advance side by side.
-CHAIN_WORDS = 512
 
 _LEARNING_RATE = 0.06
 _TRAINING_CHAINS, _TRAINING_CHAIN_WORDS, _MEAN_SPAN_WORDS = 64, 32, 8
@@ -75,13 +78,15 @@ def fit_crf(samples: Mapping[str, LabelSample], steps: int, seed: int) -> WordCr
     """Train on code-switched chains, spliced from short passages of the sampled texts.
 
     Documents are labelled as a whole, so they show no switch. In a spliced chain the language of
-    every word is known, and the transitions can be learned along with the features.
+    every word is known, and the transitions can be learned along with the features. A passage
+    comes from anywhere in a text, and from a long text no more often than from a short one.
     """
-    streams = {}
+    streams, text_sizes = {}, []
     for language, sample in samples.items():
-        distinct, codes, _, _ = _lettered_words(sample.texts)
+        distinct, codes, rows, _ = _lettered_words(sample.texts)
         if len(codes):
             streams[language] = distinct.take(codes)
+            text_sizes.append(np.unique(rows, return_counts=True)[1])
     model = WordCrf(list(streams), [_lexicon(words) for words in streams.values()])
     if len(streams) < 2:
         return model
@@ -89,13 +94,14 @@ def fit_crf(samples: Mapping[str, LabelSample], steps: int, seed: int) -> WordCr
     random = np.random.default_rng(seed)
     optimiser = Adam(model.weights, _LEARNING_RATE, steps)
     words = pa.concat_arrays(list(streams.values()))
-    sizes = np.array([len(stream) for stream in streams.values()])
+    n_texts, sizes = np.array(list(map(len, text_sizes))), np.concatenate(text_sizes)
     batch_words = _TRAINING_CHAINS * _TRAINING_CHAIN_WORDS
     for _ in range(steps):
         spans = owners(random.geometric(1 / _MEAN_SPAN_WORDS, batch_words))[:batch_words]
         labels = random.integers(len(streams), size=batch_words)[spans]
-        shifts = random.integers(2**62, size=batch_words)[spans]
-        places = run_bounds(sizes)[labels] + (shifts + np.arange(batch_words)) % sizes[labels]
+        picks, shifts = random.integers(2**62, size=(2, batch_words))[:, spans]
+        texts = run_bounds(n_texts)[labels] + picks % n_texts[labels]
+        places = run_bounds(sizes)[texts] + (shifts + np.arange(batch_words)) % sizes[texts]
         chains = labels.reshape(_TRAINING_CHAINS, _TRAINING_CHAIN_WORDS)
         optimiser.descend(model.gradients(*encode(words.take(places)), chains))
     return model
@@ -119,45 +125,92 @@ def _lettered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray,
     return distinct, plain_codes[codes[lettered]], rows[lettered], numbers[lettered]
 
 
-def _word_probabilities(
-    texts: pa.Array, model: WordCrf
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each language's probability for each word with a letter, and the word's row and number."""
-    distinct, codes, rows, numbers = _lettered_words(texts)
-    if not model.languages or not len(codes):
-        return np.zeros((max(len(model.languages), 1), 0)), rows[:0], numbers[:0]
-    counts = np.bincount(rows)
-    chains = (counts + CHAIN_WORDS - 1) // CHAIN_WORDS
-    lengths = (np.repeat(counts, chains) + run_places(chains)) // np.repeat(chains, chains)
-    return model.marginals(distinct, codes, lengths), rows, numbers
+class _Labelled(NamedTuple):
+    """Each language's probability for some words with a letter, and their rows and numbers."""
+
+    probabilities: np.ndarray
+    rows: np.ndarray
+    numbers: np.ndarray
+
+
+class _Runs(NamedTuple):
+    """Stretches of ``sizes`` words in one language, and the ``sums`` of their probabilities."""
 
+    rows: np.ndarray
+    langs: np.ndarray
+    first_words: np.ndarray
+    last_words: np.ndarray
+    sums: np.ndarray
+    sizes: np.ndarray
 
-def _expected_words(texts: pa.Array, model: WordCrf) -> np.ndarray:
-    """For each text, its expected number of words in each language, and last its number of all."""
-    probabilities, rows, _ = _word_probabilities(texts, model)
-    sums = [np.bincount(rows, weights, len(texts)) for weights in (*probabilities, None)]
-    return np.column_stack(sums).astype(float)
+    def merged(self) -> _Runs:
+        changes = (np.diff(self.rows, prepend=-1) != 0) | (np.diff(self.langs, prepend=-1) != 0)
+        firsts, owner = np.flatnonzero(changes), np.cumsum(changes) - 1
+        return _Runs(
+            self.rows[firsts],
+            self.langs[firsts],
+            self.first_words[firsts],
+            self.last_words[firsts + np.bincount(owner) - 1],
+            np.bincount(owner, self.sums),
+            np.bincount(owner, self.sizes),
+        )
+
+
+def _label(texts: pa.Array, model: WordCrf, messages: Messages = NO_MESSAGES) -> _Labelled:
+    distinct, codes, rows, numbers = _lettered_words(texts)
+    if not model.languages or not len(codes):
+        return _Labelled(np.zeros((max(len(model.languages), 1), 0)), rows[:0], numbers[:0])
+    lengths = np.bincount(rows)
+    probabilities = model.marginals(distinct, codes, lengths[lengths > 0], messages)
+    return _Labelled(probabilities, rows, numbers)
+
+
+def _label_passages(passages: Sequence[pa.Array], row: int, model: WordCrf) -> Iterator[_Labelled]:
+    """Label one text's ``passages`` as one chain. Only an endless word is cut, and counts twice."""
+    transitions, from_right = model.weights["transitions"], [1.0]
+    for passage in passages[:0:-1]:
+        first = _label(passage, model, Messages(1.0, from_right[-1])).probabilities[:, :1]
+        from_right.append(passed_on(first, 1.0, transitions.T) if first.size else from_right[-1])
+    from_left, words_before = 1.0, 0
+    for passage, heard in zip(passages, reversed(from_right)):
+        probabilities, rows, numbers = _label(passage, model, Messages(from_left, heard))
+        yield _Labelled(probabilities, rows + row, numbers + words_before)
+        words_before += len(split_words(passage)[1])
+        if len(rows):
+            from_left = passed_on(probabilities[:, -1:], heard, transitions)
+
+
+def _label_all(texts: pa.Array, model: WordCrf) -> Iterator[_Labelled]:
+    short, long = set_long_texts_aside(texts, NEAR_SEAM)
+    yield _label(short, model)
+    for row, passages in long.items():
+        yield from _label_passages(passages, row, model)
 
 
 def _main_languages(texts: pa.Array, model: WordCrf) -> pa.StructArray:
-    totals = sum_over_passages(partial(_expected_words, model=model), texts, NEAR_SEAM)
-    expected, counts = totals[:, :-1], totals[:, -1]
-    best = np.where(counts > 0, expected.argmax(axis=1), len(model.languages))
+    totals = sum(
+        np.array([np.bincount(rows, weights, len(texts)) for weights in (*probabilities, None)])
+        for probabilities, rows, _ in _label_all(texts, model)
+    )
+    expected, counts = totals[:-1], totals[-1]
+    best = np.where(counts > 0, expected.argmax(axis=0), len(model.languages))
     return structs(
         lang_pred=pa.array([*model.languages, UNDETERMINED]).take(best),
-        score=np.minimum(expected.max(axis=1) / np.maximum(counts, 1), 1),
+        score=np.minimum(expected.max(axis=0) / np.maximum(counts, 1), 1),
     )
 
 
 def _spans(texts: pa.Array, model: WordCrf) -> pa.ListArray:
-    probabilities, rows, numbers = _word_probabilities(texts, model)
-    best = probabilities.argmax(axis=0)
-    firsts = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(best, prepend=-1) != 0))
-    sizes = np.diff(firsts, append=len(best))
+    parts = []
+    for probabilities, rows, numbers in _label_all(texts, model):
+        langs, sureness = probabilities.argmax(axis=0), probabilities.max(axis=0)
+        parts.append(_Runs(rows, langs, numbers, numbers, sureness, np.ones(len(rows))).merged())
+    runs = _Runs(*map(np.concatenate, zip(*parts))).merged()
     spans = structs(
-        first_word=numbers[firsts],
-        last_word=numbers[firsts + sizes - 1],
-        lang=pa.array(model.languages, pa.string()).take(best[firsts]),
-        score=np.minimum(np.bincount(owners(sizes), probabilities.max(axis=0)) / sizes, 1),
+        first_word=runs.first_words,
+        last_word=runs.last_words,
+        lang=pa.array(model.languages, pa.string()).take(runs.langs),
+        score=np.minimum(runs.sums / runs.sizes, 1),
     )
-    return lists(np.bincount(rows[firsts], minlength=len(texts)), spans)
+    by_row = spans.take(runs.rows.argsort(kind="stable"))
+    return lists(np.bincount(runs.rows, minlength=len(texts)), by_row)

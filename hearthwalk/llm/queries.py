@@ -62,7 +62,10 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's learned quality score. A third of the labels are held out for checking."""
+    """Each document's learned quality score. A third of the labels are held out for checking.
+
+    ``predicted`` is 1 from a score of 0.5 on, and so for every text if there is nothing to learn.
+    """
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(1, folds=3)
     labels = read_table(spark, folder, "labels").selectExpr("doc_id", "quality AS label")
     network = quality_classifier.train_quality_network(docs, labels.where(~held_out))
@@ -124,10 +127,12 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def pack(docs: DataFrame, vocabulary_folder: str | None = None) -> DataFrame:
+def pack(
+    docs: DataFrame, vocabulary_folder: str | None = None, with_ids: bool = False
+) -> DataFrame:
     """Pack ``docs`` with the usual vocabulary and sequence length."""
     encoder = DocumentEncoder(vocabulary_path(VOCABULARY, vocabulary_folder), END_OF_DOCUMENT)
-    return packing.pack_documents(docs, encoder)
+    return packing.pack_documents(docs, encoder, with_ids=with_ids)
 
 
 def reweigh(docs: DataFrame) -> Mixture:

@@ -67,20 +67,30 @@ def sum_over_passages(
 
     Every part of every text counts, but the kernel's working arrays do not grow with the longest.
     """
+    short, long = set_long_texts_aside(texts, seam)
+    totals = kernel(short)
+    for row, passages in long.items():
+        for passage in passages:
+            totals[row] += kernel(passage)[0]
+    return totals
+
+
+def set_long_texts_aside(
+    texts: pa.Array, seam: re.Pattern
+) -> tuple[pa.Array, dict[int, list[pa.Array]]]:
+    """``texts`` with the long ones emptied, and by row their passages, each as an array of one."""
     data, bounds = utf8(texts)
     long = np.diff(bounds) > PASSAGE_BYTES
-    totals = kernel(pc.if_else(long, "", texts))
-    for row in np.flatnonzero(long):
-        for passage in _passages(data[bounds[row] : bounds[row + 1]], seam):
-            totals[row] += kernel(pa.array([passage.tobytes()], pa.string()))[0]
-    return totals
+    rows = np.flatnonzero(long).tolist()
+    passages = {row: list(_passages(data[bounds[row] : bounds[row + 1]], seam)) for row in rows}
+    return pc.if_else(long, "", texts), passages
 
 
-def _passages(text: np.ndarray, seam: re.Pattern) -> Iterator[np.ndarray]:
+def _passages(text: np.ndarray, seam: re.Pattern) -> Iterator[pa.Array]:
     while len(text) > PASSAGE_BYTES and (found := seam.search(text, PASSAGE_BYTES)):
-        yield text[: found.end()]
+        yield pa.array([text[: found.end()].tobytes()], pa.string())
         text = text[found.start(1) :]
-    yield text
+    yield pa.array([text.tobytes()], pa.string())
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

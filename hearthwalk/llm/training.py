@@ -2,31 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthwalk.llm.texts import whole_text
 from hearthwalk.operators.joins import lookup
+from hearthwalk.operators.ordering import top_k
 from hearthwalk.sources.scratch import stage
 from hearthwalk.sources.tables import small_table
 
+_PASSAGES_PER_TEXT = 64
+
 
 @dataclass(frozen=True)
 class SampleBounds:
     """How much labelled text a model is fitted on. Scoring is never bounded.
 
-    Every label, however rare, gives about ``texts_per_label`` texts or all that it has, and all
-    together never more than twice that each. So the sample grows with the number of labels. A text
-    longer than ``excerpt_chars`` gives a passage of that length from a random place.
+    The labels share ``max_texts`` equally, and what a rare one leaves over goes to the others. None
+    is ever dropped. A model grows with its labels, so more than ``max_labels`` are an error.
+
+    Sampled texts are whole. Should they exceed ``max_chars`` in all, that is shared likewise,
+    and the longest give their share in passages that are spread from their start to their end.
     """
 
-    texts_per_label: int = 500
-    excerpt_chars: int = 2000
+    max_texts: int = 2000
+    max_chars: int = 2**25
+    max_labels: int = 500
 
 
 class LabelSample(NamedTuple):
@@ -41,8 +48,9 @@ def sample_texts(
 ) -> dict[object, LabelSample]:
     """A sample of (doc_id, text) ``docs`` for each label of (doc_id, label) ``labels``.
 
-    Null ids and labels are ignored, and so are ids whose labels disagree. The sample depends on
-    ``seed`` and the labelled rows alone, not on their order or partitioning.
+    Null ids and labels are ignored, and so are ids whose labels disagree. Of several texts with one
+    id the greatest stands for all. The sample depends on ``seed`` and the labelled rows alone, not
+    on their order or partitioning.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     agreed = (
@@ -52,38 +60,52 @@ def sample_texts(
     )
     known = stage(lookup(agreed, docs.select("doc_id").distinct(), ["doc_id"], "left_semi"))
     sizes = known.groupBy("label").count()
-    counts = sizes.collect()
+    most_labels = min(bounds.max_labels, bounds.max_texts)
+    counts = sizes.limit(most_labels + 1).collect()
+    if len(counts) > most_labels:
+        raise ValueError(f"there are over {most_labels} labels; clean them, or raise the bounds")
     if not counts:
         return {}
 
-    most = 2 * bounds.texts_per_label * len(counts)
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    chosen = (
-        known.join(F.broadcast(small_table(docs.sparkSession, counts, sizes.schema)), "label")
-        .where(F.pmod(draw, "count") < bounds.texts_per_label)
-        .orderBy(draw)
-        .limit(most)
-    )
-    starts = F.greatest(F.length("text") - bounds.excerpt_chars + 1, F.lit(1))
-    start = (F.pmod(F.xxhash64(draw), starts) + 1).cast("int")
-    rows = (
+    quota = _fair_share([count for _, count in counts], bounds.max_texts)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), "count")
+    sized = known.join(F.broadcast(small_table(docs.sparkSession, counts, sizes.schema)), "label")
+    # Thinning first keeps all rows of a large label from being sorted.
+    chosen = top_k(sized.where(draw < 2 * quota + 50), ["label"], [draw, "doc_id"], quota, "place")
+    sampled = stage(
         docs.join(F.broadcast(chosen), "doc_id")
-        .withColumn("text", F.substring("text", start, bounds.excerpt_chars))
-        .select("doc_id", "label", "text")
-        .distinct()
-        .orderBy(F.xxhash64(draw, "text"))
-        .limit(most)
-        .collect()
+        .groupBy("label", "place")
+        .agg(F.max("text").alias("text"))
     )
+    lengths = [length for (length,) in sampled.select(F.length("text")).collect()]
+    bounded = sampled.withColumn("text", _spread(_fair_share(lengths, bounds.max_chars)))
     texts = {label: [] for label, _ in counts}
-    for row in rows:
-        texts[row.label].append(row.text)
+    for label, _, text in sorted(bounded.collect()):
+        texts[label].append(text)
     return {
         label: LabelSample(documents, pa.array(texts[label], pa.string()))
         for label, documents in sorted(counts)
     }
 
 
+def _fair_share(demands: Collection[int], budget: int) -> int:
+    """The most that any of ``demands`` may get, if smaller ones are met in full."""
+    for met, demand in enumerate(sorted(demands)):
+        if demand * (len(demands) - met) > budget:
+            return budget // (len(demands) - met)
+        budget -= demand
+    return max(demands)
+
+
+def _spread(chars: int) -> Column:
+    """``text`` if it has no more than ``chars``, and otherwise that many from all over it."""
+    size = chars // _PASSAGES_PER_TEXT
+    start = f"int(1 + n * (length(text) - {size}) div {_PASSAGES_PER_TEXT - 1})"
+    numbers = f"sequence(0L, {_PASSAGES_PER_TEXT - 1})"
+    passages = f"transform({numbers}, n -> substr(text, {start}, {size}))"
+    return F.expr(f"if(length(text) <= {chars}, text, array_join({passages}, ''))")
+
+
 class Adam:
     """Gradient descent with a step size for each weight (Kingma and Ba, 2015)."""
 

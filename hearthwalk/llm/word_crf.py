@@ -18,6 +18,8 @@ from hearthwalk.llm.texts import code_points, owners, places_in, run_bounds, run
 
 MAX_NGRAM = 3
 MAX_AFFIX = 4
+# A longer chain is worked on in segments of equal length, which advance side by side.
+SEGMENT_WORDS = 512
 
 _HASH_BITS = 16
 # 2^32 divided by the golden ratio, the usual factor of multiplicative hashing.
@@ -32,6 +34,16 @@ class Features(NamedTuple):
     numbers: np.ndarray
 
 
+class Messages(NamedTuple):
+    """How the words beyond each chain's ends weigh the labels of its first and of its last word."""
+
+    from_left: np.ndarray | float
+    from_right: np.ndarray | float
+
+
+NO_MESSAGES = Messages(1.0, 1.0)
+
+
 class WordCrf:
     """The weights for ``languages``, each of which has one of the ``lexicons`` of its own."""
 
@@ -48,13 +60,23 @@ class WordCrf:
             "transitions": np.zeros((len(languages), len(languages)), np.float32),
         }
 
-    def marginals(self, distinct: pa.Array, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def marginals(
+        self,
+        distinct: pa.Array,
+        codes: np.ndarray,
+        lengths: np.ndarray,
+        messages: Messages = NO_MESSAGES,
+    ) -> np.ndarray:
         """Each language's probability at each word of consecutive chains of the given lengths.
 
         The words are given as ``codes`` for the ``distinct`` ones, which are scored only once.
         """
-        scores = self._scores(self._features(distinct), len(distinct))
-        return forward_backward(scores, codes, lengths, self.weights["transitions"])[0]
+        scores, transitions = self.word_scores(distinct), self.weights["transitions"]
+        return segmented_marginals(scores, codes, lengths, transitions, messages)
+
+    def word_scores(self, words: pa.Array) -> np.ndarray:
+        """Each language's sum of the weights of each word's features."""
+        return self._scores(self._features(words), len(words))
 
     def gradients(
         self, distinct: pa.Array, codes: np.ndarray, labels: np.ndarray
@@ -100,8 +122,60 @@ class WordCrf:
         return Features(*map(np.concatenate, zip(*found)))
 
 
+def segmented_marginals(
+    scores: np.ndarray,
+    codes: np.ndarray,
+    lengths: np.ndarray,
+    transitions: np.ndarray,
+    messages: Messages = NO_MESSAGES,
+) -> np.ndarray:
+    """The probabilities that ``forward_backward`` gives, in steps that do not grow with a chain.
+
+    Neighbouring segments exchange messages, and a segment is done again while one of its messages
+    changes by more than rounding. After as many sweeps as a chain has segments, every word has been
+    heard everywhere. But a chain forgets so quickly that two sweeps are nearly always enough.
+    """
+    parts = (lengths + SEGMENT_WORDS - 1) // SEGMENT_WORDS
+    sizes = (np.repeat(lengths, parts) + run_places(parts)) // np.repeat(parts, parts)
+    from_left, from_right = np.ones((2, len(scores), len(sizes)), scores.dtype)
+    from_left[:, run_bounds(parts)[:-1]], from_right[:, run_bounds(parts)[1:] - 1] = messages
+    right = np.flatnonzero(run_places(parts))
+    left, seams = right - 1, run_bounds(sizes)[right]
+    rounding = 100 * np.finfo(scores.dtype).eps
+
+    marginals, stale = np.empty((len(scores), len(codes)), scores.dtype), np.ones(len(sizes), bool)
+    for _ in range(parts.max()):
+        words, heard = np.repeat(stale, sizes), Messages(from_left[:, stale], from_right[:, stale])
+        redone, _ = forward_backward(scores, codes[words], sizes[stale], transitions, heard)
+        marginals[:, words] = redone
+        rightward = passed_on(marginals[:, seams - 1], from_right[:, left], transitions)
+        leftward = passed_on(marginals[:, seams], from_left[:, right], transitions.T)
+        stale[:] = False
+        for inbox, at, news in ((from_left, right, rightward), (from_right, left, leftward)):
+            stale[at] |= (np.abs(news - inbox[:, at]) > rounding * news).any(axis=0)
+            inbox[:, at] = news
+        if not stale.any():
+            break
+    return marginals
+
+
+def passed_on(
+    marginals: np.ndarray, heard: np.ndarray | float, transitions: np.ndarray
+) -> np.ndarray:
+    """The message from each word to the next, without what the word has ``heard`` from there.
+
+    With the ``transitions`` transposed, it is the message to the word before.
+    """
+    message = np.exp(transitions - transitions.max()).T @ (marginals / heard)
+    return message / message.sum(axis=0)
+
+
 def forward_backward(
-    scores: np.ndarray, codes: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
+    scores: np.ndarray,
+    codes: np.ndarray,
+    lengths: np.ndarray,
+    transitions: np.ndarray,
+    messages: Messages = NO_MESSAGES,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The labels' probabilities at each place, and the expected count of each transition.
 
@@ -114,6 +188,9 @@ def forward_backward(
     steps = run_bounds(running)
     places = run_bounds(lengths)[longest_first[run_places(running)]] + owners(running)
     emitted = np.exp(scores - scores.max(axis=0)).take(codes[places], axis=1)
+    positions = longest_first.argsort()
+    emitted[:, positions] *= messages.from_left
+    emitted[:, steps[lengths - 1] + positions] *= messages.from_right
     moves = np.exp(transitions - transitions.max())
 
     def columns(step: int) -> tuple[slice, slice]:

@@ -4,11 +4,13 @@ import zlib
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hearthwalk.llm import queries
 from hearthwalk.llm.language_id import identify_languages, language_spans, train_language_model
-from hearthwalk.llm.word_crf import forward_backward
+from hearthwalk.llm.word_crf import WordCrf, forward_backward, segmented_marginals
+from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_DOCUMENTS, document, prose, sample_rows, table
 
 LABELLED = [document(n, prose(n, lang=lang), lang) for n, lang in enumerate(["en", "de"] * 10)]
@@ -34,6 +36,44 @@ def test_forward_backward_matches_enumeration():
     assert found_moves == pytest.approx(moves)
 
 
+@pytest.mark.parametrize("stickiness", [1, 12])
+def test_segments_give_the_marginals_of_the_uncut_chain(stickiness):
+    # With weak words and sticky labels, a word is still heard thousands of places away.
+    random = np.random.default_rng(0)
+    lengths = np.array([3, 5000, 1, 513, 512, 1100])
+    scores = random.normal(size=(3, 4000)) / stickiness**2
+    transitions = stickiness * np.eye(3) + np.triu(random.normal(size=(3, 3)), 1)
+    codes = random.integers(4000, size=lengths.sum())
+    uncut, _ = forward_backward(scores, codes, lengths, transitions)
+    assert np.abs(segmented_marginals(scores, codes, lengths, transitions) - uncut).max() < 1e-11
+
+
+def test_a_word_scores_by_its_affixes_ngrams_and_lexicon_entries():
+    lexicons = [["in", "the"], ["in", "für"]]
+    model, listed = WordCrf(["en", "de"], lexicons), ["für", "in", "the"]
+    weights = model.weights["features"]
+    weights[:] = np.random.default_rng(0).normal(size=weights.shape)
+
+    def hashed(*numbers):
+        key = 0
+        for number in numbers:
+            key = (key + number) * 0x9E3779B1 % 2**32
+        return key >> 16
+
+    def plain_score(word):
+        sizes = range(1, min(len(word), 4) + 1)
+        parts = [(word[at : at + n], 0) for n in sizes[:3] for at in range(len(word) - n + 1)]
+        parts += [(word[:n], 1) for n in sizes] + [(word[-n:], 2) for n in sizes]
+        features = [hashed(1 + ord(text[0]), *map(ord, text[1:]), kind) for text, kind in parts]
+        features.append(hashed(listed.index(word) if word in listed else len(listed)))
+        features += [2**16 + n for n, words in enumerate(lexicons) if word in words]
+        return weights[:, features].sum(axis=1)
+
+    words = ["a", "in", "für", "the", "aaaaaa", "größenwahn", "中文"]
+    expected = np.array(list(map(plain_score, words))).T
+    assert model.word_scores(pa.array(words)) == pytest.approx(expected, abs=1e-4)
+
+
 def test_code_switched_and_odd_documents(spark):
     model = train_language_model(table(spark, [*LABELLED, *ODD_DOCUMENTS]), steps=40)
     assert model.languages == ["de", "en"]
@@ -90,3 +130,16 @@ def test_the_query_predicts_held_out_languages(spark, small_folder):
     assert len(rows) == len(truth)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.95
+
+
+def test_held_out_languages_have_no_say(spark, tmp_path):
+    relabelled = [
+        document(doc_id, text, "xx" if zlib.crc32(b"%d" % doc_id) % 4 == 2 else lang, "other")
+        for doc_id, text, lang, *_ in LABELLED
+    ]
+    results = []
+    for name, rows in {"given": LABELLED, "relabelled": relabelled}.items():
+        table(spark, rows).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        results.append(queries.document_languages(spark, f"{tmp_path}/{name}").collect())
+    assert any(row.held_out for row in results[0])
+    assert_rows(*results)

@@ -2,13 +2,14 @@
 
 import random
 import zlib
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from hearthwalk.llm import texts
-from hearthwalk.llm.language_id import fit_crf, identify_languages
+from hearthwalk.llm.language_id import fit_crf, identify_languages, language_spans
 from hearthwalk.llm.simhash import fingerprint
 from hearthwalk.llm.training import LabelSample
 from tests.comparison import assert_rows
@@ -61,3 +62,32 @@ def test_the_end_of_a_text_of_several_passages_decides_its_language(spark):
     docs = table(spark, [document(1, mixed), document(2, "12 " * 400_000)])
     found = identify_languages(docs, fit_crf(samples, steps=30, seed=0)).orderBy("doc_id").collect()
     assert found == [(1, "de", pytest.approx(0.6, abs=0.02)), (2, "und", 0)]
+
+
+def test_languages_are_those_of_one_plain_chain_whatever_the_passages(spark, monkeypatch):
+    samples = {lang: LabelSample(1, pa.array([prose(0, 3000, lang)])) for lang in ("de", "en")}
+    model = fit_crf(samples, steps=10, seed=0)
+    # Both languages have the word "in", so a run of it depends on words in other passages.
+    parts = [prose(n, 1 + n % 7, ("en", "de")[n % 3 % 2]) + " in" * (n % 13) for n in range(500)]
+    text = " ".join([*parts[:9], "12 " * 40, *parts[9:]])
+    lettered = {n: word.strip(".").lower() for n, word in enumerate(text.split()) if word != "12"}
+
+    emitted = np.exp(model.word_scores(pa.array(lettered.values())).T.astype(float))
+    moves = np.exp(model.weights["transitions"].astype(float))
+    forward, backward = emitted.copy(), np.ones_like(emitted)
+    for n in range(1, len(emitted)):
+        forward[n] *= forward[n - 1] @ moves / forward[n - 1].sum()
+        backward[-n - 1] = moves @ (emitted[-n] * backward[-n]) / backward[-n].sum()
+    marginals = forward * backward / (forward * backward).sum(axis=1, keepdims=True)
+    spans = []
+    for lang, run in groupby(zip(lettered, marginals), lambda word: word[1].argmax()):
+        numbers, shares = zip(*run)
+        score = pytest.approx(np.mean(shares, axis=0)[lang], abs=1e-5)
+        spans.append((1, numbers[0], numbers[-1], model.languages[lang], score))
+
+    docs = table(spark, [document(2, None), document(1, text)]).coalesce(1)
+    for passage_bytes in (texts.PASSAGE_BYTES, 9000, 30):
+        monkeypatch.setattr(texts, "PASSAGE_BYTES", passage_bytes)
+        assert sorted(language_spans(docs, model).collect()) == spans
+        found = identify_languages(docs, model).where("doc_id = 1").first()
+        assert found.score == pytest.approx(marginals.mean(axis=0).max(), abs=1e-5)

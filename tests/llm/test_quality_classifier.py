@@ -10,6 +10,7 @@ from hearthwalk.llm import queries
 from hearthwalk.llm.byte_network import FILTER_BYTES, PADDING, ByteNetwork, chunks_of
 from hearthwalk.llm.quality_classifier import score_quality, train_quality_network
 from hearthwalk.llm.training import SampleBounds, sample_texts
+from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_DOCUMENTS, document, prose, sample_rows, table
 
 LABELS = "doc_id long, label int"
@@ -28,6 +29,27 @@ def test_chunks_hold_every_window_of_a_text_and_no_other(length):
     assert set().union(*found) == windows(text.encode())
 
 
+def test_probabilities_match_a_forward_pass_in_plain_loops():
+    random = np.random.default_rng(0)
+    network = ByteNetwork(random)
+    network.weights = {name: random.normal(0, 0.3, w.shape) for name, w in network.weights.items()}
+    embedding, filters, hidden, hidden_bias, output, output_bias = network.weights.values()
+
+    def plain_probability(text):
+        values = [*text.encode(), *[PADDING] * (256 - len(text.encode()))]
+        log_odds = []
+        for start in [*range(0, len(values) - 256, 240), len(values) - 256]:
+            places = range(start, start + 256 - FILTER_BYTES + 1)
+            embedded = [embedding[values[at : at + FILTER_BYTES]].ravel() for at in places]
+            maxima = [max(window @ weights for window in embedded) for weights in filters.T]
+            log_odds.append(np.tanh(maxima @ hidden + hidden_bias) @ output + output_bias[0])
+        return 1 / (1 + np.exp(-np.mean(log_odds)))
+
+    texts = ["", "é", *(prose(1)[:length] for length in (256, 257, 496, 497)), prose(2, 400, "de")]
+    expected = list(map(plain_probability, texts))
+    assert network.probabilities(pa.array(texts)) == pytest.approx(expected, abs=1e-12)
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     network = ByteNetwork(random)
@@ -51,14 +73,31 @@ def test_the_sample_keeps_its_bounds_and_ignores_unusable_labels(large):
     docs = table(large, [document(n, f"{n} " * 50) for n in [*range(300), *[0] * 100, None]])
     rows = [(n, int(n % 50 == 0)) for n in range(300)] + [(50, 0), (None, 1), (0, None), (999, 1)]
     labels = table(large, rows, LABELS)
-    bounds = SampleBounds(texts_per_label=20, excerpt_chars=30)
+    bounds = SampleBounds(max_texts=40)
     sample = sample_texts(docs, labels, bounds, seed=0)
     assert (sample[0].documents, sample[1].documents) == (294, 5)
-    assert 10 <= len(sample[0].texts) <= 40 and len(sample[1].texts) == 5
-    assert {len(text) for text in sample[0].texts.to_pylist()} == {30}
+    assert (len(sample[0].texts), len(sample[1].texts)) == (35, 5)
+    assert {len(text.split()) for text in sample[0].texts.to_pylist()} == {50}
     assert sample == sample_texts(docs.coalesce(1), labels.coalesce(1), bounds, seed=0)
 
 
+def test_sampled_texts_are_whole_unless_they_would_swamp_the_driver(spark):
+    texts = [prose(1), prose(2, 5000), " ".join(map(str, range(100_000)))]
+    docs = table(spark, list(map(document, range(3), texts)))
+    labels = table(spark, [(n, n) for n in range(3)], LABELS)
+
+    def sampled(**bounds):
+        sample = sample_texts(docs, labels, SampleBounds(**bounds), seed=0)
+        return [own.texts[0].as_py() for own in sample.values()]
+
+    assert sampled() == texts
+    *whole, spread = sampled(max_chars=120_000)
+    assert whole == texts[:2] and 119_900 < len("".join(whole) + spread) <= 120_000
+    assert spread.startswith("0 1 2 ") and spread.endswith(" 99998 99999")
+    with pytest.raises(ValueError, match="labels"):
+        sampled(max_labels=2)
+
+
 def test_the_whole_text_counts_and_odd_documents_get_scores(spark):
     # The bad texts are prose that was corrupted on purpose.
     rows = [document(n, prose(n).replace(" ", " " if n % 2 else "$$ ")) for n in range(40)]
@@ -91,3 +130,19 @@ def test_the_query_predicts_held_out_labels(spark, medium_folder):
     for label in (0, 1):
         tested = [row for row in rows if row.held_out and quality.get(row.doc_id) == label]
         assert np.mean([row.predicted == label for row in tested]) > 0.9
+
+
+@pytest.mark.parametrize("taught", [True, False])
+def test_held_out_labels_have_no_say_and_an_even_score_predicts_one(spark, tmp_path, taught):
+    held_out = {n for n in range(30) if zlib.crc32(b"%d" % n) % 3 == 1}
+    docs = table(spark, [document(n, prose(n) if n % 2 else prose(n).upper()) for n in range(30)])
+    results = []
+    for label in (0, 1):
+        labels = {n: n % 2 for n in range(30) if taught} | dict.fromkeys(held_out, label)
+        docs.write.parquet(f"{tmp_path}/{label}/documents.parquet")
+        table(spark, labels.items(), "doc_id long, quality int").write.parquet(
+            f"{tmp_path}/{label}/labels.parquet"
+        )
+        results.append(queries.quality_scores(spark, f"{tmp_path}/{label}").collect())
+    assert_rows(*results)
+    assert taught or {(row.score, row.predicted) for row in results[0]} == {(0.5, 1)}
