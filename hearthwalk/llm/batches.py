@@ -5,20 +5,37 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 _BATCH_CHARS, _BATCH_ROWS = 2**22, 4096
 
 
-def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of ``batches`` as tuples."""
+def map_rows(
+    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: pa.Schema
+) -> DataFrame:
+    """The tuples that ``function`` makes of each partition's stream of tuples."""
+    return rows.mapInArrow(
+        lambda batches: _batches_of(function(_rows_of(batches)), schema), from_arrow_schema(schema)
+    )
+
+
+def per_row(function: Callable, result_type: pa.DataType, *columns: Column | str) -> Column:
+    """What ``function`` gives for each row's values of ``columns``, which travel in batches."""
+
+    def over_batch(*arrays: pa.Array) -> pa.Array:
+        return pa.array(map(function, *(array.to_pylist() for array in arrays)), result_type)
+
+    return F.arrow_udf(over_batch, from_arrow_type(result_type))(*columns)
+
+
+def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """``rows`` in batches that hold neither many rows nor much text."""
     row_type, held, chars = pa.struct(list(schema)), [], 0
     for row in rows:
@@ -28,12 +45,3 @@ def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
             yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
             held, chars = [], 0
     yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
-
-
-def per_row(function: Callable, result_type: pa.DataType, *columns: Column | str) -> Column:
-    """What ``function`` gives for each row's values of ``columns``, which travel in batches."""
-
-    def over_batch(*arrays: pa.Array) -> pa.Array:
-        return pa.array(map(function, *(array.to_pylist() for array in arrays)), result_type)
-
-    return F.arrow_udf(over_batch, from_arrow_type(result_type))(*columns)

@@ -24,9 +24,12 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from hearthwalk.llm.batches import map_rows
 from hearthwalk.llm.texts import whole_text
+from hearthwalk.operators.joins import lookup
+from hearthwalk.operators.ordering import running_sum
+from hearthwalk.sources.scratch import stage_and_measure
 
 # Events with the same ``seq`` take effect in this order.
 KINDS = MESSAGE, REGENERATE, EDIT, DELTA, DELETE = "message regenerate edit delta delete".split()
@@ -35,7 +38,7 @@ TURNS_PER_PAGE = 512
 # The kind of a note that tells page 0 of other pages. It sorts before all events.
 _CONTINUED = 0
 
-_BATCH_CHARS, _BATCH_ROWS = 2**22, 4096
+_MESSAGES = pa.schema({"conv_id": "int64", "turn": "int64", "role": "string", "text": "string"})
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _PAGE_FIELDS = {"page": "int64", "n_turns": "int64", "text": "string", "loss": pa.list_(_SPAN)}
 _AUDIT_FIELDS = {
@@ -130,8 +133,8 @@ def format_conversations(
     which is then marked ``whole``. Pages are folded independently, after one shuffle, so even an
     endless conversation is spread over the cluster. ``loss`` holds the (start, end) spans of a
     page's text to train on. If several messages can share a turn, name the column that tells them
-    apart as ``message_id``; they then go by their final role and text. One task folds a page, so
-    give new turns beforehand to a conversation in which very many messages share one.
+    apart as ``message_id``; they then go by their final role and text. No page has more than
+    ``turns_per_page`` messages: a conversation that would overfill one is paged by rank instead.
 
     An event that was logged twice counts once. Events with equal ``seq`` go by ``KINDS``, role and
     text, and a null ``seq`` comes first. An event with a null turn or an unknown kind is ignored.
@@ -150,11 +153,13 @@ def format_conversations(
         F.make_valid_utf8("role").alias("role"),
         whole_text().alias("text"),
     ).where("turn IS NOT NULL AND kind > 0")
+    if message_id:
+        events = _uncrowded(events, turns_per_page)
     continued = events.where("page != 0").select("conv_id").distinct()
     notes = continued.withColumns({"page": F.lit(0), "kind": F.lit(_CONTINUED)})
     noted = events.unionByName(notes, allowMissingColumns=True)
     in_order = noted.repartition("conv_id", "page").sortWithinPartitions(*events.columns)
-    return in_order.mapInArrow(partial(_pages, template=template), from_arrow_schema(_PAGES))
+    return map_rows(in_order, partial(_pages, template=template), _PAGES)
 
 
 def audit_conversations(pages: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -165,11 +170,42 @@ def audit_conversations(pages: DataFrame, template: ChatTemplate = ChatTemplate(
     is, and only its checksums are shuffled. SHA-256 cannot be split, so one task streams through
     the pages of a longer conversation, holding one batch at a time.
     """
-    begun = pages.select(*_READ_BACK, "whole").mapInArrow(
-        partial(_audit_whole_pages, template=template), from_arrow_schema(_PAGES_OR_AUDITS)
-    )
+    in_place = partial(_audit_whole_pages, template=template)
+    begun = map_rows(pages.select(*_READ_BACK, "whole"), in_place, _PAGES_OR_AUDITS)
     in_order = begun.repartition("conv_id").sortWithinPartitions("conv_id", "page")
-    return in_order.mapInArrow(partial(_audits, template=template), from_arrow_schema(_AUDITS))
+    return map_rows(in_order, partial(_audits, template=template), _AUDITS)
+
+
+def _uncrowded(events: DataFrame, turns_per_page: int) -> DataFrame:
+    """``events``, in which a conversation with an overfull page is restated as its final messages.
+
+    Those are folded one by one, wherever their hash sends them, and get their rank as a new turn.
+    """
+    keyed = events.withColumn("conversation", F.struct("conv_id"))
+    messages = keyed.select("conversation", "page", "turn", "message").distinct()
+    pages = messages.groupBy("conversation", "page").count()
+    crowded, found = stage_and_measure(
+        pages.where(F.col("count") > turns_per_page).select("conversation"), pages=F.count("*")
+    )
+    if not found["pages"]:
+        return events
+    tied, others = (
+        lookup(keyed, crowded, ["conversation"], how).drop("conversation")
+        for how in ("left_semi", "left_anti")
+    )
+    message = ("conv_id", "turn", "message")
+    in_order = tied.repartition(*message).sortWithinPartitions(*message, *events.columns)
+    final = map_rows(in_order, _final_messages, _MESSAGES)
+    ranked = running_sum(final, ["conv_id"], ["turn", "role", "text"], F.lit(1), "rank")
+    restated = ranked.selectExpr(
+        "conv_id",
+        f"(rank - 1) div {turns_per_page} AS page",
+        f"{KINDS.index(MESSAGE) + 1} AS kind",
+        "rank AS turn",
+        "role",
+        "text",
+    )
+    return others.unionByName(restated, allowMissingColumns=True)
 
 
 @dataclass
@@ -189,8 +225,8 @@ class _Message:
             self.parts.append(text)
 
 
-def _fold(events: Iterable[tuple]) -> tuple[list[Turn], bool]:
-    """The messages that the sorted events of one page leave, and whether it is told of others."""
+def _fold(events: Iterable[tuple]) -> tuple[list[tuple[int, str, str]], bool]:
+    """The (turn, role, text) that sorted events leave, and whether they tell of other pages."""
     messages: dict[tuple, _Message] = {}
     continued = False
     for (*_, kind, turn, message, role, text), _repeats in groupby(events):
@@ -203,21 +239,20 @@ def _fold(events: Iterable[tuple]) -> tuple[list[Turn], bool]:
         for (turn, _), message in messages.items()
         if not message.deleted
     )
-    return [Turn(role, text) for _, role, text in remaining], continued
+    return remaining, continued
+
 
+def _final_messages(events: Iterable[tuple]) -> Iterator[tuple]:
+    for (conv_id, *_), own_events in groupby(events, itemgetter(0, 4, 5)):
+        yield from ((conv_id, *message) for message in _fold(own_events)[0])
 
-def _pages(batches: Iterable[pa.RecordBatch], template: ChatTemplate) -> Iterator[pa.RecordBatch]:
-    pages, chars = [], 0
-    for (conv_id, page), events in groupby(_rows(batches), itemgetter(0, 1)):
-        turns, continued = _fold(events)
-        if turns:
-            text, loss = template.render(turns)
-            pages.append((conv_id, page, len(turns), text, loss, page == 0 and not continued))
-            chars += len(text)
-        if chars > _BATCH_CHARS:
-            yield _batch(pages, _PAGES)
-            pages, chars = [], 0
-    yield _batch(pages, _PAGES)
+
+def _pages(events: Iterable[tuple], template: ChatTemplate) -> Iterator[tuple]:
+    for (conv_id, page), own_events in groupby(events, itemgetter(0, 1)):
+        messages, continued = _fold(own_events)
+        if messages:
+            text, loss = template.render(Turn(role, text) for _, role, text in messages)
+            yield conv_id, page, len(messages), text, loss, page == 0 and not continued
 
 
 def _audit(pages: Iterable[tuple], template: ChatTemplate) -> tuple:
@@ -236,33 +271,13 @@ def _audit(pages: Iterable[tuple], template: ChatTemplate) -> tuple:
     return n_turns, turns.hexdigest(), loss_chars, trained.hexdigest(), chars
 
 
-def _audit_whole_pages(
-    batches: Iterable[pa.RecordBatch], template: ChatTemplate
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [
-            (*page[:2], None, None, _audit([page], template)) if whole else (*page, None)
-            for *page, whole in _rows([batch])
-        ]
-        yield _batch(rows, _PAGES_OR_AUDITS)
-
-
-def _audits(batches: Iterable[pa.RecordBatch], template: ChatTemplate) -> Iterator[pa.RecordBatch]:
-    audits = []
-    for conv_id, pages in groupby(_rows(batches), itemgetter(0)):
-        *first, finished = next(pages)
-        audit = finished.values() if finished else _audit(chain([first], pages), template)
-        audits.append((conv_id, *audit))
-        if len(audits) == _BATCH_ROWS:
-            yield _batch(audits, _AUDITS)
-            audits = []
-    yield _batch(audits, _AUDITS)
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+def _audit_whole_pages(pages: Iterable[tuple], template: ChatTemplate) -> Iterator[tuple]:
+    for *page, whole in pages:
+        yield (*page[:2], None, None, _audit([page], template)) if whole else (*page, None)
 
 
-def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(list(schema))))
+def _audits(pages: Iterable[tuple], template: ChatTemplate) -> Iterator[tuple]:
+    for conv_id, own_pages in groupby(pages, itemgetter(0)):
+        *first, finished = next(own_pages)
+        audit = finished.values() if finished else _audit(chain([first], own_pages), template)
+        yield conv_id, *audit

@@ -19,10 +19,9 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthwalk.llm import edit_search as search
-from hearthwalk.llm.batches import batches_of, per_row, rows_of
+from hearthwalk.llm.batches import map_rows, per_row
 from hearthwalk.llm.edit_search import EditCosts, Move, Search, Step
 from hearthwalk.llm.texts import WHITE_SPACE, whole_text
 from hearthwalk.operators.joins import lookup
@@ -108,10 +107,7 @@ def audit_repairs(pages: DataFrame) -> DataFrame:
         .sortWithinPartitions("conv_id", "page")
         .select("conv_id", "edits", "lines", *COUNTS)
     )
-    streamed = in_order.mapInArrow(
-        lambda batches: batches_of(_audits(rows_of(batches)), _AUDITS), from_arrow_schema(_AUDITS)
-    )
-    return whole.unionByName(streamed)
+    return whole.unionByName(map_rows(in_order, _audits, _AUDITS))
 
 
 class _Planner:

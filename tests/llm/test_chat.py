@@ -4,8 +4,9 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from hearthwalk.llm.chat import ChatTemplate, Turn, audit_conversations, format_conversations
+from hearthwalk.llm.chat import KINDS, ChatTemplate, Turn, audit_conversations, format_conversations
 from tests.llm.corpus import table
 
 LOG = "conv_id long, seq long, turn long, kind string, role string, text string"
@@ -102,6 +103,50 @@ def test_messages_that_share_a_turn_go_by_their_final_role_and_text(spark):
     assert "".join(turn.text for turn in TEMPLATE.parse(page.text)) == "sbbzc"
 
 
+def plain_fold(log):
+    """Each conversation's final turns, from (conv_id, seq, turn, kind, role, text, id) events."""
+    messages = {}
+    for conv_id, _, turn, kind, role, text, message_id in sorted(set(log), key=lambda row: row[1]):
+        old_role, old_text, shown = messages.get((conv_id, turn, message_id), ("", "", True))
+        new_text = {"delta": old_text + text, "regenerate": "", "delete": ""}.get(kind, text)
+        shown = {"message": True, "delete": False}.get(kind, shown)
+        messages[conv_id, turn, message_id] = old_role if role is None else role, new_text, shown
+    conversations = {}
+    for (conv_id, turn, _), (role, text, shown) in messages.items():
+        if shown:
+            conversations.setdefault(conv_id, []).append((turn, role, text))
+    return {conv_id: [row[1:] for row in sorted(own)] for conv_id, own in conversations.items()}
+
+
+@pytest.mark.parametrize("turns_per_page", [7, 512])
+def test_random_logs_fold_as_by_hand_whether_pages_are_crowded_or_not(large, turns_per_page):
+    draw = random.Random(0)
+    roles, texts = [None, "user", "assistant"], ["", "a", "b", "<turn>", "é"]
+    log = []
+    for seq in range(3000):
+        conv_id = draw.choice([None, 1, 2, 3])
+        event = draw.randrange(-3, 20), draw.choice(KINDS), draw.choice(roles), draw.choice(texts)
+        log += [(conv_id, seq, *event, draw.randrange(conv_id or 9))] * draw.choice([1, 1, 2])
+    events = table(large, log, f"{LOG}, id int")
+    found = {}
+    pages = format_conversations(events, turns_per_page=turns_per_page, message_id="id")
+    for page in sorted(pages.collect(), key=lambda page: page.page):
+        found.setdefault(page.conv_id, []).extend(TEMPLATE.parse(page.text))
+        assert page.n_turns <= turns_per_page
+    assert found == plain_fold(log)
+
+
+def test_a_hundred_thousand_messages_on_one_turn_are_spread_over_tasks(large):
+    log = large.range(100_000).selectExpr(
+        "id", "1 conv_id", "0 seq", "0 turn", "'message' kind", "'user' role", "string(id) text"
+    )
+    pages = format_conversations(log, message_id="id").withColumn("task", F.spark_partition_id())
+    pages = sorted(pages.collect())
+    assert max(page.n_turns for page in pages) == 512 and len({page.task for page in pages}) == 4
+    texts = [turn.text for page in pages for turn in TEMPLATE.parse(page.text)]
+    assert texts == sorted(map(str, range(100_000)))
+
+
 def test_only_a_page_without_others_is_whole_and_audits_do_not_depend_on_pages(large):
     turns = {1: [0, 9], 2: [0, 10], 3: [25], 4: [-1, 0], None: [1, 11]}
     log = [(conv, None, n, "message", "assistant", f"{n}") for conv in turns for n in turns[conv]]
