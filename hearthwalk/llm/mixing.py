@@ -18,14 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthwalk.llm.selection import numbered_copies, row_key
-from hearthwalk.llm.texts import word_count
-from hearthwalk.operators.joins import lookup
+from hearthwalk.llm.texts import whole_text, word_count
+from hearthwalk.operators.joins import fits_broadcast, lookup
 from hearthwalk.operators.ordering import number_rows, running_sum
 from hearthwalk.sources.scratch import stage, stage_and_measure
 
 MAX_EPOCHS = 3
 TOLERANCE = 0.01
 
+# Where a queue was cut, in a hash table, without the name of its source.
+_CUT_BYTES = 192
+
 
 class SizedCorpus:
     """(doc_id, text, source) ``docs``, measured once by ``size``, which is words by default.
@@ -35,6 +38,7 @@ class SizedCorpus:
     """
 
     def __init__(self, docs: DataFrame, size: Column | None = None) -> None:
+        self.has_size = whole_text().rlike(r"\S") if size is None else size.cast("bigint") > 0
         size = F.greatest(word_count() if size is None else size, F.lit(0)).cast("bigint")
         self.docs = docs
         self.key = row_key("text", "source")
@@ -61,6 +65,7 @@ class Mixture:
     _corpus: SizedCorpus
     _candidates: DataFrame
     _taken: DataFrame
+    _draw: Column
 
     def schedule(self) -> DataFrame:
         """(doc_id, source, epoch, start, size, offset): the packets, to be trained on by offset.
@@ -75,31 +80,50 @@ class Mixture:
         ``times`` counts a copy that is served in part, too.
         """
         columns = ["size", "source_size", "target", "taken", "times", "source"]
-        return self._with_service().select("key.doc_id", *columns)
+        return _with_service(self._candidates, self._taken).select("key.doc_id", *columns)
 
     def documents(self) -> DataFrame:
         """The documents with all their columns, each as many times as the mix takes it.
 
         A copy that is served in part has only that share of its words in ``text``, from the first.
+        All that stood before the last served document of a queue had one turn more than all behind
+        it. So a text need only meet its source's cut, and none is shuffled if the cuts fit into a
+        broadcast.
         """
-        decisions = (
-            self._with_service()
-            .groupBy("key", "size")
-            .agg(F.count("*").alias("rows"), *(F.sum(n).alias(n) for n in ("times", "taken")))
+        corpus, taken = self._corpus, stage(self._taken)
+        place = F.struct(self._draw.alias("draw"), "key")
+        last_served = F.max(F.struct("epoch", place.alias("place"))).alias("cut")
+        cuts, found = stage_and_measure(
+            _queued(taken).groupBy("queue").agg(last_served),
+            size=F.sum(_CUT_BYTES + 2 * F.octet_length(F.col("queue").cast("string"))),
+        )
+        keyed = corpus.docs.where(corpus.has_size).select(
+            F.struct("source").alias("queue"), corpus.key.alias("key"), F.struct("*").alias("row")
         )
-        copies = numbered_copies(self._corpus.docs, self._corpus.key, decisions)
+        small = fits_broadcast(cuts, found["size"] or 0)
+        placed = lookup(keyed, F.broadcast(cuts) if small else cuts, ["queue"])
+        at_cut, before_cut = place == F.col("cut.place"), place < F.col("cut.place")
+        turns = F.array_repeat(F.lit(0), F.col("cut.epoch") + before_cut.cast("int"))
+        whole = placed.where(~at_cut).select("row", F.explode(turns)).select("row.*")
+
+        last_rows, last_packets = (
+            lookup(rows, cuts.select("cut.place.key"), ["key"], "left_semi")
+            for rows in (self._candidates, taken)
+        )
+        service = _with_service(last_rows, last_packets)
+        return whole.union(self._served(placed.where(at_cut).select("row.*"), service))
+
+    def _served(self, docs: DataFrame, service: DataFrame) -> DataFrame:
+        """The copies of ``docs``, whole or in part, by each row's ``taken`` and ``times``."""
+        sums = (F.sum(name).alias(name) for name in ("times", "taken"))
+        decisions = service.groupBy("key", "size").agg(F.count("*").alias("rows"), *sums)
+        copies = numbered_copies(docs, self._corpus.key, decisions)
         words = F.expr(r"regexp_count(row.text, r'\S+') * (taken % size) div size")
         head = F.regexp_substr("row.text", F.format_string(r"^(?:\s*+\S++){%d}+", words))
         in_part = F.expr("copy = times AND taken % size > 0")
         text = F.when(in_part, head).otherwise(F.col("row.text"))
         return copies.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
-    def _with_service(self) -> DataFrame:
-        service = self._taken.groupBy("serial").agg(
-            F.sum("size").alias("taken"), F.count_if(F.col("start") == 0).alias("times")
-        )
-        return self._candidates.join(service, "serial", "left").fillna(0, ["taken", "times"])
-
 
 def mix_sources(
     corpus: SizedCorpus,
@@ -144,7 +168,7 @@ def mix_sources(
         .where(F.col("offset") < budget)
         .withColumn("size", F.least("size", budget - F.col("offset")))
     )
-    return Mixture(corpus, candidates, taken)
+    return Mixture(corpus, candidates, taken, shuffled[0])
 
 
 def source_targets(
@@ -177,6 +201,13 @@ def source_targets(
     return weighted.select("source", "source_size", F.least(cap, level * weight).alias("target"))
 
 
+def _with_service(candidates: DataFrame, packets: DataFrame) -> DataFrame:
+    service = packets.groupBy("serial").agg(
+        F.sum("size").alias("taken"), F.count_if(F.col("start") == 0).alias("times")
+    )
+    return candidates.join(service, "serial", "left").fillna(0, ["taken", "times"])
+
+
 def _queued(rows: DataFrame) -> DataFrame:
     """Add ``queue``, the source wrapped so that it joins even if it is null."""
     return rows.withColumn("queue", F.struct("source"))

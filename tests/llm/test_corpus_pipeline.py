@@ -1,25 +1,38 @@
 """Each stage's decisions reach the next one."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from hearthwalk.llm.queries import VOCABULARY
+from hearthwalk.llm.tokenizer import vocabulary_path
 from hearthwalk.sources.scratch import stage
 from tests.llm.corpus import ODD_DOCUMENTS, document, prose, table
 
 # Made up for the test.
 CREDENTIAL = "5d1c7e90ab34f68c20e9b7d41a3f85c6e07b92d4"
+CLEAN = [document(n, prose(n, 700), source="abc"[n % 3]) for n in range(100, 160)]
+PLANTED = [
+    document(1, f'{prose(1, 300)} token = "{CREDENTIAL}"', source="a"),
+    document(2, prose(2).replace(" ", "$$$ ")),
+    document(200, CLEAN[0][1].replace(" ", "  ")),
+]
+
+
+def assert_unchanged_but_for_one_head_per_source(kept, given):
+    heads = [row for row in kept if row not in given]
+    assert len({row.source for row in heads}) == len(heads)
+    for head in heads:
+        texts = [row.text or "" for row in given if row.doc_id == head.doc_id]
+        assert any(text.startswith(head.text) for text in texts)
+        assert head.n_chars == len(head.text)
 
 
 def test_planted_cases_are_dealt_with_stage_by_stage(spark):
-    clean = [document(n, prose(n, 700), source="abc"[n % 3]) for n in range(100, 160)]
-    planted = [
-        document(1, f'{prose(1, 300)} token = "{CREDENTIAL}"', source="a"),
-        document(2, prose(2).replace(" ", "$$$ ")),
-        document(200, clean[0][1].replace(" ", "  ")),
-    ]
-    docs = table(spark, clean + planted + ODD_DOCUMENTS)
+    docs = table(spark, CLEAN + PLANTED + ODD_DOCUMENTS)
     columns, results = docs.dtypes, []
     for _, function in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
@@ -34,7 +47,7 @@ def test_planted_cases_are_dealt_with_stage_by_stage(spark):
     assert ids(unique) == ids(redacted) == ids(good) - Counter([200, -9, -9, None])
     [changed] = [row for row in redacted if row not in unique]
     assert changed.text.endswith('"[SECRET]"') and changed.n_chars == len(changed.text)
-    assert all(row in redacted for row in mixed)
+    assert_unchanged_but_for_one_head_per_source(mixed, redacted)
     assert max(ids(mixed).values()) > 1 and ids(redacted).keys() - ids(mixed).keys()
     assert ids(row for row in pieces if row.piece == 0) == ids(mixed)
 
@@ -43,7 +56,8 @@ def test_planted_cases_are_dealt_with_stage_by_stage(spark):
 def test_each_stage_passes_odd_rows_on_unchanged_or_drops_them(spark, name, function):
     docs = table(spark, ODD_DOCUMENTS)
     given, kept = docs.collect(), function(spark, docs, "").collect()
-    assert kept and all(row in given for row in kept)
+    assert kept and (name == "source_mixing" or all(row in given for row in kept))
+    assert_unchanged_but_for_one_head_per_source(kept, given)
     assert name != "secret_scan" or len(kept) == len(given)
 
 
@@ -55,3 +69,22 @@ def test_the_last_stage_packs_every_odd_row(spark):
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     table(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_written_sequences_hold_only_clean_text_and_no_secret(spark, tmp_path):
+    clean = [document(n, prose(n, 200), source="a") for n in range(100, 130)]
+    planted = [*PLANTED[:2], document(200, clean[0][1].replace(" ", "  "))]
+    table(spark, clean + planted).write.parquet(f"{tmp_path}/documents.parquet")
+    corpus_pipeline.write_sequences(spark, str(tmp_path), f"{tmp_path}/sequences")
+
+    written = []
+    for row in spark.read.parquet(f"{tmp_path}/sequences").collect():
+        spans = pairwise([*row.offsets, len(row.ids)])
+        written += zip(row.doc_ids, (row.ids[start:end] for start, end in spans))
+        assert len(row.ids) <= 2048
+    vocabulary = Tokenizer.from_file(vocabulary_path(VOCABULARY))
+    texts = {row[0]: row[1].replace(CREDENTIAL, "[SECRET]") for row in [planted[0], *clean]}
+    assert sorted(written) == [
+        (doc_id, [*vocabulary.encode(text, add_special_tokens=False).ids, 0])
+        for doc_id, text in texts.items()
+    ]

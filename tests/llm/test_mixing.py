@@ -3,7 +3,7 @@
 import math
 from collections import Counter, defaultdict, deque
 from fractions import Fraction
-from itertools import accumulate, cycle
+from itertools import accumulate, cycle, takewhile
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hearthwalk.llm import queries
 from hearthwalk.llm.mixing import SizedCorpus, mix_sources, source_targets
 from hearthwalk.llm.selection import row_key, select_rows
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, executed_plan
 from tests.llm.corpus import ODD_DOCUMENTS, document, prose, sample_rows, table, words_of
 
 WEIGHTS = "source string, weight double"
@@ -161,3 +161,10 @@ def test_without_words_nothing_is_taken(spark, rows):
 def test_the_query_on_the_sample_documents(spark, medium_folder):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows(medium_folder, "documents")]
     assert_fair(queries.source_mixture(spark, medium_folder).collect(), rows)
+
+
+def test_only_the_texts_at_a_cut_are_shuffled(spark, medium_folder):
+    mixed = queries.reweigh(queries.read_table(spark, medium_folder, "documents")).documents()
+    _, *lines = executed_plan(mixed).partition("Union")[2].splitlines()
+    whole_copies = "".join(takewhile(lambda line: line.lstrip().startswith(":"), lines))
+    assert "BroadcastHashJoin" in whole_copies and "hashpartitioning" not in whole_copies

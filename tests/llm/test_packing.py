@@ -3,7 +3,7 @@
 import math
 import zlib
 from collections import Counter
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, combinations, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +57,35 @@ def test_shortcuts_never_change_the_ids(monkeypatch, name, as_text):
         assert [ids[a:b].tolist() for a, b in pairwise([0, *counts.cumsum()])] == expected
 
 
+def plain_best_two_fit(lengths, capacity):
+    waiting, bins = sorted(lengths, reverse=True), []
+    while waiting:
+        content = []
+        for length in list(waiting):
+            if sum(content) + length <= capacity:
+                content.append(length)
+                waiting.remove(length)
+        gap = capacity - sum(content[:-1])
+        pairs = [pair for pair in combinations(waiting, 2) if content[-1] < sum(pair) <= gap]
+        if pairs and len(content) > 1:
+            pair = max(pairs, key=lambda pair: (sum(pair), min(pair)))
+            waiting = sorted((Counter([*waiting, content.pop()]) - Counter(pair)).elements())[::-1]
+            content += pair
+        bins.append(sorted(content))
+        while Counter(content) <= Counter(waiting):
+            waiting = sorted((Counter(waiting) - Counter(content)).elements())[::-1]
+            bins.append(sorted(content))
+    return bins
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_packing_the_histogram_equals_packing_item_by_item(seed):
+    lengths = np.random.default_rng(seed).integers(1 + seed, 30 + 6 * seed, size=150).tolist()
+    packed = best_two_fit(Counter(lengths), 100)
+    bins = [sorted(content.elements()) for content, repeats in packed for _ in range(repeats)]
+    assert bins == plain_best_two_fit(lengths, 100)
+
+
 def test_two_items_replace_the_smallest_where_greedy_filling_wastes_a_bin():
     bins = list(best_two_fit({5: 1, 4: 2, 3: 1, 2: 2}, 10))
     assert bins == [({5: 1, 3: 1, 2: 1}, 1), ({4: 2, 2: 1}, 1)]
