@@ -7,10 +7,13 @@ docstrings say what becomes of nulls, ties and repeated rows; an empty table sta
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwalk.llm import queries
+from hearthwalk.llm.packing import assemble_sequences
 from hearthwalk.llm.quality_rules import keep_good_documents, learn_references
 from hearthwalk.llm.secret_examples import starter_forest
 from hearthwalk.llm.secret_scan import redact_secrets
@@ -30,15 +33,15 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a marker. Every row stays, and ``n_chars`` changes with its text."""
-    length = F.coalesce(F.length("text"), F.lit(0))
-    without_text = docs.withColumn("n_chars", F.col("n_chars") - length)
-    redacted = redact_secrets(without_text, starter_forest(spark))
-    return redacted.withColumn("n_chars", F.col("n_chars") + length)
+    return _rewritten(docs, lambda rows: redact_secrets(rows, starter_forest(spark)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document comes out up to three times, or not at all."""
-    return queries.reweigh(docs).documents()
+    """Bring the sources to their weights: a document comes out up to three times, or not at all.
+
+    Each source's last copy may be cut short, and its ``n_chars`` then changes with its text.
+    """
+    return _rewritten(docs, lambda rows: queries.reweigh(rows).documents())
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +60,27 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to the documents in ``sf_dir``, storing each result as Parquet."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Run the pipeline, and write what a trainer reads to the new Parquet folder ``output``.
+
+    A row is (sequence_id, ids, doc_ids, offsets), with the layout that ``run`` describes.
+    """
+    pieces = queries.pack(_apply(STAGES[:-1], spark, sf_dir), with_ids=True)
+    assemble_sequences(pieces).write.parquet(output)
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, function in STAGES:
+    for _, function in stages:
         docs = stage(function(spark, docs, sf_dir))
     return docs
+
+
+def _rewritten(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``rewrite``, and change ``n_chars`` by as much as it changes the length of a text."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    rewritten = rewrite(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return rewritten.withColumn("n_chars", F.col("n_chars") + length)
