@@ -58,8 +58,8 @@ class RunConfig:
         score_scale: Edge weights are multiplied by this and rounded down to integers.
         walks_per_client: Walks started from each client.
         walk_steps: Homes visited by one walk.
-        visit_rounding: Lists by expected visits round values below this share of a client's walks
-            at random. At 0.01 they are within about 3 visits of the truth; 0 is exact.
+        visit_rounding: How coarsely lists by expected visits round small values at random. At 0.01
+            they are within about 3 visits of the truth; 0 is exact.
         top_k: Longest list.
         min_items: Shortest list worth sending.
         batch_size: Clients per delivered payload.

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, Row
+from pyarrow.dataset import dataset
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from hearthwalk.sources import scratch
 from tests.builders import SCHEMAS
 
 
@@ -71,3 +75,12 @@ def executed_plan(result: DataFrame) -> str:
     """Run ``result`` and return the physical plan that adaptive execution settled on."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def staging_at_most(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Require that no table staged inside the block has more than ``rows`` rows."""
+    with scratch.scope(spark):
+        yield
+        folder = Path(scratch.new_folder(spark, "unused").removeprefix("file:")).parent
+        assert max(dataset(table).count_rows() for table in folder.iterdir()) <= rows

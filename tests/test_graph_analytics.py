@@ -9,12 +9,18 @@ import pytest
 
 from hearthwalk.operators import connectivity
 from hearthwalk.operators.components import bipartite_components
-from hearthwalk.operators.diffusion import expected_exposure, expected_lists, pagerank
+from hearthwalk.operators.diffusion import (
+    expected_exposure,
+    expected_lists,
+    pagerank,
+    pushed_visits,
+)
 from hearthwalk.operators.graph import WeightAxis
 from hearthwalk.operators.recommend import walk_starts
+from hearthwalk.operators.walks import with_names
 from hearthwalk.plans import graph_sql, network, recommendations, walks_sql
 from tests.builders import CONFIG, edges, frame, hit, session, sessions
-from tests.comparison import assert_rows, executed_plan, sql_rows
+from tests.comparison import assert_rows, executed_plan, sql_rows, staging_at_most
 from tests.expectations import as_lists, expected_at_home, expected_visits, hop_matrices
 
 PAIRS = "client_id string, item_id string"
@@ -99,6 +105,45 @@ def test_expected_lists_are_exact_without_rounding(spark):
     assert_rows(found.select("item_id", "expected_visits"), expected)
 
 
+def large_country(clients):
+    """Clients who each click a few homes near one another, and some of them a hub."""
+    random, scores = Random(0), {}
+    for client in range(clients):
+        centre = random.randrange(clients // 10)
+        homes = [centre + random.randrange(12) for _ in range(random.choice([1, 2, 5]))]
+        for home in homes + [-1] * (client % 9 == 0):
+            scores[f"u{client}", f"i{home}"] = random.randrange(900, 3000)
+    return scores
+
+
+def test_one_start_in_a_large_country_costs_few_rows(spark):
+    scores = large_country(14_000)
+    scored = edges(spark, scores)
+    axis = WeightAxis.of(scored)
+    starts = walk_starts(scored, frame(spark, [("u9",)], "client_id string"))
+    # Pulling back from all homes stages millions of rows here. The largest table is now the slots.
+    with staging_at_most(spark, 2 * axis.arc_count):
+        rows = expected_lists(axis, starts, CONFIG).collect()
+    clients, items, to_item, to_client = hop_matrices(scores)
+    steps = [300 * to_item[clients.index("u9")]]
+    for _ in range(9):
+        steps.append(steps[-1] @ to_client @ to_item)
+    assert_close_to_expectation(rows, {"u9": dict(zip(items, sum(steps)))})
+
+
+@pytest.mark.parametrize("joins", ["broadcast", "shuffled"])
+def test_particles_keep_every_walk_and_come_close_to_every_expectation(engines, joins):
+    scores = large_country(600) | {(f"a{c}", item): w for (c, item), w in AWKWARD.items()}
+    axis = WeightAxis.of(edges(engines[joins], scores))
+    origins = axis.clients().where("client_id RLIKE '^(u1.|au4.|afaded|alone)$'")
+    found = with_names(pushed_visits(axis, origins, CONFIG), axis).collect()
+    expected = expected_visits(scores)
+    exact = np.array([expected[row.client_id][row.item_id] for row in found])
+    assert sum(row.expected_visits for row in found) == pytest.approx(22 * 3000)
+    assert exact.min() > 0
+    assert (np.abs([row.expected_visits for row in found] - exact) <= 3 + 0.05 * exact).all()
+
+
 def test_no_task_holds_the_sums_of_more_than_one_hop(spark):
     scored = edges(spark, AWKWARD)
     plan = executed_plan(expected_lists(WeightAxis.of(scored), walk_starts(scored, None), CONFIG))
