@@ -3,8 +3,9 @@
 Summing over every pair of homes that share a client would be quadratic in the busiest client. So
 only ordinary clients make pairs, and what busy clients add to those is looked up. Any other pair
 owes all its similarity to busy clients, and is an inner product of two short vectors with one
-component for each of them. The best of these are searched in blocks of homes, strongest first; a
-block is skipped if even its greatest components could not enter a list. The result is exact.
+component for each of them. The best of these are searched in blocks of homes, strongest first. The
+blocks are the leaves of a tree, and a home skips a whole subtree if even its greatest components
+could not enter the list. The result is exact.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ BLOCK_HOMES = 1024
 RANKING_DECIMALS = 12
 
 _CLIENTS_PER_STEP = 1024
+_BRANCHES = 4
 
 
 def next_homes(
@@ -88,27 +90,52 @@ def _best_products(
     placed = running_sum(rated, ["country"], strongest_first, F.lit(1), "place")
     blocks = stage(placed.selectExpr("home", "country", f"(place - 1) div {block_homes} AS block"))
     offers = stage(lookup(choices, blocks.withColumnRenamed("home", "other"), ["other"]))
-    peaks = offers.groupBy("client", "country", "block").agg(
-        F.max("chance").alias("peak"), F.min("other").alias("least_other")
+    peaks, found = stage_and_measure(
+        offers.groupBy("client", "country", "block").agg(
+            F.max("chance").alias("peak"), F.min("other").alias("least_other")
+        ),
+        last_block=F.max("block"),
     )
-    own_blocks = blocks.selectExpr("home", "block AS own_block")
-    asking = Salted(stage(lookup(reaches, own_blocks, ["home"])), "client")
+    asking = stage(lookup(reaches, blocks.selectExpr("home", "block AS own_block"), ["home"]))
 
     # The first block gives each home a list, whose last entry the other blocks have to beat.
-    openers = asking.join(peaks.where("block = 0")).withColumn("floor", F.lit(0))
+    openers = lookup(asking, peaks.where("block = 0"), ["client"]).withColumn("floor", F.lit(0))
     first = stage(_search_blocks(openers, offers, k))
-    floor, bound = F.col("floor"), _comparable(F.sum(F.col("reach") * F.col("peak")))
+    if not found["last_block"]:
+        return first
     lasts = _ranked(first, k).where(F.col("list_rank") == k)
     lasts = lasts.select("home", _comparable(F.col("similarity")).alias("floor"), "other")
-    later = asking.join(peaks.where("block > 0"))
-    hopeful = (
-        later.groupBy("home", "block")
-        .agg(bound.alias("bound"), F.min("least_other").alias("least_other"))
-        .join(lasts, "home", "left")
-        .where("floor IS NULL OR bound > floor OR bound = floor AND least_other < other")
-        .select("home", "block", F.coalesce(floor, F.lit(0)).alias("floor"))
-    )
-    return first.unionByName(_search_blocks(later.join(hopeful, ["home", "block"]), offers, k))
+    goals = asking.select("home").distinct().join(lasts, "home", "left")
+    by_home = Salted(asking, "home")
+    hopeful = _hopeful_blocks(goals, by_home, peaks.where("block > 0"), found["last_block"])
+    requests = lookup(by_home.join(hopeful.fillna({"floor": 0})), peaks, ["client", "block"])
+    return first.unionByName(_search_blocks(stage(requests.drop("other")), offers, k))
+
+
+def _hopeful_blocks(
+    goals: DataFrame, asking: Salted, peaks: DataFrame, last_block: int
+) -> DataFrame:
+    """The blocks in which each home might beat its ``floor`` and ``other``, from the root down.
+
+    A node of the tree spans a run of blocks, and has each busy client's peak over all of them.
+    """
+    span = _BRANCHES
+    while span <= last_block:
+        span *= _BRANCHES
+    frontier = goals.selectExpr("*", "0L AS block")
+    children = F.expr(f"explode(sequence({_BRANCHES} * block, {_BRANCHES} * (block + 1) - 1))")
+    least_other = F.min("least_other").alias("least_other")
+    while span := span // _BRANCHES:
+        nodes = peaks.groupBy("client", F.expr(f"block div {span} AS block"))
+        maxima = nodes.agg(F.max("peak").alias("peak"), least_other)
+        frontier = stage(
+            lookup(asking.join(frontier.withColumn("block", children)), maxima, ["client", "block"])
+            .groupBy(*frontier.columns)
+            .agg(_comparable(F.expr("sum(reach * peak)")).alias("bound"), least_other)
+            .where("floor IS NULL OR bound > floor OR bound = floor AND least_other < other")
+            .select(*frontier.columns)
+        )
+    return frontier
 
 
 def _search_blocks(requests: DataFrame, offers: DataFrame, k: int) -> DataFrame:

@@ -1,23 +1,19 @@
 """The searches that avoid comparing all pairs must find just what comparing all pairs finds."""
 
 from collections import Counter, defaultdict
-from contextlib import contextmanager
 from itertools import combinations
-from pathlib import Path
 from random import Random
 
 import pytest
-from pyarrow.dataset import dataset
 from pyspark.sql import functions as F
 
-from hearthwalk.operators import overlap
+from hearthwalk.operators import overlap, similarity
 from hearthwalk.operators.features import ITEM_FEATURES
 from hearthwalk.operators.graph import WeightAxis
 from hearthwalk.operators.lookalikes import nearest_homes
 from hearthwalk.operators.similarity import next_homes
-from hearthwalk.sources import scratch
 from tests.builders import edges, frame
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, staging_at_most
 from tests.expectations import hop_matrices
 
 
@@ -49,15 +45,6 @@ def crawled(homes, robots):
     return [(client.format(n), f"i{n:04d}") for n in range(homes) for client in visitors]
 
 
-@contextmanager
-def staging_at_most(spark, rows):
-    """Require that no table staged inside the block has more than ``rows`` rows."""
-    with scratch.scope(spark):
-        yield
-        folder = Path(scratch.new_folder(spark, "unused").removeprefix("file:")).parent
-        assert max(dataset(table).count_rows() for table in folder.iterdir()) <= rows
-
-
 @pytest.mark.parametrize("weights", [[1000], [0, 1, 950, 951, 3000]], ids=["all tied", "mixed"])
 def test_next_homes_are_exact_although_busy_clients_make_no_pairs(spark, weights):
     random = Random(0)
@@ -75,6 +62,24 @@ def test_robots_do_not_make_next_homes_stage_all_pairs(spark, robots):
     assert_rows(found, plain_next_homes(scores, 5))
 
 
+def test_joined_rows_grow_about_linearly_with_a_robots_homes(spark, monkeypatch):
+    lookup, joined = similarity.lookup, {200: [], 1600: []}
+    for homes, results in joined.items():
+
+        def recording(*arguments, results=results):
+            results.append(lookup(*arguments))
+            return results[-1]
+
+        monkeypatch.setattr(similarity, "lookup", recording)
+        random = Random(0)
+        scores = {pair: random.randrange(900, 3000) for pair in crawled(homes, robots=1)}
+        found = next_homes(WeightAxis.of(edges(spark, scores)), 5, block_homes=8)
+        assert_rows(found, plain_next_homes(scores, 5))
+    few, many = (sum(result.count() for result in results) for results in joined.values())
+    # Testing each home against each of the 200 blocks would alone take 320,000 rows.
+    assert many < 9 * few and many < 30 * 1600
+
+
 def test_robots_do_not_make_shared_audiences_stage_all_pairs(spark):
     pairs = [*crawled(2000, robots=3), *((f"u{n}-7", "i0008") for n in range(2))]
     with staging_at_most(spark, len(pairs)):
