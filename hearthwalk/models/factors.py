@@ -6,23 +6,18 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwalk.config import RunConfig
+from hearthwalk.models.least_squares import Factorisation, fit_factors
 from hearthwalk.models.vectors import stage_with_moments, to_matrix
 from hearthwalk.operators.audience import dense_user_ids, keep_known_users
 from hearthwalk.operators.clickstream import PAIR
-from hearthwalk.operators.joins import lookup, task_count
+from hearthwalk.operators.joins import lookup
 from hearthwalk.operators.ordering import number_rows, top_k
 from hearthwalk.sources.scratch import stage, stage_and_measure
 
-RANK = 32
-ITERATIONS = 8
-REGULARISATION = 0.1
-CONFIDENCE = 40.0
-
 # A task compares a block of clients with a band of items, a few clients at a time.
 BAND_SIZE = 2048
 _BLOCK_CLIENTS, _CLIENTS_PER_STEP = 20_000, 500
@@ -31,10 +26,15 @@ _BLOCK_CLIENTS, _CLIENTS_PER_STEP = 20_000, 500
 _RIDGE = 1e-9
 
 _LISTS = "client_id string, list_rank int, item_id string, score double"
-_FOUND = "id bigint, item_idx bigint, score double, needed_length double"
+_FOUND = "id bigint, item_idx bigint, score double, bands bigint"
 
 
-def factor_lists(clicks: DataFrame, audience: DataFrame, config: RunConfig) -> DataFrame:
+def factor_lists(
+    clicks: DataFrame,
+    audience: DataFrame,
+    config: RunConfig,
+    settings: Factorisation = Factorisation(),
+) -> DataFrame:
     """Learn factors from ``clicks`` and list each audience member's best-scoring homes.
 
     This is implicit-feedback ALS. Confidence grows with the logarithm of the click count, so
@@ -46,25 +46,12 @@ def factor_lists(clicks: DataFrame, audience: DataFrame, config: RunConfig) -> D
     clients = stage(dense_user_ids(counts))
     items = stage(number_rows(counts.select("item_id").distinct(), ["item_id"], "item_idx"))
     ratings = lookup(lookup(counts, clients, ["client_id"]), items, ["item_id"])
-
-    blocks = task_count(counts, found["pairs"])
-    model = ALS(
-        rank=RANK,
-        maxIter=ITERATIONS,
-        regParam=REGULARISATION,
-        alpha=CONFIDENCE,
-        implicitPrefs=True,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        checkpointInterval=4,
-        userCol="user_idx",
-        itemCol="item_idx",
-        seed=config.seed,
-    ).fit(stage(ratings.select("user_idx", "item_idx", F.log1p("count").alias("rating"))))
+    ratings = stage(ratings.select("user_idx", "item_idx", F.log1p("count").alias("rating")))
+    tastes, homes = fit_factors(ratings, settings, config.seed)
 
     members = keep_known_users(clients, audience).withColumnRenamed("user_idx", "id")
-    wanted = model.userFactors.join(members, "id", "left_semi")
-    best = best_items(wanted, model.itemFactors, RANK, config.top_k).join(members, "id")
+    wanted = tastes.join(members, "id", "left_semi")
+    best = best_items(wanted, homes, settings.rank, config.top_k).join(members, "id")
     named = lookup(best, items, ["item_idx"])
     return named.select("client_id", "list_rank", "item_id", "score")
 
@@ -89,8 +76,13 @@ def best_items(
     def item_length(features: pa.Array) -> pa.Array:
         return pa.array(np.linalg.norm((to_matrix(features) - mean_item) @ metric, axis=1))
 
+    measured_items = items.withColumn("length", item_length("features"))
+    ordered = number_rows(measured_items, [F.desc("length"), "id"], "place")
+    banded = stage(ordered.withColumn("band", F.expr(f"(place - 1) div {max(band_size, k)}")))
+    longest = np.sort([row[1] for row in banded.groupBy("band").max("length").collect()])
+
     def search(block: pa.Table, band: pa.Table) -> pa.Table:
-        """Each client's best of the band, each with the length that an item needs to equal it."""
+        """Each client's best of the band, each with the number of bands that could equal it."""
         tastes = to_matrix(block["features"].combine_chunks()).astype(float)
         best, scores = _greatest_products(tastes, to_matrix(band["features"].combine_chunks()), k)
         lengths = np.linalg.norm(np.linalg.solve(metric, tastes.T), axis=0)[:, None]
@@ -101,13 +93,10 @@ def best_items(
                 "id": np.repeat(block["id"].to_numpy().astype(np.int64), best.shape[1]),
                 "item_idx": band["id"].to_numpy().astype(np.int64)[best.ravel()],
                 "score": scores.ravel(),
-                "needed_length": needed.ravel(),
+                "bands": len(longest) - longest.searchsorted(needed.ravel()),
             }
         )
 
-    measured_items = items.withColumn("length", item_length("features"))
-    ordered = number_rows(measured_items, [F.desc("length"), "id"], "place")
-    banded = stage(ordered.withColumn("band", F.expr(f"(place - 1) div {max(band_size, k)}")))
     blocks = max(1, math.ceil(clients.count() / _BLOCK_CLIENTS))
     clients = clients.selectExpr(
         "bigint(id) AS id", "features", f"pmod(xxhash64(id), {blocks}) AS block"
@@ -120,12 +109,9 @@ def best_items(
         return both.applyInArrow(lambda block, band: search(block, band.sort_by("id")), _FOUND)
 
     found = stage(search_bands(clients.selectExpr("*", "0L AS band")))
-    longest = banded.groupBy("band").agg(F.max("length").alias("length"))
     further = (
         found.groupBy("id")
-        .agg(F.min("needed_length").alias("needed"))
-        .withColumn("longest", longest.agg(F.collect_list("length")).scalar())
-        .selectExpr("id", "size(filter(longest, length -> length >= needed)) AS bands")
+        .agg(F.max("bands").alias("bands"))
         .where("bands > 1")
         .join(clients, "id")
         .selectExpr(*clients.columns, "explode(sequence(1L, bands - 1)) AS band")
