@@ -14,7 +14,7 @@ from hearthwalk.jobs.inputs import training_table
 from hearthwalk.models.boosting import fit_trees
 from hearthwalk.models.evaluation import model_quality, tally
 from hearthwalk.models.tree_files import read_trees
-from hearthwalk.models.trees import score_propensity
+from hearthwalk.models.trees import NEUTRAL_BASE_SCORE, score_propensity, with_base_score
 from hearthwalk.operators.clickstream import PAIR
 from hearthwalk.operators.features import FEATURES, features_as_of
 from hearthwalk.sources.daily import replace_days
@@ -79,9 +79,11 @@ def write_features_as_of(
     return stored.where(F.col("as_of").isin(*dates)).select(*rows.columns)
 
 
-def import_model(spark: SparkSession, json_file: str, output: str) -> DataFrame:
+def import_model(
+    spark: SparkSession, json_file: str, output: str, base_score: float = NEUTRAL_BASE_SCORE
+) -> DataFrame:
     """Save the trees of ``json_file`` as a model in ``output``, and return it as loaded back."""
-    save_model(read_trees(spark, json_file), output)
+    save_model(with_base_score(read_trees(spark, json_file), base_score), output)
     return load_model(spark, output)
 
 

@@ -43,6 +43,11 @@ def rank_items(scored: DataFrame) -> DataFrame:
     return ranked.select(*scored.columns, F.col("item_rank").cast("int"))
 
 
+def log_loss(tallies: DataFrame) -> float | None:
+    """The mean log loss of the ``prediction`` over all pairs of ``tallies``, if there are any."""
+    return tallies.agg(F.sum(_summed_log_loss()) / F.sum("pairs")).first()[0]
+
+
 def model_quality(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key: ``pairs``, ``bookings``, ``auc``, ``log_loss``, ``brier`` and ``mean_prediction``.
 
@@ -51,12 +56,8 @@ def model_quality(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     chance, booked = F.col("prediction"), F.col("bookings")
     unbooked = F.col("pairs") - booked
-
-    def surprise(probability: Column) -> Column:
-        return -F.log(F.greatest(probability, F.lit(_MIN_PROBABILITY)))
-
     losses = {
-        "log_loss": booked * surprise(chance) + unbooked * surprise(1 - chance),
+        "log_loss": _summed_log_loss(),
         "brier": booked * (1 - chance) ** 2 + unbooked * chance**2,
         "mean_prediction": F.col("pairs") * chance,
     }
@@ -102,3 +103,11 @@ def calibration(tallies: DataFrame, bins: int = 1000) -> DataFrame:
         featuresCol="score", labelCol="rate", weightCol="pairs", predictionCol="calibrated"
     )
     return regression.fit(points).transform(points).drop("score", "rate")
+
+
+def _summed_log_loss() -> Column:
+    def surprise(probability: Column) -> Column:
+        return -F.log(F.greatest(probability, F.lit(_MIN_PROBABILITY)))
+
+    chance, booked = F.col("prediction"), F.col("bookings")
+    return booked * surprise(chance) + (F.col("pairs") - booked) * surprise(1 - chance)

@@ -7,23 +7,28 @@ split has ``nodeid``, ``split`` (one of the ``FEATURES``), ``split_condition``,
 
 from __future__ import annotations
 
-from functools import reduce
+import json
+import re
+import sys
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from hearthwalk.models.trees import LEAF
 from hearthwalk.operators.features import FEATURES
+from hearthwalk.sources.schemas import MODEL_NODES
 from hearthwalk.sources.scratch import stage_and_measure
 
 # A node's id in the table is its tree's number times this, plus its nodeid in the file.
 IDS_PER_TREE = 2**32
 
-# Children stay JSON text until the next level is read, so trees may have any depth.
-_NODE = (
-    "struct<nodeid: bigint, leaf: double, split: string, split_condition: double,"
-    " yes: bigint, no: bigint, children: array<string>>"
-)
+_NOT_TREES = "the file is not a JSON array of trees"
+_NODES_OR_PROBLEM = to_arrow_schema(MODEL_NODES).append(pa.field("problem", pa.string()))
+# A string, a brace, or what lies between such.
+_PIECE = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"?|[{}]|[^"{}]+')
 
 
 class InvalidModel(ValueError):
@@ -31,50 +36,87 @@ class InvalidModel(ValueError):
 
 
 def read_trees(spark: SparkSession, path: str) -> DataFrame:
-    """The file's trees, numbered from 0, as the node table that ``score_propensity`` takes."""
-    roots = F.from_json("value", "array<string>")
-    level = spark.read.text(path, wholetext=True).select(F.posexplode(roots).alias("tree", "json"))
-    levels, found = [], {"splits": 1}
-    while found["splits"]:
-        parsed = level.select("tree", F.from_json("json", _NODE).alias("node"))
-        nodes, found = stage_and_measure(
-            parsed.select("tree", F.lit(len(levels)).alias("node_depth"), "node.*"),
-            nodes=F.count("*"),
-            splits=F.count("split"),
-            problem=F.min(_problem()),
-        )
-        if found["problem"] or not found["nodes"]:
-            raise InvalidModel(found["problem"] or f"{path} is not a JSON array of trees")
-        levels.append(nodes)
-        level = nodes.where("split IS NOT NULL").select("tree", F.explode("children").alias("json"))
-
-    nodes = reduce(DataFrame.unionByName, levels)
-    repeated = nodes.groupBy("tree", "nodeid").count().where("count > 1").first()
-    if repeated:
-        raise InvalidModel(f"tree {repeated.tree}: the nodeid {repeated.nodeid} is repeated")
-    index = F.array_position(F.lit(list(FEATURES)), F.col("split")) - 1
-    return nodes.withColumn("index", index).selectExpr(
-        f"tree * {IDS_PER_TREE} + nodeid AS node_id",
-        "bigint(tree) AS tree_id",
-        "node_depth",
-        f"int(coalesce(index, {LEAF})) AS feature_index",
-        "nvl2(split, split_condition, leaf) AS node_value",
-        f"tree * {IDS_PER_TREE} + nvl2(split, yes, nodeid) AS yes_id",
-        f"tree * {IDS_PER_TREE} + nvl2(split, no, nodeid) AS no_id",
+    """The file's trees, numbered from 0, as the node table that ``score_propensity`` takes.
+
+    A model does not grow with the data, so one task reads it, in one pass at any depth.
+    """
+    files = spark.read.text(path, wholetext=True)
+    nodes, found = stage_and_measure(
+        files.mapInArrow(_read_files, from_arrow_schema(_NODES_OR_PROBLEM)),
+        nodes=F.count("node_id"),
+        problem=F.min("problem"),
     )
+    if found["problem"] or not found["nodes"]:
+        raise InvalidModel(f"{path}: {found['problem'] or _NOT_TREES}")
+    return nodes.drop("problem")
 
 
-def _problem() -> Column:
-    """What is wrong with a node, or null."""
-    child_ids = "transform(children, child -> from_json(child, 'nodeid bigint').nodeid)"
-    return F.expr(
-        f"""'tree ' || tree || ', node ' || coalesce(string(nodeid), '?') || ': ' || CASE
-        WHEN (nodeid BETWEEN 0 AND {IDS_PER_TREE - 1}) IS NOT TRUE THEN 'no usable nodeid'
-        WHEN split NOT IN {FEATURES} THEN 'unknown feature ' || split
-        WHEN (abs(nvl2(split, split_condition, leaf)) < double('inf')) IS NOT TRUE
-            THEN 'no finite leaf or split_condition'
-        WHEN split IS NOT NULL
-            AND sort_array({child_ids}) IS DISTINCT FROM sort_array(array(yes, no))
-            THEN 'a child is missing, or is neither yes nor no'
-        END"""
-    )
+def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for text in batch["value"].to_pylist():
+            try:
+                rows = list(_node_rows(*_flat_objects(text)))
+            except InvalidModel as problem:
+                rows = [{"problem": str(problem)}]
+            yield pa.RecordBatch.from_pylist(rows, _NODES_OR_PROBLEM)
+
+
+def _flat_objects(text: str) -> tuple[object, list[dict]]:
+    """The JSON value of ``text`` and all objects in it, each replaced by ``{"at": its place}``.
+
+    JSON readers recurse, and give up on a deep tree. Here they only ever see one level.
+    """
+    unfinished, objects = [[]], []
+    try:
+        for piece in _PIECE.findall(text):
+            if piece == "{":
+                unfinished.append([])
+            unfinished[-1].append(piece)
+            if piece == "}" and len(unfinished) > 1:
+                objects.append(json.loads("".join(unfinished.pop())))
+                unfinished[-1].append(json.dumps({"at": len(objects) - 1}))
+        return json.loads("".join(map("".join, unfinished))), objects
+    except json.JSONDecodeError as error:
+        raise InvalidModel(f"{_NOT_TREES}: {error.msg}") from error
+
+
+def _node_rows(document: object, objects: list[dict]) -> Iterator[dict]:
+    def listed(value: object) -> list[dict]:
+        entries = value if isinstance(value, list) else []
+        return [objects[entry["at"]] if isinstance(entry, dict) else {} for entry in entries]
+
+    for tree, root in enumerate(listed(document)):
+        waiting, seen = [(root, 0)], set()
+        while waiting:
+            node, depth = waiting.pop()
+            number, splits = node.get("nodeid"), node.get("split") is not None
+            children = listed(node.get("children")) if splits else []
+            if problem := _problem(node, splits, children):
+                raise InvalidModel(f"tree {tree}, node {number}: {problem}")
+            if number in seen:
+                raise InvalidModel(f"tree {tree}: the nodeid {number} is repeated")
+            seen.add(number)
+            waiting += [(child, depth + 1) for child in children]
+            yield {
+                "node_id": tree * IDS_PER_TREE + number,
+                "tree_id": tree,
+                "node_depth": depth,
+                "feature_index": FEATURES.index(node["split"]) if splits else LEAF,
+                "node_value": float(node["split_condition" if splits else "leaf"]),
+                "yes_id": tree * IDS_PER_TREE + (node["yes"] if splits else number),
+                "no_id": tree * IDS_PER_TREE + (node["no"] if splits else number),
+            }
+
+
+def _problem(node: dict, splits: bool, children: list[dict]) -> str | None:
+    number, value = node.get("nodeid"), node.get("split_condition" if splits else "leaf")
+    if type(number) is not int or not 0 <= number < IDS_PER_TREE:
+        return "no usable nodeid"
+    if splits and node["split"] not in FEATURES:
+        return f"unknown feature {node['split']}"
+    if type(value) not in (int, float) or not abs(value) <= sys.float_info.max:
+        return "no finite leaf or split_condition"
+    named, given = [node.get("yes"), node.get("no")], [child.get("nodeid") for child in children]
+    if splits and ({*map(type, named)} != {int} or given not in (named, named[::-1])):
+        return "a child is missing, or is neither yes nor no"
+    return None

@@ -7,6 +7,7 @@ one leaf per tree, and the prediction is the logistic function of the margin.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from functools import reduce
 
@@ -16,9 +17,12 @@ from pyspark.sql import functions as F
 from hearthwalk.functions.codegen import unfused
 from hearthwalk.operators.features import FEATURES
 from hearthwalk.operators.joins import lookup
+from hearthwalk.sources.schemas import MODEL_NODES
 from hearthwalk.sources.scratch import stage, stage_and_measure
+from hearthwalk.sources.tables import small_table
 
 LEAF = -1
+NEUTRAL_BASE_SCORE = 0.5
 
 # Models within these limits are compiled into one expression; larger ones are walked with joins.
 MAX_COMPILED_NODES = 10_000
@@ -32,6 +36,19 @@ def assemble_features() -> Column:
     return F.array(*FEATURES)
 
 
+def with_base_score(nodes: DataFrame, base_score: float) -> DataFrame:
+    """Imported ``nodes``, and a first tree of one leaf that adds the log-odds of ``base_score``.
+
+    Boosting starts from that prediction, but a dump of the trees does not hold it.
+    """
+    if not 0 < base_score < 1:
+        raise ValueError(f"the base score must lie strictly between 0 and 1, not at {base_score}")
+    if base_score == NEUTRAL_BASE_SCORE:
+        return nodes
+    leaf = (-1, -1, 0, LEAF, math.log(base_score / (1 - base_score)), -1, -1)
+    return nodes.unionByName(small_table(nodes.sparkSession, [leaf], MODEL_NODES))
+
+
 def score_propensity(
     rows: DataFrame,
     nodes: DataFrame,

@@ -1,6 +1,7 @@
 """Importing boosted trees from JSON."""
 
 import json
+import math
 
 import pytest
 
@@ -24,9 +25,9 @@ def split(number, feature, condition, yes, no):
     return test | {"yes": yes["nodeid"], "no": no["nodeid"], "children": [no, yes]}
 
 
-def imported(spark, folder, text):
+def imported(spark, folder, text, **options):
     (folder / "model.json").write_text(text)
-    return import_model(spark, str(folder / "model.json"), str(folder / "model"))
+    return import_model(spark, str(folder / "model.json"), str(folder / "model"), **options)
 
 
 def test_an_imported_model_scores_like_its_node_table(spark, tmp_path):
@@ -48,6 +49,8 @@ def test_an_imported_model_scores_like_its_node_table(spark, tmp_path):
         ([split(0, "pax", 1, leaf(1), leaf(2)) | {"children": None}], "a child is missing"),
         ([leaf(0), split(0, "pax", 1, leaf(1), leaf(0))], "tree 1: the nodeid 0 is repeated"),
         ([{"nodeid": 0}], "no finite leaf"),
+        ([leaf(0, float("nan"))], "no finite leaf"),
+        ([leaf("0"), 5], "no usable nodeid"),
         ({"trees": []}, "not a JSON array"),
     ],
 )
@@ -55,3 +58,31 @@ def test_a_broken_model_is_refused_with_the_reason(spark, tmp_path, trees, reaso
     with pytest.raises(InvalidModel, match=reason):
         imported(spark, tmp_path, json.dumps(trees))
     assert not (tmp_path / "model").exists()
+
+
+@pytest.mark.parametrize("text", ["", '[{"nodeid": 0, "leaf": 1}', '[{"a": 0}}]', '[{"a": "}]'])
+def test_a_file_that_is_cut_off_or_garbled_is_refused(spark, tmp_path, text):
+    with pytest.raises(InvalidModel, match="not a JSON array"):
+        imported(spark, tmp_path, text)
+
+
+@pytest.mark.parametrize("depth", [600, 20_000])
+def test_a_tree_of_any_depth_is_imported(spark, tmp_path, depth):
+    levels = [
+        json.dumps(split(2 * n, "pax", n, leaf(2 * n + 1), leaf(2 * n + 2)) | {"note": '{"[\\'})
+        .split(json.dumps(leaf(2 * n + 2)))
+        for n in range(depth)
+    ]
+    openings, closings = zip(*levels)
+    text = "".join(["[", *openings, json.dumps(leaf(2 * depth, 7)), *closings[::-1], "]"])
+    nodes = imported(spark, tmp_path, text)
+    assert nodes.count() == 2 * depth + 1
+    assert max(nodes.collect()) == (2 * depth, 0, depth, -1, 7, 2 * depth, 2 * depth)
+
+
+def test_the_base_score_is_the_prediction_that_the_trees_start_from(spark, tmp_path):
+    trees = [split(0, "pax", 1, leaf(1), leaf(2, math.log(8)))]
+    nodes = imported(spark, tmp_path, json.dumps(trees), base_score=0.2)
+    tallies = frame(spark, [(n, *[n] * 10) for n in (0, 1)], TALLIES)
+    scored = score_propensity(tallies, nodes).select("pax", "prediction")
+    assert_rows(scored, [(0, 0.2), (1, 2 / 3)])
