@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthwalk.config import DateRange, RunConfig
 from hearthwalk.functions import text, timing
+from hearthwalk.functions.codegen import in_new_method, unfused
 from hearthwalk.functions.draws import AUDIT_DRAWS, FAST_DRAWS
 from tests.builders import CONFIG, frame
 
@@ -99,3 +100,24 @@ def test_fast_draws_are_uniform_and_independent_between_turns(spark):
     first, second = (FAST_DRAWS.uniform_draw("4", FAST_DRAWS.identity("id"), turn) for turn in "01")
     cells = spark.range(160_000).groupBy(F.expr(first), F.expr(second)).count().collect()
     assert [cell["count"] for cell in cells] == pytest.approx([10_000] * 16, abs=400)
+
+
+def generated_code(rows):
+    debug = rows.sparkSession._jvm.org.apache.spark.sql.execution.debug.package
+    return debug.codegenString(rows._jdf.queryExecution().executedPlan())
+
+
+def test_an_unfused_expression_stays_out_of_the_stages_code(spark):
+    fused, apart = (spark.range(3).select(as_sql("id * 98765")) for as_sql in (F.expr, unfused))
+    assert apart.collect() == fused.collect()
+    assert "98765" in generated_code(fused) and "98765" not in generated_code(apart)
+
+
+def test_a_new_method_changes_neither_the_rows_nor_their_partitioning(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(9).selectExpr("id % 3 AS origin", "id").repartition(2, "origin")
+    plain, cut = (own.groupBy("origin").sum("id") for own in (rows, in_new_method(rows, "origin")))
+    assert sorted(cut.collect()) == sorted(plain.collect())
+    assert "void generate_doConsume" in generated_code(cut)
+    assert cut._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
