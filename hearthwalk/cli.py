@@ -15,13 +15,18 @@ from pyspark.sql import DataFrame
 
 from hearthwalk.config import DateRange, RunConfig
 from hearthwalk.delivery.senders import FolderSender, HttpSender, Sender
-from hearthwalk.jobs import ingest, stores, training
+from hearthwalk.jobs import ingest, readiness, stores, training
 from hearthwalk.jobs.deliver import deliver_archived_day
 from hearthwalk.jobs.erasure import ClientStore, erase_accounts
-from hearthwalk.jobs.inputs import catalog_on
+from hearthwalk.jobs.inputs import catalog_on, training_table
+from hearthwalk.jobs.model_registry import ModelRegistry
 from hearthwalk.jobs.nightly import STAGES, NightlyRun
 from hearthwalk.jobs.propensity import run_propensity
-from hearthwalk.jobs.recommend import run_recommend
+from hearthwalk.jobs.recommend import run_balanced, run_recommend
+from hearthwalk.models.evaluation import tally
+from hearthwalk.models.trees import NEUTRAL_BASE_SCORE
+from hearthwalk.operators.balancing import PLACES_PER_HOME
+from hearthwalk.operators.volumes import VolumeLimits
 from hearthwalk.plans import named_queries
 from hearthwalk.session import STREAMING_SETTINGS, open_session
 from hearthwalk.sources import csv_files, files
@@ -69,6 +74,16 @@ class Invocation:
             return csv_files.read_predictions(self.tables.spark, path, self.args.multi_line_csv)
         return self.tables.propensity_feed()
 
+    @property
+    def model(self) -> DataFrame:
+        if folder := self.args.models:
+            return ModelRegistry(self.tables.spark, folder).serving_model()
+        return self.tables.model_nodes()
+
+    @property
+    def limits(self) -> VolumeLimits:
+        return VolumeLimits(self.args.low_volume, self.args.high_volume)
+
     @property
     def page_store(self) -> stores.PageStore | None:
         return stores.page_store(self.tables, self.args.stores) if self.args.stores else None
@@ -87,14 +102,21 @@ class Invocation:
 
 def nightly(run: Invocation) -> None:
     """Score, recommend, archive and deliver; carries on where an earlier attempt stopped."""
-    inputs = (run.tables, run.tables.model_nodes(), run.audience, run.config)
-    NightlyRun(*inputs, run.args.output, run.sender, run.page_store).run(run.args.stop_after)
+    inputs = (run.tables, run.model, run.audience, run.config, run.args.output, run.sender)
+    limits = run.limits if run.args.check_inputs else None
+    NightlyRun(*inputs, run.page_store, limits).run(run.args.stop_after)
+
+
+def check_inputs(run: Invocation) -> None:
+    """Report whether some days' sessions and catalogs have arrived in their usual volume."""
+    checked = readiness.check_inputs(run.tables, run.days, run.args.output, run.limits)
+    for unusual in sorted(checked.where("status != 'ok'").collect()):
+        log.warning("unusual volume: %s", unusual.asDict())
 
 
 def score(run: Invocation) -> None:
     """Write the prediction file."""
-    model = run.tables.model_nodes()
-    run_propensity(run.tables, model, run.config, run.args.output, run.page_store)
+    run_propensity(run.tables, run.model, run.config, run.args.output, run.page_store)
 
 
 def recommend(run: Invocation) -> None:
@@ -102,6 +124,12 @@ def recommend(run: Invocation) -> None:
     run_recommend(run.tables, run.predictions, run.audience, run.config, run.args.output)
 
 
+def balance(run: Invocation) -> None:
+    """Make and archive lists on which no home appears more often than it has places."""
+    inputs = (run.tables, run.predictions, run.audience, run.config)
+    run_balanced(*inputs, run.args.output, run.args.places_per_home)
+
+
 def deliver(run: Invocation) -> None:
     """Send archived days as the nightly run would, skipping the batches that either has sent."""
     last = run.args.day or run.config.yesterday
@@ -120,7 +148,20 @@ def train(run: Invocation) -> None:
 
 def import_model(run: Invocation) -> None:
     """Check a booking model that was trained elsewhere, and store it for scoring."""
-    training.import_model(run.tables.spark, run.args.model_json, run.args.output)
+    args = run.args
+    training.import_model(run.tables.spark, args.model_json, args.output, args.base_score)
+
+
+def offer_model(run: Invocation) -> None:
+    """Store a model as a new version, and let it serve if its loss is below the serving one's."""
+    tallies = stage(tally(training_table(run.tables, run.config)))
+    registry = ModelRegistry(run.tables.spark, run.args.output)
+    registry.offer(run.args.model_json, tallies, run.args.base_score)
+
+
+def roll_back_model(run: Invocation) -> None:
+    """Let the version serve again that did so before the present one."""
+    ModelRegistry(run.tables.spark, run.args.output).roll_back()
 
 
 def features_as_of(run: Invocation) -> None:
@@ -201,7 +242,7 @@ STREAM_JOBS = {
     "country-interest": (CountryInterest, lambda run: [run.catalog, run.config]),
     "trending-items": (TrendingItems, lambda run: [run.catalog]),
     "searches": (CurrentSearches, lambda run: []),
-    "predictions": (CurrentPredictions, lambda run: [run.tables.model_nodes()]),
+    "predictions": (CurrentPredictions, lambda run: [run.model]),
     "clicks-before-booking": (ClicksBeforeBooking, lambda run: []),
     "planning-spells": (PlanningSpells, lambda run: []),
 }
@@ -209,8 +250,8 @@ STREAM_JOBS = {
 
 def build_parser() -> argparse.ArgumentParser:
     """A sub-command per job, each with only the groups of options that it uses."""
-    common, settings, days, audience, predictions, site, inbox, history = (
-        argparse.ArgumentParser(add_help=False) for _ in range(8)
+    common, settings, days, audience, predictions, site, inbox, history, models, dump, volumes = (
+        argparse.ArgumentParser(add_help=False) for _ in range(11)
     )
     common.add_argument("--data", required=True, help="folder of the input tables")
     common.add_argument("--output", required=True, help="folder to write to")
@@ -243,6 +284,13 @@ def build_parser() -> argparse.ArgumentParser:
     inbox.add_argument("--files-per-batch", type=int, help="by default, all that have arrived")
     inbox.add_argument("--state-partitions", type=int, help="fixed by the first start")
     history.add_argument("--stores", help="folder of stores, which spare scanning a day twice")
+    models.add_argument("--models", help="folder of offered models; use the one that serves")
+    dump.add_argument("--model-json", required=True, help="JSON array of trees")
+    dump.add_argument(
+        "--base-score", type=float, default=NEUTRAL_BASE_SCORE, help="where boosting started"
+    )
+    for flag, factor in (("--low-volume", VolumeLimits.low), ("--high-volume", VolumeLimits.high)):
+        volumes.add_argument(flag, type=float, default=factor, help="default: %(default)s x usual")
 
     parser = argparse.ArgumentParser(prog="hearthwalk", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -253,15 +301,21 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    night = add(nightly, settings, audience, site, history)
+    night = add(nightly, settings, audience, site, history, models, volumes)
     night.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
-    add(score, settings, history)
+    night.add_argument("--check-inputs", action="store_true", help="stop if inputs are lacking")
+    add(check_inputs, days, volumes)
+    add(score, settings, history, models)
     add(recommend, settings, audience, predictions)
+    share = add(balance, settings, audience, predictions)
+    share.add_argument("--places-per-home", type=int, default=PLACES_PER_HOME)
     send = add(deliver, settings, audience, site)
     send.add_argument("--day", "--last-day", type=date.fromisoformat, help="by default, yesterday")
     send.add_argument("--first-day", type=date.fromisoformat, help="send a backlog from this day")
     add(train, settings)
-    add(import_model).add_argument("--model-json", required=True, help="JSON array of trees")
+    add(import_model, dump)
+    add(offer_model, settings, dump)
+    add(roll_back_model)
     past = add(features_as_of)
     past.add_argument("dates", nargs="+", type=date.fromisoformat)
     past.add_argument("--history-days", type=int, default=60, help="default: %(default)s")
@@ -273,7 +327,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(migrate_archive)
     add(update_stores, settings, days).add_argument("--expire-views", action="store_true")
     add(erase).add_argument("--accounts", required=True, help="text file with one account per line")
-    add(stream, settings, inbox).add_argument("job", choices=STREAM_JOBS)
+    add(stream, settings, inbox, models).add_argument("job", choices=STREAM_JOBS)
     add(refresh_lists, settings, inbox, audience, predictions, site)
     add(query, settings).add_argument("name", choices=sorted(named_queries()), metavar="NAME")
     return parser

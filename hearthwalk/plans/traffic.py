@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthwalk.config import RunConfig
+from hearthwalk.config import DateRange, RunConfig
 from hearthwalk.jobs import inputs
+from hearthwalk.jobs.readiness import check_inputs
 from hearthwalk.jobs.stores import ReachStore
 from hearthwalk.operators import conversion, sketches
 from hearthwalk.operators.clickstream import CLICK, product_actions
@@ -14,6 +17,14 @@ from hearthwalk.sources.scratch import new_folder
 from hearthwalk.sources.tables import Tables
 
 
+def check_nightly_inputs(
+    spark: SparkSession, folder: str, config: RunConfig = DEFAULTS
+) -> DataFrame:
+    """For the week up to the run date, whether each day's inputs came in their usual volume."""
+    week = DateRange(config.run_date - timedelta(days=6), config.run_date)
+    return check_inputs(Tables(spark, folder), week, new_folder(spark, "checks"))
+
+
 def booking_funnel(spark: SparkSession, folder: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Per day, the visits that go from a search to a view to a booking, in that order."""
     return conversion.funnel(Tables(spark, folder).sessions(config.feature_window))

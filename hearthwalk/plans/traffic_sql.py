@@ -1,8 +1,52 @@
 """The exact results of ``traffic`` in plain DuckDB SQL, for the default settings."""
 
-from hearthwalk.plans.clicks_sql import DISTINCT_BOOKINGS, FLATTEN_HITS, IN_FEATURE_WINDOW
+from hearthwalk.plans.clicks_sql import (
+    ALL_HITS,
+    DAILY_BOOKINGS,
+    DAILY_CLICKS,
+    DISTINCT_BOOKINGS,
+    FLATTEN_HITS,
+    IN_FEATURE_WINDOW,
+    LISTINGS,
+)
 from hearthwalk.plans.network_sql import DIMENSION_ENTRIES
 
+CHECK_NIGHTLY_INPUTS = f"""
+WITH things(click_date, measure) AS (
+    SELECT session_date, 'clients'
+    FROM (SELECT DISTINCT session_date, client_id FROM web_sessions WHERE client_id IS NOT NULL)
+    UNION ALL
+    SELECT session_date, 'clicks' FROM ({DAILY_CLICKS})
+    UNION ALL
+    SELECT session_date, if(event_category = 'lister', 'searches', 'views')
+    FROM (SELECT DISTINCT * EXCLUDE (hit, action_type) FROM ({ALL_HITS}))
+    WHERE event_category IN ('product detail', 'lister') AND event_action = 'page open'
+    UNION ALL
+    SELECT session_date, 'booked_pairs'
+    FROM (SELECT DISTINCT session_date, client_id, item_id FROM ({DAILY_BOOKINGS}))
+    UNION ALL
+    SELECT snapshot_date, catalog_name || '_pairs' FROM ({LISTINGS})
+    UNION ALL
+    SELECT session_date, 'listed_clicks' FROM ({DAILY_CLICKS}) c
+    SEMI JOIN ({LISTINGS}) l ON c.item_id = l.item_id AND session_date = snapshot_date
+), counts AS (SELECT *, count(*) AS n FROM things GROUP BY ALL),
+grid AS (
+    SELECT DATE '2024-01-25' + range::INT AS day,
+           unnest(['clients', 'clicks', 'views', 'searches', 'booked_pairs', 'main_pairs',
+                   'partner_pairs', 'listed_clicks']) AS measure
+    FROM range(7)
+), judged AS (
+    SELECT day, measure, coalesce(max(n) FILTER (click_date = day), 0) AS observed,
+           median(n::DOUBLE) FILTER (click_date BETWEEN day - 28 AND day - 1) AS baseline,
+           CASE WHEN observed = 0 THEN 'missing' WHEN observed < baseline / 2 THEN 'low'
+                WHEN observed > 2 * baseline THEN 'high' ELSE 'ok' END AS status
+    FROM grid LEFT JOIN counts USING (measure) GROUP BY day, measure
+)
+SELECT day AS click_date, * EXCLUDE (day),
+       bool_and(status IN ('ok', 'high')) OVER (PARTITION BY day) AS ready
+FROM judged
+"""
+
 BOOKING_FUNNEL = f"""
 WITH steps AS (
     SELECT session_date, client_id, visit_id,
