@@ -10,7 +10,8 @@ import pytest
 
 from hearthwalk.cli import Invocation, build_parser, main
 from hearthwalk.config import DateRange
-from hearthwalk.delivery.senders import FolderSender
+from hearthwalk.delivery.outbox import DeliveryFailed
+from hearthwalk.delivery.senders import FolderSender, Reply
 from hearthwalk.jobs import backtest, ingest, stores
 from hearthwalk.jobs.nightly import NightlyRun, SettingsChanged
 from hearthwalk.jobs.propensity import UnreadableFeatures, run_propensity
@@ -208,6 +209,33 @@ def test_the_commands_chain_through_their_files(spark, small_folder, tmp_path, m
     )
 
 
+def test_the_deliver_command_sends_each_archived_batch_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hearthwalk.cli.open_session", lambda settings: spark)
+    earlier, later = CONFIG.days_ago(3), CONFIG.days_ago(2)
+    lists = [("u", "['a']", earlier), *((client, "['b', 'c']", later) for client in "uvw")]
+    audience = [("u", "2024-01-01"), ("w", "2024-01-20")]
+    data = write_tables(tmp_path / "data", pushed_lists=lists, push_audience=audience)
+    folders = ["--data", data, "--output", str(tmp_path / "out")]
+    main(["migrate-archive", *folders])
+
+    def deliver(run, day):
+        settings = ["--run-date", "2024-01-31", "--batch-size", "2", "--batch-pause-sec", "0"]
+        main(["deliver", *folders, *settings, "--day", str(day), "--send-to", f"{tmp_path}/{run}"])
+
+    def refusing_v(folder):
+        send = FolderSender(folder)
+        return lambda key, body: Reply(False, "refused", "") if '"v"' in body else send(key, body)
+
+    deliver(1, earlier)
+    with monkeypatch.context() as patch, pytest.raises(DeliveryFailed):
+        patch.setattr("hearthwalk.cli.FolderSender", refusing_v)
+        deliver(2, later)
+    deliver(3, earlier)
+    deliver(4, later)
+    expected = [{"u": ["a"]}, {"w": ["b", "c"], "u": ["b", "c"]}, {}, {"v": ["b", "c"]}]
+    assert [received(tmp_path / run) for run in "1234"] == expected
+
+
 def test_the_stream_command_drains_its_inbox(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("hearthwalk.cli.open_session", lambda settings: spark)
     inbox, output = str(tmp_path / "inbox"), str(tmp_path / "out")
