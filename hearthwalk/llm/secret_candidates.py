@@ -10,7 +10,13 @@ The SQL of this module expects the variables ``text`` and ``bytes``; see ``with_
 
 from __future__ import annotations
 
-from hearthwalk.llm.secret_features import CHARS_AFTER, CHARS_BEFORE, SECRET_NAME, sql_text
+from hearthwalk.llm.secret_features import (
+    CHARS_AFTER,
+    CHARS_BEFORE,
+    PASSWORD_SYNTAX,
+    SECRET_NAME,
+    sql_text,
+)
 
 _MAX_CHAR_BYTES = 4
 
@@ -35,7 +41,11 @@ _BARE = (
 _QUOTED = "|".join(rf"(?<=[^\\]{quote})(?:[^{quote}\\\n]++|\\.)++(?={quote})" for quote in "\"'`")
 _QUOTE = r"""(?:\\?["'`])?+"""
 _VALUE = rf"[ \t]*+{_QUOTE}({_QUOTED}|{_BARE})"
-_AFTER_NAME = rf"{_QUOTE}(?:[ \t]++(?:is|was)\b)?+(?:[ \t]*+[=:>]++|[ \t])"
+# Between a name and its value stands a line break, an operator, a call or just a blank.
+_OPERATOR = r""":\r?\n(?=[ \t]++\S++(?<!:))|[ \t]*+[=:>]++|\((?=["'])|[ \t]"""
+_NAMING = rf"{SECRET_NAME}{_QUOTE}(?:[ \t]++(?:is|was|value)\b)?+(?:{_OPERATOR})(?: ?Basic )?+"
+# In "the secret key is", the value belongs to the last of the names.
+_LAST_NAME = rf"(?![ \t]*+[\w.-]*?{SECRET_NAME}[ \t=:(])"
 
 # The characters of keys in hexadecimal and in both forms of Base64.
 _RUN = r"[\w+/-]"
@@ -49,7 +59,7 @@ PATTERNS = {
     "password in a URL": r"""://[^\s/:"'<>]*+:([^\s/"'<>]+)(?=@)""",
     "parameter": rf"[?&;][\w.-]++=({_BARE})",
     "assigned value": rf"[=:](?![=:]|//)>?+{_VALUE}",
-    "named value": rf"{SECRET_NAME}{_AFTER_NAME}(?![ \t]*+[\w.-]*?{SECRET_NAME}[ \t=:]){_VALUE}",
+    "named value": rf"(?:{_NAMING}{_LAST_NAME}|{PASSWORD_SYNTAX}){_VALUE}",
     "long run": rf"(?<!{_RUN})(?={_RUN}{{16}}){_NO_PLAIN_WORD}({_RUN}++{_SIGNED_PARTS}{_PADDING})",
 }
 

@@ -71,6 +71,7 @@ _SHORT_PASSWORDS = [
     _Shape(list(ascii_letters + 3 * digits + "!#$%"), 5, 7),
     _Shape(list(digits), 1, 4, [*_WORDS, *_TITLES, *(s + "ter" for s in _SYLLABLES)]),
 ]
+_ONE_CLASS_PASSWORDS = [_Shape(list(digits), 4, 14), _Shape(list(ascii_lowercase), 9, 20)]
 _NUMBERS = [_Shape(list(digits), 1, 5), _Shape([*digits, *".,:/%"], 2, 7, ["1", "v2", "$3"])]
 _PLACEHOLDERS = [
     _Shape(_TITLES, 2, 6, _WORDS),
@@ -83,6 +84,7 @@ _POINTERS = [
     _Shape([*_WORDS, *_ALPHANUMERIC, *4 * "/.:@?=&"], 6, 40, ["https://", "mysql://root:"]),
     _Shape([f"{word.upper()}}}" for word in _WORDS], 1, 1, ["${", "${DB_", "{", "{{ .", "$("]),
     _Shape([f"{word})" for word in _WORDS], 0, 1, ["getpass(", "os.getenv(", "row.read(", "args["]),
+    _Shape([*digits, *"])}:-."], 2, 5, ["self[", "pw[", "rest.pop(", "{row[", "{"]),
 ]
 _PROSE = [
     _Shape(_SYLLABLES, 2, 10),
@@ -146,8 +148,8 @@ _CASES = [
     (True, _ISSUED, _UNNAMED, _ANY_PATH),
     (True, _ISSUED, _NAMED_SECRET + _NAMED_HARMLESS + _ASSIGNED, _ANY_PATH),
     (True, 3 * (_HEXADECIMAL + _RANDOM + _PASSWORDS), _NAMED_SECRET, _ANY_PATH),
-    (True, 2 * _SHORT_PASSWORDS + [_Shape(list(digits), 4, 10)], _SET_PASSWORD, _ANY_PATH),
-    (True, _SHORT_PASSWORDS + _PROSE[:1], _IN_URL, _ANY_PATH),
+    (True, 2 * (_SHORT_PASSWORDS + _ONE_CLASS_PASSWORDS), _SET_PASSWORD, _ANY_PATH),
+    (True, _SHORT_PASSWORDS + _ONE_CLASS_PASSWORDS + _PROSE[:1], _IN_URL, _ANY_PATH),
     (True, _RANDOM, _UNNAMED + _ASSIGNED, _SECRET_PATHS),
     (False, _RANDOM + _PASSWORDS, _UNNAMED + _ASSIGNED, _HARMLESS_PATHS + _PLAIN_PATHS),
     (False, _HEXADECIMAL + _RANDOM, _NAMED_HARMLESS, _ANY_PATH),

@@ -44,7 +44,7 @@ _UNMISTAKABLE_LETTERS = 5
 # Words as prose has them, in one case or capitalised, with blanks and punctuation between.
 _PLAIN_WORDS = r"^[(\[]?(?:(?:\p{Lu}?\p{Ll}++|\p{Lu}++|\p{Lo}++)(?:[-\s.,;:!?'’/)\]]++|$))++$"
 # A link, a template, a variable, a call or a path: it only says where a value is kept.
-_POINTER = r"://|^[$%]?\{|^\$\(|^[$%][A-Z_]{4,}+%?$|^[a-z_.]{4,}+[(\[]|^[~.]{0,2}/[\w.-]++/"
+_POINTER = r"://|^[$%]?\{|^\$\(|^[$%][A-Z_]{4,}+%?$|^[a-z_.]{2,}+[(\[]|^[~.]{0,2}/[\w.-]++/"
 
 
 def sql_text(text: str) -> str:
@@ -71,6 +71,10 @@ def _as_word(words: Sequence[str]) -> str:
 
 
 SECRET_NAME = _as_word(SECRET_WORDS)
+# How SQL, web clients and database clients take a password without naming it.
+PASSWORD_SYNTAX = (
+    r"""(?=[ m])(?: (?i:identified by) | (?:-u|--user) ["']?[\w.@-]++:|mysql[^\n]{0,40}? -p(?! ))"""
+)
 
 
 def feature_expressions(dictionary: Sequence[str] = DICTIONARY) -> dict[str, str]:
@@ -87,13 +91,17 @@ def feature_expressions(dictionary: Sequence[str] = DICTIONARY) -> dict[str, str
     def has(text: str, pattern: str) -> str:
         return f"int(regexp_like({text}, {sql_text(pattern)}))"
 
-    gap = r"""(?:\s+(?:is|was))?[\s"'`\\\]=:>]*$"""
+    gap = r"""(?:\s+(?:is|was))?[\s"'`\\\]=:>(]*(?:(?:value=|Basic )["']?)?$"""
+    by_syntax = rf"""|{PASSWORD_SYNTAX}["']?$"""
+    operator = r"""(?:[=:>"']|\s(?:is|was)\s|--[\w-]+\s)[\s"'`\\]*$"""
     in_url = has("found.before", r"://[^\s/:]*:$") + " * " + has("found.after", "^@")
+    named = has("found.before", SECRET_NAME + gap + by_syntax)
     return {
         "length": length,
         "class_changes": rate_of(r"[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"),
         "case_changes": rate_of("[a-z][A-Z]|[A-Z]{2}[a-z]"),
         "vowel_changes": rate_of("(?i)[aeiouy][b-df-hj-np-tv-xz]"),
+        "unpronounceable": share_of("(?i)[b-df-hj-np-tv-xz]{4,}|[jqxz](?![aeiouy])"),
         "blanked_out": has("found.value", r"(?:(.)\1{3}){2}$|^(.)\2++$"),
         "digits": share_of("[0-9]"),
         "letters": share_of(r"\p{L}"),
@@ -103,11 +111,11 @@ def feature_expressions(dictionary: Sequence[str] = DICTIONARY) -> dict[str, str
         "issuer_prefix": has("found.value", f"^(?:{'|'.join(ISSUER_PREFIXES)})[^_]{{12}}"),
         "secret_path": has("found.path", _as_word(SECRET_PLACES)),
         "harmless_path": has("found.path", _as_word(HARMLESS_PLACES)),
-        "named_secret": f"greatest({has('found.before', SECRET_NAME + gap)}, {in_url})",
-        "named_password": has("found.before", _as_word(PASSWORD_WORDS) + gap),
+        "named_secret": f"greatest({named}, {in_url})",
+        "named_password": has("found.before", _as_word(PASSWORD_WORDS) + gap + by_syntax),
         "named_harmless": has("found.before", _as_word(HARMLESS_WORDS) + gap),
         "in_url": in_url,
-        "assigned": has("found.before", r"""(?:[=:>]|\s(?:is|was)\s|--[\w-]+\s)[\s"'`\\]*$"""),
+        "assigned": has("found.before", operator + by_syntax),
         "secret_nearby": has(nearby, SECRET_NAME),
         "harmless_nearby": has(nearby, _as_word(HARMLESS_WORDS)),
     }

@@ -52,6 +52,7 @@ LOOK_ALIKES = [
     "Password: Forgot your password? Click the password reset link. The secret is patience.",
     "DB=postgres://app:${DB_PASSWORD}@db/main or mysql://user:password@localhost:3306/test",
     'max_tokens=4096, sort_key: name, password: ****, "password": "Enter a new password"',
+    "token = self[0]; pw = pw[:-1]; gcc -pedantic; mysql -p shop2; the password is lengthy",
     "token_url: https://login.example.invalid/oauth2/v1/token?version=2&lang=en",
     f"A file starts with {KEY_BLOCK.format('BEGIN')}\n\nNothing else is needed\nhere, we hope.",
 ]
@@ -71,6 +72,13 @@ UNSEEN_FORMS = [
     ("the secret key is {}, so guard it", 20),
     (r'body = "{{\"password\": \"{}\"}}"', 12),
     ('options = "--retries=3 --auth-token={}"', 20),
+    ("Authorization: Basic {}", 28),
+    ("curl -u admin:{} https://h.invalid", 12),
+    ("mysqldump -u root -p{} shop", 12),
+    ("CREATE USER bob IDENTIFIED BY '{}';", 12),
+    ('login.setPassword("{}");', 12),
+    ('<add key="password" value="{}" />', 12),
+    ("auth:\n  oauth2:\n    password:\n      {}\n", 12),
 ]
 
 
