@@ -8,14 +8,20 @@ from dataclasses import dataclass
 from functools import cached_property
 
 # The usual shares of small letters, capitals, digits, white space, punctuation, markup, symbols and
-# other characters in prose: first with spaces between words, then in the scripts that have none.
-SPACED_PROSE = (0.775, 0.025, 0.005, 0.165, 0.03, 0, 0, 0)
-UNSPACED_PROSE = {
-    **dict.fromkeys(["CJK", "HIRAGANA", "KATAKANA"], (0.88, 0.005, 0.01, 0.025, 0.08, 0, 0, 0)),
-    **dict.fromkeys(["KHMER", "LAO", "MYANMAR", "THAI"], (0.925, 0, 0.005, 0.06, 0.01, 0, 0, 0)),
-    "TIBETAN": (0.72, 0, 0.005, 0.02, 0.255, 0, 0, 0),
+# other characters in prose.
+USUAL_PROSE = (0.775, 0.025, 0.005, 0.165, 0.03, 0, 0, 0)
+# The same for the scripts in which no spaces set function words apart. Their words are not judged.
+JOINED_PROSE = {
+    script: shares
+    for scripts, shares in [
+        ("CJK HIRAGANA KATAKANA", (0.88, 0.005, 0.01, 0.025, 0.08, 0, 0, 0)),
+        ("KHMER LAO MYANMAR THAI", (0.925, 0, 0.005, 0.06, 0.01, 0, 0, 0)),
+        ("KANNADA MALAYALAM TAMIL TELUGU", (0.86, 0, 0.01, 0.11, 0.02, 0, 0, 0)),
+        ("TIBETAN", (0.72, 0, 0.005, 0.02, 0.255, 0, 0, 0)),
+    ]
+    for script in scripts.split()
 }
-# The usual share of function words in prose with spaces.
+# The usual share of function words in the other scripts.
 FUNCTION_SHARE = 0.25
 # A text fits a reference if it fills this much of the histogram of its common words.
 FITTING_SHARE = 0.5
@@ -36,7 +42,7 @@ class LanguageReference:
     @classmethod
     def generic(cls, script: str) -> LanguageReference:
         """The reference for prose of an unknown language."""
-        return cls(None, script, UNSPACED_PROSE.get(script, SPACED_PROSE), {})
+        return cls(None, script, JOINED_PROSE.get(script, USUAL_PROSE), {})
 
     def fits(self, uses: Mapping[str, int], n_words: int) -> bool:
         """Whether a text with these ``uses`` of short words could be in this language."""

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hearthwalk.llm.language_references import UNSPACED_PROSE, LanguageReference, ReferenceIndex
+from hearthwalk.llm.language_references import JOINED_PROSE, LanguageReference, ReferenceIndex
 from hearthwalk.llm.text_measures import CLASSES, MARKUP, SPACE, TextMeasures
 from hearthwalk.llm.texts import lists, per_text, structs
 from hearthwalk.operators.ordering import top_k
@@ -109,7 +109,7 @@ def learn_references(
         .limit(max_languages)
     )
     words = (
-        profiles.where(F.col("prose") & ~F.col("script").isin(*UNSPACED_PROSE))
+        profiles.where(F.col("prose") & ~F.col("script").isin(*JOINED_PROSE))
         .selectExpr(*_LANGUAGE, "prose", "n_words", "inline(arrays_zip(words, uses)) AS (word, n)")
         .groupBy(*_LANGUAGE, "word")
         .agg(weight("n", "n_words").alias("weight"))
@@ -134,8 +134,8 @@ def assess_quality(
     ``reference`` that ``ReferenceIndex.choose`` picks, which is null for generic prose. So a wrong
     ``lang`` does no harm to prose of a learned language, nor a null one to any prose.
 
-    A distance is null if the text is too short to judge, and that of words also in a script without
-    spaces. One that equals its limit passes. Null and empty texts fail the base rules.
+    A distance is null if the text is too short to judge, and that of words also in the scripts of
+    ``JOINED_PROSE``. One that equals its limit passes. Null and empty texts fail the base rules.
     """
     assessed = docs.select("doc_id", _assessment(references, rules).alias("assessment"))
     return assessed.select("doc_id", "assessment.*")
@@ -185,7 +185,7 @@ class _Verdicts:
         for row, (reference, uses) in enumerate(zip(references, measures.short_word_uses())):
             if n_chars[row] >= max(rules.min_judged_chars, 1):
                 of_chars[row] = measures.classes[row] / n_chars[row], reference.class_shares
-            spaced = reference.script not in UNSPACED_PROSE
+            spaced = reference.script not in JOINED_PROSE
             if spaced and n_words[row] >= max(rules.min_judged_words, 1):
                 function_share = measures.function_share[row]
                 of_words[row] = reference.word_histograms(uses, int(n_words[row]), function_share)
@@ -233,8 +233,8 @@ def _profile(texts: pa.Array, rules: QualityRules) -> pa.StructArray:
     """What each text adds to a reference. ``prose`` is null if the distances cannot tell."""
     measures = TextMeasures(texts)
     verdicts = _Verdicts(measures, list(map(LanguageReference.generic, measures.scripts)), rules)
-    unspaced = np.array([script in UNSPACED_PROSE for script in measures.scripts], bool)
-    judged = ~verdicts.base_failed & verdicts.chars.judged & (verdicts.words.judged | unspaced)
+    joined = np.array([script in JOINED_PROSE for script in measures.scripts], bool)
+    judged = ~verdicts.base_failed & verdicts.chars.judged & (verdicts.words.judged | joined)
     words, uses = measures.short_word_lists()
     return structs(
         script=pa.array(measures.scripts, pa.string()),

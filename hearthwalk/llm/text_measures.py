@@ -27,9 +27,9 @@ CLASSES = LETTER, CAPITAL, DIGIT, SPACE, PUNCTUATION, MARKUP, SYMBOL, OTHER = ra
 MARKUP_CHARACTERS = "#*$%&|<>"
 # What is stripped from both ends of a word before it is counted by its spelling.
 WORD_PUNCTUATION = ".,;:!?'\"()[]«»“”„‘’¿¡…"
-# Articles, prepositions and their like hardly have more letters than this, in any language.
-SHORT_WORD_LETTERS = 4
-# A long word's repeat explains this many times the short words' part of the vocabulary, 1 at most.
+# Articles, prepositions and their like are short in any language, and the most frequent are tiny.
+SHORT_WORD_LETTERS, TINY_WORD_LETTERS = 4, 3
+# A long word's repeat explains this many times the tiny words' part of the vocabulary, 1 at most.
 LONG_REPEAT_WEIGHT = 3
 
 _CATEGORY_CLASSES = {"L": LETTER, "M": LETTER, "N": DIGIT, "P": PUNCTUATION, "S": SYMBOL}
@@ -43,8 +43,8 @@ class TextMeasures:
     most of its letters, the first by name in a tie, and is empty if it has no letter.
 
     ``function_share`` estimates the share of function words without knowing the language. In prose
-    it is the short words that recur, whereas a list repeats nothing, or long words just as readily.
-    So it counts the repeats of short words, less what the repeats of long words would explain.
+    it is the tiny words that recur, whereas a list repeats nothing, or long words just as readily.
+    So it counts the repeats of tiny words, less what the repeats of long ones would explain.
     """
 
     def __init__(self, texts: pa.Array) -> None:
@@ -55,12 +55,13 @@ class TextMeasures:
         self.classes, self.scripts = _classes_and_scripts(texts)
 
         plain, rows, codes, uses = self._uses_of_lettered_words()
-        short = (pc.utf8_length(plain).to_numpy() <= SHORT_WORD_LETTERS)[codes]
+        letters = pc.utf8_length(plain).to_numpy()[codes]
+        short, tiny = letters <= SHORT_WORD_LETTERS, letters <= TINY_WORD_LETTERS
         self._n_short, self._short_uses = self._per_text(rows[short]), uses[short]
         self._short_words = plain.take(codes[short])
-        of_short, of_long = (self._per_text(rows[at], uses[at] - 1) for at in (short, ~short))
-        short_part = self._n_short / np.maximum(self._per_text(rows), 1)
-        surplus = np.maximum(of_short - of_long * np.minimum(LONG_REPEAT_WEIGHT * short_part, 1), 0)
+        of_tiny, of_long = (self._per_text(rows[at], uses[at] - 1) for at in (tiny, ~short))
+        tiny_part = self._per_text(rows[tiny]) / np.maximum(self._per_text(rows), 1)
+        surplus = np.maximum(of_tiny - of_long * np.minimum(LONG_REPEAT_WEIGHT * tiny_part, 1), 0)
         self.function_share = surplus / np.maximum(self.n_words, 1)
 
     def short_word_lists(self) -> tuple[pa.ListArray, pa.ListArray]:

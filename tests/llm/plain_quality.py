@@ -10,7 +10,7 @@ from functools import cache
 
 import regex
 
-from hearthwalk.llm.language_references import SPACED_PROSE, UNSPACED_PROSE
+from hearthwalk.llm.language_references import JOINED_PROSE, USUAL_PROSE
 from hearthwalk.llm.text_measures import WORD_PUNCTUATION
 from tests.llm.corpus import words_of
 
@@ -45,7 +45,7 @@ def plain_references(rows: list[tuple]) -> dict[tuple, tuple]:
     judged = defaultdict(list)
     for text, lang in {(row[1] or "", row[2]) for row in rows if row[2] is not None}:
         _, n_words, *_, failed, kept, script, _, by_chars, _ = plain_assessment(0, text, None, {})
-        if not failed and by_chars is not None and (n_words >= 40 or script in UNSPACED_PROSE):
+        if not failed and by_chars is not None and (n_words >= 40 or script in JOINED_PROSE):
             judged[script, lang].append(kept and text)
     references = {}
     for (script, lang), verdicts in judged.items():
@@ -56,7 +56,7 @@ def plain_references(rows: list[tuple]) -> dict[tuple, tuple]:
             words.update({w: _WEIGHT * c // size for w, c in _uses(text).items() if len(w) <= 4})
         if 4 * len(texts) >= len(verdicts):
             ranked = sorted(words, key=lambda word: (-words[word], word))
-            common = [] if script in UNSPACED_PROSE else ranked[:31]
+            common = [] if script in JOINED_PROSE else ranked[:31]
             references[script, lang] = (
                 [weight / classes.total() for weight in classes.values()],
                 {word: words[word] / _WEIGHT / len(texts) for word in common},
@@ -78,13 +78,13 @@ def plain_assessment(doc_id: int | None, text: str | None, lang: str | None, kno
     ]
     fitting.sort(key=lambda name: (name != lang, -covered[name], name))
     chosen = fitting[0] if fitting else lang if lang in rivals else None
-    classes, words = known.get((script, chosen), (UNSPACED_PROSE.get(script, SPACED_PROSE), {}))
+    classes, words = known.get((script, chosen), (JOINED_PROSE.get(script, USUAL_PROSE), {}))
 
     failed, by_chars, by_words = measures[-1], None, None
     if len(text) >= 100:
         by_chars = _distance([count / len(text) for count in _classes(text)], classes)
         failed |= by_chars**2 > 0.17**2 + 7 / (8 * math.log(2) * len(text) / 10)
-    if size >= 40 and script not in UNSPACED_PROSE:
+    if size >= 40 and script not in JOINED_PROSE:
         own, usual = _bands(uses, size, words)
         if not words:
             own[0], usual[0] = min(_function_words(uses) / size, 0.25), 0.25
@@ -121,9 +121,9 @@ def _uses(text: str) -> Counter:
 
 
 def _function_words(uses: Counter) -> float:
-    short = [count - 1 for word, count in uses.items() if len(word) <= 4]
+    tiny = [count - 1 for word, count in uses.items() if len(word) <= 3]
     long = [count - 1 for word, count in uses.items() if len(word) > 4]
-    return max(sum(short) - sum(long) * min(3 * len(short) / max(len(uses), 1), 1), 0)
+    return max(sum(tiny) - sum(long) * min(3 * len(tiny) / max(len(uses), 1), 1), 0)
 
 
 def _distance(own: list[float], usual: list[float]) -> float:

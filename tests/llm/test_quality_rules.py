@@ -2,6 +2,7 @@
 
 import codecs
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -215,3 +216,13 @@ def test_the_query_agrees_with_the_labels_in_one_pass(spark, medium_folder):
     judged = Counter((quality.get(row.doc_id), row.kept) for row in rows if not row.base_failed)
     assert judged[1, False] <= 0.01 * judged[1, True]
     assert judged[0, True] <= 0.1 * judged[0, False]
+
+
+def test_sample_prose_without_its_tiny_words_is_dropped_under_any_label(spark, medium_folder):
+    rows = [tuple(row.values()) for row in sample_rows(medium_folder, "documents")]
+    words = [w for row in rows if row[2] == "en" for w in re.findall(r"\b[a-z]{4,}", row[1])]
+    lists = [" ".join(random.Random(n).choices(words, k=60 + 10 * n)) for n in range(50)]
+    rows += [row for lang in ("en", "xx", None) for row in labelled(-100, lists, lang)]
+    rows += labelled(10**6, UNSPACED, "zh") + labelled(-9, NUMBER_TABLES[:8], None)
+    docs = table(spark, rows)
+    assert keep_good_documents(docs.where("doc_id < 0"), learn_references(docs)).count() == 0
