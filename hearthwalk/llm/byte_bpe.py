@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator, Mapping
-from itertools import islice
+from collections.abc import Mapping
 from pathlib import Path
 
 import numpy as np
@@ -22,15 +21,11 @@ from pyspark.sql import functions as F
 
 from hearthwalk.llm.merge_replay import MergeTable, replay_merges
 from hearthwalk.llm.texts import lists, places_in, run_bounds, slices, structs, whole_text
+from hearthwalk.llm.word_split import SPLIT_PATTERN, split_by_pattern
 
-# The words of the 50,000-token byte-level vocabularies: English endings, and runs of letters,
-# digits, other characters or white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The text whose words share one replay. Working arrays take about ten times as much.
 BLOCK_BYTES = 2**25
 
-# Words are held as Python strings about this many at a time.
-_WORDS_PER_CHUNK = 2**17
 _TEXTS_PER_AUDIT = 256
 
 
@@ -60,7 +55,7 @@ class BytePairVocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of the non-null ``texts``. A word that is a token is not merged."""
-        words, codes, word_counts = _distinct_words(texts, regex.compile(self.pattern))
+        words, codes, word_counts = _distinct_words(texts, self.pattern)
         entries = places_in(words, self.tokens)
         unknown = entries == len(self.tokens)
         each_alone = np.arange(len(self.tokens), dtype=np.int32)
@@ -130,28 +125,8 @@ def audit_ids(encoded: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
     return encoded.select("doc_id", audited("ids").alias("audit")).select("doc_id", "audit.*")
 
 
-def _distinct_words(
-    texts: pa.Array, pattern: regex.Pattern
-) -> tuple[pa.Array, pa.Array, np.ndarray]:
+def _distinct_words(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.Array, np.ndarray]:
     """The distinct words as bytes, each word's place among them, and each text's word count."""
-    counts, chunks, held = np.zeros(len(texts), np.int64), [], []
-    for row, text in enumerate(texts):
-        for words in _matches(text.as_py(), pattern):
-            counts[row] += len(words)
-            held += words
-            if len(held) >= _WORDS_PER_CHUNK:
-                chunks.append(pa.array(held, pa.string()))
-                held = []
-    chunks.append(pa.array(held, pa.string()))
-    encoded = pa.concat_arrays(chunks).cast(pa.binary()).dictionary_encode()
-    return encoded.dictionary, encoded.indices, counts
-
-
-def _matches(text: str, pattern: regex.Pattern) -> Iterator[list[str]]:
-    """All words of ``text`` in order, in lists of bounded length."""
-    if len(text) <= _WORDS_PER_CHUNK:
-        yield pattern.findall(text)
-        return
-    found = pattern.finditer(text)
-    while words := [match[0] for match in islice(found, _WORDS_PER_CHUNK)]:
-        yield words
+    words, counts = zip(*(split_by_pattern(part, pattern) for part in slices(texts)))
+    encoded = pa.concat_arrays(words).dictionary_encode()
+    return encoded.dictionary, encoded.indices, np.concatenate(counts)

@@ -9,16 +9,13 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from hearthwalk.llm import queries
-from hearthwalk.llm.byte_bpe import (
-    SPLIT_PATTERN,
-    BytePairVocabulary,
-    decoded_bytes,
-    encode_documents,
-)
+from hearthwalk.llm.byte_bpe import BytePairVocabulary, decoded_bytes, encode_documents
 from hearthwalk.llm.tokenizer import vocabulary_path
+from hearthwalk.llm.word_split import SPLIT_PATTERN, split_by_pattern
 from tests.comparison import assert_rows, executed_plan
 from tests.llm.corpus import ODD_DOCUMENTS, document, sample_rows, table
 
@@ -38,6 +35,17 @@ def library(ranks, pattern=SPLIT_PATTERN):
     return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, f"(?:{SPLIT_PATTERN})"], ids=["usual", "other"])
+def test_words_are_the_matches_of_the_pattern(pattern):
+    draw = random.Random(0)
+    fragments = [*FRAGMENTS, *"''''   \n\nlrvdm", "'re", "'ve"]
+    texts = ["".join(draw.choices(fragments, k=draw.randrange(12))) for _ in range(30_000)]
+    words, counts = split_by_pattern(pa.array(["skipped", *texts])[1:], pattern)
+    expected = [regex.findall(SPLIT_PATTERN, text) for text in texts]
+    assert counts.tolist() == list(map(len, expected))
+    assert words.to_pylist() == [word.encode() for own in expected for word in own]
+
+
 def test_merges_go_by_rank_and_from_the_left():
     vocabulary = BytePairVocabulary(BYTES | {b"bc": 256, b"ab": 257, b"aa": 258, b"aaaa": 259})
     texts = pa.array(["abc", "aab", "aaaaaaa", "", "ab ab"])
