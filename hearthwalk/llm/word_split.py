@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from hearthwalk.llm.texts import code_points, encode, utf8
@@ -14,7 +16,7 @@ from hearthwalk.llm.texts import code_points, encode, utf8
 # digits, other characters or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ENDINGS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
-_KINDS, _WHITE_SPACE = regex.compile(r"(\s)|(\p{L})|(\p{N})|()"), 1
+_OTHER, _WHITE_SPACE, _LETTER, _NUMBER = range(4)
 
 # Words are held as Python strings this many at a time.
 _WORDS_PER_CHUNK = 2**16
@@ -64,14 +66,17 @@ def _split_by_kinds(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _byte_kinds(data: np.ndarray) -> np.ndarray:
-    """For each byte, the group of ``_KINDS`` that its character matches."""
-
-    def kind(code_point: int) -> int:
-        return _KINDS.match(chr(code_point)).lastindex
-
-    kinds = np.frombuffer(bytearray(data).translate(bytes(map(kind, range(256)))), np.uint8)
+    """For each byte, the kind of the character that it belongs to."""
+    kinds = np.frombuffer(bytearray(data).translate(_kinds(range(256)).tobytes()), np.uint8)
     beyond_ascii = np.flatnonzero(data >= 0x80)
     distinct, codes = encode(pa.array(code_points(data[beyond_ascii])))
     characters = codes[np.cumsum(data[beyond_ascii] >= 0xC0) - 1]
-    kinds[beyond_ascii] = np.fromiter(map(kind, distinct.to_pylist()), np.uint8)[characters]
+    kinds[beyond_ascii] = _kinds(distinct.to_pylist())[characters]
     return kinds
+
+
+def _kinds(points: Iterable[int]) -> np.ndarray:
+    characters = pa.array(map(chr, points), pa.string())
+    white = pc.match_substring_regex(characters, r"[\t-\r\x85\pZ]")
+    tests = map(np.asarray, (white, pc.utf8_is_alpha(characters), pc.utf8_is_numeric(characters)))
+    return np.select(list(tests), [_WHITE_SPACE, _LETTER, _NUMBER], _OTHER).astype(np.uint8)

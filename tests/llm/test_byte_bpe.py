@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import struct
+import unicodedata
 from functools import cache
 from pathlib import Path
 
@@ -46,6 +47,16 @@ def test_words_are_the_matches_of_the_pattern(pattern):
     assert words.to_pylist() == [word.encode() for own in expected for word in own]
 
 
+def test_every_character_splits_words_as_in_the_library():
+    # With these tokens, the ids show whether a character joins the letter, digit or mark before it.
+    pairs = [bytes([first, second]) for first in b"a1!" for second in range(256)]
+    ranks = BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    known = [c for c in map(chr, range(0x20000)) if unicodedata.category(c) not in ("Cn", "Cs")]
+    text = "".join(f"a{c}\n1{c}\n!{c}\n" for c in known)
+    found = BytePairVocabulary(ranks).encode(pa.array([text])).values
+    assert found.equals(pa.array(library(ranks).encode_ordinary(text), pa.int32()))
+
+
 def test_merges_go_by_rank_and_from_the_left():
     vocabulary = BytePairVocabulary(BYTES | {b"bc": 256, b"ab": 257, b"aa": 258, b"aaaa": 259})
     texts = pa.array(["abc", "aab", "aaaaaaa", "", "ab ab"])
