@@ -26,7 +26,8 @@ from hearthwalk.sources.scratch import release, stage, stage_and_measure
 from hearthwalk.sources.tables import small_table
 
 RELAXATION = 1.1
-SHARD_ROWS = 8192
+# Unless their size is given, shards are as large as they can be without leaving a core idle.
+MIN_SHARD_ROWS, MAX_SHARD_ROWS = 1024, 8192
 # There is a pivot for this many vectors. Pivots are chosen from a sample that is eight times their
 # number, and that has no more than ``MAX_SAMPLE_ENTRIES`` numbers.
 ROWS_PER_PIVOT, MAX_PIVOTS, MAX_SAMPLE_ENTRIES = 64, 4096, 2**23
@@ -51,16 +52,18 @@ class NeighborIndex:
     because ties go to the smaller id.
     """
 
-    def __init__(self, vectors: DataFrame, k: int, shard_rows: int = SHARD_ROWS) -> None:
-        if k < 1 or shard_rows < 1:
+    def __init__(self, vectors: DataFrame, k: int, shard_rows: int | None = None) -> None:
+        if k < 1 or (shard_rows is not None and shard_rows < 1):
             raise ValueError("k and shard_rows must be at least 1")
-        self._k, self._shard_rows = k, shard_rows
         # A query does not find itself, so one more than k of equal vectors can be needed.
         contenders, found = stage_and_measure(
             top_k(_usable(vectors), ["embedding"], ["vec_id"], k + 1, "copy").drop("copy"),
             rows=F.count("*"),
             widest=F.max(F.size("embedding")),
         )
+        per_core = math.ceil(found["rows"] / vectors.sparkSession.sparkContext.defaultParallelism)
+        self._k = k
+        self._shard_rows = shard_rows or min(max(per_core, MIN_SHARD_ROWS), MAX_SHARD_ROWS)
         pivots = _pivots(contenders, found["rows"], found["widest"] or 1)
         location = _by_width(lambda width, matrix: locate(matrix, pivots(width)), _LOCATION)
         located = contenders.withColumns({"width": F.size("embedding"), "location": location})
@@ -171,20 +174,24 @@ def nearest_neighbors(
     queries: DataFrame,
     k: int,
     relaxation: float = RELAXATION,
-    shard_rows: int = SHARD_ROWS,
+    shard_rows: int | None = None,
 ) -> DataFrame:
     """Build a ``NeighborIndex`` of ``vectors`` and ``search`` it once for the ``queries``."""
     return NeighborIndex(vectors, k, shard_rows).search(queries, relaxation)
 
 
 def measure_recall(
-    vectors: DataFrame, queries: DataFrame, k: int, relaxation: float = RELAXATION
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    relaxation: float = RELAXATION,
+    shard_rows: int | None = None,
 ) -> float:
     """The share of the exact neighbours that ``relaxation`` finds, or 1 if there are none.
 
     This searches twice, so tune the factor on a few thousand ``queries``.
     """
-    index = NeighborIndex(vectors, k)
+    index = NeighborIndex(vectors, k, shard_rows)
     exact, found = (index.search(queries, factor) for factor in (1, relaxation))
     hits = found.selectExpr("query_id", "vec_id", "1 AS hit").distinct()
     judged = exact.join(hits, ["query_id", "vec_id"], "left")

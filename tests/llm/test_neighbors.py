@@ -77,7 +77,7 @@ def test_ties_copies_and_unusable_rows(large):
 def test_measured_recall_is_that_against_scoring_every_pair(spark):
     points = np.random.default_rng(0).normal(size=(2000, 6)).astype("float32").astype(float)
     vectors = table(spark, list(enumerate(points.tolist())), VECTORS)
-    measured = measure_recall(vectors, vectors.where("vec_id % 20 = 0"), 20, relaxation=4)
+    measured = measure_recall(vectors, vectors.where("vec_id % 20 = 0"), 20, 4, shard_rows=2000)
     assert measured == pytest.approx(recall_and_work(points, 4)[0]) and measured < 0.9
 
 
