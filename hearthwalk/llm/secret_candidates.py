@@ -24,7 +24,7 @@ _MAX_CHAR_BYTES = 4
 _BREAK = r"""(?:[\s"',>#]|\\[nr]?|\+(?=[\s"']))*+"""
 _HEADER = r"(?:Proc-Type|DEK-Info): ?[\w,-]++|(?:Version|Comment|Charset|Hash): [^\r\n\\]*+"
 _KEY_LINE = r"(?![A-Z]?[a-z]++(?![\w+/=]))[A-Za-z0-9+/=]{20,}+"
-_KEY_END = rf"(?:{_BREAK}[A-Za-z0-9+/=]++){{0,2}}{_BREAK}-----END [A-Z0-9 ]++-----"
+_KEY_END = rf"(?:{_BREAK}[A-Za-z0-9+/=]++)*+{_BREAK}-----END [A-Z0-9 ]++-----"
 _PADDED_LAST_LINE = rf"{_BREAK}[A-Za-z0-9+/]++==?"
 _PRIVATE_KEY = (
     r"(-----BEGIN [A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"

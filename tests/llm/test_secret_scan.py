@@ -139,6 +139,7 @@ def test_key_blocks_go_whole_and_the_prose_after_them_stays(spark):
         key_block(draw, "OPENSSH PRIVATE KEY", [], joint="\r\n    "),
         key_block(draw, "PRIVATE KEY", [], joint="\\n"),
         key_block(draw, "PRIVATE KEY", [], joint='\\n" +\n  "'),
+        re.sub(r"[\w+/]{60}", "\\g<0>\n", key_block(draw, "PRIVATE KEY", [])),
         key_block(draw, "EC PRIVATE KEY", [], ends=False),
     ]
     assert_found_and_redacted(spark, [("Here:\n{}\n\nAnd so it goes on.", key) for key in blocks])
