@@ -44,10 +44,19 @@ class LanguageReference:
         """The reference for prose of an unknown language."""
         return cls(None, script, JOINED_PROSE.get(script, USUAL_PROSE), {})
 
+    def overlap(self, uses: Mapping[str, int], n_words: int) -> float:
+        """The share of a text's words that are common ones, up to the usual share in each bin."""
+        usual = (share * n_words for share in self._usual)
+        return sum(map(min, self._counts(uses), usual)) / max(n_words, 1)
+
     def fits(self, uses: Mapping[str, int], n_words: int) -> bool:
         """Whether a text with these ``uses`` of short words could be in this language."""
-        usual = [share * n_words for share in self._usual[:-1]]
-        return sum(map(min, self._counts(uses), usual)) >= FITTING_SHARE * sum(usual)
+        return self.overlap(uses, n_words) >= self.fitting_overlap
+
+    @cached_property
+    def fitting_overlap(self) -> float:
+        """The least ``overlap`` of a text that fits."""
+        return FITTING_SHARE * sum(self.word_shares.values())
 
     def word_histograms(
         self, uses: Mapping[str, int], n_words: int, function_share: float
@@ -90,8 +99,8 @@ class ReferenceIndex:
     ) -> LanguageReference:
         """The one reference of a text's ``script`` that both its histograms are compared with.
 
-        It is that of its ``lang`` if the text fits it, and otherwise the fitting one whose words it
-        uses most, the first by name in a tie. A text that fits none is held to its ``lang`` all the
+        It is that of its ``lang`` if the text fits it, and otherwise the fitting one with the most
+        overlap, the first by name in a tie. A text that fits none is held to its ``lang`` all the
         same, or to generic prose if that has no reference. Junk thus cannot pick a lenient one.
         """
         own = self._named.get((script, lang))
@@ -101,10 +110,15 @@ class ReferenceIndex:
         for word, count in uses.items():
             for other in self._users.get((script, word), ()):
                 common_uses[other] += count
-        for other in sorted(common_uses, key=lambda other: (-common_uses[other], other)):
-            if self._named[script, other].fits(uses, n_words):
-                return self._named[script, other]
-        return own or LanguageReference.generic(script)
+        rivals = (self._named[script, other] for other in sorted(common_uses))
+        fitting = [
+            rival
+            for rival in rivals
+            if common_uses[rival.lang] >= rival.fitting_overlap * n_words
+            and rival.fits(uses, n_words)
+        ]
+        best = max(fitting, key=lambda rival: rival.overlap(uses, n_words), default=own)
+        return best or LanguageReference.generic(script)
 
 
 def _with_rest(shares: list[float]) -> list[float]:

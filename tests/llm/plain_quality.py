@@ -69,12 +69,12 @@ def plain_assessment(doc_id: int | None, text: str | None, lang: str | None, kno
     text, measures = text or "", plain_measures(doc_id, text)
     size, script, uses = measures[1], _script(text), _uses(text)
     rivals = {name: words for (own, name), (_, words) in known.items() if own == script}
-    covered = {name: sum(uses[word] for word in words) for name, words in rivals.items()}
     bands = {name: _bands(uses, size, words) for name, words in rivals.items()}
+    covered = {name: round((own & usual).total(), 12) for name, (own, usual) in bands.items()}
     fitting = [
         name
-        for name, (own, usual) in bands.items()
-        if 2 * (own & usual).total() >= usual.total() and (name == lang or covered[name])
+        for name, (_, usual) in bands.items()
+        if 2 * covered[name] >= usual.total() and (name == lang or covered[name])
     ]
     fitting.sort(key=lambda name: (name != lang, -covered[name], name))
     chosen = fitting[0] if fitting else lang if lang in rivals else None

@@ -139,7 +139,7 @@ ADDITIONS = {
     "tables as a language": labelled(2000, NUMBER_TABLES, "zxx"),
     "shouting as a language": labelled(2000, [row[1].upper() for row in CLEAN], "EN"),
     "lists with a little prose as a language": labelled(
-        2000, [f"{prose(n, 90)} {words}" for n, words in enumerate(KEYWORD_LISTS[:25])], "seo"
+        2000, [f"{prose(n, 90)} {words}" for n, words in enumerate(KEYWORD_LISTS[:25])], "ads"
     ),
 }
 
@@ -148,9 +148,10 @@ ADDITIONS = {
 def test_no_other_language_lets_junk_through_under_any_label(spark, addition):
     junk = KEYWORD_LISTS + NUMBER_TABLES + [row[1] for row in JUNK]
     rows = [row for lang in ("en", "xx", None) for row in labelled(1000, junk, lang)]
-    docs = table(spark, CLEAN + rows + ADDITIONS[addition])
+    good = CLEAN + labelled(500, [prose(n, 200) for n in range(500, 520)], None)
+    docs = table(spark, good + rows + ADDITIONS[addition])
     kept = keep_good_documents(docs, learn_references(docs)).where("doc_id < 2000")
-    assert_rows(kept.select("doc_id"), [row[:1] for row in CLEAN])
+    assert_rows(kept.select("doc_id"), [row[:1] for row in good])
 
 
 @pytest.mark.parametrize("named", [True, False])
