@@ -14,8 +14,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthwalk.llm.chebyshev import TOLERANCE, largest_eigenpairs
 from hearthwalk.llm.texts import lists, slices, utf8
@@ -27,10 +29,15 @@ MIN_VARIANCE_SHARE = 1e-11
 
 # Vectors are stored in runs of about this size, which the JVM hands on without taking them apart.
 _RUN_BYTES = 2**14
+# A run's entries have the first of these types that holds them exactly.
+_ENTRY_TYPES = ("<i2", "<f4", "<f8")
+# This many vectors are multiplied at a time, which keeps them in the processor's cache.
+_VECTORS_PER_STEP = 512
 # A pass does so little for each byte that a smaller task would mostly be its own overhead.
 _MIN_TASK_BYTES = 2**24
 # No task, and not the driver either, adds up many more partial sums than this.
 _SUMS_PER_TASK = 64
+_RUNS = pa.schema({"width": "int32", "entry": "string", "rows": "int32", "run": "binary"})
 
 
 @dataclass(frozen=True)
@@ -128,25 +135,24 @@ class _StoredVectors:
 
     def __init__(self, vectors: DataFrame) -> None:
         usable = vectors.select("embedding").where(is_finite("embedding"))
-        self._entry = np.dtype("<f4" if usable.dtypes[0][1] == "array<float>" else "<f8")
-        pack = partial(_pack, entry=self._entry)
-        self._staged = stage(usable.mapInArrow(pack, "width int, rows int, run binary"))
-        widths = self._staged.groupBy("width").agg(F.sum("rows").alias("rows"))
-        self.width, self.rows = widths.orderBy(F.desc("rows"), F.desc("width")).first() or (0, 0)
-        tasks = 1 + self.rows * self.width * self._entry.itemsize // _MIN_TASK_BYTES
-        self._runs = self._staged.where(F.col("width") == self.width).select("run").coalesce(tasks)
+        self._staged = stage(usable.mapInArrow(_pack, from_arrow_schema(_RUNS)))
+        sizes = F.sum("rows").alias("rows"), F.sum(F.length("run"))
+        widths = self._staged.groupBy("width").agg(*sizes).orderBy(F.desc("rows"), F.desc("width"))
+        self.width, self.rows, size = widths.first() or (0, 0, 0)
+        runs = self._staged.where(F.col("width") == self.width).select("entry", "run")
+        self._runs = runs.coalesce(1 + size // _MIN_TASK_BYTES)
         self._partitions = self._runs.rdd.getNumPartitions()
         self.passes = 0
 
     def mean_of(self, summed: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """What ``summed`` gives for matrices of the vectors, flat, added up and divided by n."""
-        entry, width = self._entry, self.width
+        width = self.width
 
-        def of_runs(runs: pa.Array) -> np.ndarray:
-            return summed(utf8(runs)[0].view(entry).reshape(-1, width).astype(np.float64))
+        def of_runs(batch: pa.RecordBatch) -> np.ndarray:
+            return sum(map(summed, _unpack(batch, width)))
 
-        def of_sums(sums: pa.Array) -> np.ndarray:
-            return utf8(sums)[0].view("<f8").reshape(len(sums), -1).sum(axis=0)
+        def of_sums(batch: pa.RecordBatch) -> np.ndarray:
+            return utf8(batch["sum"])[0].view("<f8").reshape(len(batch), -1).sum(axis=0)
 
         self.passes += 1
         sums = self._runs.mapInArrow(partial(_add_up, term=of_runs), "sum binary")
@@ -160,21 +166,30 @@ class _StoredVectors:
         release(self._staged)
 
 
-def _pack(batches: Iterable[pa.RecordBatch], entry: np.dtype) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"width": "int32", "rows": "int32", "run": "binary"})
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         widths = batch["embedding"].value_lengths().to_numpy()
         for width in np.unique(widths):
-            matrix = matrix_of(batch["embedding"].filter(widths == width), width).astype(entry)
+            matrix = matrix_of(batch["embedding"].filter(widths == width), width)
+            with np.errstate(all="ignore"):
+                entry = next(kind for kind in _ENTRY_TYPES if (matrix.astype(kind) == matrix).all())
+            matrix = matrix.astype(entry)
             runs = np.array_split(matrix, min(len(matrix), math.ceil(matrix.nbytes / _RUN_BYTES)))
-            columns = [[width] * len(runs), list(map(len, runs)), [run.tobytes() for run in runs]]
-            yield pa.record_batch(columns, schema)
+            rows = [(width, entry, len(run), run.tobytes()) for run in runs]
+            yield pa.record_batch(list(map(list, zip(*rows))), _RUNS)
+
+
+def _unpack(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
+    for entry in batch["entry"].unique().to_pylist():
+        runs = batch["run"].filter(pc.equal(batch["entry"], entry))
+        for part in slices(runs, _VECTORS_PER_STEP * width * np.dtype(entry).itemsize):
+            yield utf8(part)[0].view(entry).reshape(-1, width).astype(np.float64)
 
 
 def _add_up(
-    batches: Iterable[pa.RecordBatch], term: Callable[[pa.Array], np.ndarray]
+    batches: Iterable[pa.RecordBatch], term: Callable[[pa.RecordBatch], np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
-    """One row with the sum of ``term`` over all slices of a task's only column, if it has any."""
-    terms = (term(part) for batch in batches if len(batch) for part in slices(batch[0]))
+    """One row with the sum of ``term`` over a task's batches, if it has any rows."""
+    terms = (term(batch) for batch in batches if len(batch))
     if (first := next(terms, None)) is not None:
         yield pa.record_batch({"sum": [np.asarray(sum(terms, first), "<f8").tobytes()]})

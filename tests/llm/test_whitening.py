@@ -106,6 +106,14 @@ def test_unusable_vectors_are_passed_over_and_axes_without_variance_left_out(spa
     assert len(found) == 10 and all(values == expected[vec_id] for vec_id, values in found)
 
 
+def test_batches_that_need_different_precision_all_keep_theirs(spark):
+    points = np.random.default_rng(0).integers(-9, 9, size=(3, 20, 3)) * [[[1]], [[0.5]], [[0.1]]]
+    schema = "vec_id long, embedding array<double>"
+    whole, halves, tenths = (table(spark, list(enumerate(p.tolist())), schema) for p in points)
+    fitted = fit_whitening(whole.union(halves).union(tenths), 3)
+    assert fitted.variances == pytest.approx(plain_axes(np.vstack(points), 3)[0], rel=1e-13)
+
+
 def test_partial_sums_of_many_tasks_are_added_up_in_levels(spark, configure, monkeypatch):
     configure("spark.sql.files.maxPartitionBytes", 2**20)
     monkeypatch.setattr(whitening, "_MIN_TASK_BYTES", 1)
