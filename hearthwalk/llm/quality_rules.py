@@ -5,7 +5,8 @@ of common words are compared with one language's reference by Jensen-Shannon dis
 shouting and tables fail on their characters; keyword lists and menus fail on their words.
 
 References are learned from the corpus itself, but only from the texts that pass as generic prose,
-so junk cannot become the standard that other junk is held to.
+so junk cannot become the standard that other junk is held to. A language with hardly any function
+words has no common words to learn; its texts are told from lists by the roles of their words.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hearthwalk.llm.language_references import JOINED_PROSE, LanguageReference, ReferenceIndex
+from hearthwalk.llm.sentence_roles import USUAL_ROLES, count_roles
 from hearthwalk.llm.text_measures import CLASSES, MARKUP, SPACE, TextMeasures
 from hearthwalk.llm.texts import lists, per_text, structs
 from hearthwalk.operators.ordering import top_k
@@ -44,7 +46,8 @@ _PROFILE = (
 _ASSESSMENT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,"
     " n_repeat_words bigint, base_failed boolean, kept boolean, script string, reference string,"
-    " char_distance double, word_distance double, chars_failed boolean, words_failed boolean"
+    " char_distance double, word_distance double, chars_failed boolean, words_failed boolean,"
+    " role_distance double"
 )
 
 
@@ -80,11 +83,11 @@ def learn_references(
 ) -> list[LanguageReference]:
     """A reference for each language and script in which (text, lang) ``docs`` hold prose.
 
-    Prose is a text that is long enough to be judged, and that ``rules`` keep against the generic
-    reference. Every distinct such text counts once and equally, whatever its length and its copies,
-    and one is enough. The common words are the most used short ones. A null ``lang`` names no
-    language and teaches nothing. Should there be more than ``max_languages``, the largest are
-    learned; the others' texts still get both checks, as those of a null ``lang`` do.
+    Prose is a text that is long enough to be judged, and whose characters and function words pass
+    against the generic reference. Every distinct such text counts once and equally, whatever its
+    length and its copies, and one is enough. The common words are the most used short ones. A null
+    ``lang`` names no language and teaches nothing. Should there be more than ``max_languages``, the
+    largest are learned; the others' texts still get both checks, as those of a null ``lang`` do.
     """
     labelled = docs.where("lang IS NOT NULL").select(
         _lang().alias("lang"),
@@ -134,6 +137,9 @@ def assess_quality(
     ``reference`` that ``ReferenceIndex.choose`` picks, which is null for generic prose. So a wrong
     ``lang`` does no harm to prose of a learned language, nor a null one to any prose.
 
+    A text with too few function words for generic prose may be in a language that has none. Only
+    such a text gets a ``role_distance``, to ``USUAL_ROLES``, and its words pass if that one does.
+
     A distance is null if the text is too short to judge, and that of words also in the scripts of
     ``JOINED_PROSE``. One that equals its limit passes. Null and empty texts fail the base rules.
     """
@@ -212,6 +218,9 @@ def _assess(
     evidence = measures.scripts, measures.short_word_uses(), measures.n_words.tolist()
     references = list(map(index.choose, langs.to_pylist(), *evidence))
     verdicts = _Verdicts(measures, references, rules)
+    generic = np.array([reference.lang is None for reference in references], bool)
+    roles = _compare_roles(texts, generic & verdicts.words.failed, measures.n_words, rules)
+    words_failed = np.where(roles.judged, roles.failed, verdicts.words.failed)
     return structs(
         n_words=measures.n_words,
         word_chars=measures.classes.sum(axis=1) - measures.classes[:, SPACE],
@@ -219,16 +228,28 @@ def _assess(
         n_dup_lines=measures.duplicate_lines(),
         n_repeat_words=verdicts.n_repeat_words,
         base_failed=verdicts.base_failed,
-        kept=verdicts.kept,
+        kept=~(verdicts.base_failed | verdicts.chars.failed | words_failed),
         script=pa.array(measures.scripts, pa.string()),
         reference=pa.array([reference.lang for reference in references], pa.string()),
         char_distance=verdicts.chars.distances,
         word_distance=verdicts.words.distances,
         chars_failed=verdicts.chars.failed,
-        words_failed=verdicts.words.failed,
+        words_failed=words_failed,
+        role_distance=roles.distances,
     )
 
 
+def _compare_roles(
+    texts: pa.Array, chosen: np.ndarray, n_words: np.ndarray, rules: QualityRules
+) -> _Comparison:
+    """The roles of the words of the ``chosen`` texts against those in prose."""
+    pairs = [None] * len(texts)
+    if chosen.any():
+        for row, counts in zip(np.flatnonzero(chosen), count_roles(texts.filter(chosen))):
+            pairs[row] = counts / n_words[row], USUAL_ROLES
+    return _Comparison(pairs, n_words, rules.max_word_distance)
+
+
 def _profile(texts: pa.Array, rules: QualityRules) -> pa.StructArray:
     """What each text adds to a reference. ``prose`` is null if the distances cannot tell."""
     measures = TextMeasures(texts)

@@ -11,6 +11,7 @@ from functools import cache
 import regex
 
 from hearthwalk.llm.language_references import JOINED_PROSE, USUAL_PROSE
+from hearthwalk.llm.sentence_roles import USUAL_ROLES
 from hearthwalk.llm.text_measures import WORD_PUNCTUATION
 from tests.llm.corpus import words_of
 
@@ -23,6 +24,7 @@ _CLASS_PATTERNS = [
     r"[#*$%&|<>]",
     r"(?![$|<>])\p{S}",
 ]
+_ITEM = r"^\p{P}*\p{Lu}|^\P{L}*$|[,;:،؛፣]$"
 _WEIGHT = 2**24
 
 
@@ -44,7 +46,8 @@ def plain_references(rows: list[tuple]) -> dict[tuple, tuple]:
     """(class shares, word shares) by (script, lang), from (doc_id, text, lang) rows."""
     judged = defaultdict(list)
     for text, lang in {(row[1] or "", row[2]) for row in rows if row[2] is not None}:
-        _, n_words, *_, failed, kept, script, _, by_chars, _ = plain_assessment(0, text, None, {})
+        assessment = plain_assessment(0, text, None, {}, by_roles=False)
+        _, n_words, *_, failed, kept, script, _, by_chars, _ = assessment
         if not failed and by_chars is not None and (n_words >= 40 or script in JOINED_PROSE):
             judged[script, lang].append(kept and text)
     references = {}
@@ -64,7 +67,9 @@ def plain_references(rows: list[tuple]) -> dict[tuple, tuple]:
     return references
 
 
-def plain_assessment(doc_id: int | None, text: str | None, lang: str | None, known: dict) -> tuple:
+def plain_assessment(
+    doc_id: int | None, text: str | None, lang: str | None, known: dict, by_roles: bool = True
+) -> tuple:
     """The measures, and then (kept, script, reference, char_distance, word_distance)."""
     text, measures = text or "", plain_measures(doc_id, text)
     size, script, uses = measures[1], _script(text), _uses(text)
@@ -89,10 +94,44 @@ def plain_assessment(doc_id: int | None, text: str | None, lang: str | None, kno
         if not words:
             own[0], usual[0] = min(_function_words(uses) / size, 0.25), 0.25
         by_words = _distance(*([*bins.values(), 1 - bins.total()] for bins in (own, usual)))
-        failed |= by_words**2 > 0.24**2 + len(usual) / (8 * math.log(2) * size)
+        unusual = by_words**2 > 0.24**2 + len(usual) / (8 * math.log(2) * size)
+        if unusual and by_roles and chosen is None:
+            roles = _distance([count / size for count in plain_roles(text)], USUAL_ROLES)
+            unusual = roles**2 > 0.24**2 + 3 / (8 * math.log(2) * size)
+        failed |= unusual
     return *measures, not failed, script, chosen, by_chars, by_words
 
 
+def plain_roles(text: str) -> list[int]:
+    """The words in whole sentences, in fragments and in enumerations, and the echoes."""
+    words, roles, sentence = words_of(text), [], []
+    closing = "'\")]»«”“’"
+
+    def small(word: str) -> bool:
+        return bool(regex.match(r"\p{P}*\p{Ll}", word)) and not regex.search(r"\p{Georgian}", word)
+
+    breaks = set()
+    for at, (word, following) in enumerate(zip(words, [*words[1:], ""])):
+        sentence.append(word)
+        inner = word[-1] in closing or regex.search(r"(?<!\p{L}{4})\.$", word)
+        stop = word.rstrip(closing).endswith(tuple(".!?…؟۔।։።"))
+        if not following or (stop and not (inner and small(following))):
+            whole = stop and not small(sentence[0]) and not small(following)
+            items = sum(bool(regex.search(_ITEM, later)) for later in sentence[1:])
+            role = 2 * (2 * items >= len(sentence)) if whole and 3 <= len(sentence) < 40 else 1
+            roles, sentence = roles + [role] * len(sentence), []
+            breaks.add(at)
+
+    plain, first = [word.strip(WORD_PUNCTUATION).lower() for word in words], 0
+    for at, word in enumerate(words):
+        if at in breaks or len(plain[at]) <= 4 or word[-1] in ",;:،؛፣":
+            if at - first >= 14:
+                roles[first : at + 1] = [2] * (at + 1 - first)
+            first = at + 1
+    roles = [3 if plain[at] in plain[max(at - 40, 0) : at] else own for at, own in enumerate(roles)]
+    return [roles.count(role) for role in range(4)]
+
+
 def _bands(uses: Counter, size: int, words: dict[str, float]) -> tuple[Counter, Counter]:
     own, usual = Counter(), Counter()
     for rank, (word, share) in enumerate(words.items(), 1):

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hearthwalk.llm import queries
@@ -15,9 +16,11 @@ from hearthwalk.llm.quality_rules import (
     keep_good_documents,
     learn_references,
 )
+from hearthwalk.llm.sentence_roles import count_roles
 from tests.comparison import assert_rows, executed_plan
 from tests.llm.corpus import ODD_DOCUMENTS, document, prose, sample_rows, table, words_of
-from tests.llm.plain_quality import plain_assessment, plain_measures, plain_references
+from tests.llm.paragraphs import INFLECTED_PROSE
+from tests.llm.plain_quality import plain_assessment, plain_measures, plain_references, plain_roles
 
 MEASURES = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 CLEAN = [document(n, prose(n, 30 + 5 * n, lang), lang) for n, lang in enumerate(["en", "de"] * 30)]
@@ -169,6 +172,55 @@ def test_prose_of_a_rare_language_stays_with_or_without_its_name(spark, named):
     assert_rows(found.selectExpr("doc_id", "script", "reference", judged), expected)
 
 
+def lists_made_of(text):
+    """The words of ``text``, corrupted on purpose into five kinds of list."""
+    words = [word.strip(".,").lower() for word in words_of(text)]
+    stuffed = random.Random(0).choices(sorted(words, key=len)[-12:], k=96)
+    return [
+        " ".join(words),
+        " ".join(words).capitalize() + ".",
+        *(
+            " ".join(style(joint.join(pool[n : n + 8])) + "." for n in range(0, len(pool), 8))
+            for pool, joint, style in [
+                (words, ", ", str.capitalize),
+                (words, " | ", str.title),
+                (stuffed, " ", str.capitalize),
+            ]
+        ),
+    ]
+
+
+@pytest.mark.parametrize("named", [True, False])
+def test_prose_without_function_words_stays_and_lists_of_its_words_go(spark, named):
+    rows = list(CLEAN)
+    for n, (lang, text) in enumerate(INFLECTED_PROSE.items()):
+        rows.append(document(1000 + n, text, lang if named else None))
+        rows += labelled(2000, lists_made_of(text) + KEYWORD_LISTS, lang if named else None)
+    docs = table(spark, rows)
+    found = assess_quality(docs, learn_references(docs)).collect()
+    kept = {row.doc_id: row.role_distance is not None for row in found if row.kept}
+    assert kept == {n: n >= 1000 for n in (*range(60), *range(1000, 1000 + len(INFLECTED_PROSE)))}
+    assert_like_plain_counting(found, rows)
+
+
+def test_the_roles_of_words_worked_by_hand():
+    expected = {
+        "Dogs chase e.g. cats. Birds sing loudly!": [7, 0, 0, 0],
+        "Dogs chase kittens. birds sing loudly. Yes. Fish swim": [0, 9, 0, 0],
+        "Buy apples, pears, plums. Home About Contact.": [0, 0, 7, 0],
+        "Cheap rooms beat cheap flats.": [4, 0, 0, 1],
+        "ბავშვები ეზოში თამაშობენ.": [3, 0, 0, 0],
+        "": [0, 0, 0, 0],
+    }
+    assert count_roles(pa.array(list(expected))).tolist() == list(expected.values())
+
+
+def test_the_roles_of_words_match_plain_counting():
+    texts = [*INFLECTED_PROSE.values(), *KEYWORD_LISTS, *(row[1] or "" for row in ODD_DOCUMENTS)]
+    texts += [listed for text in INFLECTED_PROSE.values() for listed in lists_made_of(text)]
+    assert count_roles(pa.array(texts)).tolist() == list(map(plain_roles, texts))
+
+
 def test_distances_and_verdicts_of_a_mixed_corpus_match_plain_counting(large):
     rows = CLEAN + JUNK + ODD_DOCUMENTS + [row for rows in ADDITIONS.values() for row in rows[:9]]
     rows += [document(3000, text, lang) for lang, text in RARE_LANGUAGES.items()]
