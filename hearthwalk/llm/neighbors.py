@@ -3,7 +3,9 @@
 Shards hold vectors of similar direction (see ``shard_map``), and each tree is built once and stored
 as rows. A query first searches its most promising shard. The k-th product found there is a floor,
 and the query goes on only to the shards whose bound reaches it. On clustered vectors that is a few
-shards however many there are; on vectors without any structure it is nearly all of them.
+shards however many there are; on vectors without any structure it is nearly all of them. For that
+case a task holds a whole rack of shards: a query is shuffled once to the rack, raises its floor
+from one tree to the next, and leaves with k rows for the rack instead of k for each shard.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthwalk.llm.shard_map import ShardMap, choose_pivots, locate
+from hearthwalk.llm.shard_map import MAX_RACK_SHARDS, STOPS, ShardMap, choose_pivots, locate, stops
+from hearthwalk.llm.texts import run_places
 from hearthwalk.llm.vantage_tree import VantageTree
 from hearthwalk.llm.vectors import is_finite, matrix_of
 from hearthwalk.operators.joins import lookup
@@ -31,11 +34,14 @@ MIN_SHARD_ROWS, MAX_SHARD_ROWS = 1024, 8192
 # There is a pivot for this many vectors. Pivots are chosen from a sample that is eight times their
 # number, and that has no more than ``MAX_SAMPLE_ENTRIES`` numbers.
 ROWS_PER_PIVOT, MAX_PIVOTS, MAX_SAMPLE_ENTRIES = 64, 4096, 2**23
+# The vectors of a rack have at most this many numbers, unless a single shard has more.
+MAX_RACK_ENTRIES = 2**24
 
 _SAMPLE_PER_PIVOT = 8
-# A task searches a shard for up to about this many times as many queries as the shard has rows.
+# A task takes about as many queries as its rack has rows, and at least this many for a shard's row.
 _QUERIES_PER_SHARD_ROW = 4
 _VECTORS_PER_STEP = 256
+_NO_ID = np.iinfo(np.int64).max
 _QUERY = ["query_id", "query_hash"]
 _ZONE = ["width", "stray", "pivot"]
 _LOCATION = "stray boolean, pivot bigint, angle double, length double"
@@ -50,9 +56,20 @@ class NeighborIndex:
     are separate candidates and separate queries. Only the pivots come from a sample. Every vector
     is indexed and counts in the bounds, but for those copies of one vector that can never be found
     because ties go to the smaller id.
+
+    Unless ``rack_shards`` is given, racks are as large as ``MAX_RACK_ENTRIES`` allows while every
+    core still has one.
     """
 
-    def __init__(self, vectors: DataFrame, k: int, shard_rows: int | None = None) -> None:
+    def __init__(
+        self,
+        vectors: DataFrame,
+        k: int,
+        shard_rows: int | None = None,
+        rack_shards: int | None = None,
+    ) -> None:
+        if rack_shards is not None and not 1 <= rack_shards <= MAX_RACK_SHARDS:
+            raise ValueError(f"rack_shards must lie between 1 and {MAX_RACK_SHARDS}")
         if k < 1 or (shard_rows is not None and shard_rows < 1):
             raise ValueError("k and shard_rows must be at least 1")
         # A query does not find itself, so one more than k of equal vectors can be needed.
@@ -64,7 +81,10 @@ class NeighborIndex:
         per_core = math.ceil(found["rows"] / vectors.sparkSession.sparkContext.defaultParallelism)
         self._k = k
         self._shard_rows = shard_rows or min(max(per_core, MIN_SHARD_ROWS), MAX_SHARD_ROWS)
-        pivots = _pivots(contenders, found["rows"], found["widest"] or 1)
+        widest = found["widest"] or 1
+        fitting = min(per_core, MAX_RACK_ENTRIES // widest) // self._shard_rows
+        self._rack_shards = rack_shards or min(max(fitting, 1), MAX_RACK_SHARDS)
+        pivots = _pivots(contenders, found["rows"], widest)
         location = _by_width(lambda width, matrix: locate(matrix, pivots(width)), _LOCATION)
         located = contenders.withColumns({"width": F.size("embedding"), "location": location})
         located = stage(located.select("vec_id", "embedding", "width", "location.*"))
@@ -89,9 +109,17 @@ class NeighborIndex:
         return best.select("query_id", "rank", "vec_id", "score")
 
     def routes(self, queries: DataFrame, relaxation: float = RELAXATION) -> DataFrame:
-        """(query_id, shard) for each copy of a query that ``search`` would have to shuffle."""
+        """(query_id, shard, rack) for each tree that ``search`` would have a query visit.
+
+        A query is shuffled once to its first shard, and once to each rack of the others.
+        """
         onward = self._first_leg(queries, relaxation)[1]
-        return onward.select("query_id", F.explode(F.concat("home", "shards")).alias("shard"))
+        return (
+            onward.selectExpr("query_id", "inline(concat(first_stop, stops))")
+            .selectExpr("*", f"explode(sequence(0, {self._rack_shards - 1})) AS place")
+            .where("getbit(shards, place) = 1")
+            .selectExpr("query_id", f"rack * {self._rack_shards} + place AS shard", "rack")
+        )
 
     def _dealt_to_shards(
         self, located: DataFrame, pivots: Callable[[int], np.ndarray]
@@ -119,53 +147,61 @@ class NeighborIndex:
         return located.join(places, _ZONE).selectExpr(shard, "vec_id", "embedding")
 
     def _first_leg(self, queries: DataFrame, relaxation: float) -> tuple[DataFrame, DataFrame]:
-        """What the queries find at ``home``, and they with their ``floor`` and other ``shards``."""
+        """What the queries find at ``home``, and they with their ``floor`` and other ``stops``."""
         if relaxation < 1:
             raise ValueError("relaxation must be at least 1")
-        maps = self._maps
+        maps, rack_shards = self._maps, self._rack_shards
 
         def home(width: int, matrix: np.ndarray) -> pa.Array:
-            return maps[width].home_shards(matrix)
+            return pa.array(maps[width].home_shards(matrix))
 
-        def hopeful(width: int, matrix: np.ndarray, floors: np.ndarray) -> pa.Array:
-            return maps[width].hopeful_shards(matrix, floors, relaxation)
+        def further(
+            width: int, matrix: np.ndarray, floors: np.ndarray, homes: np.ndarray
+        ) -> pa.Array:
+            asking, shards = maps[width].hopeful_shards(matrix, floors, relaxation)
+            away = shards != homes[asking]
+            return stops(len(matrix), asking[away], shards[away], rack_shards)
 
+        first_stop = f"""array(named_struct(
+            'rack', home div {rack_shards}, 'shards', shiftleft(1L, int(home % {rack_shards}))))"""
         starting = stage(
             _usable(queries)
             .where(F.size("embedding").isin(list(maps)))
             .selectExpr("vec_id AS query_id", "xxhash64(embedding) AS query_hash", "embedding")
-            .withColumns({"floor": F.lit(-math.inf), "shards": _by_width(home, "array<bigint>")})
+            .withColumns({"floor": F.lit(-math.inf), "home": _by_width(home, "bigint")})
+            .withColumn("stops", F.expr(first_stop))
         )
         at_home = stage(self._visit(starting, relaxation))
         kth = F.when(F.count("*") == self._k, F.min("score")).alias("kth")
-        shards = F.array_except(_by_width(hopeful, "array<bigint>", "floor"), "home")
         onward = (
             starting.join(at_home.groupBy(_QUERY).agg(kth), _QUERY, "left")
-            .selectExpr(*_QUERY, "embedding", "coalesce(kth, floor) AS floor", "shards AS home")
-            .withColumn("shards", shards)
+            .withColumns({"floor": F.coalesce("kth", "floor"), "first_stop": F.col("stops")})
+            .withColumn("stops", _by_width(further, STOPS, "floor", "home"))
         )
         return at_home, stage(onward)
 
     def _visit(self, queries: DataFrame, relaxation: float) -> DataFrame:
-        """What staged ``queries`` find above their ``floor`` in each of their ``shards``.
+        """The best that staged ``queries`` find above their ``floor`` at each of their ``stops``.
 
-        A shard with very many visitors is copied to one task for each block of them.
+        A rack with very many visitors is copied to one task for each block of them.
         """
-        k, block_rows = self._k, _QUERIES_PER_SHARD_ROW * self._shard_rows
+        k, rack_shards = self._k, self._rack_shards
+        block_rows = max(rack_shards, _QUERIES_PER_SHARD_ROW) * self._shard_rows
 
-        def search(tree: pa.Table, block: pa.Table) -> pa.Table:
-            return _search_tree(tree, block, k, relaxation)
+        def search(rack: pa.Table, block: pa.Table) -> pa.Table:
+            return _search_rack(rack, block, k, relaxation, rack_shards)
 
-        visits = queries.select(*_QUERY, "embedding", "floor", F.explode("shards").alias("shard"))
-        blocks = stage(visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("n")))
-        trees, visits = (
-            lookup(rows, blocks, ["shard"]).selectExpr("* EXCEPT (n)", f"{block} AS block")
+        racks = self._trees.withColumn("rack", F.expr(f"shard div {rack_shards}"))
+        visits = queries.select(*_QUERY, "embedding", "floor", F.inline("stops"))
+        blocks = stage(visits.groupBy("rack").agg(F.ceil(F.count("*") / block_rows).alias("n")))
+        racks, visits = (
+            lookup(rows, blocks, ["rack"]).selectExpr("* EXCEPT (n)", f"{block} AS block")
             for rows, block in [
-                (self._trees, "explode(sequence(0L, n - 1))"),
+                (racks, "explode(sequence(0L, n - 1))"),
                 (visits, "pmod(xxhash64(query_id, query_hash), n)"),
             ]
         )
-        cells = trees.groupBy("shard", "block").cogroup(visits.groupBy("shard", "block"))
+        cells = racks.groupBy("rack", "block").cogroup(visits.groupBy("rack", "block"))
         return cells.applyInArrow(search, _FOUND)
 
 
@@ -243,17 +279,55 @@ def _build_tree(shard: pa.Table) -> pa.Table:
     return placed.append_column("fork", carried)
 
 
-def _search_tree(stored: pa.Table, block: pa.Table, k: int, relaxation: float) -> pa.Table:
-    query_ids, floors = block["query_id"].to_numpy(), block["floor"].to_numpy()
-    results = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if len(stored) and len(block):
-        stored, queries = stored.sort_by("place"), matrix_of(block["embedding"])
-        layout = np.arange(len(stored)), np.array(stored["fork"].drop_null().to_pylist())
-        tree = VantageTree(stored["vec_id"].to_numpy(), matrix_of(stored["embedding"]), layout)
-        for first in range(0, len(block), 2 * _VECTORS_PER_STEP):
-            part = slice(first, first + 2 * _VECTORS_PER_STEP)
-            asked, *found = tree.search(query_ids[part], queries[part], k, relaxation, floors[part])
-            results.append((first + asked, *found))
-    asked, ids, scores = map(np.concatenate, zip(*results))
+def _restore_tree(shard: pa.Table) -> VantageTree:
+    shard = shard.sort_by("place")
+    layout = np.arange(len(shard)), np.array(shard["fork"].drop_null().to_pylist())
+    return VantageTree(shard["vec_id"].to_numpy(), matrix_of(shard["embedding"]), layout)
+
+
+def _search_rack(
+    rack: pa.Table, block: pa.Table, k: int, relaxation: float, rack_shards: int
+) -> pa.Table:
+    """Each query's best ``k`` in those trees of the ``rack`` that its ``shards`` name."""
+    query_ids, wanted = block["query_id"].to_numpy(), block["shards"].to_numpy()
+    embeddings, shards = block["embedding"].combine_chunks(), rack["shard"].to_numpy()
+    best, step = _BestSoFar(block["floor"].to_numpy(), k), 2 * _VECTORS_PER_STEP
+    for shard in np.unique(shards):
+        visitors = np.flatnonzero(wanted & (1 << shard % rack_shards))
+        if not len(visitors):
+            continue
+        tree = _restore_tree(rack.filter(shards == shard))
+        for rows in np.split(visitors, range(step, len(visitors), step)):
+            queries = matrix_of(embeddings.take(rows))
+            best.add(rows, *tree.search(query_ids[rows], queries, k, relaxation, best.floors[rows]))
+    asked, ids, scores = best.found()
     askers = {"query_id": query_ids[asked], "query_hash": block["query_hash"].to_numpy()[asked]}
     return pa.table({**askers, "vec_id": ids, "score": scores})
+
+
+class _BestSoFar:
+    """The ``k`` best finds of each query. The last of them, once there is one, is its floor."""
+
+    def __init__(self, floors: np.ndarray, k: int) -> None:
+        self.floors, self._k = floors.copy(), k
+        self._counts = np.zeros(len(floors), np.int64)
+        self._ids = np.full((len(floors), k), _NO_ID)
+        self._scores = np.full((len(floors), k), -np.inf)
+
+    def add(self, rows: np.ndarray, asked: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Merge in what ``VantageTree.search`` returned for the queries in ``rows``."""
+        k, counts = self._k, np.bincount(asked, minlength=len(rows))
+        room, places = ((0, 0), (0, k)), k + run_places(counts)
+        all_ids = np.pad(self._ids[rows], room, constant_values=_NO_ID)
+        all_scores = np.pad(self._scores[rows], room, constant_values=-np.inf)
+        all_ids[asked, places], all_scores[asked, places] = ids, scores
+        order = np.lexsort((all_ids, -all_scores))[:, :k]
+        self._ids[rows] = np.take_along_axis(all_ids, order, axis=1)
+        self._scores[rows] = np.take_along_axis(all_scores, order, axis=1)
+        self._counts[rows] += counts
+        self.floors[rows] = np.fmax(self.floors[rows], self._scores[rows, -1])
+
+    def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(row of the query, id, inner product) for all finds that are still among the best."""
+        filled = np.arange(self._k) < self._counts[:, None]
+        return np.nonzero(filled)[0], self._ids[filled], self._scores[filled]

@@ -4,6 +4,7 @@ It is one node with many vantage points, the pivots. A vector belongs to the piv
 angle from it, as one of its near vectors or as a stray. Such a zone's measured range of angles and
 lengths bounds its inner products with any query, by the triangle inequality for angles. Zones lie
 end to end, neighbours side by side and strays apart, and that row is cut into equal shards.
+Consecutive shards form a rack, and a query is sent to a rack once for all its shards there.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from hearthwalk.llm.vectors import polar
 
 # Farther from its pivot than this, a vector would spoil the bound of the others.
 STRAY_ANGLE = math.pi / 4
+# A query's shards in one rack are the bits of one number.
+MAX_RACK_SHARDS = 32
+STOPS = "array<struct<rack: bigint, shards: bigint>>"
 
 # Rounding must not decide what is skipped. An arc cosine turns an error of 1e-16 into 1e-8.
 _ANGLE_SLACK, _COSINE_SLACK = 1e-6, 1e-12
@@ -70,16 +74,15 @@ class ShardMap:
         self._middle_shards = (bounds[:-1] + bounds[1:] - 1) // 2 // shard_rows
         self.end_shard = math.ceil(bounds[-1] / shard_rows)
 
-    def home_shards(self, queries: np.ndarray) -> pa.ListArray:
-        """For each query, just the shard with the zone that promises it the largest products."""
+    def home_shards(self, queries: np.ndarray) -> np.ndarray:
+        """For each query, the shard with the zone that promises it the largest products."""
         promise = self._cosines(polar(queries)[0]) * self._zones["reach"]
-        shards = self._middle_shards[promise.argmax(axis=1)]
-        return lists(np.ones(len(queries), np.int64), pa.array(shards))
+        return self._middle_shards[promise.argmax(axis=1)]
 
     def hopeful_shards(
         self, queries: np.ndarray, floors: np.ndarray, relaxation: float
-    ) -> pa.ListArray:
-        """For each query, the shards that may hold a product as large as its one of ``floors``.
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted (query, shard) pairs where a product may reach the query's one of ``floors``.
 
         ``relaxation`` stretches the least angle to a zone, as it does a distance within a tree.
         """
@@ -95,11 +98,19 @@ class ShardMap:
         asking = np.repeat(asking, counts)
         shards = np.repeat(self._first_shards[hopeful], counts) + run_places(counts)
         new = (np.diff(asking, prepend=-1) != 0) | (np.diff(shards, prepend=-1) != 0)
-        return lists(np.bincount(asking[new], minlength=len(queries)), pa.array(shards[new]))
+        return asking[new], shards[new]
 
     def _cosines(self, directions: np.ndarray) -> np.ndarray:
         return (directions @ self._pivots.T)[:, self._zones["pivot"]]
 
 
+def stops(queries: int, asking: np.ndarray, shards: np.ndarray, rack_shards: int) -> pa.ListArray:
+    """The ``STOPS`` of each of so many ``queries``, from sorted pairs of a query and a shard."""
+    racks, places = np.divmod(shards, rack_shards)
+    firsts = np.flatnonzero((np.diff(asking, prepend=-1) != 0) | (np.diff(racks, prepend=-1) != 0))
+    visited = structs(rack=racks[firsts], shards=np.bitwise_or.reduceat(1 << places, firsts))
+    return lists(np.bincount(asking[firsts], minlength=queries), visited)
+
+
 def _angle(cosines: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosines, -1, 1))

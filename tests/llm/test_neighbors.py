@@ -125,6 +125,26 @@ def test_factor_one_stays_exact_across_shards_and_blocks_of_queries(large, shape
     assert exact == true and len(usual & true) >= 0.95 * len(true)
 
 
+def test_a_query_without_structure_travels_once_to_each_rack_and_loses_nothing(large):
+    points = np.random.default_rng(0).normal(size=(3200, 32)).astype("float32").astype(float)
+    vectors = table(large, list(enumerate(points.tolist())), VECTORS)
+    index = NeighborIndex(vectors, 20, shard_rows=50, rack_shards=32)
+    asking, true = vectors.where("vec_id % 20 = 0"), true_pairs(points, np.arange(0, 3200, 20), 20)
+    routes = index.routes(asking, 1).collect()
+    assert len(set(routes)) == len(routes) > 60 * 160
+    assert len({(route.query_id, route.rack) for route in routes}) == 2 * 160
+    assert set(index.search(asking, 1).select("query_id", "vec_id").collect()) == true
+
+
+def test_ties_and_lengths_that_share_a_rack(large):
+    grid = np.random.default_rng(0).integers(-2, 3, size=(400, 3)).astype(float)
+    rows = [(n, vector[: 2 + n % 2].tolist()) for n, vector in enumerate(grid) if vector[:2].any()]
+    rows += [(2**63 - 1, [1.0]), (-1, [-2.0])]
+    vectors = table(large, rows, VECTORS)
+    found = NeighborIndex(vectors, 7, shard_rows=5, rack_shards=7).search(vectors, 1)
+    assert_rows(found, list(plain_neighbors(rows, rows, 7)))
+
+
 def test_a_search_builds_no_tree(spark, monkeypatch):
     points = clustered(3)
     vectors = table(spark, list(enumerate(points.tolist())), VECTORS)
