@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hearthwalk.functions.codegen import unfused
+from hearthwalk.models.tree_arrays import TreeArrays
 from hearthwalk.operators.features import FEATURES
 from hearthwalk.operators.joins import lookup
 from hearthwalk.sources.schemas import MODEL_NODES
@@ -24,7 +25,8 @@ from hearthwalk.sources.tables import small_table
 LEAF = -1
 NEUTRAL_BASE_SCORE = 0.5
 
-# Models within these limits are compiled into one expression; larger ones are walked with joins.
+# Models within these limits are compiled into one expression. Larger ones are walked as arrays
+# inside the tasks, and with joins only if they are too large to broadcast.
 MAX_COMPILED_NODES = 10_000
 MAX_COMPILED_DEPTH = 24
 
@@ -60,6 +62,8 @@ def score_propensity(
     shallow = all(node.node_depth <= MAX_COMPILED_DEPTH for node in fetched)
     if len(fetched) <= max_compiled_nodes and shallow:
         scored = rows.withColumn("_margin", _compile({node.node_id: node for node in fetched}))
+    elif arrays := TreeArrays.fetch(nodes):
+        scored = rows.withColumn("_margin", arrays.margin())
     else:
         scored = _descend(rows, nodes)
     return scored.select(*rows.columns, (1 / (1 + F.exp(-F.col("_margin")))).alias(name))
@@ -70,6 +74,15 @@ def node_traffic(tallies: DataFrame, nodes: DataFrame) -> DataFrame:
 
     ``tallies`` has the number of ``pairs`` for each distinct vector of ``FEATURES``.
     """
+    arrays = TreeArrays.fetch(nodes)
+    visits = arrays.visits(tallies) if arrays else _visits_by_joins(tallies, nodes)
+    mean = F.expr("sum(predicted) / sum(pairs) AS mean_prediction")
+    traffic = visits.groupBy("node_id").agg(F.sum("pairs").alias("pairs"), mean)
+    return nodes.join(traffic, "node_id", "left").fillna({"pairs": 0})
+
+
+def _visits_by_joins(tallies: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node_id, pairs, predicted) for each tally and node that it reaches, a level at a time."""
     roots = nodes.where("node_depth = 0").agg(F.collect_list("node_id")).scalar()
     scored = stage(score_propensity(tallies.select(*FEATURES, "pairs"), nodes))
     places = scored.withColumn("roots", roots).withColumn("node_id", F.explode("roots"))
@@ -82,10 +95,8 @@ def node_traffic(tallies: DataFrame, nodes: DataFrame) -> DataFrame:
         levels.append(at_node)
         places = at_node.where(F.col("feature_index") != LEAF).withColumn("node_id", _next_node())
         descending = measured["splits"] > 0
-    mean = F.expr("sum(pairs * prediction) / sum(pairs) AS mean_prediction")
     visits = reduce(DataFrame.unionByName, levels)
-    traffic = visits.groupBy("node_id").agg(F.sum("pairs").alias("pairs"), mean)
-    return nodes.join(traffic, "node_id", "left").fillna({"pairs": 0})
+    return visits.selectExpr("node_id", "pairs", "pairs * prediction AS predicted")
 
 
 def _next_node() -> Column:

@@ -11,7 +11,7 @@ from hearthwalk.models.trees import node_traffic, score_propensity
 from hearthwalk.operators.features import FEATURES
 from hearthwalk.sources import schemas
 from tests.builders import frame, model
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, executed_plan
 
 TALLIES = "pairs bigint, " + ", ".join(f"{name} int" for name in FEATURES)
 
@@ -30,7 +30,9 @@ def imported(spark, folder, text, **options):
     return import_model(spark, str(folder / "model.json"), str(folder / "model"), **options)
 
 
-def test_an_imported_model_scores_like_its_node_table(spark, tmp_path):
+@pytest.mark.parametrize("engine", ["broadcast", "shuffled"])
+def test_an_imported_model_scores_like_its_node_table(engines, engine, tmp_path):
+    spark = engines[engine]
     roomy = split(2, "product_pax", 6, leaf(3, 0.1 + 0.2), leaf(4, 1e-300))
     trees = [split(0, "product_stars", 2.5, leaf(1, -0.6), roomy), leaf(0, 1)]
     nodes = imported(spark, tmp_path, json.dumps(trees, indent=2))
@@ -67,7 +69,7 @@ def test_a_file_that_is_cut_off_or_garbled_is_refused(spark, tmp_path, text):
 
 
 @pytest.mark.parametrize("depth", [600, 20_000])
-def test_a_tree_of_any_depth_is_imported(spark, tmp_path, depth):
+def test_a_tree_of_any_depth_is_imported_and_scored_in_one_pass(spark, tmp_path, depth):
     levels = [
         json.dumps(split(2 * n, "pax", n, leaf(2 * n + 1), leaf(2 * n + 2)) | {"note": '{"[\\'})
         .split(json.dumps(leaf(2 * n + 2)))
@@ -79,6 +81,18 @@ def test_a_tree_of_any_depth_is_imported(spark, tmp_path, depth):
     assert nodes.count() == 2 * depth + 1
     assert max(nodes.collect()) == (2 * depth, 0, depth, -1, 7, 2 * depth, 2 * depth)
 
+    # A row leaves the chain of splits at the first threshold above its pax, or reaches its end.
+    tallies = frame(spark, [(1, *[-1] * 10), (2, *[299] * 10), (4, *[depth] * 10)], TALLIES)
+    scored, deepest = score_propensity(tallies, nodes), 1 / (1 + math.exp(-7))
+    assert_rows(scored.select("pairs", "prediction"), [(1, 0.5), (2, 0.5), (4, deepest)])
+    assert "Exchange" not in executed_plan(scored)
+    traffic = {row.node_id: row for row in node_traffic(tallies, nodes).collect()}
+    on_the_chain = {2 * n: 4 + 2 * (n <= 300) + (n == 0) for n in range(depth + 1)}
+    reached = {node_id: row.pairs for node_id, row in traffic.items() if row.pairs}
+    assert reached == on_the_chain | {1: 1, 601: 2}
+    assert traffic[0].mean_prediction == pytest.approx((3 * 0.5 + 4 * deepest) / 7)
+    assert traffic[3].mean_prediction is None
+
 
 def test_the_base_score_is_the_prediction_that_the_trees_start_from(spark, tmp_path):
     trees = [split(0, "pax", 1, leaf(1), leaf(2, math.log(8)))]
