@@ -17,11 +17,12 @@ TOLERANCE = 1e-13
 # The block has this many columns more than are wanted, which widens the gap to the damped part.
 GUARD_COLUMNS = 20
 
-_MAX_DEGREE = 10
+# The first sweeps know little of where to cut the spectrum, so their filters are short.
+_MAX_DEGREES = (3, 6, 12, 16, 16, 16, 16, 16)
 # A filter that favoured one direction by more would drown the others in rounding errors.
 _MAX_GAIN = 1e12
-_LANCZOS_STEPS = 6
-_SWEEPS_PER_WIDTH = 8
+# The last filter aims this many times below the tolerance, so that it seldom falls just short.
+_OVERSHOOT = 4
 
 Product = Callable[[np.ndarray], np.ndarray]
 
@@ -46,53 +47,61 @@ def largest_eigenpairs(
 
     No polynomial can part equal eigenvalues, so a block that ends within a cluster may stall. It is
     doubled if several sweeps bring no certificate. An uncertified result is never returned.
+
+    No pass is spent on finding the lower end of the spectrum. It is guessed from the first block.
+    A filter amplifies whatever lies below a wrong guess, so that sweep is discarded for what it has
+    shown, and repeated with a lower floor.
     """
     random = np.random.default_rng(seed)
-    block = random.normal(size=(size, min(wanted + GUARD_COLUMNS, size)))
-    floor = 0 if block.shape[1] == size else _spectrum_floor(multiply, random.normal(size=size))
+    block, floor = random.normal(size=(size, min(wanted + GUARD_COLUMNS, size))), np.inf
     while True:
-        for _ in range(_SWEEPS_PER_WIDTH):
-            basis = np.linalg.qr(block).Q
-            pairs = _rayleigh_ritz(basis, multiply(basis))
-            certified = pairs.residuals[:wanted] <= tolerance * pairs.values[0]
-            if certified.all():
+        pairs = _rayleigh_ritz(multiply, block)
+        floor = min(floor, _floor_below(pairs))
+        for max_degree in _MAX_DEGREES:
+            residuals, allowed = pairs.residuals[:wanted], tolerance * pairs.values[0]
+            if (residuals <= allowed).all():
                 return Eigenpairs(*(part[..., :wanted] for part in pairs))
-            block = _filtered(multiply, pairs, floor, locked=certified.argmin())
+            block = _filtered(multiply, pairs, floor, residuals / allowed, max_degree)
+            swept = _rayleigh_ritz(multiply, block)
+            if max(swept.values[-1], 0) < floor:
+                floor = _floor_below(swept)
+            else:
+                pairs = swept
         width = block.shape[1]
         if width == size:
             raise ArithmeticError(f"rounding errors keep the residuals above {tolerance}")
-        block = np.hstack([block, random.normal(size=(size, min(width, size - width)))])
+        block = np.hstack([pairs.vectors, random.normal(size=(size, min(width, size - width)))])
 
 
-def _rayleigh_ritz(basis: np.ndarray, images: np.ndarray) -> Eigenpairs:
-    """The best approximations to eigenpairs within the span of the orthonormal ``basis``."""
+def _rayleigh_ritz(multiply: Product, block: np.ndarray) -> Eigenpairs:
+    """The best approximations to eigenpairs within the span of ``block``, after its QR."""
+    basis = np.linalg.qr(block).Q
+    images = multiply(basis)
     projected = basis.T @ images
     values, rotation = np.linalg.eigh((projected + projected.T) / 2)
     return Eigenpairs(values[::-1], basis @ rotation[:, ::-1], images @ rotation[:, ::-1])
 
 
-def _spectrum_floor(multiply: Product, start: np.ndarray) -> float:
-    """A cautious estimate of the least eigenvalue, from a few Lanczos steps (Zhou and Li, 2011)."""
-    basis = images = np.zeros((len(start), 0))
-    direction = start[:, None]
-    for _ in range(_LANCZOS_STEPS):
-        newest = np.linalg.qr(np.hstack([basis, direction])).Q[:, -1:]
-        direction = multiply(newest)
-        basis, images = np.hstack([basis, newest]), np.hstack([images, direction])
-    pairs = _rayleigh_ritz(basis, images)
-    return max(pairs.values[-1] - np.linalg.norm(pairs.residuals), 0)
+def _floor_below(pairs: Eigenpairs) -> float:
+    """A guess at the least eigenvalue: the lowest that any pair's residual reaches."""
+    return max((pairs.values - pairs.residuals).min(), 0)
 
 
-def _filtered(multiply: Product, pairs: Eigenpairs, floor: float, locked: int) -> np.ndarray:
+def _filtered(
+    multiply: Product, pairs: Eigenpairs, floor: float, excess: np.ndarray, max_degree: int
+) -> np.ndarray:
     """The block with everything from ``floor`` up to its own least value damped.
 
-    The first ``locked`` vectors are final. They are projected out, and do not limit the degree.
+    ``excess`` is the factor by which each wanted residual has yet to shrink, and the degree is no
+    higher than that takes. Leading vectors without any are final, and are projected out.
     """
-    cut, greatest = pairs.values[-1], pairs.values[locked]
+    locked, cut = (excess <= 1).argmin(), pairs.values[-1]
     floor = floor if floor < cut else 0
     centre, radius = (cut + floor) / 2, max((cut - floor) / 2, np.spacing(pairs.values[0]))
-    growth = np.arccosh(max((greatest - centre) / radius, 2))
-    degree = int(np.clip(np.log(_MAX_GAIN) / growth, 1, _MAX_DEGREE))
+    heights = (pairs.values[locked : len(excess)] - centre) / radius
+    growth = np.arccosh(np.maximum(heights, np.nextafter(1, 2)))
+    needed = np.ceil(np.log(_OVERSHOOT * np.maximum(excess[locked:], 1)) / growth).max()
+    degree = int(np.clip(min(needed, np.log(_MAX_GAIN) / growth[0]), 1, max_degree))
     final, earlier = pairs.vectors[:, :locked], pairs.vectors[:, locked:]
 
     def mapped(vectors: np.ndarray, images: np.ndarray) -> np.ndarray:

@@ -18,6 +18,8 @@ SPECTRA = {
     "one giant": np.append(1e9, np.linspace(2, 1, 199)),
     "one dead dimension": np.append(np.linspace(1090, 930, 199), 0),
     "a tie wider than the block": np.repeat([3.0, 0.0], 100),
+    "a cluster far below the rest": np.append(np.linspace(1090, 930, 170), np.full(30, 500.0)),
+    "scattered low values": np.append(np.linspace(1090, 930, 195), [800, 600, 400, 200, 100]),
     "all equal": np.ones(200),
     "rank two": np.append([5.0, 2.0], np.zeros(198)),
     "fewer dimensions than the block": np.arange(6.0, 0, -1),
@@ -77,6 +79,12 @@ def test_the_filter_needs_a_small_share_of_the_passes_of_plain_iteration():
     assert max(widths) == 24 and len(widths) < plain_passes / 20
 
 
+@pytest.mark.parametrize("name, most", [("power law", 16), ("rank two", 3), ("all equal", 1)])
+def test_an_easy_spectrum_takes_only_a_few_passes(name, most):
+    *_, widths = solve(SPECTRA[name])
+    assert len(widths) <= most
+
+
 def test_a_result_that_cannot_be_certified_is_not_returned():
     with pytest.raises(ArithmeticError, match="residuals"):
         solve(SPECTRA["power law"], tolerance=1e-30)
