@@ -11,10 +11,13 @@ The SQL of this module expects the variables ``text`` and ``bytes``; see ``with_
 from __future__ import annotations
 
 from hearthwalk.llm.secret_features import (
+    BRIDGE,
     CHARS_AFTER,
     CHARS_BEFORE,
     PASSWORD_SYNTAX,
+    QUALIFIED,
     SECRET_NAME,
+    STRING_PREFIX,
     sql_text,
 )
 
@@ -35,7 +38,7 @@ _PRIVATE_KEY = (
 _ENDS_HERE = r"""(?![^\s"'`<>])"""
 _NEXT_SETTING = r"[\w.-]++(?: \w++)?[=:]"
 _BARE = (
-    r"""(?:[^\s"'`<>.,;&\\]++|\\(?![nr"'])"""
+    r"""(?:[^\s"'`<>.,;&\\\]]++|\\(?![nr"'])|\](?!\]>)"""
     rf"|\.(?!{_ENDS_HERE})|[,;](?!{_ENDS_HERE}|{_NEXT_SETTING})|&(?!(?:amp;)?{_NEXT_SETTING}))++"
 )
 _QUOTED = "|".join(rf"(?<=[^\\]{quote})(?:[^{quote}\\\n]++|\\.)++(?={quote})" for quote in "\"'`")
@@ -43,9 +46,10 @@ _QUOTE = r"""(?:\\?["'`])?+"""
 _VALUE = rf"[ \t]*+{_QUOTE}({_QUOTED}|{_BARE})"
 # Between a name and its value stands a line break, an operator, a call or just a blank.
 _OPERATOR = r""":\r?\n(?=[ \t]++\S++(?<!:))|[ \t]*+[=:>]++|\((?=["'])|[ \t]"""
-_NAMING = rf"{SECRET_NAME}{_QUOTE}(?:[ \t]++(?:is|was|value)\b)?+(?:{_OPERATOR})(?: ?Basic )?+"
+_DIRECTLY = rf"{_QUOTE}(?:[ \t]++(?:is|was|value)\b)?+(?:{_OPERATOR})(?: ?Basic )?+"
+_NAMING = rf"{SECRET_NAME}{QUALIFIED}(?:{BRIDGE}|{_DIRECTLY})(?:[ \t]*+{STRING_PREFIX})?"
 # In "the secret key is", the value belongs to the last of the names.
-_LAST_NAME = rf"(?![ \t]*+[\w.-]*?{SECRET_NAME}[ \t=:(])"
+_LAST_NAME = rf"(?![ \t]*+[\w.-]*?{SECRET_NAME}(?:[ \t=:(]|</key>))"
 
 # The characters of keys in hexadecimal and in both forms of Base64.
 _RUN = r"[\w+/-]"

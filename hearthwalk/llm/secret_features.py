@@ -11,7 +11,10 @@ ISSUER_PREFIXES = (
 ).split()
 
 # Words that announce a password, any credential, and a harmless look-alike.
-PASSWORD_WORDS = "pass passphrase passwd password pw pwd secret".split()
+PASSWORD_WORDS = [
+    *"pass passphrase passwd password pw pwd requirepass secret storepass".split(),
+    *("contraseña", "kennwort", "mot de passe", "passwort", "wachtwoord"),
+]
 SECRET_WORDS = [*PASSWORD_WORDS, *"apikey auth authorization bearer credential key token".split()]
 HARMLESS_WORDS = (
     "checksum commit digest dummy etag example fingerprint hash id integrity md5 placeholder public"
@@ -71,10 +74,37 @@ def _as_word(words: Sequence[str]) -> str:
 
 
 SECRET_NAME = _as_word(SECRET_WORDS)
-# How SQL, web clients and database clients take a password without naming it.
-PASSWORD_SYNTAX = (
-    r"""(?=[ m])(?: (?i:identified by) | (?:-u|--user) ["']?[\w.@-]++:|mysql[^\n]{0,40}? -p(?! ))"""
-)
+# What may follow a name and leave its meaning, as in DB_PASSWORD_PROD but not in PASSWORD_FILE.
+_QUALIFIERS = "b64 base dev hex live new old prod production staging string value".split()
+# A bare "key" with a number is just one of a map's keys.
+QUALIFIED = rf"(?:(?<!\b(?i:key))[_.-]?(?:\d++|{_any_of(_QUALIFIERS)}(?![a-z]))){{0,2}}"
+
+# What leads from a name to its value where a mere operator does not.
+_BRIDGES = {
+    "declared type": r"(?:\[\d*+\]|(?:: ?| )&?(?i:bytes|(?:secret)?str(?:ing)?)\??)[ \t]*+=",
+    "left arrow": r"[ \t]*+<-",
+    "name and value as members": r"""["']?,?\s++["']?value["']? ?[:=]""",
+    "name and value as elements": r"</\w++>\s*+<(?:string|value)>",
+    "last argument": r"""["'], ?(?=["'](?:$|[^"'\n]*+["'] ?\)))""",
+    "character data": r"><!\[CDATA\[",
+    "block of text": r": [|>][-+]?\r?\n",
+    "bold label": r":\*\*(?= )|\*\*:",
+    "next cell": r"[ \t]++\|(?= )",
+    "purpose": r" for(?: [\w.@-]++){1,3}?(?: is\b:?| was\b|:)",
+}
+BRIDGE = f"(?:{'|'.join(_BRIDGES.values())})"
+STRING_PREFIX = r"""[bru](?=["'])"""
+
+# How SQL and commands take a password without naming it.
+_UNNAMED_PASSWORDS = [
+    r" (?i:identified by) ",
+    r""" (?:-u|--user) ["']?[\w.@-]++:""",
+    r" login(?: -[^\n]{0,34}?)? -p ",
+    r"mysql[^\n]{0,40}? -p(?! )",
+    r"redis-cli[^\n]{0,34}? -a ",
+    r"sshpass -p ?",
+]
+PASSWORD_SYNTAX = f"(?=[ mrs])(?:{'|'.join(_UNNAMED_PASSWORDS)})"
 
 
 def feature_expressions(dictionary: Sequence[str] = DICTIONARY) -> dict[str, str]:
@@ -91,7 +121,9 @@ def feature_expressions(dictionary: Sequence[str] = DICTIONARY) -> dict[str, str
     def has(text: str, pattern: str) -> str:
         return f"int(regexp_like({text}, {sql_text(pattern)}))"
 
-    gap = r"""(?:\s+(?:is|was))?[\s"'`\\\]=:>(]*(?:(?:value=|Basic )["']?)?$"""
+    opening = rf"""(?:(?:value=|Basic |{STRING_PREFIX})["']?)?$"""
+    gap = rf"""{QUALIFIED}(?:{BRIDGE}|\s+(?:is|was))?[\s"'`\\\]=:>(]*{opening}"""
+    by_bridge = rf"|{SECRET_NAME}{QUALIFIED}{BRIDGE}\s*$"
     by_syntax = rf"""|{PASSWORD_SYNTAX}["']?$"""
     operator = r"""(?:[=:>"']|\s(?:is|was)\s|--[\w-]+\s)[\s"'`\\]*$"""
     in_url = has("found.before", r"://[^\s/:]*:$") + " * " + has("found.after", "^@")
@@ -115,7 +147,7 @@ def feature_expressions(dictionary: Sequence[str] = DICTIONARY) -> dict[str, str
         "named_password": has("found.before", _as_word(PASSWORD_WORDS) + gap + by_syntax),
         "named_harmless": has("found.before", _as_word(HARMLESS_WORDS) + gap),
         "in_url": in_url,
-        "assigned": has("found.before", operator + by_syntax),
+        "assigned": has("found.before", operator + by_bridge + by_syntax),
         "secret_nearby": has(nearby, SECRET_NAME),
         "harmless_nearby": has(nearby, _as_word(HARMLESS_WORDS)),
     }

@@ -54,6 +54,11 @@ LOOK_ALIKES = [
     'max_tokens=4096, sort_key: name, password: ****, "password": "Enter a new password"',
     "token = self[0]; pw = pw[:-1]; gcc -pedantic; mysql -p shop2; the password is lengthy",
     "token_url: https://login.example.invalid/oauth2/v1/token?version=2&lang=en",
+    'fields = ("user", "password", "email"); {"type": "password", "id2": 7}; password: str = None',
+    "PASSWORD_FILE=/run/secrets/db1 PASSWORD_MIN_LENGTH=12 key1=value1 token2 = tokens[2]",
+    "| password | string | required |\n**Password:** required\nThe password for us is optional.",
+    "- name: DB_PASSWORD\n  value: ${DB_PASSWORD}\n<key>password</key><string>required</string>",
+    "Das Passwort vergessen? Le mot de passe est obligatoire. You can login with ssh -p 2222 now.",
     f"A file starts with {KEY_BLOCK.format('BEGIN')}\n\nNothing else is needed\nhere, we hope.",
 ]
 # Forms that are not among those that the forest has learned from, with the length of the value.
@@ -79,6 +84,33 @@ UNSEEN_FORMS = [
     ('login.setPassword("{}");', 12),
     ('<add key="password" value="{}" />', 12),
     ("auth:\n  oauth2:\n    password:\n      {}\n", 12),
+    ('password: str = "{}"', 12),
+    ('const apiKey: string = "{}";', 20),
+    ('var password string = "{}"', 12),
+    ('char password[] = "{}";', 12),
+    ('password <- "{}"', 12),
+    ('password = b"{}"', 12),
+    ("define('DB_PASSWORD', '{}');", 12),
+    ('props.put("password", "{}");', 12),
+    ("- name: DB_PASSWORD\n  value: {}\n", 12),
+    ('{{"name": "API_TOKEN", "value": "{}"}}', 20),
+    ("<key>password</key>\n<string>{}</string>", 12),
+    ("<name>db.password</name><value>{}</value>", 12),
+    ("<password><![CDATA[{}]]></password>", 12),
+    ("password: |\n  {}\n", 12),
+    ("**Password:** {}\n", 12),
+    ("| password | {} |", 12),
+    ("The password for the server is {}.", 12),
+    ("DB_PASSWORD_PROD={}\n", 12),
+    ("SECRET_KEY_BASE={}\n", 32),
+    ("password1={}\n", 12),
+    ("sshpass -p {} ssh root@host", 12),
+    ("docker login -u bob -p {} registry", 12),
+    ("redis-cli -a {} ping", 12),
+    ("requirepass {}\n", 12),
+    ("Passwort: {}\n", 12),
+    ("mot de passe : {}\n", 12),
+    ("contraseña: {}\n", 12),
 ]
 
 
