@@ -6,45 +6,42 @@ and the query goes on only to the shards whose bound reaches it. On clustered ve
 shards however many there are; on vectors without any structure it is nearly all of them. For that
 case a task holds a whole rack of shards: a query is shuffled once to the rack, raises its floor
 from one tree to the next, and leaves with k rows for the rack instead of k for each shard.
+``shard_directory`` deals the vectors to the shards and directs the queries.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthwalk.llm.shard_map import MAX_RACK_SHARDS, STOPS, ShardMap, choose_pivots, locate, stops
+from hearthwalk.llm.shard_directory import (
+    MAX_PIVOTS,
+    MAX_SAMPLE_ENTRIES,
+    QUERY,
+    SAMPLE_PER_PIVOT,
+    IndexSizes,
+    build_directory,
+    meet_in_blocks,
+)
+from hearthwalk.llm.shard_map import MAX_RACK_SHARDS
 from hearthwalk.llm.texts import run_places
 from hearthwalk.llm.vantage_tree import VantageTree
 from hearthwalk.llm.vectors import is_finite, matrix_of
-from hearthwalk.operators.joins import lookup
 from hearthwalk.operators.ordering import top_k
 from hearthwalk.sources.scratch import release, stage, stage_and_measure
-from hearthwalk.sources.tables import small_table
 
 RELAXATION = 1.1
 # Unless their size is given, shards are as large as they can be without leaving a core idle.
 MIN_SHARD_ROWS, MAX_SHARD_ROWS = 1024, 8192
-# There is a pivot for this many vectors. Pivots are chosen from a sample that is eight times their
-# number, and that has no more than ``MAX_SAMPLE_ENTRIES`` numbers.
-ROWS_PER_PIVOT, MAX_PIVOTS, MAX_SAMPLE_ENTRIES = 64, 4096, 2**23
 # The vectors of a rack have at most this many numbers, unless a single shard has more.
 MAX_RACK_ENTRIES = 2**24
 
-_SAMPLE_PER_PIVOT = 8
-# A task takes about as many queries as its rack has rows, and at least this many for a shard's row.
-_QUERIES_PER_SHARD_ROW = 4
-_VECTORS_PER_STEP = 256
+_QUERIES_PER_STEP = 512
 _NO_ID = np.iinfo(np.int64).max
-_QUERY = ["query_id", "query_hash"]
-_ZONE = ["width", "stray", "pivot"]
-_LOCATION = "stray boolean, pivot bigint, angle double, length double"
 _FOUND = "query_id bigint, query_hash bigint, vec_id bigint, score double"
 
 
@@ -58,7 +55,8 @@ class NeighborIndex:
     because ties go to the smaller id.
 
     Unless ``rack_shards`` is given, racks are as large as ``MAX_RACK_ENTRIES`` allows while every
-    core still has one.
+    core still has one. ``max_pivots`` bounds one map of shards, and with it what the driver holds;
+    a table that needs many more gets a second level of maps.
     """
 
     def __init__(
@@ -67,11 +65,12 @@ class NeighborIndex:
         k: int,
         shard_rows: int | None = None,
         rack_shards: int | None = None,
+        max_pivots: int = MAX_PIVOTS,
     ) -> None:
         if rack_shards is not None and not 1 <= rack_shards <= MAX_RACK_SHARDS:
             raise ValueError(f"rack_shards must lie between 1 and {MAX_RACK_SHARDS}")
-        if k < 1 or (shard_rows is not None and shard_rows < 1):
-            raise ValueError("k and shard_rows must be at least 1")
+        if min(k, max_pivots) < 1 or (shard_rows is not None and shard_rows < 1):
+            raise ValueError("k, shard_rows and max_pivots must be at least 1")
         # A query does not find itself, so one more than k of equal vectors can be needed.
         contenders, found = stage_and_measure(
             top_k(_usable(vectors), ["embedding"], ["vec_id"], k + 1, "copy").drop("copy"),
@@ -79,21 +78,18 @@ class NeighborIndex:
             widest=F.max(F.size("embedding")),
         )
         per_core = math.ceil(found["rows"] / vectors.sparkSession.sparkContext.defaultParallelism)
-        self._k = k
-        self._shard_rows = shard_rows or min(max(per_core, MIN_SHARD_ROWS), MAX_SHARD_ROWS)
+        shard_rows = shard_rows or min(max(per_core, MIN_SHARD_ROWS), MAX_SHARD_ROWS)
         widest = found["widest"] or 1
-        fitting = min(per_core, MAX_RACK_ENTRIES // widest) // self._shard_rows
-        self._rack_shards = rack_shards or min(max(fitting, 1), MAX_RACK_SHARDS)
-        pivots = _pivots(contenders, found["rows"], widest)
-        location = _by_width(lambda width, matrix: locate(matrix, pivots(width)), _LOCATION)
-        located = contenders.withColumns({"width": F.size("embedding"), "location": location})
-        located = stage(located.select("vec_id", "embedding", "width", "location.*"))
-        self._maps: dict[int, ShardMap] = {}
-        rows = self._dealt_to_shards(located, pivots)
+        fitting = min(per_core, MAX_RACK_ENTRIES // widest) // shard_rows
+        rack_shards = rack_shards or min(max(fitting, 1), MAX_RACK_SHARDS)
+        max_pivots = min(max(MAX_SAMPLE_ENTRIES // (SAMPLE_PER_PIVOT * widest), 1), max_pivots)
+        self._k, self._sizes = k, IndexSizes(found["rows"], max_pivots, shard_rows, rack_shards)
+        self._directory = build_directory(contenders, self._sizes)
+        release(contenders)
+        rows = self._directory.dealt
         stored = f"{rows.schema.toDDL()}, place bigint, fork array<double>"
         self._trees = stage(rows.groupBy("shard").applyInArrow(_build_tree, stored))
-        release(contenders)
-        release(located)
+        self._directory.release_vectors()
 
     def search(self, queries: DataFrame, relaxation: float = RELAXATION) -> DataFrame:
         """(query_id, rank, vec_id, score): each query's ``k`` vectors of the largest inner product.
@@ -103,9 +99,9 @@ class NeighborIndex:
         equal scores go to the smaller id. A query never finds its own id, nor a vector of another
         length, and gets fewer than ``k`` rows if there are no more.
         """
-        at_home, onward = self._first_leg(queries, relaxation)
+        _, at_home, onward = self._first_leg(queries, relaxation)
         found = at_home.unionByName(self._visit(onward, relaxation))
-        best = top_k(found, _QUERY, [F.desc("score"), "vec_id"], self._k, "rank")
+        best = top_k(found, QUERY, [F.desc("score"), "vec_id"], self._k, "rank")
         return best.select("query_id", "rank", "vec_id", "score")
 
     def routes(self, queries: DataFrame, relaxation: float = RELAXATION) -> DataFrame:
@@ -113,96 +109,42 @@ class NeighborIndex:
 
         A query is shuffled once to its first shard, and once to each rack of the others.
         """
-        onward = self._first_leg(queries, relaxation)[1]
+        outward, _, onward = self._first_leg(queries, relaxation)
+        rack_shards = self._sizes.rack_shards
         return (
-            onward.selectExpr("query_id", "inline(concat(first_stop, stops))")
-            .selectExpr("*", f"explode(sequence(0, {self._rack_shards - 1})) AS place")
+            outward.unionByName(onward)
+            .select("query_id", F.inline("stops"))
+            .selectExpr("*", f"explode(sequence(0, {rack_shards - 1})) AS place")
             .where("getbit(shards, place) = 1")
-            .selectExpr("query_id", f"rack * {self._rack_shards} + place AS shard", "rack")
+            .selectExpr("query_id", f"rack * {rack_shards} + place AS shard", "rack")
         )
 
-    def _dealt_to_shards(
-        self, located: DataFrame, pivots: Callable[[int], np.ndarray]
-    ) -> DataFrame:
-        """Measure the zones, of which a pivot has two, and add each vector's ``shard``."""
-        zones = located.groupBy(_ZONE).agg(
-            F.count("*").alias("rows"),
-            F.min("angle").alias("nearest"),
-            F.max("angle").alias("farthest"),
-            F.min("length").alias("shortest"),
-            F.max("length").alias("longest"),
-            F.avg(F.col("length") * F.cos("angle")).alias("reach"),
-        )
-        places, shards = [], 0
-        for width, own in groupby(sorted(zones.collect()), lambda zone: zone.width):
-            own = list(own)
-            layout = ShardMap(pivots(width), [z.asDict() for z in own], shards, self._shard_rows)
-            places += [(*zone[:4], int(start)) for zone, start in zip(own, layout.starts)]
-            self._maps[width], shards = layout, layout.end_shard
-        if not places:
-            return located.selectExpr("0L AS shard", "vec_id", "embedding")
-        schema = "width int, stray boolean, pivot bigint, rows bigint, start bigint"
-        places = F.broadcast(small_table(located.sparkSession, places, schema))
-        shard = f"(start + pmod(xxhash64(vec_id, embedding), rows)) div {self._shard_rows} AS shard"
-        return located.join(places, _ZONE).selectExpr(shard, "vec_id", "embedding")
-
-    def _first_leg(self, queries: DataFrame, relaxation: float) -> tuple[DataFrame, DataFrame]:
-        """What the queries find at ``home``, and they with their ``floor`` and other ``stops``."""
+    def _first_leg(self, queries: DataFrame, relaxation: float) -> tuple[DataFrame, ...]:
+        """The queries bound for ``home``, what they find there, and they with their other stops."""
         if relaxation < 1:
             raise ValueError("relaxation must be at least 1")
-        maps, rack_shards = self._maps, self._rack_shards
-
-        def home(width: int, matrix: np.ndarray) -> pa.Array:
-            return pa.array(maps[width].home_shards(matrix))
-
-        def further(
-            width: int, matrix: np.ndarray, floors: np.ndarray, homes: np.ndarray
-        ) -> pa.Array:
-            asking, shards = maps[width].hopeful_shards(matrix, floors, relaxation)
-            away = shards != homes[asking]
-            return stops(len(matrix), asking[away], shards[away], rack_shards)
-
+        keys = "vec_id AS query_id", "xxhash64(embedding) AS query_hash"
+        homed = stage(self._directory.with_homes(_usable(queries).selectExpr(*keys, "embedding")))
+        rack_shards, no_floor = self._sizes.rack_shards, F.lit(-math.inf)
         first_stop = f"""array(named_struct(
             'rack', home div {rack_shards}, 'shards', shiftleft(1L, int(home % {rack_shards}))))"""
-        starting = stage(
-            _usable(queries)
-            .where(F.size("embedding").isin(list(maps)))
-            .selectExpr("vec_id AS query_id", "xxhash64(embedding) AS query_hash", "embedding")
-            .withColumns({"floor": F.lit(-math.inf), "home": _by_width(home, "bigint")})
-            .withColumn("stops", F.expr(first_stop))
-        )
-        at_home = stage(self._visit(starting, relaxation))
-        kth = F.when(F.count("*") == self._k, F.min("score")).alias("kth")
-        onward = (
-            starting.join(at_home.groupBy(_QUERY).agg(kth), _QUERY, "left")
-            .withColumns({"floor": F.coalesce("kth", "floor"), "first_stop": F.col("stops")})
-            .withColumn("stops", _by_width(further, STOPS, "floor", "home"))
-        )
-        return at_home, stage(onward)
+        outward = homed.withColumns({"floor": no_floor, "stops": F.expr(first_stop)})
+        at_home = stage(self._visit(outward, relaxation))
+        kth = F.when(F.count("*") == self._k, F.min("score")).alias("floor")
+        onward = homed.join(at_home.groupBy(QUERY).agg(kth), QUERY, "left")
+        onward = onward.withColumn("floor", F.coalesce("floor", no_floor))
+        return outward, at_home, stage(self._directory.with_stops(onward, relaxation))
 
     def _visit(self, queries: DataFrame, relaxation: float) -> DataFrame:
-        """The best that staged ``queries`` find above their ``floor`` at each of their ``stops``.
-
-        A rack with very many visitors is copied to one task for each block of them.
-        """
-        k, rack_shards = self._k, self._rack_shards
-        block_rows = max(rack_shards, _QUERIES_PER_SHARD_ROW) * self._shard_rows
+        """The best that staged ``queries`` find above their ``floor`` at each of their stops."""
+        k, rack_shards = self._k, self._sizes.rack_shards
 
         def search(rack: pa.Table, block: pa.Table) -> pa.Table:
             return _search_rack(rack, block, k, relaxation, rack_shards)
 
         racks = self._trees.withColumn("rack", F.expr(f"shard div {rack_shards}"))
-        visits = queries.select(*_QUERY, "embedding", "floor", F.inline("stops"))
-        blocks = stage(visits.groupBy("rack").agg(F.ceil(F.count("*") / block_rows).alias("n")))
-        racks, visits = (
-            lookup(rows, blocks, ["rack"]).selectExpr("* EXCEPT (n)", f"{block} AS block")
-            for rows, block in [
-                (racks, "explode(sequence(0L, n - 1))"),
-                (visits, "pmod(xxhash64(query_id, query_hash), n)"),
-            ]
-        )
-        cells = racks.groupBy("rack", "block").cogroup(visits.groupBy("rack", "block"))
-        return cells.applyInArrow(search, _FOUND)
+        visits = queries.select(*QUERY, "embedding", "floor", F.inline("stops"))
+        return meet_in_blocks(racks, visits, "rack", self._sizes, search, _FOUND)
 
 
 def nearest_neighbors(
@@ -239,36 +181,6 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where("vec_id IS NOT NULL AND exists(embedding, x -> x != 0)").distinct()
 
 
-def _pivots(vectors: DataFrame, rows: int, widest: int) -> Callable[[int], np.ndarray]:
-    """The pivots for each length of vector. One that the sample misses gets its first axis."""
-    wanted = _SAMPLE_PER_PIVOT * min(math.ceil(rows / ROWS_PER_PIVOT), MAX_PIVOTS)
-    size = max(min(wanted, MAX_SAMPLE_ENTRIES // widest), 1)
-    draw = F.xxhash64(F.lit("pivots"), "vec_id", "embedding")
-    # Thinning first keeps the tasks from each sending a full sample.
-    thinned = vectors.where(F.pmod(draw, F.lit(max(rows // (2 * size), 1))) == 0)
-    sample = thinned.orderBy(draw).limit(size).toArrow()["embedding"].combine_chunks()
-    widths, chosen = sample.value_lengths().to_numpy(), {}
-    for width in np.unique(widths).tolist():
-        own = matrix_of(sample.filter(widths == width))
-        chosen[width] = choose_pivots(own, math.ceil(len(own) / _SAMPLE_PER_PIVOT))
-    return lambda width: chosen[width] if width in chosen else np.eye(1, width)
-
-
-def _by_width(kernel: Callable[..., pa.Array], result_type: str, *columns: str) -> Column:
-    """What ``kernel`` gives for (width, matrix, *columns) of a few equally long embeddings."""
-
-    def over_batch(embeddings: pa.Array, *others: pa.Array) -> pa.Array:
-        widths, results = embeddings.value_lengths().to_numpy(), []
-        for width in np.unique(widths).tolist():
-            alike = np.flatnonzero(widths == width)
-            for rows in np.array_split(alike, math.ceil(len(alike) / _VECTORS_PER_STEP)):
-                values = (other.take(rows).to_numpy() for other in others)
-                results.append(kernel(width, matrix_of(embeddings.take(rows)), *values))
-        return pa.concat_arrays(results).take(widths.argsort(kind="stable").argsort())
-
-    return F.arrow_udf(over_batch, result_type)("embedding", *columns)
-
-
 def _build_tree(shard: pa.Table) -> pa.Table:
     """The shard's rows with their ``place`` in its tree. The first few also carry a ``fork``."""
     ids, vectors = shard["vec_id"].to_numpy(), matrix_of(shard["embedding"])
@@ -291,7 +203,7 @@ def _search_rack(
     """Each query's best ``k`` in those trees of the ``rack`` that its ``shards`` name."""
     query_ids, wanted = block["query_id"].to_numpy(), block["shards"].to_numpy()
     embeddings, shards = block["embedding"].combine_chunks(), rack["shard"].to_numpy()
-    best, step = _BestSoFar(block["floor"].to_numpy(), k), 2 * _VECTORS_PER_STEP
+    best, step = _BestSoFar(block["floor"].to_numpy(), k), _QUERIES_PER_STEP
     for shard in np.unique(shards):
         visitors = np.flatnonzero(wanted & (1 << shard % rack_shards))
         if not len(visitors):

@@ -1,4 +1,4 @@
-"""The top level of the neighbour index: which vectors share a shard, and which a query can skip.
+"""A map of the neighbour index: which vectors share a shard, and which a query can skip.
 
 It is one node with many vantage points, the pivots. A vector belongs to the pivot at the least
 angle from it, as one of its near vectors or as a stray. Such a zone's measured range of angles and
@@ -23,6 +23,8 @@ STRAY_ANGLE = math.pi / 4
 # A query's shards in one rack are the bits of one number.
 MAX_RACK_SHARDS = 32
 STOPS = "array<struct<rack: bigint, shards: bigint>>"
+LOCATION = "stray boolean, pivot bigint, angle double, length double"
+HOME = "promise double, home bigint"
 
 # Rounding must not decide what is skipped. An arc cosine turns an error of 1e-16 into 1e-8.
 _ANGLE_SLACK, _COSINE_SLACK = 1e-6, 1e-12
@@ -74,10 +76,22 @@ class ShardMap:
         self._middle_shards = (bounds[:-1] + bounds[1:] - 1) // 2 // shard_rows
         self.end_shard = math.ceil(bounds[-1] / shard_rows)
 
-    def home_shards(self, queries: np.ndarray) -> np.ndarray:
-        """For each query, the shard with the zone that promises it the largest products."""
-        promise = self._cosines(polar(queries)[0]) * self._zones["reach"]
-        return self._middle_shards[promise.argmax(axis=1)]
+    def homes(self, queries: np.ndarray) -> pa.StructArray:
+        """Each query's ``HOME``: the shard with the zone that promises it the largest products."""
+        promises = self._cosines(polar(queries)[0]) * self._zones["reach"]
+        homes = self._middle_shards[promises.argmax(axis=1)]
+        return structs(promise=promises.max(axis=1), home=homes)
+
+    def likely_shards(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted (query, shard) pairs for the most promising zone and those of the nearest pivot.
+
+        A coarse zone's promise says little about the few vectors that are very close to a query.
+        These share its nearest pivot, even if only as strays.
+        """
+        cosines = self._cosines(polar(queries)[0])
+        likely = cosines == cosines.max(axis=1, keepdims=True)
+        likely[np.arange(len(queries)), (cosines * self._zones["reach"]).argmax(axis=1)] = True
+        return self._shards_of(likely)
 
     def hopeful_shards(
         self, queries: np.ndarray, floors: np.ndarray, relaxation: float
@@ -92,11 +106,14 @@ class ShardMap:
         at_least += (relaxation - 1) * np.minimum(at_least, 2 * zones["farthest"])
         cosines = np.cos(np.clip(at_least, 0, math.pi)) + _COSINE_SLACK
         at_most = cosines * np.where(cosines > 0, zones["longest"], zones["shortest"])
-        asking, hopeful = np.nonzero(at_most >= (floors / lengths)[:, None])
+        return self._shards_of(at_most >= (floors / lengths)[:, None])
 
-        counts = self._shard_counts[hopeful]
+    def _shards_of(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted (query, shard) pairs from a matrix that marks the zones ``chosen`` for a query."""
+        asking, zones = np.nonzero(chosen)
+        counts = self._shard_counts[zones]
         asking = np.repeat(asking, counts)
-        shards = np.repeat(self._first_shards[hopeful], counts) + run_places(counts)
+        shards = np.repeat(self._first_shards[zones], counts) + run_places(counts)
         new = (np.diff(asking, prepend=-1) != 0) | (np.diff(shards, prepend=-1) != 0)
         return asking[new], shards[new]
 

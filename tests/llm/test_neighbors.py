@@ -3,10 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hearthwalk.llm import queries
 from hearthwalk.llm.neighbors import RELAXATION, NeighborIndex, measure_recall, nearest_neighbors
+from hearthwalk.llm.shard_directory import IndexSizes, meet_in_blocks
 from hearthwalk.llm.vantage_tree import VantageTree
 from tests.comparison import assert_rows
 from tests.llm.corpus import sample_rows, table
@@ -145,6 +147,55 @@ def test_ties_and_lengths_that_share_a_rack(large):
     assert_rows(found, list(plain_neighbors(rows, rows, 7)))
 
 
+def topics(count, width=16):
+    """Each topic has eight tight clusters of a hundred vectors."""
+    random = np.random.default_rng(count)
+    points = random.normal(size=(count, width))
+    for copies, spread in [(8, 0.3), (100, 0.02)]:
+        points = np.repeat(points, copies, axis=0)
+        points += spread * random.normal(size=points.shape)
+    points = random.permutation(points / np.linalg.norm(points, axis=1, keepdims=True))
+    return points.astype("float32").astype(float)
+
+
+@pytest.mark.parametrize("count", [16, 32])
+def test_with_more_clusters_than_one_map_has_pivots_a_query_still_visits_a_few_shards(large, count):
+    points = topics(count)
+    vectors = table(large, list(enumerate(points.tolist())), VECTORS)
+    index = NeighborIndex(vectors, 20, shard_rows=200, rack_shards=4, max_pivots=48)
+    asking, asked = vectors.where("vec_id % 100 = 0"), np.arange(0, len(points), 100)
+    found = set(index.search(asking).select("query_id", "vec_id").collect())
+    assert len(found & true_pairs(points, asked, 20)) >= 0.99 * 20 * len(asked)
+    # There are 64 and 128 shards.
+    assert index.routes(asking).count() / len(asked) < 2.5
+
+
+def test_two_levels_of_maps_are_exact_with_ties_copies_and_rare_lengths(large):
+    grid = np.random.default_rng(0).integers(-6, 7, size=(3500, 3)).astype(float)
+    rows = [(n, vector.tolist()) for n, vector in enumerate(grid) if vector.any()]
+    rows += [(10_000 + n, [6.0, 6.0, 6.0]) for n in range(1500)]
+    rows += [(-50, [1.0, 2.0]), (-51, [-3.0, 1.0]), (-100, [1.0])]
+    vectors = table(large, rows, VECTORS)
+    asking = [row for row in rows if row[0] % 50 == 0] + [(7, [1.0] * 4)]
+    index = NeighborIndex(vectors, 5, shard_rows=60, rack_shards=3, max_pivots=10)
+    found = index.search(table(large, asking, VECTORS), 1)
+    assert_rows(found, list(plain_neighbors(rows, asking, 5)))
+
+
+def test_the_visitors_of_a_hot_key_meet_its_host_in_bounded_blocks(spark):
+    hosts = spark.sql("SELECT explode(array(0L, 1L)) AS rack")
+    visitors = spark.range(3000).selectExpr("id", "greatest(id - 2997, 0) AS rack")
+
+    def count(host, block):
+        return pa.table({"hosts": [len(host)], "visitors": [len(block)]})
+
+    sizes = IndexSizes(rows=3000, max_pivots=1, shard_rows=25, rack_shards=4)
+    met = meet_in_blocks(hosts, visitors, "rack", sizes, count, "hosts long, visitors long")
+    lonely, *hosted = sorted(met.collect())
+    assert lonely == (0, 1) and sum(row.hosts * row.visitors for row in hosted) == 2999
+    assert hosted[-1].visitors < 1.5 * sizes.block_rows
+
+
 def test_a_search_builds_no_tree(spark, monkeypatch):
     points = clustered(3)
     vectors = table(spark, list(enumerate(points.tolist())), VECTORS)
