@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -23,6 +23,7 @@ from hearthwalk.llm.chebyshev import TOLERANCE, largest_eigenpairs
 from hearthwalk.llm.texts import lists, slices, utf8
 from hearthwalk.llm.vectors import is_finite, matrix_of
 from hearthwalk.sources.scratch import release, stage
+from hearthwalk.sources.tables import small_table
 
 # An axis with less than this share of the first one's variance is rounding noise.
 MIN_VARIANCE_SHARE = 1e-11
@@ -38,6 +39,10 @@ _MIN_TASK_BYTES = 2**24
 # No task, and not the driver either, adds up many more partial sums than this.
 _SUMS_PER_TASK = 64
 _RUNS = pa.schema({"width": "int32", "entry": "string", "rows": "int32", "run": "binary"})
+_SAVED = (
+    "rows bigint, mean array<double>, axes array<double>, variances array<double>,"
+    " total_variance double, identity_error double, passes int"
+)
 
 
 @dataclass(frozen=True)
@@ -56,6 +61,18 @@ class Whitening:
     identity_error: float = 0.0
     passes: int = 0
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Whitening:
+        """The fit that ``save`` wrote to ``folder``, bit for bit."""
+        rows, mean, axes, variances, *rest = spark.read.schema(_SAVED).parquet(folder).first()
+        axes = np.reshape(axes, (len(mean), len(variances)))
+        return cls(rows, np.array(mean), axes, np.array(variances), *rest)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the fit to a new Parquet ``folder``, so that later vectors get the same axes."""
+        flat = (part.ravel().tolist() if np.ndim(part) else part for part in astuple(self))
+        small_table(spark, [tuple(flat)], _SAVED).write.parquet(folder)
+
     @property
     def explained(self) -> list[float]:
         """Each axis's share of the total variance."""

@@ -1,13 +1,15 @@
 """The filtered iteration against a dense eigensolver, and the whitened values against NumPy."""
 
 import math
+from dataclasses import astuple
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from hearthwalk.llm import queries, whitening
 from hearthwalk.llm.chebyshev import largest_eigenpairs
-from hearthwalk.llm.whitening import fit_whitening
+from hearthwalk.llm.whitening import Whitening, fit_whitening
 from tests.llm.corpus import sample_rows, table
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -114,6 +116,17 @@ def test_unusable_vectors_are_passed_over_and_axes_without_variance_left_out(spa
     assert len(found) == 10 and all(values == expected[vec_id] for vec_id, values in found)
 
 
+@pytest.mark.parametrize("count", [0, 1, 30])
+def test_a_saved_fit_comes_back_bit_for_bit_and_is_never_overwritten(spark, tmp_path, count):
+    points = np.random.default_rng(0).normal(size=(count, 5))
+    fitted = fit_whitening(table(spark, list(enumerate(points.tolist())), VECTORS), 2)
+    fitted.save(spark, f"{tmp_path}/fit")
+    loaded = Whitening.load(spark, f"{tmp_path}/fit")
+    assert all(map(np.array_equal, astuple(loaded), astuple(fitted)))
+    with pytest.raises(AnalysisException, match="already exists"):
+        loaded.save(spark, f"{tmp_path}/fit")
+
+
 def test_batches_that_need_different_precision_all_keep_theirs(spark):
     points = np.random.default_rng(0).integers(-9, 9, size=(3, 20, 3)) * [[[1]], [[0.5]], [[0.1]]]
     schema = "vec_id long, embedding array<double>"
