@@ -85,6 +85,20 @@ def repair_conversations(
     return _repair_short(short, planner, page_rows).unionByName(repaired)
 
 
+def repaired_turns(pages: DataFrame) -> DataFrame:
+    """Repaired ``pages`` as (conv_id, turn, role, text) rows, numbered from 0 without gaps.
+
+    A conversation of which nothing is left has no rows. A long one is numbered by a running sum of
+    its pages' sizes, so it stays spread over many tasks.
+    """
+    pages, size = pages.select("conv_id", "page", "whole", "turns"), F.size("turns").cast("bigint")
+    whole = pages.where("whole").withColumn("so_far", size)
+    parts = running_sum(pages.where("NOT whole"), ["conv_id"], ["page"], size, "so_far")
+    earlier = (F.col("so_far") - size).alias("earlier")
+    turns = whole.unionByName(parts).select("conv_id", earlier, F.posexplode("turns"))
+    return turns.selectExpr("conv_id", "earlier + pos AS turn", "col.*")
+
+
 def count_repairs(pages: DataFrame) -> DataFrame:
     """The ``COUNTS`` of each conversation, added up from its repaired ``pages``."""
     return pages.groupBy("conv_id").agg(*(F.try_sum(name).alias(name) for name in COUNTS))

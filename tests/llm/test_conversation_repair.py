@@ -6,11 +6,16 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from hearthwalk.llm.conversation_repair import audit_repairs, count_repairs, repair_conversations
+from hearthwalk.llm.conversation_repair import (
+    audit_repairs,
+    count_repairs,
+    repair_conversations,
+    repaired_turns,
+)
 from hearthwalk.llm.edit_search import END, START, EditCosts, Search, cost_of
 from tests.comparison import assert_rows, executed_plan
 from tests.llm.corpus import table
-from tests.llm.plain_repair import plain_audit, tabulate_edits, try_all_edits
+from tests.llm.plain_repair import apply_edits, plain_audit, tabulate_edits, try_all_edits
 
 TURNS = "conv_id long, turn long, role string, text string"
 # With the usual costs a deletion always beats an insertion, so the others make insertions cheap.
@@ -84,6 +89,20 @@ def test_pages_are_repaired_as_their_whole_conversation_would_be(large, costs, p
     assert_rows(count_repairs(pages), [audit[:-2] for audit in expected])
 
 
+def test_repaired_turns_are_numbered_without_gaps_across_pages(large):
+    draw, costs = random.Random(1), COSTS[1]
+    sizes = {None: 60, 1: 3, 2: 8, 3: 9, 4: 30}
+    said = {conv_id: [row[2:] for row in garbled(draw, 0, size)] for conv_id, size in sizes.items()}
+    said |= {5: [("user", " ")] * 20, 6: [("user", "So?"), *[("user", "")] * 20, ("agent", "So.")]}
+    rows = [(conv_id, n, *turn) for conv_id, own in said.items() for n, turn in enumerate(own)]
+    expected = [
+        (conv_id, n, *turn)
+        for conv_id, own in said.items()
+        for n, turn in enumerate(apply_edits(own, tabulate_edits(own, costs)[1]))
+    ]
+    assert_rows(repaired_turns(repair_conversations(table(large, rows, TURNS), costs, 8)), expected)
+
+
 def test_an_endless_conversation_on_one_turn_is_spread_over_tasks(large):
     rows = [(1, 0, ROLES[n % 2], f"{n % 2500}.") for n in range(4000)]
     pages = repair_conversations(table(large, rows, TURNS))
