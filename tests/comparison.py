@@ -77,6 +77,14 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def session_with(spark: SparkSession, settings: dict[str, object]) -> SparkSession:
+    """A session of its own with the given ``settings``, which broadcasts only when told to."""
+    session = spark.newSession()
+    for key, value in {"spark.sql.autoBroadcastJoinThreshold": -1, **settings}.items():
+        session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def staging_at_most(spark: SparkSession, rows: int) -> Iterator[None]:
     """Require that no table staged inside the block has more than ``rows`` rows."""
