@@ -83,3 +83,7 @@ def test_a_wave_leaves_no_shuffle_files_behind(spark, configure):
 
 def test_the_recommendation_job_keeps_no_walkers(spark, tmp_path):
     assert_walkers_are_not_kept(spark, tmp_path, "recommend_job")
+
+
+def test_long_lists_keep_no_walkers(spark, tmp_path):
+    assert_walkers_are_not_kept(spark, tmp_path, "keep_long_lists")
