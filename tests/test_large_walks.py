@@ -87,3 +87,18 @@ def test_the_recommendation_job_keeps_no_walkers(spark, tmp_path):
 
 def test_long_lists_keep_no_walkers(spark, tmp_path):
     assert_walkers_are_not_kept(spark, tmp_path, "keep_long_lists")
+
+
+def test_the_nightly_run_stores_one_wave_of_walkers_at_a_time(spark, tmp_path, monkeypatch):
+    night, folder, stored = named_queries()["nightly_run"], write_site(tmp_path), []
+
+    def counting(rows):
+        staged = stage(rows)
+        stored.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(walks, "stage", counting)
+    cramped = session_with(spark, {BROADCAST_LIMIT: 0, WAVE_ROWS: WALKERS // 2})
+    rows = night(cramped, folder, SHORT).collect()
+    assert rows and max(stored) < sum(stored) == WALKERS
+    assert_rows(night(spark, folder, SHORT), rows)
