@@ -102,3 +102,7 @@ def test_the_nightly_run_stores_one_wave_of_walkers_at_a_time(spark, tmp_path, m
     rows = night(cramped, folder, SHORT).collect()
     assert rows and max(stored) < sum(stored) == WALKERS
     assert_rows(night(spark, folder, SHORT), rows)
+
+
+def test_the_backtest_keeps_no_walkers(spark, tmp_path):
+    assert_walkers_are_not_kept(spark, tmp_path, "backtest_lists")
