@@ -106,3 +106,7 @@ def test_the_nightly_run_stores_one_wave_of_walkers_at_a_time(spark, tmp_path, m
 
 def test_the_backtest_keeps_no_walkers(spark, tmp_path):
     assert_walkers_are_not_kept(spark, tmp_path, "backtest_lists")
+
+
+def test_the_traffic_by_step_keeps_no_walkers(spark, tmp_path):
+    assert_walkers_are_not_kept(spark, tmp_path, "random_walks")
