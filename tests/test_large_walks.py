@@ -114,3 +114,7 @@ def test_the_traffic_by_step_keeps_no_walkers(spark, tmp_path):
 
 def test_visit_counts_keep_no_walkers(spark, tmp_path):
     assert_walkers_are_not_kept(spark, tmp_path, "visit_counts")
+
+
+def test_replayable_walks_keep_no_walkers(spark, tmp_path):
+    assert_walkers_are_not_kept(spark, tmp_path, "replayable_walks")
