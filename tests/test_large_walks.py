@@ -122,3 +122,7 @@ def test_replayable_walks_keep_no_walkers(spark, tmp_path):
 
 def test_top_items_keep_no_walkers(spark, tmp_path):
     assert_walkers_are_not_kept(spark, tmp_path, "top_k_items")
+
+
+def test_list_reasons_keep_no_walkers(spark, tmp_path):
+    assert_walkers_are_not_kept(spark, tmp_path, "list_reasons")
