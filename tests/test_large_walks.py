@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyarrow.dataset import dataset
 
+from hearthwalk.jobs.backtest import _lists_by_effort
 from hearthwalk.operators import walks
 from hearthwalk.operators.graph import WeightAxis
 from hearthwalk.operators.joins import BROADCAST_LIMIT
@@ -15,11 +16,12 @@ from hearthwalk.operators.waves import WAVE_ROWS, in_waves
 from hearthwalk.plans import named_queries
 from hearthwalk.sources.scratch import new_folder, scope, stage
 from tests.builders import CONFIG, click, edges, model, session, write_tables
-from tests.comparison import assert_rows, executed_plan, session_with
+from tests.comparison import assert_rows, executed_plan, session_with, staging_at_most
 
 CLIENTS = [f"u{n}" for n in range(8)]
 SHORT = replace(CONFIG, walk_steps=5, top_k=4, min_items=2)
 WALKERS = len(CLIENTS) * SHORT.walks_per_client
+CHAIN = {(client, f"i{n + k}"): 1000 + k for n, client in enumerate(CLIENTS) for k in range(5)}
 
 
 def write_site(folder):
@@ -126,3 +128,12 @@ def test_top_items_keep_no_walkers(spark, tmp_path):
 
 def test_list_reasons_keep_no_walkers(spark, tmp_path):
     assert_walkers_are_not_kept(spark, tmp_path, "list_reasons")
+
+
+def test_lists_for_every_effort_keep_no_walkers(spark):
+    efforts = [(2, 100), (5, 300)]
+    cramped = session_with(spark, {BROADCAST_LIMIT: 0, WAVE_ROWS: WALKERS // 2})
+    with staging_at_most(cramped, WALKERS // 8):
+        rows = _lists_by_effort(edges(cramped, CHAIN), None, SHORT, efforts).collect()
+    assert len(rows) == len(CLIENTS) * len(efforts)
+    assert_rows(_lists_by_effort(edges(spark, CHAIN), None, SHORT, efforts), rows)
