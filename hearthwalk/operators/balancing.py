@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import cycle
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthwalk.config import RunConfig
 from hearthwalk.operators.clickstream import PAIR
-from hearthwalk.operators.joins import lookup
+from hearthwalk.operators.joins import lookup_bytes, sized_lookup
 from hearthwalk.operators.ordering import top_k
 from hearthwalk.operators.recommend import keep_long_lists
-from hearthwalk.sources.scratch import release, stage_and_measure
+from hearthwalk.operators.waves import wave_count
+from hearthwalk.sources.scratch import release, short_lived_shuffles, stage, stage_and_measure
 
 PLACES_PER_HOME = 50
 
+# Optional columns of a candidate: how many places its client and its home have given out already.
+_TAKEN = {"client_id": "_client_taken", "item_id": "_item_taken"}
+
+# A band may hold this many times the candidates before it, as ever fewer of them find free places.
+_BAND_GROWTH = 4
+
 
 def balanced_lists(
     counts: DataFrame, config: RunConfig, places_per_home: int = PLACES_PER_HOME
@@ -26,8 +34,7 @@ def balanced_lists(
     by the earlier visit and by the ids. A list that ends up too short is dropped, and its places
     are not given out again. ``item_lists`` counts the remaining lists that have the home.
     """
-    priority = F.struct((-F.col("visits")).alias("rarity"), "first_seen", *PAIR)
-    accepted = share_out(counts.withColumn("priority", priority), config.top_k, places_per_home)
+    accepted = _share_in_bands(counts, config.top_k, places_per_home)
     ranked = top_k(accepted, ["client_id"], ["priority"], config.top_k, "list_rank")
     item_lists = F.count("*").over(Window.partitionBy("item_id")).alias("item_lists")
     return keep_long_lists(ranked, ["client_id"], config.min_items).select(
@@ -46,14 +53,73 @@ def share_out(candidates: DataFrame, per_client: int, per_item: int) -> DataFram
     places = {"client_id": per_client, "item_id": per_item}
     if min(places.values()) < 1:
         raise ValueError("clients and homes need at least one place each")
+
+    def free(side: str) -> Column:
+        taken = F.col(_TAKEN[side]) if _TAKEN[side] in candidates.columns else F.lit(0)
+        return places[side] - taken
+
+    def first(rows: DataFrame, side: str) -> DataFrame:
+        numbered = top_k(rows, [side], ["priority"], places[side], "_place")
+        return numbered.where(F.col("_place") <= free(side))
+
     remaining, before = stage_and_measure(candidates, rows=F.count("*"))
     for proposer, judge in cycle([PAIR, PAIR[::-1]]):
-        proposals = top_k(remaining, [proposer], ["priority"], places[proposer], "_place")
-        filling = top_k(proposals, [judge], ["priority"], places[judge], "_place")
-        lasts = filling.where(F.col("_place") == places[judge]).selectExpr(judge, "priority _last")
-        hopeful = lookup(remaining, lasts, [judge], "left").where("(priority > _last) IS NOT TRUE")
-        hopeful, after = stage_and_measure(hopeful.drop("_last"), rows=F.count("*"))
+        proposals = first(remaining, proposer)
+        filling = first(proposals, judge).where(F.col("_place") == free(judge))
+        lasts, found = stage_and_measure(
+            filling.selectExpr(judge, "priority _last"),
+            size=F.sum(lookup_bytes(judge) + F.octet_length(F.col("_last").cast("string"))),
+        )
+        judged = sized_lookup(remaining, lasts, found["size"] or 0, [judge], "left")
+        hopeful = judged.where("(priority > _last) IS NOT TRUE").drop("_last")
+        hopeful, after = stage_and_measure(hopeful, rows=F.count("*"))
+        release(lasts)
         if after == before:
-            return proposals.drop("_place")
+            release(hopeful)
+            return proposals.drop("_place", *_TAKEN.values())
         release(remaining)
         remaining, before = hopeful, after
+
+
+def _share_in_bands(counts: DataFrame, per_client: int, per_item: int) -> DataFrame:
+    """What ``share_out`` makes of all ``counts``, from one band of visit counts after another.
+
+    Later candidates cannot displace earlier ones, so each band shares out the places that are
+    left. Most candidates have few visits and find their client or home full: they are read once,
+    and take part in no round.
+    """
+    priority = F.struct((-F.col("visits")).alias("rarity"), "first_seen", *PAIR)
+    with short_lived_shuffles(counts.sparkSession):
+        counts, accepted = stage(counts), []
+        for fewest, most in _bands(counts):
+            band = counts.where(F.col("visits").between(fewest, most))
+            if accepted:
+                so_far = reduce(DataFrame.unionByName, accepted)
+                band = _with_free_places(band, so_far, "item_id", per_item)
+                band = _with_free_places(band, so_far, "client_id", per_client)
+            queue = band.withColumn("priority", priority)
+            accepted.append(stage(share_out(queue, per_client, per_item)))
+    release(counts)
+    return reduce(DataFrame.unionByName, accepted)
+
+
+def _bands(counts: DataFrame) -> list[tuple[int, int]]:
+    """(fewest, most) visits of each band, best first. No count exceeds one client's steps."""
+    bands, earlier, rows = [], 0, 0
+    for visits, count in sorted(counts.groupBy("visits").count().collect(), reverse=True):
+        grown = rows + count
+        if bands and (grown <= _BAND_GROWTH * earlier or wave_count(counts, grown, 0) == 1):
+            bands[-1], rows = (visits, bands[-1][1]), grown
+        else:
+            bands.append((visits, visits))
+            earlier, rows = earlier + rows, count
+    return bands or [(0, 0)]
+
+
+def _with_free_places(band: DataFrame, accepted: DataFrame, side: str, places: int) -> DataFrame:
+    """The rows of ``band`` whose ``side`` has places left, with the number that is taken."""
+    taken, found = stage_and_measure(
+        accepted.groupBy(side).agg(F.count("*").alias(_TAKEN[side])), size=F.sum(lookup_bytes(side))
+    )
+    counted = sized_lookup(band, taken, found["size"] or 0, [side], "left")
+    return counted.fillna({_TAKEN[side]: 0}).where(F.col(_TAKEN[side]) < places)

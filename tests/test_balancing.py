@@ -9,6 +9,7 @@ import pytest
 
 from hearthwalk.cli import main
 from hearthwalk.operators.balancing import balanced_lists, share_out
+from hearthwalk.operators.waves import WAVE_ROWS
 from hearthwalk.plans import walks, walks_sql
 from tests.builders import CONFIG, frame
 from tests.comparison import assert_rows, sql_rows
@@ -43,6 +44,27 @@ def test_a_dropped_list_does_not_give_its_places_back(spark):
     assert_rows(lists, [*of_u, ("v", 1, "b", 6, 2, 2), ("v", 2, "c", 1, 3, 1)])
 
 
+def test_candidates_of_full_clients_and_homes_take_part_in_no_round(spark, configure, monkeypatch):
+    random, queued = Random(3), []
+    counts = [
+        (f"u{client}", f"i{item}", int(9 * random.random() ** 5) + 1, item, item + 1)
+        for client in range(20)
+        for item in range(30)
+    ]
+
+    def counting(candidates, *places):
+        queued.append(candidates.count())
+        return share_out(candidates, *places)
+
+    configure(WAVE_ROWS, 60)
+    monkeypatch.setattr("hearthwalk.operators.balancing.share_out", counting)
+    lists = balanced_lists(frame(spark, counts, COUNTS), replace(CONFIG, top_k=3, min_items=0), 2)
+    accepted = serve_queue(sorted(counts, key=lambda row: (-row[2], row[3], *row[:2])), 3, 2)
+    expected = [(row[0], rank, row[1]) for row, rank in accepted]
+    assert_rows(lists.select("client_id", "list_rank", "item_id"), expected)
+    assert len(queued) > 2 and sum(queued) < len(counts) / 3
+
+
 def test_the_query_on_the_sample_data(spark, medium_folder):
     counts = sql_rows(medium_folder, walks_sql.REPLAYABLE_WALKS)
     counts.sort(key=lambda row: (-row.visits, row.first_seen, row.client_id, row.item_id))
