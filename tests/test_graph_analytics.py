@@ -18,9 +18,10 @@ from hearthwalk.operators.diffusion import (
 from hearthwalk.operators.graph import WeightAxis
 from hearthwalk.operators.recommend import walk_starts
 from hearthwalk.operators.walks import with_names
+from hearthwalk.operators.waves import WAVE_ROWS
 from hearthwalk.plans import graph_sql, network, recommendations, walks_sql
 from tests.builders import CONFIG, edges, frame, hit, session, sessions
-from tests.comparison import assert_rows, executed_plan, sql_rows, staging_at_most
+from tests.comparison import assert_rows, executed_plan, session_with, sql_rows, staging_at_most
 from tests.expectations import as_lists, expected_at_home, expected_visits, hop_matrices
 
 PAIRS = "client_id string, item_id string"
@@ -144,6 +145,19 @@ def test_particles_keep_every_walk_and_come_close_to_every_expectation(engines,
     assert (np.abs([row.expected_visits for row in found] - exact) <= 3 + 0.05 * exact).all()
 
 
+def test_homes_are_pulled_in_waves_that_leave_only_the_lists(spark):
+    scores, config = large_country(300), replace(CONFIG, walk_steps=3, top_k=3, min_items=0)
+
+    def lists(engine):
+        scored = edges(engine, scores)
+        return expected_lists(WeightAxis.of(scored), walk_starts(scored, None), config)
+
+    cramped = session_with(spark, {WAVE_ROWS: 8000})
+    with staging_at_most(cramped, 2 * len(scores)):
+        rows = lists(cramped).drop("item_id").collect()
+    assert_rows(lists(spark).drop("item_id"), rows)
+
+
 def test_no_task_holds_the_sums_of_more_than_one_hop(spark):
     scored = edges(spark, AWKWARD)
     plan = executed_plan(expected_lists(WeightAxis.of(scored), walk_starts(scored, None), CONFIG))
