@@ -11,7 +11,7 @@ from hearthwalk.jobs.backtest import _lists_by_effort
 from hearthwalk.operators import walks
 from hearthwalk.operators.graph import WeightAxis
 from hearthwalk.operators.joins import BROADCAST_LIMIT
-from hearthwalk.operators.recommend import walk_starts
+from hearthwalk.operators.recommend import recommend, walk_starts
 from hearthwalk.operators.waves import WAVE_ROWS, in_waves
 from hearthwalk.plans import named_queries
 from hearthwalk.sources.scratch import new_folder, scope, stage
@@ -137,3 +137,38 @@ def test_lists_for_every_effort_keep_no_walkers(spark):
         rows = _lists_by_effort(edges(cramped, CHAIN), None, SHORT, efforts).collect()
     assert len(rows) == len(CLIENTS) * len(efforts)
     assert_rows(_lists_by_effort(edges(spark, CHAIN), None, SHORT, efforts), rows)
+
+
+def test_unseen_lists_keep_no_walkers(spark, tmp_path):
+    assert_walkers_are_not_kept(spark, tmp_path, "unseen_item_lists")
+
+
+def test_only_counts_in_reach_of_a_list_are_shuffled_to_the_excluded_pairs(spark, large):
+    def lists(engine):
+        scored = edges(engine, CHAIN)
+        seen = scored.select("client_id", "item_id").where("client_id != 'u3'")
+        return recommend(scored, None, SHORT, exclude=seen.union(seen.where("item_id = 'i4'")))
+
+    shuffled = lists(large)
+    below_join = executed_plan(shuffled).split("LeftAnti")[1]
+    assert "row_number()" in below_join.split("Exchange")[1]
+    assert_rows(shuffled, lists(spark).collect())
+
+
+def test_only_a_country_that_is_too_large_by_itself_has_its_walkers_shuffled(spark, monkeypatch):
+    sizes, config = {"A": 5, "B": 100, "C": 400, "D": 100, "E": 100}, replace(SHORT, walk_steps=2)
+    scores = {(f"{c}u{n % 19}", f"{c}i{n % 23}"): 900 + n for c in sizes for n in range(sizes[c])}
+    shuffled, walk = [], walks._walk
+
+    def lists(engine):
+        scored = edges(engine, scores)
+        return recommend(scored.withColumn("country", scored.client_id.substr(1, 1)), None, config)
+
+    def recording(slots, *args):
+        shuffled.append(slots.shuffled)
+        return walk(slots, *args)
+
+    expected = lists(spark).collect()
+    monkeypatch.setattr(walks, "_walk", recording)
+    assert_rows(lists(session_with(spark, {BROADCAST_LIMIT: 7000})), expected)
+    assert shuffled == [False, True, False, False]
