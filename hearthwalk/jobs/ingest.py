@@ -13,7 +13,12 @@ from hearthwalk.operators.audience import audience_members, order_audience
 from hearthwalk.operators.catalog import attach_daily_country
 from hearthwalk.operators.clickstream import CLICK_KEY, distinct_clicks
 from hearthwalk.operators.lists import archived_lists, malformed_lists
-from hearthwalk.operators.sessions import as_export, daily_sessions, rejection_reason
+from hearthwalk.operators.sessions import (
+    as_export,
+    daily_sessions,
+    distinct_sessions,
+    rejection_reason,
+)
 from hearthwalk.sources import files, inbox, schemas
 from hearthwalk.sources.csv_files import read_recommendations, write_recommendation_days
 from hearthwalk.sources.daily import days_of, replace_days
@@ -46,11 +51,7 @@ def land_export(tables: Tables, output: str, days: DateRange | None = None) -> D
     export_days = days_of(received, "session_date")
 
     # Rows read, repeats and rows kept are counted apart, so a lost row upsets the balance.
-    usable = (
-        export.where("reason IS NULL")
-        .groupBy(*schemas.SESSIONS.names)
-        .agg((F.count("*") - 1).alias("repeats"))
-    )
+    usable = distinct_sessions(export.where("reason IS NULL").drop("reason"))
     repeats = replace_days(
         usable, landed.path("web_sessions"), "session_date", export_days, tally="repeats"
     )

@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthwalk.functions.timing import epoch_millis, floor_div
-from hearthwalk.operators.clickstream import BOOKING, CLICK
+from hearthwalk.operators.clickstream import BOOKING, CLICK, VISIT_COLUMNS
+from hearthwalk.operators.joins import fits_broadcast
 from hearthwalk.operators.ordering import collect_in_order
 from hearthwalk.sources import schemas
+from hearthwalk.sources.scratch import stage_and_measure
 
 NO_ACTION = "0"
 
+# One integer in a hash table, with a row header and the table's own pointers.
+_HASH_BYTES = 56
+
 
 def rejection_reason() -> Column:
     """Why a session is unusable, ``no_client`` or ``no_hits``; null if it is fine."""
@@ -19,6 +24,29 @@ def rejection_reason() -> Column:
     return F.when(F.col("client_id").isNull(), "no_client").when(no_hits, "no_hits")
 
 
+def distinct_sessions(sessions: DataFrame) -> DataFrame:
+    """Each distinct row of ``sessions`` once, with the number of its further ``repeats``.
+
+    Sessions are wide and few are repeated. A narrow scan finds the hashes that several visits
+    share, and only the rows with one of those are shuffled to be compared in full. If the hashes
+    are too many to broadcast, all rows are.
+    """
+
+    def compared(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(sessions.columns).agg((F.count("*") - 1).alias("repeats"))
+
+    visit = F.xxhash64(*VISIT_COLUMNS)
+    counted = sessions.groupBy(visit.alias("_visit")).count()
+    shared, found = stage_and_measure(counted.where("count > 1").drop("count"), rows=F.count("*"))
+    if not fits_broadcast(shared, found["rows"] * _HASH_BYTES):
+        return compared(sessions)
+    single, alike = (
+        sessions.join(F.broadcast(shared), visit == F.col("_visit"), how)
+        for how in ("left_anti", "left_semi")
+    )
+    return compared(alike).unionByName(single.withColumn("repeats", F.lit(0)))
+
+
 def daily_sessions(events: DataFrame) -> DataFrame:
     """One session per user and UTC day, with a hit for each distinct event in order of time.
 

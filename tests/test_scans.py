@@ -5,9 +5,11 @@ import re
 import pytest
 
 from hearthwalk.jobs.ingest import land_export
+from hearthwalk.operators.sessions import distinct_sessions
 from hearthwalk.plans import clicks, features
 from hearthwalk.sources.tables import Tables
-from tests.comparison import executed_plan
+from tests.builders import click, session, sessions
+from tests.comparison import assert_rows, executed_plan
 
 
 def session_scan(result):
@@ -30,3 +32,14 @@ def test_a_landed_export_is_pruned_by_partition(spark, odd_folder, tmp_path):
     land_export(Tables(spark, odd_folder), str(tmp_path))
     scan = session_scan(clicks.distinct_clicks(spark, str(tmp_path)))
     assert re.search(r"PartitionFilters: \[[^]]*>= 2024-01-30", scan)
+
+
+def test_only_sessions_that_share_a_visit_are_shuffled_to_be_compared(spark, large):
+    repeated, variant, single = (session(c, click(item)) for c, item in ("ua", "ub", "va"))
+    rows = [repeated, variant, repeated, single, repeated]
+    for engine in (spark, large):
+        kept = distinct_sessions(sessions(engine, *rows))
+        found = kept.selectExpr("client_id", "hits[0].product[0].product_sku", "repeats")
+        assert_rows(found, [("u", "a", 2), ("u", "b", 0), ("v", "a", 0)])
+    last_branch = executed_plan(distinct_sessions(sessions(spark, *rows))).split("LeftAnti")[1]
+    assert "hashpartitioning" not in last_branch
