@@ -10,9 +10,9 @@ from hearthwalk.operators.audience import audience_members
 from hearthwalk.operators.clickstream import clicked_pairs, dimension_values
 from hearthwalk.operators.components import bipartite_components
 from hearthwalk.operators.graph import CLIENT_SIDE, both_directions, other_side
-from hearthwalk.operators.joins import lookup
+from hearthwalk.operators.joins import lookup_bytes, sized_lookup
 from hearthwalk.operators.pages import DIMENSIONS
-from hearthwalk.sources.scratch import release, stage, stage_and_measure
+from hearthwalk.sources.scratch import release, short_lived_shuffles, stage, stage_and_measure
 
 # What the account dimension holds when nobody is signed in.
 NO_ACCOUNT = ("", "Not Applicable")
@@ -23,33 +23,42 @@ def dense_core(pairs: DataFrame, min_degree: int = 3) -> DataFrame:
 
     ``pairs`` are distinct (client_id, item_id). Weak nodes are peeled off until none is left.
     A pass looks up the arcs of the nodes it removes, and updates the degrees of the survivors.
-    The arcs are rewritten whenever half of them are dead, so a pass never reads more than twice
-    those that are left, and only the newest tables are kept.
+    Those nodes soon become few enough to broadcast, and then neither table is shuffled. The arcs
+    are rewritten whenever half of them are dead, so a pass never reads more than twice those that
+    are left, and only the newest tables are kept.
     """
     node = ["src_side", "src"]
     far_end = [other_side(F.col("src_side")).alias("src_side"), F.col("dst").alias("src")]
-    is_weak = F.col("core_degree") < min_degree
-    measures = {"weak": F.count_if(is_weak), "arcs": F.sum("core_degree")}
-    arcs = stage(both_directions(pairs))
-    counts = (F.count("*").alias(name) for name in ("core_degree", "degree"))
-    degrees, live = stage_and_measure(arcs.groupBy(*node).agg(*counts), **measures)
-    stored_arcs = live["arcs"]
-    while live["weak"]:
-        superseded = [degrees]
-        if 2 * live["arcs"] <= stored_arcs:
-            superseded.append(arcs)
-            # Every arc has its reverse, so turning those with a live start checks the other end.
-            turned = lookup(arcs, degrees, node, "left_semi").select(*far_end, F.expr("src AS dst"))
-            arcs, stored_arcs = stage(lookup(turned, degrees, node, "left_semi")), live["arcs"]
-        losses = lookup(arcs, degrees.where(is_weak), node, "left_semi").groupBy(*far_end).count()
-        degrees, live = stage_and_measure(
-            degrees.where(~is_weak)
-            .join(losses, node, "left")
-            .selectExpr(*node, "core_degree - coalesce(count, 0) AS core_degree", "degree"),
-            **measures,
-        )
-        for table in superseded:
-            release(table)
+    is_weak, size = F.col("core_degree") < min_degree, lookup_bytes("src")
+    measures = {
+        "arcs": F.sum("core_degree"),
+        "bytes": F.sum(size),
+        "weak_bytes": F.sum(F.when(is_weak, size)),
+    }
+
+    def leaving(arcs: DataFrame, nodes: DataFrame, size_bytes: int) -> DataFrame:
+        return sized_lookup(arcs, nodes.select(node), size_bytes, node, "left_semi")
+
+    with short_lived_shuffles(pairs.sparkSession):
+        arcs = stage(both_directions(pairs))
+        counts = (F.count("*").alias(name) for name in ("core_degree", "degree"))
+        degrees, live = stage_and_measure(arcs.groupBy(*node).agg(*counts), **measures)
+        stored_arcs = live["arcs"]
+        while live["weak_bytes"]:
+            superseded = [degrees]
+            if 2 * live["arcs"] <= stored_arcs:
+                superseded.append(arcs)
+                # Every arc has its reverse, so turning those with a live start checks the far end.
+                turned = leaving(arcs, degrees, live["bytes"]).select(*far_end, F.expr("src dst"))
+                arcs, stored_arcs = stage(leaving(turned, degrees, live["bytes"])), live["arcs"]
+            cut = leaving(arcs, degrees.where(is_weak), live["weak_bytes"])
+            losses, lost = stage_and_measure(cut.groupBy(*far_end).count(), bytes=F.sum(size))
+            survivors = sized_lookup(
+                degrees.where(~is_weak), losses, lost["bytes"] or 0, node, "left"
+            ).selectExpr(*node, "core_degree - coalesce(count, 0) AS core_degree", "degree")
+            degrees, live = stage_and_measure(survivors, **measures)
+            for table in (*superseded, losses):
+                release(table)
     release(arcs)
     return degrees.toDF("node_side", "node_id", "core_degree", "degree")
 

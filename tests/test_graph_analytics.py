@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from hearthwalk.operators import connectivity
+from hearthwalk.operators import connectivity, diffusion
 from hearthwalk.operators.components import bipartite_components
 from hearthwalk.operators.diffusion import (
     expected_exposure,
@@ -16,6 +16,7 @@ from hearthwalk.operators.diffusion import (
     pushed_visits,
 )
 from hearthwalk.operators.graph import WeightAxis
+from hearthwalk.operators.joins import BROADCAST_LIMIT
 from hearthwalk.operators.recommend import walk_starts
 from hearthwalk.operators.walks import with_names
 from hearthwalk.operators.waves import WAVE_ROWS
@@ -216,3 +217,24 @@ def test_the_core_is_what_repeated_peeling_leaves(large):
     assert 0 < len(core) < len(neighbors)
     expected = [(node[0], node, len(neighbors[node] & core), len(neighbors[node])) for node in core]
     assert_rows(connectivity.dense_core(frame(large, pairs, PAIRS)), expected)
+
+
+def measured_plans(monkeypatch, module):
+    """A list that receives the plan of every table that ``module`` stages and measures."""
+    plans, original = [], module.stage_and_measure
+
+    def recording(rows, /, **aggregates):
+        plans.append(executed_plan(rows))
+        return original(rows, **aggregates)
+
+    monkeypatch.setattr(module, "stage_and_measure", recording)
+    return plans
+
+
+def test_peeling_a_few_nodes_shuffles_no_arcs(spark, monkeypatch):
+    plans = measured_plans(monkeypatch, connectivity)
+    pairs = [(client, item) for client in "uvw" for item in "abc"]
+    pairs += [("x", "a"), ("x", "b"), ("x", "d")]
+    core = connectivity.dense_core(frame(session_with(spark, {}), pairs, PAIRS))
+    assert_rows(core.select("node_id", "core_degree"), [(node, 3) for node in "uvwabc"])
+    assert len(plans) > 2 and not any("SortMergeJoin" in plan for plan in plans)
