@@ -238,3 +238,12 @@ def test_peeling_a_few_nodes_shuffles_no_arcs(spark, monkeypatch):
     core = connectivity.dense_core(frame(session_with(spark, {}), pairs, PAIRS))
     assert_rows(core.select("node_id", "core_degree"), [(node, 3) for node in "uvwabc"])
     assert len(plans) > 2 and not any("SortMergeJoin" in plan for plan in plans)
+
+
+def test_ranks_go_to_the_arcs_if_only_they_fit_a_broadcast(spark, monkeypatch):
+    plans = measured_plans(monkeypatch, diffusion)
+    scores = {(f"u{n % 7}", f"i{n % 9}"): 500 + n for n in range(40)}
+    engine = session_with(spark, {BROADCAST_LIMIT: 2000})
+    ranks = pagerank(WeightAxis.of(edges(engine, scores))).drop("country")
+    assert dict(ranks.collect()) == pytest.approx(exact_pagerank(scores), rel=0.005)
+    assert not any("SortMergeJoin" in plan for plan in plans)
