@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +19,8 @@ from hearthwalk.sources.scratch import stage, stage_and_measure
 # A task compares a block of clients with a band of items, a few clients at a time.
 BAND_SIZE = 2048
 _BLOCK_CLIENTS, _CLIENTS_PER_STEP = 20_000, 500
+# Clients travel once to a rack of this many bands. The first band is a rack by itself.
+_RACK_BANDS = 16
 
 # Keeps the metric invertible. Any invertible metric gives a valid bound.
 _RIDGE = 1e-9
@@ -82,13 +82,16 @@ def best_items(
     longest = np.sort([row[1] for row in banded.groupBy("band").max("length").collect()])
 
     def search(block: pa.Table, band: pa.Table) -> pa.Table:
-        """Each client's best of the band, each with the number of bands that could equal it."""
+        """Each client's best of the band, each with the number of bands that could equal it.
+
+        Scores below a client's ``floor`` cannot make their list, and are left out.
+        """
         tastes = to_matrix(block["features"].combine_chunks()).astype(float)
         best, scores = _greatest_products(tastes, to_matrix(band["features"].combine_chunks()), k)
         lengths = np.linalg.norm(np.linalg.solve(metric, tastes.T), axis=0)[:, None]
         gains = scores - (tastes @ mean_item)[:, None]
         needed = np.divide(gains, lengths, out=np.full_like(gains, np.inf), where=lengths > 0)
-        return pa.table(
+        found = pa.table(
             {
                 "id": np.repeat(block["id"].to_numpy().astype(np.int64), best.shape[1]),
                 "item_idx": band["id"].to_numpy().astype(np.int64)[best.ravel()],
@@ -96,31 +99,41 @@ def best_items(
                 "bands": len(longest) - longest.searchsorted(needed.ravel()),
             }
         )
+        return found.filter((scores >= block["floor"].to_numpy()[:, None]).ravel())
+
+    def search_rack(block: pa.Table, rack: pa.Table) -> pa.Table:
+        reach, bands = block["bands"].to_numpy(), rack["band"].to_numpy()
+        return pa.concat_tables(
+            search(block.filter(reach > band), rack.filter(bands == band).sort_by("id"))
+            for band in np.unique(bands)
+        )
 
-    blocks = max(1, math.ceil(clients.count() / _BLOCK_CLIENTS))
-    clients = clients.selectExpr(
-        "bigint(id) AS id", "features", f"pmod(xxhash64(id), {blocks}) AS block"
-    )
-
-    def search_bands(requests: DataFrame) -> DataFrame:
-        cells = stage(requests.select("block", "band").distinct())
-        offers = banded.select("id", "features", "band").join(cells, "band")
-        both = requests.groupBy("block", "band").cogroup(offers.groupBy("block", "band"))
-        return both.applyInArrow(lambda block, band: search(block, band.sort_by("id")), _FOUND)
-
-    found = stage(search_bands(clients.selectExpr("*", "0L AS band")))
-    further = (
-        found.groupBy("id")
-        .agg(F.max("bands").alias("bands"))
-        .where("bands > 1")
-        .join(clients, "id")
-        .selectExpr(*clients.columns, "explode(sequence(1L, bands - 1)) AS band")
-    )
-    found = found.unionByName(search_bands(further))
+    def search_racks(requests: DataFrame) -> DataFrame:
+        """Each rack's requests make blocks of their own, so one that few ask is seldom copied."""
+        sizes = requests.groupBy("rack").agg(F.ceil(F.count("*") / _BLOCK_CLIENTS).alias("blocks"))
+        dealt = requests.join(F.broadcast(stage(sizes)), "rack")
+        dealt = dealt.withColumn("block", F.expr("pmod(xxhash64(id), blocks)")).drop("blocks")
+        cells = stage(dealt.groupBy("block", "rack").agg(F.max("bands").alias("reach")))
+        offers = banded.selectExpr("id", "features", "band", f"{_rack_of('band')} AS rack")
+        offers = offers.join(cells, "rack").where("band < reach").drop("reach")
+        both = dealt.groupBy("block", "rack").cogroup(offers.groupBy("block", "rack"))
+        return both.applyInArrow(search_rack, _FOUND)
+
+    clients = clients.selectExpr("bigint(id) AS id", "features")
+    first = clients.selectExpr("*", "double('-inf') AS floor", "1L AS bands", "0L AS rack")
+    found = stage(search_racks(first))
+    unsure = found.groupBy("id").agg(F.min("score").alias("floor"), F.max("bands").alias("bands"))
+    unsure = stage(unsure.where("bands > 1").join(clients, "id"))
+    further = unsure.selectExpr("*", f"explode(sequence(1L, {_rack_of('bands - 1')})) AS rack")
+    found = found.unionByName(search_racks(further))
     best = top_k(found, ["id"], [F.desc("score"), "item_idx"], k, "list_rank")
     return best.select("id", "list_rank", "item_idx", "score")
 
 
+def _rack_of(band: str) -> str:
+    return f"({band} + {_RACK_BANDS - 1}) div {_RACK_BANDS}"
+
+
 def _greatest_products(
     tastes: np.ndarray, vectors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:

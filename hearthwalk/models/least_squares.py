@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from hearthwalk.models.vectors import to_lists, to_matrix
 from hearthwalk.operators.joins import lookup, task_count
-from hearthwalk.sources.scratch import release, stage, stage_and_measure
+from hearthwalk.sources.scratch import release, short_lived_shuffles, stage, stage_and_measure
 
 _ROWS_PER_STEP = 2**14
-_SOLVED = "id bigint, split boolean, values array<double>"
+_SOLVED = "id bigint, split boolean, features array<float>, sums array<double>"
 
 
 @dataclass(frozen=True)
@@ -48,10 +48,11 @@ def fit_factors(
     by_item = Side(ratings.toDF("other", "id", "rating"), blocks, settings)
     by_client = Side(ratings.toDF("id", "other", "rating"), blocks, settings)
     clients = ratings.select(ratings.columns[0]).distinct()
-    items = by_item.solve(stage(first_guess(clients, settings.rank, seed)))
-    for _ in range(settings.iterations - 1):
-        items = by_item.solve(by_client.solve(items))
-    return by_client.solve(items), items
+    with short_lived_shuffles(ratings.sparkSession):
+        items = by_item.solve(stage(first_guess(clients, settings.rank, seed)))
+        for _ in range(settings.iterations - 1):
+            items = by_item.solve(by_client.solve(items))
+        return by_client.solve(items), items
 
 
 def first_guess(ids: DataFrame, rank: int, seed: int) -> DataFrame:
@@ -72,7 +73,9 @@ class Side:
         first, part = f"pmod(xxhash64(id), {blocks})", "pmod(xxhash64(other), coalesce(parts, 1))"
         dealt = {"split": F.isnotnull("parts"), "block": F.expr(f"({first} + {part}) % {blocks}")}
         self.ratings = stage(lookup(ratings, hot, ["id"], "left").withColumns(dealt).drop("parts"))
-        self._needs = stage(self.ratings.selectExpr("block", "other AS id").distinct())
+        self._needs = stage(
+            self.ratings.groupBy(F.expr("other AS id")).agg(F.collect_set("block").alias("blocks"))
+        )
         self._settings, self._blocks, self._any_split = settings, blocks, found["owners"] > 0
         self._staged: list[DataFrame] = []
 
@@ -87,19 +90,22 @@ class Side:
         def solve_sums(sums: pa.Array) -> pa.Array:
             return to_lists(_solutions(to_matrix(sums).reshape(len(sums), len(gram), -1), gram))
 
+        needed = self._needs.join(others, "id")
+        copies = needed.selectExpr("explode(blocks) AS block", "id", "features")
         ratings, vectors = (
             rows.repartition(self._blocks, "block").groupBy("block")
-            for rows in (self.ratings, self._needs.join(others, "id"))
+            for rows in (self.ratings, copies)
         )
         solved = stage(ratings.cogroup(vectors).applyInArrow(solve_block, _SOLVED))
         for table in self._staged:
             release(table)
         self._staged = [solved]
-        factors = solved.where("NOT split").select("id", "values")
+        factors = solved.where("NOT split").select("id", "features")
         if self._any_split:
-            self._staged.append(stage(_added_up(solved).select("id", solve_sums("sums"))))
+            features = solve_sums("sums").cast("array<float>").alias("features")
+            self._staged.append(stage(_added_up(solved).select("id", features)))
             factors = factors.union(self._staged[-1])
-        return factors.selectExpr("id", "CAST(values AS array<float>) AS features")
+        return factors
 
 
 def _solve_block(
@@ -121,9 +127,16 @@ def _solve_block(
             rated, weight = features[rows[places]].astype(float), weights[places, None]
             sums = rated.swapaxes(1, 2) @ np.concatenate([weight * rated, 1 + weight], axis=2)
             sums += settings.regularisation * degree * np.eye(*sums.shape[1:])
-            values = to_lists(sums.reshape(len(owners), -1) if split else _solutions(sums, gram))
-            flags = np.full(len(owners), bool(split))
-            yield pa.record_batch({"id": ids[owners], "split": flags, "values": values})
+            nothing = np.empty((len(owners), 0))
+            solutions = nothing if split else _solutions(sums, gram)
+            yield pa.record_batch(
+                {
+                    "id": ids[owners],
+                    "split": np.full(len(owners), bool(split)),
+                    "features": to_lists(solutions.astype(np.float32)),
+                    "sums": to_lists(sums.reshape(len(owners), -1) if split else nothing),
+                }
+            )
 
 
 def _solutions(sums: np.ndarray, gram: np.ndarray) -> np.ndarray:
@@ -133,7 +146,7 @@ def _solutions(sums: np.ndarray, gram: np.ndarray) -> np.ndarray:
 
 def _added_up(solved: DataFrame) -> DataFrame:
     """The split owners' ``sums``. Cell by cell, Spark adds them before it shuffles them."""
-    cells = solved.where("split").select("id", F.posexplode("values").alias("cell", "value"))
+    cells = solved.where("split").select("id", F.posexplode("sums").alias("cell", "value"))
     totals = cells.groupBy("id", "cell").agg(F.sum("value").alias("value"))
     in_order = F.sort_array(F.collect_list(F.struct("cell", "value")))["value"]
     return totals.groupBy("id").agg(in_order.alias("sums"))
