@@ -3,12 +3,13 @@
 from dataclasses import replace
 from pathlib import Path
 from random import Random
+from time import monotonic, sleep
 
 import pytest
 from pyarrow.dataset import dataset
 
 from hearthwalk.jobs.backtest import _lists_by_effort
-from hearthwalk.operators import walks
+from hearthwalk.operators import walks, waves
 from hearthwalk.operators.graph import WeightAxis
 from hearthwalk.operators.joins import BROADCAST_LIMIT
 from hearthwalk.operators.recommend import recommend, walk_starts
@@ -52,6 +53,31 @@ def assert_walkers_are_not_kept(spark, tmp_path, name):
     assert_rows(query(spark, folder, SHORT), rows)
 
 
+def shuffle_files_of(spark):
+    """Those of all sessions, so a test that looks at them takes ``configure`` and runs alone."""
+    disks = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {path for disk in disks for path in Path(disk).glob("*/shuffle_*.data")}
+
+
+def assert_no_new_shuffle_files(spark, before):
+    """Spark removes the files in the background, so it gets a moment to finish."""
+    deadline = monotonic() + 2
+    while shuffle_files_of(spark) - before and monotonic() < deadline:
+        sleep(0.05)
+    assert not shuffle_files_of(spark) - before
+
+
+def assert_only_the_lists_are_kept(spark, tmp_path, name):
+    """Once the walks are over, the disk holds the lists, and no graph and no shuffle files."""
+    folder, before = write_site(tmp_path), shuffle_files_of(spark)
+    with scope(spark):
+        lists = named_queries()[name](spark, folder, SHORT)
+        assert_no_new_shuffle_files(spark, before)
+        scratch = Path(new_folder(spark, "unused").removeprefix("file:")).parent
+        assert [dataset(table).count_rows() for table in scratch.iterdir()] == [lists.count()]
+        assert lists.count() == len(CLIENTS) * SHORT.top_k
+
+
 @pytest.mark.parametrize("heaviest", [50_000, 2**40])
 def test_pages_keep_walkers_in_place_and_give_the_same_walks(spark, heaviest):
     random, config = Random(1), replace(CONFIG, walks_per_client=30, walk_steps=2)
@@ -172,3 +198,24 @@ def test_only_a_country_that_is_too_large_by_itself_has_its_walkers_shuffled(spa
     monkeypatch.setattr(walks, "_walk", recording)
     assert_rows(lists(session_with(spark, {BROADCAST_LIMIT: 7000})), expected)
     assert shuffled == [False, True, False, False]
+
+
+def test_long_lists_leave_no_graph_on_disk(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    assert_only_the_lists_are_kept(spark, tmp_path, "keep_long_lists")
+
+
+def test_a_wave_is_sized_for_all_shuffles_of_its_walkers(spark, large, monkeypatch):
+    config, sizes, walk = replace(SHORT, walk_steps=4), [], walks._walk
+
+    def recording(slots, origins, *args):
+        sizes.append(origins.count())
+        return walk(slots, origins, *args)
+
+    expected = recommend(edges(spark, CHAIN), None, config).collect()
+    # There is room for four copies of all walkers, and their seven hops make seven.
+    room = 4 * WALKERS // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(waves, "ROWS_PER_TASK", room)
+    monkeypatch.setattr(walks, "_walk", recording)
+    assert_rows(recommend(edges(large, CHAIN), None, config), expected)
+    assert len(sizes) == 2 and sum(sizes) == len(CLIENTS)
