@@ -10,13 +10,15 @@ from pyarrow.dataset import dataset
 
 from hearthwalk.jobs.backtest import _lists_by_effort
 from hearthwalk.operators import walks, waves
+from hearthwalk.operators.features import feature_pages, keep_bookers
 from hearthwalk.operators.graph import WeightAxis
 from hearthwalk.operators.joins import BROADCAST_LIMIT
 from hearthwalk.operators.recommend import recommend, walk_starts
 from hearthwalk.operators.waves import WAVE_ROWS, in_waves
 from hearthwalk.plans import named_queries
 from hearthwalk.sources.scratch import new_folder, scope, stage
-from tests.builders import CONFIG, click, edges, model, session, write_tables
+from hearthwalk.sources.tables import Tables, small_table
+from tests.builders import CONFIG, click, edges, model, session, view, write_tables
 from tests.comparison import assert_rows, executed_plan, session_with, staging_at_most
 
 CLIENTS = [f"u{n}" for n in range(8)]
@@ -219,3 +221,25 @@ def test_a_wave_is_sized_for_all_shuffles_of_its_walkers(spark, large, monkeypat
     monkeypatch.setattr(walks, "_walk", recording)
     assert_rows(recommend(edges(large, CHAIN), None, config), expected)
     assert len(sizes) == 2 and sum(sizes) == len(CLIENTS)
+
+
+def test_a_night_leaves_no_shuffle_files_and_joins_whole_lists(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    folder, before = write_site(tmp_path), shuffle_files_of(spark)
+    received = named_queries()["nightly_run"](spark, folder, SHORT)
+    assert_no_new_shuffle_files(spark, before)
+    assert "posexplode" not in executed_plan(received)
+    assert received.count() == len(CLIENTS) * SHORT.top_k
+
+
+def test_pages_are_not_shuffled_to_a_few_bookers(spark, large, tmp_path):
+    folder = write_tables(tmp_path, web_sessions=[session(name, view("i1")) for name in CLIENTS])
+
+    def kept(engine):
+        pages = stage(feature_pages(Tables(engine, folder).sessions()))
+        booked = [("u1", "i1"), ("u2", "i2"), (None, "i1")]
+        return keep_bookers(pages, small_table(engine, booked, "client_id string, item_id string"))
+
+    assert "Exchange hashpartitioning" not in executed_plan(kept(session_with(spark, {})))
+    for engine in (spark, large):
+        assert_rows(kept(engine).select("client_id", "product_id"), [("u1", "i1")])
