@@ -243,3 +243,8 @@ def test_pages_are_not_shuffled_to_a_few_bookers(spark, large, tmp_path):
     assert "Exchange hashpartitioning" not in executed_plan(kept(session_with(spark, {})))
     for engine in (spark, large):
         assert_rows(kept(engine).select("client_id", "product_id"), [("u1", "i1")])
+
+
+def test_the_backtest_drops_its_graph_before_marking_outcomes(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    assert_only_the_lists_are_kept(spark, tmp_path, "backtest_lists")
